@@ -8,23 +8,28 @@ from pyspark.sql import functions as F
 from anaquel.functions.scalars import ColumnOrName
 
 
-def latest_date(df: DataFrame, column: str, days_back: int = 0) -> Column:
-    """The table-wide latest date, less ``days_back`` days, as a scalar subquery.
+def latest_date(df: DataFrame, column: str) -> Column:
+    """The table-wide latest date, or null without one, looked up at once from that column alone.
 
-    The subtraction is inside the subquery because Spark hands a comparison with a bare subquery
-    to the file scan, which then skips old partitions and row groups.
+    It is a literal, not a subquery, so that filters on it reach the file scan, which then skips
+    old partitions and row groups.
     """
-    return df.agg(F.date_sub(F.max(column), days_back)).scalar()
+    return _date_literal(df, F.max(column))
 
 
 def earliest_date(df: DataFrame, column: str) -> Column:
-    """The table-wide earliest date as a scalar subquery."""
-    return df.agg(F.min(column)).scalar()
+    """The counterpart of ``latest_date``."""
+    return _date_literal(df, F.min(column))
+
+
+def _date_literal(df: DataFrame, aggregate: Column) -> Column:
+    (day_number,) = df.agg(F.unix_date(aggregate)).first()
+    return F.date_from_unix_date(F.lit(day_number))
 
 
 def trailing_window(df: DataFrame, column: str, days: int) -> DataFrame:
     """Rows dated from the latest date minus ``days`` onwards, which spans ``days`` + 1 dates."""
-    return df.where(F.col(column) >= latest_date(df, column, days))
+    return df.where(F.col(column) >= latest_date(df, column) - days)
 
 
 def on_latest_date(df: DataFrame, column: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Connected components and PageRank as repeated joins, checkpointed after every iteration."""
+"""Connected components and PageRank as repeated joins, with the lineage cut after every pass."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import as_rows, lookup, stack
-from anaquel.session import materialise
+from anaquel.functions.relational import as_rows, lookup, named, stack
+from anaquel.functions.scalars import total
+from anaquel.session import materialise, write_out
 
 EDGES_PER_SHARD = 100_000
 
@@ -22,9 +23,9 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     MapReduce and Beyond" (2014), which shorten chains geometrically and never add edges, until
     every component is a star around its smallest node.
     """
-    links = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    links = edges.select(*named(high=F.greatest(first, second), low=F.least(first, second)))
     while True:
-        links = materialise(_small_star(_large_star(links)))
+        links = write_out(_small_star(_large_star(links)))
         if _only_stars(links):
             return (
                 both_directions(links, "high", "low")
@@ -68,51 +69,60 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of each ``node``, given edges ``(source, target, weight)``; scores sum to 1.
 
-    A node without outgoing edges passes its score to all nodes evenly. The edges are partitioned
-    once and stay in place while only the scores move. A hub's edges are split into shards, each
-    of which receives a copy of the hub's score. Both inputs should be materialised.
+    Whatever does not travel along an edge, through damping or at a dead end, starts afresh spread
+    evenly. Every fresh start travels the same way, so one even spread is followed step by step,
+    and the scores are a weighted sum of those steps. No step then has to wait for a global total.
     """
-    even_share = 1 / max(nodes.count(), 1)
-    fan_out = edges.groupBy("source").agg(
+    steps = _follow_even_spread(nodes, edges, iterations, damping, edges_per_shard)
+    surviving = dict(steps.groupBy("step").agg(F.sum("share")).collect())
+    fresh_starts = [1.0]
+    for _ in range(iterations):
+        under_way = (mass * surviving.get(age, 0) for age, mass in enumerate(fresh_starts, start=1))
+        fresh_starts.insert(0, 1 - sum(under_way))
+    weight = F.lit(fresh_starts)[F.col("step")]
+    return steps.groupBy("node").agg(F.sum(weight * F.col("share")).alias("score"))
+
+
+def _follow_even_spread(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, edges_per_shard: int
+) -> DataFrame:
+    """Each node's ``share`` of an even spread after each ``step`` along the edges.
+
+    The edges are partitioned once and stay in place while only the shares move. A hub's edges are
+    split into shards, each of which receives a copy of the hub's share.
+    """
+    fan_out = edges.groupBy(F.col("source").alias("node")).agg(
         F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / edges_per_shard).alias("shards")
     )
+    nodes = materialise(nodes.join(fan_out, "node", "left"))
     routes = (
-        lookup(edges, fan_out, "source", "inner")
+        lookup(edges.withColumnRenamed("source", "node"), nodes, "node", "inner")
         .select(
-            F.col("source").alias("node"),
+            "node",
             F.pmod(F.xxhash64("target"), "shards").alias("shard"),
             "target",
             (damping * F.col("weight") / F.col("out_weight")).alias("fraction"),
         )
         .repartition("node", "shard")
+        .sortWithinPartitions("node", "shard")
         .persist()
     )
-    state = start = materialise(
-        nodes.join(fan_out.withColumnRenamed("source", "node"), "node", "left").select(
-            "node", "shards", F.lit(0.0).alias("received")
-        )
-    )
 
-    def scores(of: DataFrame) -> DataFrame:
-        # What did not travel along an edge, by damping or from a dead end, is shared evenly.
-        undelivered = of.agg(1 - F.sum("received")).scalar()
-        return of.withColumn("score", F.col("received") + undelivered * even_share)
+    def pass_on(shares: DataFrame) -> DataFrame:
+        senders = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        received = routes.join(senders, ["node", "shard"]).select(
+            F.col("target").alias("node"), (F.col("share") * F.col("fraction")).alias("share")
+        )
+        return (
+            stack([received, nodes])
+            .groupBy("node")
+            .agg(F.max("shards").alias("shards"), total("share").alias("share"))
+        )
 
+    steps = [nodes.withColumn("share", F.lit(1 / max(nodes.count(), 1)))]
     try:
         for _ in range(iterations):
-            senders = (
-                scores(state)
-                .where(F.col("shards") > 0)
-                .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            )
-            passed = routes.join(senders, ["node", "shard"]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("fraction")).alias("received")
-            )
-            state = materialise(
-                stack([start, passed])
-                .groupBy("node")
-                .agg(F.max("shards").alias("shards"), F.sum("received").alias("received"))
-            )
+            steps.append(materialise(pass_on(steps[-1])))
     finally:
         routes.unpersist()
-    return scores(state).select("node", "score")
+    return stack(shares.withColumn("step", F.lit(step)) for step, shares in enumerate(steps))

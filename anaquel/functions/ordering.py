@@ -23,10 +23,14 @@ from pyspark.sql.types import ArrayType
 from anaquel.functions.scalars import ColumnOrName, as_column, holds
 from anaquel.session import materialise
 
+# One task may sort a whole group if that is a core's fair share of the rows, within these bounds.
+MIN_TASK_ROWS = 200_000
+MAX_TASK_ROWS = 5_000_000
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 65_536
 
 _SLICE = "_slice"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -146,9 +150,34 @@ def with_quantile_buckets(
     """Add, for each ``{new column: measure}``, the row's equal-frequency bucket in its period.
 
     Rows are ranked by measure, then ``tiebreak``, and the ranks 1 to n are cut at evenly spaced
-    edges (see ``bucket_of_rank``). ``period`` is a date column, so there are few periods. The rows
-    are not sorted: only the first row of each bucket is searched for, and the rest compare to it.
+    edges (see ``bucket_of_rank``). ``period`` is a date column, so there are few periods.
     """
+    sizes = [size for _, size in df.groupBy(period).count().collect()]
+    if max(sizes, default=0) > _task_rows(df, sum(sizes)):
+        return _buckets_by_selection(df, period, tiebreak, measures, buckets)
+
+    def bucket_for(measure: str) -> Column:
+        peers = Window.partitionBy(period).orderBy(measure, tiebreak)
+        size = F.count("*").over(peers.rowsBetween(_FIRST, _LAST))
+        return bucket_of_rank(F.row_number().over(peers), size, buckets)
+
+    return df.withColumns({name: bucket_for(measure) for name, measure in measures.items()})
+
+
+def bucket_of_rank(rank: Column, size: Column, buckets: int) -> Column:
+    """``max(1, ceil(buckets × (rank − 1) ÷ (size − 1)))``, in exact integer arithmetic.
+
+    This spreads the remainder over both ends, where ``ntile`` gives it to the first buckets.
+    """
+    steps = F.greatest(size - 1, F.lit(1))
+    ceiling = F.call_function("div", (rank - 1) * buckets + steps - 1, steps)
+    return F.greatest(ceiling, F.lit(1)).cast("int")
+
+
+def _buckets_by_selection(
+    df: DataFrame, period: str, tiebreak: str, measures: Mapping[str, str], buckets: int
+) -> DataFrame:
+    """Without sorting the rows: find each bucket's first row, and compare all others with it."""
     values = df.select(
         period, tiebreak, F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
     )
@@ -176,15 +205,6 @@ def with_quantile_buckets(
     )
 
 
-def bucket_of_rank(rank: Column, size: Column, buckets: int) -> Column:
-    """``max(1, ceil(buckets × (rank − 1) ÷ (size − 1)))``, in exact integer arithmetic.
-
-    This spreads the remainder over both ends, where ``ntile`` gives it to the first buckets.
-    """
-    steps = F.greatest(size - 1, F.lit(1))
-    return F.greatest(F.call_function("div", (rank - 1) * buckets + steps - 1, steps), F.lit(1))
-
-
 def _rows_at_bucket_edges(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int
 ) -> DataFrame:
@@ -211,7 +231,7 @@ def _rows_at_bucket_edges(
 def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
     """A number that never falls along a large group's order and is null in other groups.
 
-    A group is large if the sample hits it twice. Returns None if there is no such group.
+    Returns None if the sample shows no large group. Without keys, the one group is always sliced.
     """
     columns = [*keys, *order]
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -222,15 +242,21 @@ def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> C
     draw = F.xxhash64(*columns)
     sample = (
         df.groupBy(F.pmod(draw, F.lit(sample_size)).alias("_cell"))
-        .agg(*[F.min_by(name, draw).alias(name) for name in columns])
-        .select(group.alias("group"), F.to_json(position).alias("position"))
+        .agg(F.count("*").alias("_rows"), *[F.min_by(name, draw).alias(name) for name in columns])
+        .select(group, F.to_json(position, _EXACT_TIMES), "_rows")
         .collect()
     )
-    large = {key for key, hits in Counter(row.group for row in sample).items() if hits > 1}
+    sizes = Counter()
+    for key, _, rows in sample:
+        sizes[key] += rows
+    # A single hit says little, because every cell yields one however small the groups are.
+    limit = max([_task_rows(df, sizes.total()), *[rows for _, _, rows in sample]]) if keys else 0
+    large = {key for key, size in sizes.items() if size > limit}
     if not large:
         return None
-    cuts = [row.position for row in sample if row.group in large]
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(df.select(*columns).schema))
+    cuts = [cut for key, cut, _ in sample if key in large]
+    bounds_type = ArrayType(df.select(*columns).schema)
+    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), bounds_type, _EXACT_TIMES)
     return F.when(group.isin(large), _bounds_passed(position, F.sort_array(bounds), len(cuts)))
 
 
@@ -238,8 +264,17 @@ def _bounds_passed(position: Column, bounds: Column, size: int) -> Column:
     """How many of the ``size`` sorted bounds lie at or before the position, by bisection."""
     strides = [1 << power for power in reversed(range(size.bit_length()))]
 
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(bounds, passed + stride - 1) <= position
-        return F.when(reached, passed + stride).otherwise(passed)
+    def bisect(target: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.get(bounds, passed + stride - 1) <= target
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+    # Going through a lambda variable builds the position once per row, not once per step.
+    return F.transform(F.array(position), bisect)[0]
+
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+def _task_rows(df: DataFrame, total_rows: int) -> float:
+    fair_share = total_rows / df.sparkSession.sparkContext.defaultParallelism
+    return min(max(fair_share, MIN_TASK_ROWS), MAX_TASK_ROWS)

@@ -26,7 +26,8 @@ def lookup(
 
 
 def _unshared(key: str) -> Column:
-    return F.when(F.isnotnull(key), F.col(key))
+    """The key's own value, in a form that the optimizer does not reduce to the bare column."""
+    return F.greatest(key, key)
 
 
 def require(df: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.dates import latest_date
 from anaquel.functions.relational import named, require, stack
-from anaquel.learning.training import area_under_roc, report_quality, train_model
+from anaquel.learning.training import area_under_roc, probability, report_quality, train_classifier
 from anaquel.operators.customers import ACTIVE_DAYS
 from anaquel.session import materialise
 
@@ -25,16 +25,16 @@ def predict_churn(
     features = _features()
     snapshots = materialise(_snapshots(sales, visits, members, features))
     is_training = F.col("days_back") > SILENCE_DAYS
-    model = train_model(snapshots.where(is_training), model_dir, "binomial", list(features))
+    model = train_classifier(snapshots.where(is_training), model_dir, list(features))
     scored = model.transform(snapshots.where(~is_training))
     report_quality(sales.sparkSession, model_dir, area_under_roc=area_under_roc(scored))
     return scored.select(
-        "id_miembro", *named(churned=F.col("label") == 1, churn_probability=F.col("prediction"))
+        "id_miembro", *named(churned=F.col("label") == 1, churn_probability=probability())
     )
 
 
 def _features() -> dict[str, Column]:
-    """Aggregates over a member's days. ``age`` counts back from the snapshot and is never < 0."""
+    """Aggregates over a member's days. Those after the snapshot, of negative ``age``, never count."""
     age, features = F.col("age"), {}
     for activity in ("bought", "visited"):
         past = F.col(activity) & age.between(0, ACTIVE_DAYS)
@@ -55,20 +55,20 @@ def _snapshots(
             visits.select("id_miembro", *named(day=F.col("fec_visita"), is_sale=F.lit(False))),
         ]
     )
-    age, bought = F.col("age"), F.col("bought")
+    age, bought, latest = F.col("age"), F.col("bought"), latest_date(sales, "fec_trans")
     return (
         require(events, "id_miembro")
-        .where(F.col("day") >= latest_date(sales, "fec_trans", 2 * SILENCE_DAYS + ACTIVE_DAYS))
+        .where(F.col("day") >= latest - (2 * SILENCE_DAYS + ACTIVE_DAYS))
         .groupBy("id_miembro", "day")
         .agg(F.max("is_sale").alias("bought"), (~F.min("is_sale")).alias("visited"))
         .join(members.select("id_miembro", F.lit(True).alias("registered")), "id_miembro", "left")
         .withColumn("days_back", F.explode(F.lit([SILENCE_DAYS, 2 * SILENCE_DAYS])))
-        .withColumn("age", F.datediff(latest_date(sales, "fec_trans"), "day") - F.col("days_back"))
+        .withColumn("age", F.datediff(latest, "day") - F.col("days_back"))
         .groupBy("id_miembro", "days_back")
         .agg(
             *named(**features),
             F.max(bought & age.between(0, ACTIVE_DAYS)).alias("is_active"),
-            (~F.max(bought & (age < 0))).cast("double").alias("label"),
+            (~F.max(bought & age.between(-SILENCE_DAYS, -1))).cast("double").alias("label"),
         )
         .where("is_active")
     )

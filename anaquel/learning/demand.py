@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from anaquel.functions.dates import latest_date
 from anaquel.functions.relational import lookup, named
 from anaquel.functions.scalars import total
-from anaquel.learning.training import report_quality, train_model
+from anaquel.learning.training import report_quality, train_regression
 from anaquel.operators.inventory import HORIZON_DAYS, LOOKBACK_DAYS, SHELF
 from anaquel.operators.replenishment import demand
 from anaquel.session import materialise
@@ -32,7 +32,7 @@ def forecast_demand(sales: DataFrame, model_dir: str) -> DataFrame:
         features.append(f"{key}_pace")
 
     is_training = F.col("weeks_back") > 1
-    model = train_model(examples.where(is_training), model_dir, "gaussian", features)
+    model = train_regression(examples.where(is_training), model_dir, features)
     forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast_units")
     scored = model.transform(examples.where(~is_training))
     result = materialise(scored.select(*SHELF, "actual_units", "baseline_units", forecast))
@@ -63,8 +63,9 @@ def _own_features() -> dict[str, Column]:
 
 def _shelf_weeks(sales: DataFrame, features: dict[str, Column]) -> DataFrame:
     """Each shelf as it looked 1, 2, ... ``weeks_back``, with what it sold in the week after."""
-    oldest = latest_date(sales, "fec_trans", HISTORY_DAYS + (TRAINING_WEEKS + 1) * HORIZON_DAYS)
-    days_ago = F.datediff(latest_date(sales, "fec_trans"), "fec_trans")
+    latest = latest_date(sales, "fec_trans")
+    oldest = latest - (HISTORY_DAYS + (TRAINING_WEEKS + 1) * HORIZON_DAYS)
+    days_ago = F.datediff(latest, "fec_trans")
     return (
         demand(sales)
         .where(F.col("fec_trans") >= oldest)

@@ -66,7 +66,7 @@ def product_recommendations(
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
     sales, products = inputs.raw(SALES), inputs.clean(PRODUCTS, "art_id")
     purchases = lookup(require(sales, "id_miembro"), products, "art_id", "left_semi")
-    cutoff = latest_date(sales, "fec_trans", held_out_days)
+    cutoff = latest_date(sales, "fec_trans") - held_out_days
     recommender = Recommender(purchases.where(F.col("fec_trans") <= cutoff))
     lists = lake.write(GOLD, "recommendations", recommender.personal_lists())
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from anaquel.functions.dates import latest_date
 from anaquel.functions.relational import lookup, named
 from anaquel.functions.scalars import holds
-from anaquel.learning.training import area_under_roc, report_quality, train_model
+from anaquel.learning.training import area_under_roc, probability, report_quality, train_classifier
 from anaquel.operators.returns import RETURN_PERIOD_DAYS
 from anaquel.operators.sales import unambiguous_sales
 from anaquel.session import materialise
 
 # The cutoff lies this many days before the latest sale.
 HELD_OUT_DAYS = 90
+_MIDDLE_PRICE = 30_000.0
 _MIDDLE_RATING = 4.0
 
 
@@ -27,19 +28,19 @@ def predict_returns(
     features, date = _features(), F.col("fec_trans")
     ratings = suppliers.select("id_proveedor", "calificacion_calidad")
     goods = lookup(products.select("art_id", "id_categ_n1", "id_proveedor"), ratings, "id_proveedor")
-    labels = ["id_categ_n1", "canal_venta"]
+    texts = ["id_categ_n1", "canal_venta"]
     examples = materialise(
         lookup(_with_outcome(sales, returns), goods, "art_id").select(
             "id_trans",
             date,
             "label",
             F.datediff(latest_date(sales, "fec_trans"), date).alias("age"),
-            *labels,
+            *texts,
             *named(**features),
         )
     )
     settled = examples.where(F.col("age") >= HELD_OUT_DAYS + RETURN_PERIOD_DAYS)
-    model = train_model(settled, model_dir, "binomial", list(features), labels)
+    model = train_classifier(settled, model_dir, list(features), texts)
     scored = model.transform(
         examples.where((F.col("age") < HELD_OUT_DAYS) & (F.col("age") >= RETURN_PERIOD_DAYS))
     )
@@ -47,14 +48,14 @@ def predict_returns(
     return scored.select(
         "id_trans",
         date,
-        *named(returned=F.col("label") == 1, return_probability=F.col("prediction")),
+        *named(returned=F.col("label") == 1, return_probability=probability()),
     )
 
 
 def _features() -> dict[str, Column]:
     """Missing and impossible values get a neutral number, and a missing price a flag as well."""
     price, rating = F.col("precio_unitario_venta"), F.col("calificacion_calidad")
-    log_price = F.log1p(F.greatest(price, F.lit(0)))
+    log_price = F.when(price > 0, F.log(price.cast("double") / _MIDDLE_PRICE)).otherwise(0.0)
     return {
         "log_price": log_price,
         "log_price_squared": log_price * log_price,

@@ -4,11 +4,13 @@ import json
 import logging
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.functions.relational import literal_table, stack
@@ -21,51 +23,58 @@ _PRIOR_WEIGHT = 0.01
 _HASHED_SLOTS = 256
 
 
-def train_model(
-    examples: DataFrame,
-    model_dir: str,
-    family: str,
-    numbers: Sequence[str],
-    labels: Sequence[str] = (),
+def train_classifier(
+    examples: DataFrame, model_dir: str, numbers: Sequence[str], texts: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit a linear model of the column ``label``, save it, and return the copy that was saved.
+    """Fit a logistic regression of the column ``label``, and return the copy that was saved.
 
-    ``family`` is ``binomial`` for a probability or ``gaussian`` for an amount. The text features
-    in ``labels`` are hashed, so no vocabulary is collected and unseen values need no handling.
-    Fitting takes a few passes over ``examples``, which should be materialised.
+    The ``texts`` are hashed, so no vocabulary is collected and unseen values need no handling.
     """
-    hashing = [FeatureHasher(inputCols=list(labels), outputCol="hashed", numFeatures=_HASHED_SLOTS)]
-    columns = [*numbers, "hashed"] if labels else list(numbers)
+    stages, columns = [], list(numbers)
+    if texts:
+        stages.append(FeatureHasher(inputCols=texts, outputCol="texts", numFeatures=_HASHED_SLOTS))
+        columns.append("texts")
+    regression = LogisticRegression(regParam=_RIDGE_PENALTY, weightCol="weight")
+    stages += [VectorAssembler(inputCols=columns, outputCol="features"), regression]
+    return _fit_and_save(Pipeline(stages=stages), examples, numbers, model_dir)
+
+
+def train_regression(examples: DataFrame, model_dir: str, numbers: Sequence[str]) -> PipelineModel:
+    """Fit a linear regression of ``label`` in one pass, and return the copy that was saved."""
     stages = [
-        *(hashing if labels else []),
-        VectorAssembler(inputCols=columns, outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=_RIDGE_PENALTY, weightCol="weight"),
+        VectorAssembler(inputCols=list(numbers), outputCol="features"),
+        LinearRegression(regParam=_RIDGE_PENALTY, weightCol="weight", solver="normal"),
     ]
-    # A faint prior of one example per outcome keeps the fit defined if history has only one, or none.
-    prior = literal_table(
-        examples.sparkSession,
-        [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)],
-        "label double, weight double",
-    ).withColumns(dict.fromkeys(numbers, F.lit(0.0)))
-    weighted = examples.select(*numbers, *labels, "label", F.lit(1.0).alias("weight"))
-    path = f"{model_dir}/model"
-    Pipeline(stages=stages).fit(stack([weighted, prior])).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return _fit_and_save(Pipeline(stages=stages), examples, numbers, model_dir)
 
 
-def area_under_roc(predictions: DataFrame) -> float | None:
-    """How often a positive ``label`` gets a higher ``prediction`` than a negative one.
+def probability() -> Column:
+    """The probability of a positive label, in rows that a classifier has scored."""
+    return vector_to_array(F.col("probability"))[1]
 
-    None unless both occur.
-    """
-    lowest, highest = predictions.agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0)
-    return evaluator.evaluate(predictions)
+
+def area_under_roc(scored: DataFrame) -> float | None:
+    """How often a positive row scores higher than a negative one; None unless both occur."""
+    lowest, highest = scored.agg(F.min("label"), F.max("label")).first()
+    return None if lowest == highest else BinaryClassificationEvaluator().evaluate(scored)
 
 
 def report_quality(spark: SparkSession, model_dir: str, **metrics: float | None) -> None:
     """Log a model's results on the held-out period, and keep them beside it as ``quality.json``."""
     log.info("Held-out quality of %s: %s", model_dir, metrics)
     write_text(spark, f"{model_dir}/quality.json", json.dumps(metrics))
+
+
+def _fit_and_save(
+    estimator: Estimator, examples: DataFrame, numbers: Sequence[str], model_dir: str
+) -> PipelineModel:
+    # A faint prior on both outcomes keeps the fit defined where history shows one, or is empty.
+    outcomes = [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)]
+    prior = literal_table(examples.sparkSession, outcomes, "label double, weight double")
+    evidence = [
+        examples.withColumn("weight", F.lit(1.0)),
+        prior.coalesce(1).withColumns(dict.fromkeys(numbers, F.lit(0.0))),
+    ]
+    path = f"{model_dir}/model"
+    estimator.fit(stack(evidence)).write().overwrite().save(path)
+    return PipelineModel.load(path)

@@ -12,8 +12,8 @@ from anaquel.session import materialise
 # The channel credited with sales that no visit led to.
 DIRECT = "Directo"
 
-# The largest chain that is solved as a dense matrix (128 MB at this size).
-MAX_CHANNELS = 4_000
+# The largest chain that is solved as a dense matrix (32 MB at this size).
+MAX_CHANNELS = 2_000
 
 
 def last_touch_attribution(sales: DataFrame, visits: DataFrame, lookback: int = 14) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.graphs import both_directions, connected_components
 from anaquel.functions.relational import lookup, named, require, stack
-from anaquel.session import materialise
+from anaquel.functions.scalars import total
+from anaquel.session import write_out
 
 BASKET = ("id_miembro", "id_tienda", "fec_trans", "hra_trans")
 ORDINARY_BASKET_SIZE = 64
@@ -38,24 +39,25 @@ class Baskets:
 
 def find_baskets(sales: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE) -> Baskets:
     """Group sales into baskets. ``ordinary_size`` steers the work and never a result."""
-    items = require(sales, *BASKET, "art_id").select(*BASKET, "art_id").distinct()
-    sizes = items.groupBy(*BASKET).agg(F.count("*").alias("size"))
-    count, largest = sizes.agg(F.count("*"), F.max("size")).first()
-
-    ordinary_items, oversized = items, None
-    if count and largest > ordinary_size:
-        sized = materialise(lookup(items, sizes.where(F.col("size") > ordinary_size), BASKET))
-        ordinary_items = sized.where(F.isnull("size"))
-        basket = F.struct("size", *BASKET).alias("basket")
-        oversized = require(sized, "size").select(basket, "art_id")
-    ordinary = (
-        ordinary_items.groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_list("art_id")).alias("products"))
-        .where(F.size("products") > 1)
+    lines = require(sales, *BASKET, "art_id").select(*BASKET, "art_id")
+    crowded = write_out(lines.groupBy(*BASKET).count().where(F.col("count") > ordinary_size))
+    count, oversized, holdings = crowded.count(), None, []
+    if count:
+        items = lookup(lines, crowded, BASKET, "left_semi").distinct()
+        sized = lookup(items, items.groupBy(*BASKET).agg(F.count("*").alias("size")), BASKET)
+        oversized = write_out(sized.select(F.struct("size", *BASKET).alias("basket"), "art_id"))
+        holdings.append(oversized.select("art_id", F.lit(1).alias("baskets")))
+        lines = lookup(lines, crowded, BASKET, "left_anti")
+
+    ordinary = write_out(
+        lines.groupBy(*BASKET)
+        .agg(F.sort_array(F.collect_set("art_id")).alias("products"))
         .groupBy("products")
         .agg(F.count("*").alias("baskets"))
     )
-    support = items.groupBy("art_id").agg(F.count("*").alias("baskets"))
+    count += ordinary.agg(total("baskets")).first()[0]
+    holdings.append(ordinary.select(F.explode("products").alias("art_id"), "baskets"))
+    support = stack(holdings).groupBy("art_id").agg(F.sum("baskets").alias("baskets"))
     return Baskets(count, support, ordinary, oversized, ordinary_size)
 
 
@@ -89,7 +91,7 @@ def product_affinity_groups(
     """
     is_strong = F.col("baskets_both") >= F.greatest("baskets_a", "baskets_b") * min_share
     strong_pairs = basket_pairs(baskets, min_baskets).where(is_strong)
-    links = materialise(strong_pairs.select("art_a", "art_b"))
+    links = write_out(strong_pairs.select("art_a", "art_b"))
     degrees = both_directions(links, "art_a", "art_b").groupBy("node").count()
     members = connected_components(links, "art_a", "art_b")
     sizes = members.groupBy("component").agg(F.count("*").alias("group_size"))
@@ -107,15 +109,15 @@ def frequent_product_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
 
     Sets grow by one product per pass, and only frequent ones are grown (the Apriori principle).
     """
-    occurrences = materialise(_pair_occurrences(baskets, min_baskets))
-    levels = [materialise(_frequent(occurrences, min_baskets))]
+    occurrences = write_out(_pair_occurrences(baskets, min_baskets))
+    levels = [write_out(_frequent(occurrences, min_baskets))]
     while not levels[-1].isEmpty():
         growing = lookup(occurrences, levels[-1].select("chosen"), "chosen", "left_semi")
         grown = [_grow_in_place(growing)]
         if baskets.oversized is not None:
             grown.append(_grow_oversized(growing, levels[-1], baskets.oversized))
-        occurrences = materialise(stack(grown))
-        levels.append(materialise(_frequent(occurrences, min_baskets)))
+        occurrences = write_out(stack(grown))
+        levels.append(write_out(_frequent(occurrences, min_baskets)))
     return (
         stack(levels)
         .where(F.size("chosen") > 2)

@@ -7,7 +7,7 @@ month) before anything is joined or ordered per member.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import fill_gaps, latest_date, month_start, trailing_window
+from anaquel.functions.dates import fill_gaps, latest_date, month_start
 from anaquel.functions.relational import lookup, require
 from anaquel.functions.scalars import money_or_zero, money_total, ratio, total
 from anaquel.operators.rfm import WINDOW_DAYS
@@ -53,19 +53,21 @@ def lapsed_members(
 
     The RFM segmentation does not see them, which makes them the audience of a win-back campaign.
     """
+    anchor = latest_date(sales, "fec_trans")
     lapsed = (
-        require(trailing_window(sales, "fec_trans", active), "id_miembro")
+        require(sales, "id_miembro")
+        .where(F.col("fec_trans") >= anchor - active)
         .groupBy("id_miembro")
         .agg(
             F.max("fec_trans").alias("last_sale"),
             F.count("*").alias("sale_count"),
             money_total("vr_venta_neto").alias("net_sales"),
         )
-        .withColumn("idle_days", F.datediff(latest_date(sales, "fec_trans"), "last_sale"))
+        .withColumn("idle_days", F.datediff(anchor, "last_sale"))
         .where(F.col("idle_days") > window)
     )
     visit_days = (
-        visits.where(F.col("fec_visita") > latest_date(sales, "fec_trans", active))
+        visits.where(F.col("fec_visita") > anchor - active)
         .groupBy("id_miembro", "fec_visita")
         .count()
     )

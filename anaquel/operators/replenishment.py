@@ -88,15 +88,16 @@ def dead_stock(
 
     Repeated rows do no harm, so stock and sales may be raw.
     """
-    stocked = daily_readings(on_latest_date(stock, "fec_snapshot")).where("stock_fisico > 0")
+    snapshot = latest_date(stock, "fec_snapshot")
+    readings = daily_readings(stock.where(F.col("fec_snapshot") == snapshot))
     last_sales = (
-        sales.where(F.col("qty_vendida") > 0)
-        .where(F.col("fec_trans") <= latest_date(stock, "fec_snapshot"))
+        sales.where((F.col("qty_vendida") > 0) & (F.col("fec_trans") <= snapshot))
         .groupBy(*SHELF)
         .agg(F.max("fec_trans").alias("last_sale"))
     )
     idle = (
-        stocked.join(last_sales, list(SHELF), "left")
+        readings.where(F.col("stock_fisico") > 0)
+        .join(last_sales, list(SHELF), "left")
         .withColumn("idle_days", F.datediff("fec_snapshot", "last_sale"))
         .where(F.isnull("last_sale") | (F.col("idle_days") > idle_days))
     )

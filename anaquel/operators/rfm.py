@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import iso_week, latest_date, trailing_window, week_start
+from anaquel.functions.dates import iso_week, latest_date, week_start
 from anaquel.functions.ordering import with_quantile_buckets
 from anaquel.functions.relational import require
 from anaquel.functions.scalars import money_total, ratio
@@ -40,11 +40,13 @@ def combined_purchase_totals() -> list[Column]:
 
 def rfm_measures(sales: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
     """The three measures of each member who bought within ``window`` days of the latest sale."""
+    anchor = latest_date(sales, "fec_trans")
     return (
-        require(trailing_window(sales, "fec_trans", window), "id_miembro")
+        require(sales, "id_miembro")
+        .where(F.col("fec_trans") >= anchor - window)
         .groupBy("id_miembro")
         .agg(*purchase_totals())
-        .withColumn(ANCHOR, latest_date(sales, "fec_trans"))
+        .withColumn(ANCHOR, anchor)
         .withColumn("recency", F.datediff(ANCHOR, "ultima_transaccion"))
     )
 
@@ -101,8 +103,8 @@ def rfm_weekly_history(sales: DataFrame, since: datetime.date | None = None) ->
     A Sunday's window is exactly 13 calendar weeks, so sales are first summed per member and week
     and only those sums are repeated for the Sundays that see them.
     """
-    latest = F.col("latest")
-    in_last_window = F.col("fec_trans") >= latest_date(sales, "fec_trans", WINDOW_DAYS)
+    latest = latest_date(sales, "fec_trans")
+    in_last_window = F.col("fec_trans") >= latest - WINDOW_DAYS
     dated = require(sales, "id_miembro", "fec_trans")
     if since is not None:
         dated = dated.where(F.col("fec_trans") >= since - datetime.timedelta(WINDOW_DAYS))
@@ -110,7 +112,6 @@ def rfm_weekly_history(sales: DataFrame, since: datetime.date | None = None) ->
         dated.withColumns({"sunday": week_start("fec_trans") + 6, "is_recent": in_last_window})
         .groupBy("id_miembro", "sunday", "is_recent")
         .agg(*purchase_totals())
-        .withColumn("latest", latest_date(sales, "fec_trans"))
     )
     sundays = [F.col("sunday") + days for days in range(0, WINDOW_DAYS, 7)]
     anchors = [F.when(sunday < latest, sunday) for sunday in sundays]
@@ -133,9 +134,10 @@ def rfm_weekly_history(sales: DataFrame, since: datetime.date | None = None) ->
 
 def rfm_segment_migration(sales: DataFrame) -> DataFrame:
     """How members moved between value segments over the last window, entries and exits too."""
-    date, earlier = F.col("fec_trans"), latest_date(sales, "fec_trans", WINDOW_DAYS)
+    date, earlier = F.col("fec_trans"), latest_date(sales, "fec_trans") - WINDOW_DAYS
     periods = (
-        require(trailing_window(sales, "fec_trans", 2 * WINDOW_DAYS), "id_miembro")
+        require(sales, "id_miembro")
+        .where(date >= earlier - WINDOW_DAYS)
         .withColumn("then", F.when(date <= earlier, earlier))
         .withColumn("now", F.when(date >= earlier, earlier + WINDOW_DAYS))
         .groupBy("id_miembro", "then", "now")

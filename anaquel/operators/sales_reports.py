@@ -90,9 +90,7 @@ def store_sales_trend(sales: DataFrame, stores: DataFrame) -> DataFrame:
     ``week_change`` compares the last seven days with the seven before them.
     """
     calendar = F.sequence(earliest_date(sales, "fec_trans"), latest_date(sales, "fec_trans"))
-    store_days = stores.select("id_tienda", calendar.alias("days")).select(
-        "id_tienda", F.explode("days").alias("calendar_date")
-    )
+    store_days = stores.select("id_tienda", F.explode(calendar).alias("calendar_date"))
     daily = sales.groupBy("id_tienda", F.col("fec_trans").alias("calendar_date")).agg(
         F.sum("vr_venta_neto").alias("net_sales")
     )

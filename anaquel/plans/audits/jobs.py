@@ -69,23 +69,24 @@ def gold_sales_reconciliation(
 ) -> DataFrame:
     """Account for each sale that the daily summaries drop, and check the totals against Gold.
 
-    Gold tables that ``root`` lacks are published first. A stored total that differs from what the
-    sales add up to, as that of a stale table would, is logged as an error.
+    A lakehouse's Gold tables are compared as they are stored; for delivered tables they are first
+    published under ``root``. A gap, such as a stale table would show, is logged as an error.
     """
-    inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
+    inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, data_dir)
     fact = inputs.sales()
     masters = inputs.clean(PRODUCTS, "id_categ_n1"), inputs.clean(STORES, "id_pais", "nom_tienda")
-    if not lake.has(GOLD, "fact_ventas"):
+    if not lake.has_layer(GOLD):
+        lake = Lakehouse(spark, root)
         fact = lake.write(GOLD, "fact_ventas", fact)
-    summaries = {
-        "kpi_ventas_diarias": sales.daily_sales,
-        "vista_dashboard_ejecutivo": sales.executive_dashboard,
-    }
+        summaries = {
+            "kpi_ventas_diarias": sales.daily_sales(fact, *masters),
+            "vista_dashboard_ejecutivo": sales.executive_dashboard(fact, *masters),
+        }
+        in_parallel(spark, lambda table: lake.store(GOLD, table, summaries[table]), summaries)
+
     account = materialise(audits.sales_reconciliation(fact, *masters))
 
     def compare(table: str) -> None:
-        if not lake.has(GOLD, table):
-            lake.write(GOLD, table, summaries[table](fact, *masters))
         stored_column, account_column = _RECONCILED[table]
         stored = lake.read(GOLD, table).agg(money_total(stored_column)).first()[0]
         gap = stored - account.agg(money_total(account_column)).first()[0]

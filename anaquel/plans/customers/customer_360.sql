@@ -6,7 +6,7 @@ WITH purchases AS (
         min(fec_trans) AS first_sale,
         max(fec_trans) AS last_sale,
         count(DISTINCT fec_trans) AS dates,
-        max(gap)::INTEGER AS longest_gap_days,
+        nullif(max(gap), 0)::INTEGER AS longest_gap_days,
         first(canal_venta ORDER BY channel_uses DESC, canal_venta) AS main_channel
     FROM (
         SELECT *,

@@ -90,7 +90,7 @@ def daily_sales_incremental_refresh(
     fact, feed, table = inputs.sales(), inputs.raw(SALE_CHANGES), "kpi_ventas_diarias_by_date"
     masters = inputs.clean(PRODUCTS, "id_categ_n1"), inputs.clean(STORES, "id_pais")
     if not lake.has(GOLD, table):
-        lake.write(GOLD, table, sales.daily_sales(fact, *masters), "fec_trans")
+        lake.store(GOLD, table, sales.daily_sales(fact, *masters), "fec_trans")
 
     # The calendar bounds this list, and as literals the dates prune the scan of the sales.
     dates = [row.fec_trans for row in changes.dates_touched(fact, feed).collect()]
@@ -109,20 +109,21 @@ def customer_history(
     change can give them one. Only the members in a batch have their versions worked out again.
     """
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
-    log_path, history_path = lake.path(SILVER, "member_profile_log"), lake.path(GOLD, "customer_history")
+    log_path = lake.path(SILVER, "member_profile_log")
     profile_log = UpsertTable(spark, log_path, ["id_miembro", "ts_cambio"], ["id_cambio"])
-    history = UpsertTable(spark, history_path, ["id_miembro"])
+    history = UpsertTable(spark, lake.path(GOLD, "customer_history"), ["id_miembro"])
     starting = changes.starting_profiles(inputs.clean(MEMBERS, *changes.PROFILE))
-    if not history.exists():
-        history.replace(changes.profile_periods(starting))
 
     for batch in arrival_batches(inputs.raw(MEMBER_CHANGES), "id_cambio", batches):
         profile_log.merge(changes.profile_changes(batch))
-        members = batch.select("id_miembro").distinct()
-        known = lookup(stack([starting, profile_log.read()]), members, "id_miembro", "left_semi")
-        # Deleting every member of the batch as well clears those who are left without a version.
-        cleared = members.withColumn(DELETED, F.lit(True))
-        history.merge(stack([changes.profile_periods(known), cleared]))
+        profiles = stack([starting, profile_log.read()])
+        if history.exists():
+            members = batch.select("id_miembro").distinct()
+            periods = changes.profile_periods(lookup(profiles, members, "id_miembro", "left_semi"))
+            # The deletions clear those members who are left without any version.
+            history.merge(stack([periods, members.withColumn(DELETED, F.lit(True))]))
+        else:
+            history.replace(changes.profile_periods(profiles))
     return history.read()
 
 

@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -77,6 +78,17 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def write_out(df: DataFrame) -> DataFrame:
+    """Like ``materialise``, but as a table, whose true size the planner can see.
+
+    Loops of joins need this. A checkpoint keeps the estimated size of its plan, and that estimate
+    is multiplied in every pass until planning itself stalls.
+    """
+    path = work_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -2,9 +2,11 @@
 
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
 class Footprint(NamedTuple):
@@ -58,12 +60,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a short text file, or None if it is missing."""
+    """The content of a short text file, or None if it is missing or its write was cut off."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return None
     stream = filesystem.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() not in _TORN_FILE_ERRORS:
+            raise
+        return None
     finally:
         stream.close()

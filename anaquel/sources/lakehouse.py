@@ -1,5 +1,6 @@
 """The three storage layers under one root: Bronze (raw), Silver (clean) and Gold (analytics)."""
 
+import json
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from anaquel.schemas import DATE_COLUMNS
 from anaquel.session import work_folder
-from anaquel.sources.filesystem import exists, is_complete
+from anaquel.sources.filesystem import exists, is_complete, read_text, write_text
 from anaquel.sources.parquet import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -17,6 +18,9 @@ BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 LAYER_FOLDERS = {BRONZE: "bronze/raw", SILVER: "silver/clean", GOLD: "gold/analytics"}
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
+# Kept beside a table's files. It spares readers a job, and keeps a partition column in its place.
+_SCHEMA_FILE = "_schema.json"
+
 # The large tables that reports read by date, with their date column.
 _DATED_TABLES = {
     **{(SILVER, table): column for table, column in DATE_COLUMNS.items()},
@@ -41,7 +45,6 @@ class Lakehouse:
         self.spark = spark
         self.root = (root or work_folder(spark)).rstrip("/")
         self.partition_by_day = partition_by_day
-        self._schemas: dict[str, StructType] = {}
 
     def path(self, layer: str, table: str) -> str:
         """The folder of a table."""
@@ -64,22 +67,25 @@ class Lakehouse:
         path = self.path(layer, table)
         if not self.has(layer, table):
             raise IncompleteTableError(f"{path} is missing or was not written to its end")
-        return read_table(self.spark, path, self._schemas.get(path))
+        noted = read_text(self.spark, f"{path}/{_SCHEMA_FILE}")
+        schema = StructType.fromJson(json.loads(noted)) if noted else None
+        return read_table(self.spark, path, schema)
 
-    def write(
-        self, layer: str, table: str, df: DataFrame, partition_by: str | None = None
-    ) -> DataFrame:
-        """Replace a table and return the stored rows."""
+    def store(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a table."""
         path = self.path(layer, table)
         if partition_by is None and self.partition_by_day:
             partition_by = _DATED_TABLES.get((layer, table))
-        stored = write_table(df, path, partition_by)
-        if partition_by and stored.isEmpty():
-            # A partitioned write of no rows leaves no file that could tell readers the columns.
-            stored = write_table(df.limit(0), path)
-        self._schemas[path] = df.schema
+        write_table(df, path, partition_by)
+        write_text(self.spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
         log.info("Stored %s table %s", layer, table)
-        return stored
+
+    def write(
+        self, layer: str, table: str, df: DataFrame, partition_by: str | None = None
+    ) -> DataFrame:
+        """Replace a table and return the stored rows."""
+        self.store(layer, table, df, partition_by)
+        return self.read(layer, table)
 
     def write_screened(
         self, table: str, df: DataFrame, is_accepted: Column

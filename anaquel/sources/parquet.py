@@ -48,13 +48,14 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return the stored rows."""
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Replace the table at ``path``. An empty table is still written, with its columns."""
     if partition_by is None:
         df.write.parquet(path, mode="overwrite")
-    else:
-        _write_partitions(df, path, partition_by, "static")
-    return read_table(df.sparkSession, path, df.schema)
+        return
+    _write_partitions(df, path, partition_by, "static")
+    if not any("=" in name for name in list_names(df.sparkSession, path)):
+        write_table(df.limit(0), path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:

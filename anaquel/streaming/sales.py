@@ -1,6 +1,6 @@
 """Live tables fed by the sales stream: daily KPIs, members' RFM measures and valued returns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.dates import trailing_window
@@ -56,16 +56,28 @@ class MemberRfmMeasures(DerivedTable):
 
 
 class ReturnsWithSales(AppendedTable):
-    """Returns made within 30 days of their sale, valued at its price. Either may arrive first."""
+    """Returns made within 30 days of their sale, valued at its price. Either may arrive first.
+
+    The week of the sale is part of the join key, and a return waits in each week that its sale
+    could be in. An id that is used over and over is thereby spread across the state partitions.
+    """
 
     name = "live_returns_with_sales"
 
     def rows(self, inbox: Inbox) -> DataFrame:
-        returns = inbox.clean(RETURNS, "id_trans_origen", "fec_devolucion", "qty_devuelta")
-        sold = inbox.sales().select("id_trans", "fec_trans", "precio_unitario_venta", "canal_venta")
-        delay = F.datediff("fec_devolucion", "fec_trans")
-        matches = [F.col("id_trans_origen") == F.col("id_trans"), delay.between(0, RETURN_PERIOD_DAYS)]
-        return returns.join(sold, matches).select(
+        def week(date: Column) -> Column:
+            return F.floor(F.unix_date(date) / 7)
+
+        returned_on, sold_on = F.col("fec_devolucion"), F.col("fec_trans")
+        possible_weeks = F.sequence(week(returned_on - RETURN_PERIOD_DAYS), week(returned_on))
+        returns = (
+            inbox.clean(RETURNS, "id_trans_origen", "fec_devolucion", "qty_devuelta")
+            .withColumnRenamed("id_trans_origen", "id_trans")
+            .withColumn("week", F.explode(possible_weeks))
+        )
+        matched = returns.join(inbox.sales().withColumn("week", week(sold_on)), ["id_trans", "week"])
+        delay = F.datediff(returned_on, sold_on)
+        return matched.where(delay.between(0, RETURN_PERIOD_DAYS)).select(
             "id_devolucion",
             "id_trans",
             "fec_devolucion",

@@ -1,10 +1,9 @@
 """Live tables fed by the visit stream: clean visits, conversion, sessions and abandoned carts."""
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anaquel.functions.dates import earliest_date
 from anaquel.functions.relational import lookup, named, require, stack
 from anaquel.functions.scalars import holds, ratio
 from anaquel.operators.cleaning import standardise
@@ -16,7 +15,7 @@ from anaquel.sources.upsert_table import DELETED
 from anaquel.streaming.live_table import AppendedTable, DerivedTable, Inbox, UpdatedTable
 
 # How long a product may lie in a cart before it counts as abandoned.
-CART_PATIENCE = datetime.timedelta(days=7)
+CART_DAYS = 7
 
 
 class CleanVisits(AppendedTable):
@@ -93,7 +92,7 @@ class VisitSessions(UpdatedTable):
         self.table.merge(_merge_sessions(stack(pieces)), batch_id)
 
     def _stored_near(self, new_days: DataFrame) -> DataFrame:
-        eve = new_days.agg(F.min("first_day") - 1).scalar()
+        eve = earliest_date(new_days, "first_day") - 1
         recent = self.table.read().where(F.col("last_day") >= eve)
         return lookup(recent, new_days.select("id_miembro").distinct(), "id_miembro", "left_semi")
 
@@ -161,13 +160,13 @@ class AbandonedCarts(DerivedTable):
         before, now = self.latest_before_and_after(sale_day, batch_id)
         days = self.ledger.read()
         if before is not None:
-            undecided = days.where(is_cart & (day >= before - CART_PATIENCE))
+            undecided = days.where(is_cart & (day >= F.lit(before) - CART_DAYS))
             journeys = changed.select("journey").union(undecided.select("journey")).distinct()
-            since = changed.agg(F.least(F.min(day), F.lit(before)) - CART_PATIENCE.days).scalar()
+            since = F.least(earliest_date(changed, "day"), F.lit(before)) - CART_DAYS
             days = lookup(days.where(day >= since), journeys, "journey", "left_semi")
 
         next_sale = F.min(sale_day).over(Window.partitionBy("journey").orderBy(day.desc()))
         waited = F.datediff(F.coalesce(next_sale, F.lit(now)), day)
-        judged = days.withColumn(DELETED, ~holds(waited > CART_PATIENCE.days)).where(is_cart)
+        judged = days.withColumn(DELETED, ~holds(waited > CART_DAYS)).where(is_cart)
         carts = judged.select("journey.*", day.alias("cart_date"), "cart_visits", "canal_visita", DELETED)
         self.table.merge(carts, batch_id)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from anaquel.session import materialise
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -25,6 +27,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def lookup_all(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """A left join onto a ``table`` in which one key may have any number of rows.
+
+    Adaptive execution cannot split the right side of a left join, but it splits either side of an
+    inner join. So the matches are found first, and the rows without one are added afterwards.
+    """
+    matched = materialise(lookup(rows, table, on, "inner"))
+    return stack([matched, lookup(rows, matched.select(on).distinct(), on, "left_anti")])
+
+
 def _unshared(key: str) -> Column:
     """The key's own value, in a form that the optimizer does not reduce to the bare column."""
     return F.greatest(key, key)
@@ -40,8 +52,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     This is an aggregate, not a window, so a hot key is reduced before the shuffle.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    winners = [F.max_by(name, rank).alias(name) for name in df.columns if name not in keys]
+    values = [name for name in df.columns if name not in keys]
+    if len(order) > 1:
+        winner = F.max_by(F.struct(*values), F.struct(*order)).alias("_winner")
+        return df.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*df.columns)
+    # Without structs, columns of numbers and dates are aggregated by hashing, not by sorting.
+    winners = [F.max_by(name, order[0]).alias(name) for name in values]
     return df.groupBy(*keys).agg(*winners).select(*df.columns)
 
 

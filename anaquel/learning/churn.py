@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from anaquel.functions.dates import latest_date
 from anaquel.functions.relational import named, require, stack
 from anaquel.learning.training import area_under_roc, probability, report_quality, train_classifier
-from anaquel.operators.customers import ACTIVE_DAYS
+from anaquel.operators.rfm import ACTIVE_DAYS
 from anaquel.session import materialise
 
 # A member who buys nothing for this long has churned.

@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from anaquel.functions.dates import fill_gaps
 from anaquel.functions.ordering import RunningSum, over_ordered_groups
 from anaquel.functions.relational import as_rows, literal_table, lookup, named, require, stack
-from anaquel.functions.scalars import money_or_zero, names_that_apply, total
+from anaquel.functions.scalars import money_or_zero, names_that_apply, ratio, total
 from anaquel.operators.dimensions import COUNTRY_NAMES
-from anaquel.operators.sales import net_value
-from anaquel.schemas import DATE_COLUMNS, FOREIGN_KEYS, id_column
+from anaquel.operators.returns import APPROVED
+from anaquel.operators.sales import net_value, unambiguous_sales
+from anaquel.schemas import (
+    DATE_COLUMNS,
+    FOREIGN_KEYS,
+    MEMBERS,
+    MONEY_TOTAL,
+    SENSITIVE_COLUMNS,
+    id_column,
+)
 
 # Why a sale is missing from a summary, in the order in which the causes are tested.
 OUTCOMES = ("no_date", "no_product", "no_store", "unknown_country", "complete")
@@ -84,9 +92,9 @@ def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
             for number, (child, name, parent) in enumerate(links)
             if child == table
         ]
-        return tables[table].select(as_rows(records))
+        return tables[table].select(as_rows(records)).groupBy("link_no", "parent_no", "id").count()
 
-    used = stack(map(values_of, FOREIGN_KEYS)).groupBy("link_no", "parent_no", "id").count()
+    used = stack(map(values_of, FOREIGN_KEYS))
     known = stack(
         tables[parent].select(*named(parent_no=F.lit(number), id=F.col(id_column(parent))))
         for number, parent in enumerate(parents)
@@ -146,6 +154,63 @@ def returns_audit(returns: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def excess_refunds(sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Sales whose approved refunds add up to more than was paid for them.
+
+    A sale id with differing rows has no single amount paid, and is left to ``returns_audit``.
+    """
+    paid = unambiguous_sales(sales.select("id_trans", "id_miembro", "id_tienda", "vr_venta_neto"))
+    refunded = (
+        returns.where(F.col("estado_devolucion") == APPROVED)
+        .groupBy(F.col("id_trans_origen").alias("id_trans"))
+        .agg(F.count("*").alias("return_count"), F.sum("vr_reembolso").alias("refunds"))
+    )
+    excess = (F.col("refunds") - F.col("vr_venta_neto")).cast(MONEY_TOTAL)
+    return paid.join(refunded, "id_trans").withColumn("excess", excess).where(F.col("excess") > 0)
+
+
+def member_last_purchase_audit(members: DataFrame, sales: DataFrame) -> DataFrame:
+    """Members whose last purchase in the loyalty system is not the date of their last sale.
+
+    Repeated rows do no harm, so ``sales`` may be raw.
+    """
+    recorded, actual = F.col("fec_ultima_compra"), F.col("last_sale")
+    finding = (
+        F.when(actual.isNull(), "no_sale")
+        .when(recorded.isNull(), "not_recorded")
+        .when(recorded < actual, "behind")
+        .otherwise("ahead")
+    )
+    last_sales = sales.groupBy("id_miembro").agg(F.max("fec_trans").alias("last_sale"))
+    return (
+        members.select("id_miembro", recorded)
+        .join(last_sales, "id_miembro", "left")
+        .where(~recorded.eqNullSafe(actual))
+        .withColumns({"days_behind": F.datediff(actual, recorded), "finding": finding})
+    )
+
+
+def member_reidentification_risk(members: DataFrame, safe_group: int = 5) -> DataFrame:
+    """Per city, the members whom gender and age band narrow down to under ``safe_group`` people.
+
+    The Silver hashes map one to one onto those values, so handing out only the hashes would leave
+    these figures as they are.
+    """
+    alike = F.col("count")
+    return (
+        members.groupBy("id_ciudad", *SENSITIVE_COLUMNS[MEMBERS])
+        .count()
+        .groupBy("id_ciudad")
+        .agg(
+            F.sum(alike).alias("members"),
+            F.min(alike).alias("smallest_group"),
+            F.count_if(alike == 1).alias("unique_members"),
+            total(F.when(alike < safe_group, alike)).alias("exposed_members"),
+        )
+        .withColumn("exposed_share", ratio("exposed_members", "members"))
+    )
+
+
 def sales_reconciliation(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Account for every sale: how much of the fact reaches each daily summary, and why not all."""
     marked = _mark_present(sales, products, "art_id", "has_product")
@@ -179,11 +244,12 @@ def daily_volume_alerts(facts: Mapping[str, DataFrame], factor: int = 2) -> Data
 
     The usual count is the median of the same weekday in the four weeks before.
     """
-    dates = stack(
-        df.select(*named(table_name=F.lit(table), calendar_date=F.col(DATE_COLUMNS[table])))
+    counts = stack(
+        require(df, DATE_COLUMNS[table])
+        .groupBy(F.col(DATE_COLUMNS[table]).alias("calendar_date"))
+        .agg(*named(table_name=F.lit(table), count=F.count("*")))
         for table, df in facts.items()
     )
-    counts = require(dates, "calendar_date").groupBy("table_name", "calendar_date").count()
     timeline = Window.partitionBy("table_name").orderBy("calendar_date")
     rows, baseline = F.col("row_count"), F.col("baseline")
     earlier = [F.lag(rows, 7 * weeks).over(timeline) for weeks in (1, 2, 3, 4)]

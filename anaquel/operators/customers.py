@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from anaquel.functions.dates import fill_gaps, latest_date, month_start
 from anaquel.functions.relational import lookup, require
 from anaquel.functions.scalars import money_or_zero, money_total, ratio, total
-from anaquel.operators.rfm import WINDOW_DAYS
-
-# A member counts as active for this many days after a purchase.
-ACTIVE_DAYS = 180
+from anaquel.operators.rfm import ACTIVE_DAYS, WINDOW_DAYS
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

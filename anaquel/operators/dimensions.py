@@ -73,6 +73,12 @@ def with_category(facts: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(facts, products.select("art_id", "id_categ_n1"), "art_id", "inner")
 
 
+def with_list_price(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Like ``with_category``, but add ``precio_lista`` as well."""
+    listed = products.select("art_id", "id_categ_n1", "precio_lista")
+    return lookup(facts, listed, "art_id", "inner")
+
+
 def with_country(facts: DataFrame, stores: DataFrame) -> DataFrame:
     """Add each row's country code ``id_pais``; rows of unknown stores are left out."""
     return lookup(facts, stores.select("id_tienda", "id_pais"), "id_tienda", "inner")

@@ -9,7 +9,7 @@ from anaquel.functions.dates import month_start
 from anaquel.functions.ordering import GroupSum, RunningSum, over_ordered_groups
 from anaquel.functions.relational import lookup, require
 from anaquel.functions.scalars import money_total, ratio
-from anaquel.operators.dimensions import LIST_MARGIN
+from anaquel.operators.dimensions import LIST_MARGIN, with_list_price
 from anaquel.session import materialise
 
 
@@ -23,7 +23,7 @@ def discount_and_margin(
     """
     units, cost = F.col("qty_vendida"), F.col("list_value") * (1 - margin)
     return (
-        require(_with_list_price(sales, products), "fec_trans", "vr_venta_neto", "precio_lista")
+        require(with_list_price(sales, products), "fec_trans", "vr_venta_neto", "precio_lista")
         .groupBy(month_start("fec_trans").alias("month_start"), "id_categ_n1", "canal_venta")
         .agg(
             F.count("*").alias("sale_count"),
@@ -87,7 +87,7 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
         return F.min(column) < F.max(column)
 
     return (
-        _with_list_price(sales, products)
+        with_list_price(sales, products)
         .where((F.col("qty_vendida") > 0) & plausible)
         .withColumns({"x": F.log(price_ratio), "y": F.log("qty_vendida")})
         .groupBy("id_categ_n1")
@@ -98,8 +98,3 @@ def price_elasticity(sales: DataFrame, products: DataFrame) -> DataFrame:
             F.when(varies("x") & varies("y"), F.regr_r2("y", "x")).alias("r_squared"),
         )
     )
-
-
-def _with_list_price(sales: DataFrame, products: DataFrame) -> DataFrame:
-    listed = products.select("art_id", "id_categ_n1", "precio_lista")
-    return lookup(sales, listed, "art_id", "inner")

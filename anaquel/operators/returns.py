@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.dates import month_start
-from anaquel.functions.relational import lookup, require
+from anaquel.functions.relational import lookup, lookup_all, require
 from anaquel.functions.scalars import label_for, money_total, ratio, total
 from anaquel.operators.dimensions import NOT_REPORTED, product_sourcing, with_category
 from anaquel.operators.sales import unambiguous_sales
@@ -41,7 +41,7 @@ def returns_fact(
     origins = sales.select(
         F.col("id_trans").alias("id_trans_origen"), "precio_unitario_venta", "canal_venta"
     )
-    priced = lookup(returns, origins, "id_trans_origen")
+    priced = lookup_all(returns, origins, "id_trans_origen")
     reason = F.coalesce(label_for("motivo_cod", RETURN_REASONS), F.lit(NOT_REPORTED))
     return lookup(priced, product_sourcing(products, suppliers), "art_id").select(
         *priced.columns,

@@ -11,7 +11,9 @@ from anaquel.functions.relational import require
 from anaquel.functions.scalars import money_total, ratio
 from anaquel.session import materialise
 
+# The days of sales that are scored, and the days after a purchase for which a member is active.
 WINDOW_DAYS = 90
+ACTIVE_DAYS = 180
 
 # The value segments, from the lowest fifth of total scores to the highest.
 SEGMENTS = ("Bajo valor", "En riesgo", "Potencial", "Alto valor", "Champions")
@@ -82,9 +84,9 @@ def score_members(measures: DataFrame) -> DataFrame:
     )
 
 
-def rfm_scores(sales: DataFrame, window: int = WINDOW_DAYS) -> DataFrame:
-    """Measures, scores and value segment of each member, as of the latest sale."""
-    return score_members(rfm_measures(sales, window))
+def rfm_scores(sales: DataFrame, window: int = WINDOW_DAYS, active: int = ACTIVE_DAYS) -> DataFrame:
+    """Measures, scores and value segment of each active member, as of the latest sale."""
+    return score_members(rfm_measures(sales, window).where(F.col("recency") <= active))
 
 
 def rfm_segment_summary(scores: DataFrame) -> DataFrame:

@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import earliest_date, latest_date, month_start
+from anaquel.functions.dates import earliest_date, latest_date, month_start, trailing_window
 from anaquel.functions.ordering import GroupSum, RowNumber, RunningSum, over_ordered_groups
-from anaquel.functions.relational import named, require
+from anaquel.functions.relational import lookup, named, require
 from anaquel.functions.scalars import money_or_zero, money_total, ratio, total
+from anaquel.operators.dimensions import store_dimension
 from anaquel.operators.sales import reportable_sales
 from anaquel.schemas import MONEY_TOTAL
 from anaquel.session import materialise
@@ -110,6 +111,26 @@ def store_sales_trend(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def store_productivity(sales: DataFrame, stores: DataFrame, window: int = 90) -> DataFrame:
+    """Each store's recent net sales per square metre, against the stores of its type and zone.
+
+    Sales count from ``window`` days before the latest one. Stores without a floor area are left
+    out. A ``peer_index`` of 1 is the level of all the peers together, the store itself included.
+    """
+    peers, area = ["tipo_tienda", "zona_distribucion"], F.col("metros_cuadrados")
+    recent = trailing_window(sales, "fec_trans", window)
+    sold = recent.groupBy("id_tienda").agg(F.sum("vr_venta_neto").alias("net_sales"))
+    rated = materialise(
+        store_dimension(stores.where(area > 0))
+        .join(sold, "id_tienda", "left")
+        .select("id_tienda", *peers, area, money_or_zero("net_sales").alias("net_sales"))
+        .withColumn("net_per_m2", ratio("net_sales", area))
+    )
+    level = ratio(F.sum("net_sales"), F.sum(area)).alias("peer_net_per_m2")
+    compared = lookup(rated, rated.groupBy(*peers).agg(level), peers)
+    return compared.withColumn("peer_index", ratio("net_per_m2", "peer_net_per_m2", None))
+
+
 def product_abc_classes(
     sales: DataFrame,
     products: DataFrame,

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.functions.dates import fill_gaps, latest_date
-from anaquel.functions.relational import lookup, require, stack
-from anaquel.functions.scalars import money_or_zero, ratio
-from anaquel.operators.dimensions import product_sourcing
+from anaquel.functions.relational import lookup, named, require, stack
+from anaquel.functions.scalars import floor_at, money_or_zero, ratio, total
+from anaquel.operators.dimensions import product_sourcing, with_category, with_list_price
 from anaquel.operators.inventory import (
     HORIZON_DAYS,
     LOOKBACK_DAYS,
@@ -19,32 +19,27 @@ from anaquel.operators.inventory import (
     with_cover,
 )
 
-_READING = ("id_snapshot", "stock_fisico", "stock_transito", "stock_reservado")
+READING = ("id_snapshot", "stock_fisico", "stock_transito", "stock_reservado")
 
 
-def shelf_days(stock: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per shelf and ``day``: the ``units`` sold, and the day's last reading if any.
+def shelf_events(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """Readings and ``units`` sold as one table, by shelf and ``day``. Both may be streams."""
+    readings = stock.select(*SHELF, F.col("fec_snapshot").alias("day"), *READING)
+    sold = sales.select(*SHELF, *named(day=F.col("fec_trans"), units=F.col("qty_vendida")))
+    return require(stack([readings, sold]), *SHELF, "day")
 
-    Both inputs may be streams.
-    """
-    events = stack(
-        [
-            stock.select(*SHELF, F.col("fec_snapshot").alias("day"), *_READING),
-            sales.select(*SHELF, F.col("fec_trans").alias("day"), "qty_vendida"),
-        ]
-    )
-    return (
-        require(events, *SHELF, "day")
-        .groupBy(*SHELF, "day")
-        .agg(
-            F.sum("qty_vendida").alias("units"),
-            *[F.max_by(name, "id_snapshot").alias(name) for name in _READING],
-        )
+
+def shelf_days(events: DataFrame) -> DataFrame:
+    """``shelf_events`` as one row per shelf and day: the units sold and the last reading."""
+    return events.groupBy(*SHELF, "day").agg(
+        F.sum("units").alias("units"),
+        *[F.max_by(name, "id_snapshot").alias(name) for name in READING],
     )
 
 
-def readings_with_demand(days: DataFrame) -> DataFrame:
-    """The readings among ``shelf_days``, each with the ``units_14d`` sold up to its own date."""
+def readings_with_demand(stock: DataFrame, sales: DataFrame) -> DataFrame:
+    """One reading per shelf and date, each with the ``units_14d`` sold up to its own date."""
+    days = shelf_days(shelf_events(stock, sales))
     lookback = (
         Window.partitionBy(*SHELF).orderBy(F.unix_date("day")).rangeBetween(-LOOKBACK_DAYS, 0)
     )
@@ -56,7 +51,7 @@ def inventory_cover_history(
     stock: DataFrame, sales: DataFrame, products: DataFrame, suppliers: DataFrame
 ) -> DataFrame:
     """Days of cover and the stock-out alert of every reading, from what was known on its date."""
-    readings = readings_with_demand(shelf_days(stock, sales))
+    readings = readings_with_demand(stock, sales)
     return with_cover(lookup(readings, product_sourcing(products, suppliers), "art_id")).select(
         *SHELF,
         "fec_snapshot",
@@ -78,7 +73,7 @@ def stockout_alert_backtest(
     next_week = Window.partitionBy(*SHELF).orderBy(F.unix_date("fec_snapshot"))
     lowest_ahead = F.min("stock_fisico").over(next_week.rangeBetween(1, HORIZON_DAYS))
     judged = (
-        readings_with_demand(shelf_days(stock, sales))
+        readings_with_demand(stock, sales)
         .withColumn("ran_out", lowest_ahead <= 0)
         .where((F.col("stock_fisico") > 0) & F.isnotnull("ran_out"))
     )
@@ -98,28 +93,77 @@ def stockout_alert_backtest(
 
 
 def stockout_episodes(stock: DataFrame) -> DataFrame:
-    """Each unbroken run of a shelf's readings without stock, and the date that stock came back.
+    """Each unbroken run of a shelf's readings without stock, and the date that stock came back."""
+    return _episodes(daily_readings(stock))
 
-    The empty readings of one run share their next in-stock date, which therefore names the run.
+
+def stockout_lost_sales(stock: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store and category, an estimate of the units and list value that empty shelves cost.
+
+    A shelf is taken to have gone on selling at the consumption rate it had when it ran out.
     """
+    pace = F.greatest(F.min_by("units_14d", "fec_snapshot"), F.lit(0)).alias("units_14d")
+    episodes = _episodes(readings_with_demand(stock, sales), pace)
+    unit_days = F.col("units_14d") * F.col("days_out")
+    value_days = total(unit_days * F.col("precio_lista")).cast("double")
+    return (
+        with_list_price(episodes, products)
+        .groupBy("id_tienda", "id_categ_n1")
+        .agg(
+            F.count("*").alias("episodes"),
+            F.sum("days_out").alias("days_out"),
+            (F.sum(unit_days) / LOOKBACK_DAYS).alias("lost_units"),
+            (value_days / LOOKBACK_DAYS).alias("lost_list_value"),
+        )
+    )
+
+
+def _episodes(readings: DataFrame, *measures: Column) -> DataFrame:
+    """The empty readings of one run share their next in-stock date, which thus names the run."""
     in_stock = F.col("stock_fisico") > 0
     backwards = Window.partitionBy(*SHELF).orderBy(F.desc("fec_snapshot"))
+    next_in_stock = F.min(F.when(in_stock, F.col("fec_snapshot"))).over(backwards)
     end = F.coalesce("restocked_on", F.col("last_empty") + 1)
     return (
-        daily_readings(stock)
-        .withColumn("restocked_on", F.min(F.when(in_stock, F.col("fec_snapshot"))).over(backwards))
+        readings.withColumn("run", next_in_stock)
         .where(~in_stock)
-        .groupBy(*SHELF, "restocked_on")
+        .groupBy(*SHELF, "run")
         .agg(
             F.min("fec_snapshot").alias("first_empty"),
             F.max("fec_snapshot").alias("last_empty"),
             F.count("*").alias("readings"),
+            F.col("run").alias("restocked_on"),
+            *measures,
         )
-        .select(*SHELF, "first_empty", "last_empty", "readings", "restocked_on")
+        .drop("run")
         .withColumn("days_out", F.datediff(end, "first_empty"))
     )
 
 
+def inventory_turnover(
+    stock: DataFrame, sales: DataFrame, products: DataFrame, days: int = 28
+) -> DataFrame:
+    """Per store and category, how often the mean stock was sold in the last ``days`` stock dates.
+
+    Only shelves that were counted in that period take part, with their sales as with their stock.
+    """
+    last_day = latest_date(stock, "fec_snapshot")
+    events = shelf_events(stock, sales).where(F.col("day").between(last_day - days + 1, last_day))
+    mean_stock = F.avg(floor_at(F.col("stock_fisico"), 0)).alias("mean_stock")
+    shelves = shelf_days(events).groupBy(*SHELF).agg(mean_stock, F.sum("units").alias("units"))
+    return (
+        with_category(require(shelves, "mean_stock"), products)
+        .groupBy("id_tienda", "id_categ_n1")
+        .agg(
+            F.count("*").alias("shelves"),
+            F.sum("mean_stock").alias("mean_stock"),
+            total("units").alias("units_sold"),
+        )
+        .withColumn("turns", ratio("units_sold", "mean_stock", None))
+        .withColumn("days_of_stock", ratio(F.col("mean_stock") * days, "units_sold", None))
+    )
+
+
 def daily_stock_value(stock: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's stock at list price on every calendar day, with readings carried forward.
 
@@ -169,7 +213,7 @@ def stock_shrinkage(stock: DataFrame, sales: DataFrame) -> DataFrame:
     timeline = Window.partitionBy(*SHELF).orderBy("day")
     sold, accounted = F.col("sold_so_far"), F.col("sold_so_far") + F.col("stock_fisico")
     intervals = (
-        shelf_days(stock, sales)
+        shelf_days(shelf_events(stock, sales))
         .withColumn("sold_so_far", F.zeroifnull(F.sum("units").over(timeline)))
         .where(F.col("stock_fisico") >= 0)
         .withColumn("sold", sold - F.lag(sold).over(timeline))

@@ -11,6 +11,7 @@ from anaquel.plans.inputs import open_inputs
 from anaquel.schemas import (
     DATE_COLUMNS,
     FOREIGN_KEYS,
+    MEMBERS,
     PRODUCTS,
     RETURNS,
     SALES,
@@ -64,6 +65,25 @@ def returns_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.returns_audit(returns, inputs.sales())
 
 
+def excess_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that were refunded more than was paid for them."""
+    inputs = open_inputs(spark, data_dir)
+    returns = inputs.clean(RETURNS, "id_trans_origen", "estado_devolucion", "vr_reembolso")
+    return audits.excess_refunds(inputs.sales(), returns)
+
+
+def member_last_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose last purchase, as the loyalty system has it, disagrees with the sales."""
+    inputs = open_inputs(spark, data_dir)
+    members = inputs.clean(MEMBERS, "fec_ultima_compra")
+    return audits.member_last_purchase_audit(members, inputs.raw(SALES))
+
+
+def member_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many members of each city could be singled out by gender and age band, hashed or not."""
+    return audits.member_reidentification_risk(open_inputs(spark, data_dir).clean(MEMBERS))
+
+
 def gold_sales_reconciliation(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

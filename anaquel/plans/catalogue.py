@@ -35,6 +35,7 @@ _ALL_JOBS = (
     sales.sales_cube,
     sales.top_products,
     sales.store_sales_trend,
+    sales.store_productivity,
     sales.product_abc_classes,
     sales.hourly_sales_profile,
     sales.approx_ticket_quantiles,
@@ -46,6 +47,8 @@ _ALL_JOBS = (
     inventory.inventory_cover_history,
     inventory.stockout_alert_backtest,
     inventory.stockout_episodes,
+    inventory.stockout_lost_sales,
+    inventory.inventory_turnover,
     inventory.daily_stock_value,
     inventory.stock_shrinkage,
     inventory.replenishment_orders,
@@ -80,6 +83,9 @@ _ALL_JOBS = (
     audits.sales_key_conflicts,
     audits.foreign_key_audit,
     audits.returns_audit,
+    audits.excess_refunds,
+    audits.member_last_purchase_audit,
+    audits.member_reidentification_risk,
     audits.gold_sales_reconciliation,
     audits.daily_volume_alerts,
     audits.source_column_profile,

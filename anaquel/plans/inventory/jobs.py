@@ -53,6 +53,20 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_history.stockout_episodes(open_inputs(spark, data_dir).raw(STOCK))
 
 
+def stockout_lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated sales that empty shelves cost, per store and category."""
+    inputs = open_inputs(spark, data_dir)
+    products = inputs.clean(PRODUCTS, "id_categ_n1", "precio_lista")
+    return stock_history.stockout_lost_sales(inputs.raw(STOCK), inputs.sales(), products)
+
+
+def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each store's stock turned over in the last four weeks, per category."""
+    inputs = open_inputs(spark, data_dir)
+    products = inputs.clean(PRODUCTS, "id_categ_n1")
+    return stock_history.inventory_turnover(inputs.raw(STOCK), inputs.sales(), products)
+
+
 def daily_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of each store's stock on every calendar day."""
     inputs = open_inputs(spark, data_dir)

@@ -42,6 +42,12 @@ def store_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_reports.store_sales_trend(inputs.sales(), inputs.clean(STORES, "id_tienda"))
 
 
+def store_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's net sales per square metre over 90 days, against comparable stores."""
+    inputs = open_inputs(spark, data_dir)
+    return sales_reports.store_productivity(inputs.sales(), inputs.clean(STORES))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products classed A, B or C by their cumulative share of net sales."""
     inputs = open_inputs(spark, data_dir)

@@ -20,7 +20,7 @@ from anaquel.plans.dimensions.jobs import YEAR_CLOSE
 from anaquel.plans.inputs import open_inputs
 from anaquel.schemas import MEMBER_CHANGES, MEMBERS, PRODUCTS, SALE_CHANGES, STOCK, STORES
 from anaquel.sources.lakehouse import GOLD, SILVER, Lakehouse
-from anaquel.sources.parquet import replace_dates
+from anaquel.sources.parquet import replace_dates, write_daily_summary
 from anaquel.sources.upsert_table import DELETED, UpsertTable
 
 # How many merges a backlog of changes is divided into. Each is committed on its own.
@@ -76,7 +76,8 @@ def current_stock_upsert(
     for batch in arrival_batches(readings, "id_snapshot", batches):
         table.merge(batch.withColumn("stock_disponible", available_stock()))
     stock = table.read()
-    return stock.withColumn("age_days", F.datediff(latest_date(stock, "fec_snapshot"), "fec_snapshot"))
+    age = F.datediff(latest_date(stock, "fec_snapshot"), "fec_snapshot")
+    return stock.withColumn("age_days", age)
 
 
 def daily_sales_incremental_refresh(
@@ -90,7 +91,7 @@ def daily_sales_incremental_refresh(
     fact, feed, table = inputs.sales(), inputs.raw(SALE_CHANGES), "kpi_ventas_diarias_by_date"
     masters = inputs.clean(PRODUCTS, "id_categ_n1"), inputs.clean(STORES, "id_pais")
     if not lake.has(GOLD, table):
-        lake.store(GOLD, table, sales.daily_sales(fact, *masters), "fec_trans")
+        write_daily_summary(sales.daily_sales(fact, *masters), lake.path(GOLD, table), "fec_trans")
 
     # The calendar bounds this list, and as literals the dates prune the scan of the sales.
     dates = [row.fec_trans for row in changes.dates_touched(fact, feed).collect()]

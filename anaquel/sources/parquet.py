@@ -53,33 +53,48 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     if partition_by is None:
         df.write.parquet(path, mode="overwrite")
         return
-    _write_partitions(df, path, partition_by, "static")
+    _write_partitions(_rebalanced(df, partition_by), path, partition_by, "static")
     if not any("=" in name for name in list_names(df.sparkSession, path)):
         write_table(df.limit(0), path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Replace the partitions for which ``df`` has rows, and return the whole stored table."""
-    _write_partitions(df, path, partition_by, "dynamic")
+    _write_partitions(_rebalanced(df, partition_by), path, partition_by, "dynamic")
     return read_table(df.sparkSession, path, df.schema)
 
 
+def write_daily_summary(df: DataFrame, path: str, date_column: str) -> None:
+    """Replace a table that has few rows per date, and store it one folder per date."""
+    _write_partitions(_spread(df, date_column), path, date_column, "static")
+
+
 def replace_dates(
-    df: DataFrame, path: str, partition_by: str, dates: Collection[datetime.date]
+    df: DataFrame, path: str, date_column: str, dates: Collection[datetime.date]
 ) -> DataFrame:
-    """Like ``replace_partitions``, but those of ``dates`` that have no rows are written empty."""
+    """Replace ``dates`` of a daily summary, also those left without rows; returns all of it."""
     df = materialise(df)
-    filled = {row[0] for row in df.select(partition_by).distinct().collect()}
-    no_rows = df.drop(partition_by).limit(0)
+    filled = {row[0] for row in df.select(date_column).distinct().collect()}
+    no_rows = df.drop(date_column).limit(0)
 
     def clear(date: datetime.date) -> None:
-        write_table(no_rows, f"{path}/{partition_by}={date.isoformat()}")
+        write_table(no_rows, f"{path}/{date_column}={date.isoformat()}")
 
     in_parallel(df.sparkSession, clear, set(dates) - filled)
-    return replace_partitions(df, path, partition_by)
+    _write_partitions(_spread(df, date_column), path, date_column, "dynamic")
+    return read_table(df.sparkSession, path, df.schema)
+
+
+def _rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Gather each partition into few files, yet split one that is too large for a task."""
+    return df.hint("rebalance", column)
+
+
+def _spread(df: DataFrame, column: str) -> DataFrame:
+    """Share many tiny partitions among all cores, where rebalancing would give them to one."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, column)
 
 
 def _write_partitions(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
-    # Rebalancing gathers each partition into few files, yet splits one that is too large.
-    writer = df.hint("rebalance", column).write.option("partitionOverwriteMode", overwrite_mode)
+    writer = df.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)

@@ -1,39 +1,25 @@
 """A Parquet table that takes inserts, updates and deletions without being rewritten."""
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from anaquel.functions.relational import latest_per_key, lookup, require, stack
 from anaquel.functions.scalars import holds
-from anaquel.sources.filesystem import is_complete, list_names
-from anaquel.sources.parquet import read_table
+from anaquel.sources.batch_log import COMPACT_AFTER, BatchLog
 
 DELETED = "is_deleted"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
-class _Part(NamedTuple):
-    number: int
-    path: str
-
-
-class UpsertTable:
-    """A full snapshot plus one folder of changed keys per merge.
-
-    A merge writes only its own rows, and a folder counts once Spark has marked it complete, so a
-    merge that stops partway leaves the table as it was. Readers take each key's rows from the
-    newest folder that has the key. After ``compact_after`` merges a new snapshot is written, of
-    the rows that ``retain`` keeps. Older folders are left for the table's owner to expire.
+class UpsertTable(BatchLog):
+    """A batch log in which each key's rows come from the newest batch that has the key.
 
     With ``version`` columns, a change applies only if it is greater in them than the stored row
     or deletion, so batches may come in any order, or twice. Rows whose version is null yield to
     any change. Without them the later merge wins, and it may give a key several rows.
 
-    Keys must not be null, and there is one writer at a time.
+    Keys must not be null.
     """
 
     def __init__(
@@ -42,114 +28,26 @@ class UpsertTable:
         path: str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = 12,
-        retain: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_after: int = COMPACT_AFTER,
     ):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path, self._worth_keeping, compact_after)
         self.key = list(key)
         self.version = list(version)
-        self.compact_after = compact_after
-        self.retain = retain
-        self._schema: StructType | None = None
-
-    def exists(self) -> bool:
-        """Whether anything has been stored."""
-        return bool(self._parts())
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the streaming batch with this id has been applied."""
-        return batch_id < self._next_number(self._parts())
 
     def read(self, as_of_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after a streaming batch."""
-        return self._current(self._parts(as_of_batch)).where(~F.col(DELETED)).drop(DELETED)
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that a streaming batch merged in."""
-        path = self._folder(batch_id, _CHANGES if batch_id else _SNAPSHOT)
-        return read_table(self.spark, path, self._schema)
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table. A ``batch_id`` that was already applied is skipped."""
-        first_free = self._next_number(self._parts())
-        number = first_free if batch_id is None else batch_id
-        if number >= first_free:
-            self._write(rows, number, _SNAPSHOT)
+        return super().read(as_of_batch).where(~F.col(DELETED)).drop(DELETED)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Put ``changes`` in place of their keys' rows; a true ``is_deleted`` removes the key.
-
-        A ``batch_id`` that was already applied is skipped, so a stream may replay its last batch.
-        """
-        parts = self._parts()
-        number = self._next_number(parts) if batch_id is None else batch_id
-        if number < self._next_number(parts):
-            return
+        """Put ``changes`` in place of their keys' rows; a true ``is_deleted`` removes the key."""
         if self.version:
             changes = latest_per_key(changes, self.key, self.version)
-            if parts:
-                changes = self._newer_than_stored(changes, parts)
-        self._write(changes, number, _CHANGES if parts else _SNAPSHOT)
-        if len(parts) >= self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the merges into a new snapshot, which keeps reading cheap."""
-        parts = self._parts()
-        if len(parts) > 1:
-            rows = self._current(parts)
-            # A versioned deletion stays, so that it can still outrank a late, older change.
-            kept = rows if self.version else rows.where(~F.col(DELETED))
-            self._write(self.retain(kept), parts[-1].number, _SNAPSHOT)
-
-    def _parts(self, up_to: int | None = None) -> list[_Part]:
-        """The newest complete snapshot and the complete merges after it, oldest first."""
-        parts = []
-        for name in reversed(list_names(self.spark, self.path)):
-            number, _, kind = name.partition("-")
-            if kind not in (_SNAPSHOT, _CHANGES) or (up_to is not None and int(number) > up_to):
-                continue
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                parts.insert(0, _Part(int(number), f"{self.path}/{name}"))
-                if kind == _SNAPSHOT:
-                    break
-        return parts
+            if self.exists():
+                changes = self._newer_than_stored(changes)
+        self.append(changes, batch_id)
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:010d}-{kind}"
-
-    @staticmethod
-    def _next_number(parts: list[_Part]) -> int:
-        return parts[-1].number + 1 if parts else 0
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        is_deleted = holds(F.col(DELETED)) if DELETED in rows.columns else F.lit(False)
-        rows = rows.withColumn(DELETED, is_deleted)
-        rows.write.parquet(self._folder(number, kind), mode="overwrite")
-        self._schema = rows.schema
-
-    def _rows(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
-            raise LookupError(f"Nothing has been stored at {self.path}")
-        self._schema = self._schema or read_table(self.spark, parts[0].path).schema
-        return stack(
-            read_table(self.spark, part.path, self._schema).withColumn("_part", F.lit(part.number))
-            for part in parts
-        )
-
-    def _current(self, parts: list[_Part]) -> DataFrame:
-        """Each key's newest rows, deletions included. Only the changed keys are aggregated."""
-        rows = self._rows(parts)
-        if len(parts) > 1:
-            changed = self._rows(parts[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
-            is_newest = F.isnull("_newest") | (F.col("_part") == F.col("_newest"))
-            rows = lookup(rows, changed, self.key).where(is_newest)
-        return rows.drop("_part", "_newest")
-
-    def _newer_than_stored(self, changes: DataFrame, parts: list[_Part]) -> DataFrame:
+    def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
         version = F.struct(*self.version)
-        versioned = require(self._rows(parts), *self.version)
+        versioned = require(stack(self._frames()), *self.version)
         stored = (
             lookup(versioned, changes.select(*self.key), self.key, "left_semi")
             .groupBy(*self.key)
@@ -157,3 +55,20 @@ class UpsertTable:
         )
         is_newer = F.isnull("_stored") | (version > F.col("_stored"))
         return changes.join(stored, self.key, "left").where(is_newer).select(*changes.columns)
+
+    def _combine(self, frames: list[DataFrame]) -> DataFrame:
+        """Each key's newest rows, deletions included. Only the changed keys are aggregated."""
+        if len(frames) == 1:
+            return frames[0]
+        parts = [frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)]
+        changed = stack(parts[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+        is_newest = F.isnull("_newest") | (F.col("_part") == F.col("_newest"))
+        return lookup(stack(parts), changed, self.key).where(is_newest).drop("_part", "_newest")
+
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        """A versioned deletion stays, so that it can still outrank a late, older change."""
+        return rows if self.version else rows.where(~F.col(DELETED))
+
+    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        is_deleted = holds(F.col(DELETED)) if DELETED in rows.columns else F.lit(False)
+        super()._write(rows.withColumn(DELETED, is_deleted), number, kind)

@@ -1,5 +1,5 @@
 """Tables kept current by Structured Streaming, with the same results as their batch versions.
 
-No watermark is set, because a row counts however late or often it arrives. State therefore grows
-with the data, and is kept in RocksDB rather than on the heap.
+A row counts however late or often it arrives, so a watermark is set only where it cannot change a
+result. Elsewhere state grows with the data, and is kept in RocksDB rather than on the heap.
 """

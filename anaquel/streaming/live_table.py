@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from anaquel.functions.relational import stack
 from anaquel.plans.inputs import Inputs
 from anaquel.schemas import SCHEMAS
 from anaquel.session import session_settings
+from anaquel.sources.batch_log import BatchLog
 from anaquel.sources.lakehouse import GOLD, Lakehouse
 from anaquel.sources.parquet import read_table
 from anaquel.sources.upsert_table import UpsertTable
@@ -22,6 +24,10 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One RocksDB instance per join partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+    # No output waits for a watermark, so old state may as well go with the next real batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -110,7 +116,7 @@ class UpdatedTable(LiveTable):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch. After a crash, Spark calls this again for the batch that was open."""
-        _merge_once(self.table, batch, batch_id)
+        _append_once(self.table, batch, batch_id)
 
     def _into_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         return writer.outputMode("update").foreachBatch(self.apply_batch)
@@ -119,25 +125,30 @@ class UpdatedTable(LiveTable):
 class DerivedTable(UpdatedTable):
     """Rows that depend on several days at once.
 
-    The stream keeps totals per key and day, which reduces a hot key before any shuffle. Changed
-    totals go into a stored ledger, and the rows that they affect are worked out again from it.
+    Each batch is summed per key and day, which reduces a hot key before any shuffle, and added to
+    a stored ledger. The rows that those totals affect are then worked out again from the ledger.
     """
 
-    ledger_key: Sequence[str]
-
     def __init__(self, lake: Lakehouse, masters: Inputs):
         super().__init__(lake, masters)
-        path = f"{self.state_path}/ledger"
-        self.ledger = UpsertTable(self.spark, path, self.ledger_key, retain=self.still_needed)
+        self.ledger = BatchLog(
+            self.spark,
+            f"{self.state_path}/ledger",
+            fold=lambda entries: self.still_needed(self.per_day(entries)),
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _merge_once(self.ledger, batch, batch_id)
+        _append_once(self.ledger, self.per_day(batch), batch_id)
         if not self.table.has_batch(batch_id):
             self.refresh(self.ledger.read_batch(batch_id), batch_id)
 
     @abstractmethod
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
-        """Bring the table in line with the ledger, of which the ``changed`` rows are new."""
+    def per_day(self, entries: DataFrame) -> DataFrame:
+        """Sum the stream's rows, or earlier sums of them, per key and day."""
+
+    @abstractmethod
+    def refresh(self, added: DataFrame, batch_id: int) -> None:
+        """Bring the table in line with the ledger, of which the ``added`` rows are new."""
 
     def still_needed(self, ledger: DataFrame) -> DataFrame:
         """The ledger rows that can affect the table again; the others go at compaction."""
@@ -145,15 +156,16 @@ class DerivedTable(UpdatedTable):
 
     def latest_before_and_after(self, date: Column, batch_id: int) -> list[datetime.date | None]:
         """The ledger's greatest ``date`` without the batch and with it."""
-        return [
-            self.ledger.read(number).agg(F.max(date)).first()[0] if number >= 0 else None
-            for number in (batch_id - 1, batch_id)
-        ]
+        entries = [self.ledger.read_batch(batch_id).withColumn("is_earlier", F.lit(False))]
+        if batch_id > 0:
+            entries.append(self.ledger.read(batch_id - 1).withColumn("is_earlier", F.lit(True)))
+        before = F.max(F.when(F.col("is_earlier"), date))
+        return list(stack(entries).agg(before, F.max(date)).first())
 
 
-def _merge_once(table: UpsertTable, batch: DataFrame, batch_id: int) -> None:
-    if table.has_batch(batch_id):
+def _append_once(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+    if log.has_batch(batch_id):
         # The rows are stored already, but the stream's state advances only if they are computed.
         batch.write.format("noop").mode("append").save()
     else:
-        table.merge(batch, batch_id)
+        log.append(batch, batch_id)

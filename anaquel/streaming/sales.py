@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import trailing_window
-from anaquel.functions.relational import lookup, require
+from anaquel.functions.dates import event_time, trailing_window
+from anaquel.functions.relational import named, require
+from anaquel.functions.scalars import money_total
 from anaquel.operators import rfm, sales
+from anaquel.operators.cleaning import drop_repeated_rows
 from anaquel.operators.returns import RETURN_PERIOD_DAYS, returned_value
-from anaquel.schemas import PRODUCTS, RETURNS, STORES
+from anaquel.schemas import PRODUCTS, RETURNS, SALES, STORES
 from anaquel.streaming.live_table import AppendedTable, DerivedTable, Inbox, UpdatedTable
 
 
@@ -23,35 +25,48 @@ class DailySales(UpdatedTable):
 
 
 class MemberRfmMeasures(DerivedTable):
-    """Each member's recency, frequency and spend over the 90 days up to the latest sale seen."""
+    """Each member's recency, frequency and spend over the 90 days up to the latest sale seen.
+
+    A sale from before the window can never count again. So a watermark just behind the window
+    bounds the state without changing any result.
+    """
 
     name = "live_rfm_measures"
     key = ("id_miembro",)
-    ledger_key = ("buyer", "fec_trans")
 
     def rows(self, inbox: Inbox) -> DataFrame:
-        # Anonymous sales move the window too. Inside a struct, their null id can be a key.
-        buyer = F.struct("id_miembro").alias("buyer")
-        dated = require(inbox.sales(), "fec_trans")
-        return dated.groupBy(buyer, "fec_trans").agg(*rfm.purchase_totals())
+        # Anonymous sales stay in, because they move the window too.
+        recent = (
+            require(inbox.raw(SALES), "fec_trans")
+            .withColumn("sold_at", event_time("fec_trans"))
+            .withWatermark("sold_at", f"{rfm.WINDOW_DAYS + 1} days")
+        )
+        totals = named(frecuencia=F.lit(1), monto=sales.net_value())
+        return drop_repeated_rows(recent).select("id_miembro", "fec_trans", *totals)
+
+    def per_day(self, entries: DataFrame) -> DataFrame:
+        totals = named(frecuencia=F.sum("frecuencia"), monto=money_total("monto"))
+        return entries.groupBy("id_miembro", "fec_trans").agg(*totals)
 
     def still_needed(self, ledger: DataFrame) -> DataFrame:
         return trailing_window(ledger, "fec_trans", rfm.WINDOW_DAYS)
 
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
+    def refresh(self, added: DataFrame, batch_id: int) -> None:
         """A new latest date ages every member; otherwise only the batch's buyers change."""
-        before, anchor = self.latest_before_and_after(F.col("fec_trans"), batch_id)
-        days = self.ledger.read().where(F.datediff(F.lit(anchor), "fec_trans") <= rfm.WINDOW_DAYS)
-        if anchor == before:
-            days = lookup(days, changed.select("buyer").distinct(), "buyer", "left_semi")
+        before, now = self.latest_before_and_after(F.col("fec_trans"), batch_id)
+        anchor = F.lit(now).cast("date")
+        days = self.ledger.read().where(F.col("fec_trans") >= anchor - rfm.WINDOW_DAYS)
+        if now == before:
+            days = days.join(added, "id_miembro", "left_semi")
         measures = (
-            require(days, "buyer.id_miembro")
-            .groupBy("buyer.id_miembro")
+            require(days, "id_miembro")
+            .withColumnRenamed("fec_trans", "ultima_transaccion")
+            .groupBy("id_miembro")
             .agg(*rfm.combined_purchase_totals())
-            .withColumn("recency", F.datediff(F.lit(anchor), "ultima_transaccion"))
+            .withColumn("recency", F.datediff(anchor, "ultima_transaccion"))
             .select("id_miembro", "ultima_transaccion", "recency", "frecuencia", "monto")
         )
-        store = self.table.merge if anchor == before else self.table.replace
+        store = self.table.merge if now == before else self.table.replace
         store(measures, batch_id)
 
 
@@ -75,7 +90,8 @@ class ReturnsWithSales(AppendedTable):
             .withColumnRenamed("id_trans_origen", "id_trans")
             .withColumn("week", F.explode(possible_weeks))
         )
-        matched = returns.join(inbox.sales().withColumn("week", week(sold_on)), ["id_trans", "week"])
+        sold = inbox.sales().withColumn("week", week(sold_on))
+        matched = returns.join(sold, ["id_trans", "week"])
         delay = F.datediff(returned_on, sold_on)
         return matched.where(delay.between(0, RETURN_PERIOD_DAYS)).select(
             "id_devolucion",

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.functions.relational import lookup
-from anaquel.functions.scalars import holds
+from anaquel.functions.scalars import holds, total
 from anaquel.operators.dimensions import product_sourcing
 from anaquel.operators.inventory import LOOKBACK_DAYS, SHELF, with_cover
-from anaquel.operators.stock_history import readings_with_demand, shelf_days
+from anaquel.operators.stock_history import READING, shelf_days, shelf_events
 from anaquel.schemas import STOCK
 from anaquel.sources.upsert_table import DELETED
 from anaquel.streaming.live_table import DerivedTable, Inbox
@@ -21,19 +21,31 @@ class StockoutAlerts(DerivedTable):
 
     name = "live_stockout_alerts"
     key = SHELF
-    ledger_key = (*SHELF, "day")
 
     def rows(self, inbox: Inbox) -> DataFrame:
-        return shelf_days(inbox.raw(STOCK), inbox.sales())
+        return shelf_events(inbox.raw(STOCK), inbox.sales())
+
+    def per_day(self, entries: DataFrame) -> DataFrame:
+        return shelf_days(entries)
 
     def still_needed(self, ledger: DataFrame) -> DataFrame:
         outdated = holds(F.datediff(_last_read_on(), "day") > LOOKBACK_DAYS)
         return ledger.withColumn("outdated", outdated).where("NOT outdated").drop("outdated")
 
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
-        days = lookup(self.ledger.read(), changed.select(*SHELF).distinct(), SHELF, "left_semi")
-        readings = readings_with_demand(days.withColumn("last_read_on", _last_read_on()))
-        latest = readings.where(F.col("fec_snapshot") == F.col("last_read_on"))
+    def refresh(self, added: DataFrame, batch_id: int) -> None:
+        """Judge the batch's shelves again, each by its latest reading and the sales up to it."""
+        last_recount = F.when(F.col("day") == F.col("fec_snapshot"), F.col("id_snapshot"))
+        latest = (
+            self.ledger.read()
+            .join(added, list(SHELF), "left_semi")
+            .withColumn("fec_snapshot", _last_read_on())
+            .where(F.datediff("fec_snapshot", "day").between(0, LOOKBACK_DAYS))
+            .groupBy(*SHELF, "fec_snapshot")
+            .agg(
+                total("units").alias("units_14d"),
+                *[F.max_by(name, last_recount).alias(name) for name in READING],
+            )
+        )
         judged = with_cover(lookup(latest, product_sourcing(*self.masters.sourcing()), "art_id"))
         alerts = judged.select(
             *SHELF,

@@ -17,6 +17,8 @@ from anaquel.streaming.live_table import AppendedTable, DerivedTable, Inbox, Upd
 # How long a product may lie in a cart before it counts as abandoned.
 CART_DAYS = 7
 
+_JOURNEY = ["id_miembro", "art_id"]
+
 
 class CleanVisits(AppendedTable):
     """The Silver visits, each written once however often it is delivered."""
@@ -71,7 +73,7 @@ class VisitSessions(UpdatedTable):
 
     def rows(self, inbox: Inbox) -> DataFrame:
         visits = require(inbox.filled(VISITS), "id_miembro", "fec_visita")
-        return visits.dropDuplicates(["id_visita"])
+        return visits.drop("id_tienda", "art_id").dropDuplicates(["id_visita"])
 
     def read(self) -> DataFrame:
         sessions = self.table.read()
@@ -130,43 +132,44 @@ class AbandonedCarts(DerivedTable):
     """
 
     name = "live_abandoned_carts"
-    key = ("id_miembro", "art_id", "cart_date")
-    ledger_key = ("journey", "day")
+    key = (*_JOURNEY, "cart_date")
 
     def rows(self, inbox: Inbox) -> DataFrame:
-        # Sales without member or product tell the time too. Inside a struct, nulls can be a key.
-        journey = F.struct("id_miembro", "art_id").alias("journey")
         carts = (
-            require(inbox.filled(VISITS), "id_miembro", "art_id")
+            require(inbox.filled(VISITS), *_JOURNEY)
             .where(F.col("tipo_interaccion") == CART)
+            .select(*_JOURNEY, F.col("fec_visita").alias("day"), "id_visita", "canal_visita")
             .dropDuplicates(["id_visita"])
-            .select(journey, F.col("fec_visita").alias("day"), "id_visita", "canal_visita")
-        )
-        sales = inbox.raw(SALES).select(journey, F.col("fec_trans").alias("day"))
-        return (
-            require(stack([carts, sales]), "day")
-            .groupBy("journey", "day")
-            .agg(
-                F.count("id_visita").alias("cart_visits"),
-                F.max_by("canal_visita", "id_visita").alias("canal_visita"),
-                F.max(F.isnull("id_visita")).alias("sold"),
-            )
+            .withColumn("cart_visits", F.lit(1))
         )
+        # Sales without member or product stay in, because they tell the time too.
+        sales = inbox.raw(SALES).select(*_JOURNEY, F.col("fec_trans").alias("day"))
+        return require(stack([carts, sales]), "day")
+
+    def per_day(self, entries: DataFrame) -> DataFrame:
+        totals = named(cart_visits=F.sum("cart_visits"), id_visita=F.max("id_visita"))
+        return entries.groupBy(*_JOURNEY, "day", "canal_visita").agg(*totals)
 
-    def refresh(self, changed: DataFrame, batch_id: int) -> None:
+    def refresh(self, added: DataFrame, batch_id: int) -> None:
         """Judge the carts that the batch added or may have bought, and those still undecided."""
-        day, is_cart = F.col("day"), F.col("cart_visits") > 0
-        sale_day = F.when(F.col("sold"), day)
+        day, is_cart = F.col("day"), F.isnotnull("id_visita")
+        sale_day = F.when(~is_cart, day)
         before, now = self.latest_before_and_after(sale_day, batch_id)
-        days = self.ledger.read()
+        days = require(self.ledger.read(), *_JOURNEY)
         if before is not None:
             undecided = days.where(is_cart & (day >= F.lit(before) - CART_DAYS))
-            journeys = changed.select("journey").union(undecided.select("journey")).distinct()
-            since = F.least(earliest_date(changed, "day"), F.lit(before)) - CART_DAYS
-            days = lookup(days.where(day >= since), journeys, "journey", "left_semi")
-
-        next_sale = F.min(sale_day).over(Window.partitionBy("journey").orderBy(day.desc()))
-        waited = F.datediff(F.coalesce(next_sale, F.lit(now)), day)
-        judged = days.withColumn(DELETED, ~holds(waited > CART_DAYS)).where(is_cart)
-        carts = judged.select("journey.*", day.alias("cart_date"), "cart_visits", "canal_visita", DELETED)
+            since = F.least(earliest_date(added, "day"), F.lit(before)) - CART_DAYS
+            days = days.where(day >= since).join(added.union(undecided), _JOURNEY, "left_semi")
+
+        next_sale = F.min(sale_day).over(Window.partitionBy(*_JOURNEY).orderBy(day.desc()))
+        carts = (
+            days.withColumn("waited", F.datediff(F.coalesce(next_sale, F.lit(now)), day))
+            .where(is_cart)
+            .groupBy(*_JOURNEY, day.alias("cart_date"))
+            .agg(
+                F.sum("cart_visits").alias("cart_visits"),
+                F.max_by("canal_visita", "id_visita").alias("canal_visita"),
+                (~holds(F.max("waited") > CART_DAYS)).alias(DELETED),
+            )
+        )
         self.table.merge(carts, batch_id)

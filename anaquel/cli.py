@@ -17,7 +17,7 @@ from anaquel.plans.medallion.quality import EXPECTED_SALES, status
 from anaquel.schemas import SOURCE_TABLES
 from anaquel.session import build_session
 from anaquel.sources.database import Database
-from anaquel.sources.lakehouse import Lakehouse
+from anaquel.sources.lakehouse import GOLD, LAYER_FOLDERS, Lakehouse
 from anaquel.sources.synthetic import generate_tables, scaled_rows
 from anaquel.streaming.catalogue import LIVE_TABLES
 from anaquel.streaming.live_table import Inbox
@@ -52,11 +52,14 @@ def _job(args: argparse.Namespace) -> None:
     """Run one job on a folder of delivered tables or on a lakehouse."""
     job = JOBS[args.name]
     storage = {"root": args.root} if "root" in inspect.signature(job).parameters else {}
-    result = job(build_session(), args.data, **storage)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(job(build_session(), args.data, **storage), args.output)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the stored tables of one layer."""
+    spark = build_session()
+    Lakehouse(spark, args.root).create_views(args.layer)
+    _deliver(spark.sql(args.query), args.output)
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -94,10 +97,17 @@ def _extract_database(args: argparse.Namespace) -> None:
 
 def _database_from_environment() -> Database:
     """The login comes from the environment, to keep it out of shell history and process lists."""
-    url, user, password = (os.getenv(f"ANAQUEL_JDBC_{part}") for part in ("URL", "USER", "PASSWORD"))
+    url = os.getenv("ANAQUEL_JDBC_URL")
     if not url:
         raise SystemExit("Set ANAQUEL_JDBC_URL, ANAQUEL_JDBC_USER and ANAQUEL_JDBC_PASSWORD.")
-    return Database(url, user, password)
+    return Database(url, os.getenv("ANAQUEL_JDBC_USER"), os.getenv("ANAQUEL_JDBC_PASSWORD"))
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
 
 
 def _show(report: DataFrame) -> None:
@@ -129,6 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--root", help="the lakehouse in which the job stores its tables")
     option("--output", help="write the whole result to this new Parquet folder")
 
+    option = command("sql", _sql, "root", "query").add_argument
+    option("--layer", choices=LAYER_FOLDERS, default=GOLD)
+    option("--output", help="write the whole result to this new Parquet folder")
+
     option = command("stream", _stream).add_argument
     option("name", choices=LIVE_TABLES, metavar="name", help="see the command jobs")
     option("inbox")

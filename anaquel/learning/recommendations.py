@@ -1,27 +1,32 @@
-"""Products to suggest to each member, from an item-to-item nearest-neighbour model.
+"""Products to suggest to each member, from association rules between products.
 
 Two products are related if members tend to take them up at about the same time. Members are never
 paired with the catalogue, nor a member's products with each other, so the work grows in step with
 the purchase history.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.functions.graphs import both_directions
 from anaquel.functions.ordering import RowNumber, over_ordered_groups
 from anaquel.functions.relational import lookup, require, stack
-from anaquel.session import materialise
+from anaquel.session import write_out
 
-# The model: how many successive new products count as bought at about the same time, and how many
-# nearest neighbours make up a product's neighbourhood.
+# A member takes two products up together if they are at most this far apart in the order of that
+# member's first purchases.
 CONTEXT_SIZE = 5
-NEIGHBOURS = 20
-# Popularity orders the products that are no neighbour of anything the member owns.
+# "Who buys A also buys B" is a rule if this many members, and this share of A's buyers, took both
+# up together. Every rule is used; a product cannot have over 2 × CONTEXT_SIZE ÷ MIN_CONFIDENCE.
+MIN_SUPPORT = 2
+MIN_CONFIDENCE = 0.05
+# Popularity orders the products that no rule suggests to the member.
 POPULARITY_WEIGHT = 1e-3
 
+# A long history is divided into overlapping stretches of this many products.
+TURNS_PER_TASK = 10_000
+
 _OWNERSHIP = ["id_miembro", "art_id"]
-_TURNS_PER_TASK = 10_000
 
 
 class Recommender:
@@ -29,69 +34,82 @@ class Recommender:
 
     def __init__(self, purchases: DataFrame, list_size: int = 10):
         self.list_size = list_size
-        firsts = materialise(purchases.groupBy(*_OWNERSHIP).agg(F.min("fec_trans").alias("since")))
-        self._owned = materialise(
+        firsts = write_out(purchases.groupBy(*_OWNERSHIP).agg(F.min("fec_trans").alias("since")))
+        self._owned = write_out(
             over_ordered_groups(firsts, ["id_miembro"], ["since", "art_id"], turn=RowNumber())
         )
         buyers = firsts.groupBy("art_id").agg((-F.count("*")).alias("most_first"))
         ranked = over_ordered_groups(buyers, [], ["most_first", "art_id"], place=RowNumber())
-        self._best_sellers = materialise(
+        self._best_sellers = write_out(
             ranked.select("art_id", "place", (-F.col("most_first")).alias("buyers"))
         )
 
+    def rules(self) -> DataFrame:
+        """Each rule from ``art_id`` to ``suggestion``, with its confidence as ``score``."""
+        together = both_directions(self._taken_up_together(), "art_id", "later")
+        supported = (
+            together.toDF("art_id", "suggestion")
+            .groupBy("art_id", "suggestion")
+            .count()
+            .where(F.col("count") >= MIN_SUPPORT)
+        )
+        return (
+            lookup(supported, self._best_sellers, "art_id", "inner")
+            .select("art_id", "suggestion", (F.col("count") / F.col("buyers")).alias("score"))
+            .where(F.col("score") >= MIN_CONFIDENCE)
+        )
+
     def personal_lists(self) -> DataFrame:
         """Each member's best products among those they have not bought."""
-        related = lookup(self._owned, self._neighbourhoods(), "art_id", "inner")
-        votes = related.select("id_miembro", F.col("neighbour").alias("art_id"), "score")
+        suggested = lookup(self._owned, write_out(self.rules()), "art_id", "inner")
+        votes = suggested.select("id_miembro", F.col("suggestion").alias("art_id"), "score")
         return self._best_unowned([votes, self._popular_candidates()])
 
     def best_seller_lists(self) -> DataFrame:
         """The baseline to beat: the products with most buyers that the member has not bought."""
         return self._best_unowned([self._popular_candidates()])
 
-    def _neighbourhoods(self) -> DataFrame:
-        """Each product's nearest neighbours, scored by the share of its buyers who link the two."""
-        stretch = Window.partitionBy("id_miembro", F.floor(F.col("turn") / _TURNS_PER_TASK))
-        context = [
-            F.lead("art_id", step).over(stretch.orderBy("turn"))
-            for step in range(1, CONTEXT_SIZE + 1)
-        ]
-        links = self._owned.withColumn("context", F.array(*context)).select(
-            "art_id", F.explode("context").alias("later")
-        )
-        closest_first = Window.partitionBy("node").orderBy(F.desc("count"), "neighbour")
-        return (
-            both_directions(require(links, "later"), "art_id", "later")
-            .groupBy("node", "neighbour")
-            .count()
-            .withColumn("closeness", F.row_number().over(closest_first))
-            .where(F.col("closeness") <= NEIGHBOURS)
-            .join(self._best_sellers, F.col("node") == F.col("art_id"))
-            .select("art_id", "neighbour", (F.col("count") / F.col("buyers")).alias("score"))
+    def _taken_up_together(self) -> DataFrame:
+        """Each product of a member with each of the ``later`` ones in its context."""
+
+        def stretch_of(turn: Column) -> Column:
+            return F.floor(F.greatest(turn, F.lit(0)) / TURNS_PER_TASK)
+
+        turn, in_order = F.col("turn"), Window.partitionBy("id_miembro", "stretch").orderBy("turn")
+        needed_in = F.sequence(stretch_of(turn - CONTEXT_SIZE), stretch_of(turn))
+        context = [F.lead("art_id", step).over(in_order) for step in range(1, CONTEXT_SIZE + 1)]
+        pairs = (
+            self._owned.withColumn("stretch", F.explode(needed_in))
+            .withColumn("context", F.array(*context))
+            .where(F.col("stretch") == stretch_of(turn))
+            .select("art_id", F.explode("context").alias("later"))
         )
+        return require(pairs, "later")
 
     def _popular_candidates(self) -> DataFrame:
         """A full list of best sellers per member, and one more for each product they own.
 
         That many always leave a full list, or else every product that the member lacks.
         """
-        turn = F.col("turn")
-        places = F.sequence(F.when(turn == 1, 1).otherwise(turn + self.list_size), turn + self.list_size)
+        last_place = F.col("turn") + self.list_size
+        places = F.sequence(F.when(F.col("turn") == 1, 1).otherwise(last_place), last_place)
         wanted = self._owned.select("id_miembro", F.explode(places).alias("place"))
         return lookup(wanted, self._best_sellers, "place", "inner").select(
             *_OWNERSHIP, (POPULARITY_WEIGHT / F.col("place")).alias("score")
         )
 
     def _best_unowned(self, votes: list[DataFrame]) -> DataFrame:
+        # Summed in whole billionths, so that ties do not depend on the order of the terms.
+        score = F.sum(F.ceil(F.col("score") * 1e9)) / 1e9
         best_first = Window.partitionBy("id_miembro").orderBy(F.desc("score"), "art_id")
         return (
             stack([*votes, self._owned.select(*_OWNERSHIP, "turn")])
             .groupBy(*_OWNERSHIP)
-            # Summed in whole billionths, so that ties do not depend on the order of the terms.
-            .agg((F.sum(F.ceil(F.col("score") * 1e9)) / 1e9).alias("score"), F.max("turn").alias("turn"))
+            .agg(score.alias("score"), F.max("turn").alias("turn"))
             .where(F.isnull("turn"))
-            .select("id_miembro", F.row_number().over(best_first).alias("list_rank"), "art_id", "score")
+            .withColumn("list_rank", F.row_number().over(best_first))
             .where(F.col("list_rank") <= self.list_size)
+            .select("id_miembro", "list_rank", "art_id", "score")
         )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from anaquel.schemas import DATE_COLUMNS
 from anaquel.session import work_folder
-from anaquel.sources.filesystem import exists, is_complete, read_text, write_text
+from anaquel.sources.filesystem import exists, is_complete, list_names, read_text, write_text
 from anaquel.sources.parquet import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -71,6 +71,14 @@ class Lakehouse:
         schema = StructType.fromJson(json.loads(noted)) if noted else None
         return read_table(self.spark, path, schema)
 
+    def create_views(self, layer: str = GOLD) -> list[str]:
+        """Offer each complete table of a layer to Spark SQL under its name; returns the names."""
+        folder = f"{self.root}/{LAYER_FOLDERS[layer]}"
+        tables = [table for table in list_names(self.spark, folder) if self.has(layer, table)]
+        for table in tables:
+            self.read(layer, table).createOrReplaceTempView(table)
+        return tables
+
     def store(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table."""
         path = self.path(layer, table)

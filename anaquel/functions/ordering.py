@@ -157,7 +157,9 @@ def with_quantile_buckets(
         return _buckets_by_selection(df, period, tiebreak, measures, buckets)
 
     def bucket_for(measure: str) -> Column:
-        peers = Window.partitionBy(period).orderBy(measure, tiebreak)
+        # Doubles compare much faster than wide decimals, which then only have to settle near ties.
+        rough = F.col(measure).cast("double")
+        peers = Window.partitionBy(period).orderBy(rough, measure, tiebreak)
         size = F.count("*").over(peers.rowsBetween(_FIRST, _LAST))
         return bucket_of_rank(F.row_number().over(peers), size, buckets)
 

@@ -34,7 +34,7 @@ def predict_churn(
 
 
 def _features() -> dict[str, Column]:
-    """Aggregates over a member's days. Those after the snapshot, of negative ``age``, never count."""
+    """Aggregates over a member's days. Those after the snapshot (``age`` < 0) never count."""
     age, features = F.col("age"), {}
     for activity in ("bought", "visited"):
         past = F.col(activity) & age.between(0, ACTIVE_DAYS)

@@ -54,7 +54,8 @@ class MemberClusters:
         return measures.withColumn("cluster_no", nearest.cast("int"))
 
     def _point(self) -> list[Column]:
-        return [(axis - mean) * scale for axis, mean, scale in zip(_axes(), self.means, self.scales)]
+        scaling = zip(_axes(), self.means, self.scales)
+        return [(axis - mean) * scale for axis, mean, scale in scaling]
 
 
 def _axes() -> list[Column]:

@@ -8,8 +8,7 @@ from anaquel.functions.relational import lookup, named
 from anaquel.functions.scalars import holds
 from anaquel.learning.training import area_under_roc, probability, report_quality, train_classifier
 from anaquel.operators.returns import RETURN_PERIOD_DAYS
-from anaquel.operators.sales import unambiguous_sales
-from anaquel.session import materialise
+from anaquel.session import write_out
 
 # The cutoff lies this many days before the latest sale.
 HELD_OUT_DAYS = 90
@@ -25,16 +24,17 @@ def predict_returns(
     The model learns from sales whose 30 days had passed by the cutoff. The last 30 days of sales
     are not scored, because their outcome is still open.
     """
-    features, date = _features(), F.col("fec_trans")
+    features, date, latest = _features(), F.col("fec_trans"), latest_date(sales, "fec_trans")
     ratings = suppliers.select("id_proveedor", "calificacion_calidad")
-    goods = lookup(products.select("art_id", "id_categ_n1", "id_proveedor"), ratings, "id_proveedor")
+    goods = lookup(products, ratings, "id_proveedor")
+    sold = _with_outcome(_single_sales(sales, cutoff=latest - HELD_OUT_DAYS), returns)
     texts = ["id_categ_n1", "canal_venta"]
-    examples = materialise(
-        lookup(_with_outcome(sales, returns), goods, "art_id").select(
+    examples = write_out(
+        lookup(sold, goods, "art_id").select(
             "id_trans",
             date,
             "label",
-            F.datediff(latest_date(sales, "fec_trans"), date).alias("age"),
+            F.datediff(latest, date).alias("age"),
             *texts,
             *named(**features),
         )
@@ -66,9 +66,20 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _with_outcome(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def _single_sales(sales: DataFrame, cutoff: Column) -> DataFrame:
+    """One row per sale id that a return can name without doubt.
+
+    An id that was in use by the cutoff is judged by the rows known then, so that later sales
+    cannot change what the model learns from.
+    """
     used = ("art_id", "fec_trans", "canal_venta", "precio_unitario_venta", "qty_vendida")
-    sold = unambiguous_sales(sales.select("id_trans", *used, "ind_descuento"))
+    was_known = holds(F.col("fec_trans") <= cutoff)
+    versions = F.coalesce(F.nullifzero(F.count_if(was_known)), F.count("*"))
+    values = [F.max_by(name, was_known).alias(name) for name in (*used, "ind_descuento")]
+    return sales.groupBy("id_trans").agg(versions.alias("versions"), *values).where("versions = 1")
+
+
+def _with_outcome(sold: DataFrame, returns: DataFrame) -> DataFrame:
     # The calendar bounds each sale's set of return dates.
     return_dates = returns.groupBy(F.col("id_trans_origen").alias("id_trans")).agg(
         F.collect_set("fec_devolucion").alias("return_dates")

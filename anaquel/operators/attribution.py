@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from anaquel.functions.ordering import Previous, over_ordered_groups
 from anaquel.functions.relational import literal_table, require, stack
 from anaquel.functions.scalars import holds, money_total, ratio
-from anaquel.session import materialise
+from anaquel.session import materialise, write_out
 
 # The channel credited with sales that no visit led to.
 DIRECT = "Directo"
@@ -68,7 +68,7 @@ def channel_transitions(visits: DataFrame, sales: DataFrame) -> DataFrame:
     events = require(stack([seen, bought.withColumn("is_sale", F.lit(True))]), "id_miembro", "day")
     order = ["day", "is_sale", "id_visita"]
     return (
-        over_ordered_groups(materialise(events), ["id_miembro"], order, origin=Previous("target"))
+        over_ordered_groups(write_out(events), ["id_miembro"], order, origin=Previous("target"))
         .where(F.isnotnull("origin") | F.isnotnull("target"))
         .groupBy("origin", "target")
         .agg(F.count("*").alias("steps"))

@@ -7,7 +7,7 @@ from anaquel.functions.graphs import page_rank
 from anaquel.functions.ordering import Previous, over_ordered_groups
 from anaquel.functions.relational import require
 from anaquel.functions.scalars import total
-from anaquel.session import materialise
+from anaquel.session import write_out
 
 
 def product_browse_rank(
@@ -20,10 +20,10 @@ def product_browse_rank(
     member_day = ["id_miembro", "fec_visita"]
     usable = require(visits, *member_day, "art_id").select(*member_day, "id_visita", "art_id")
     ordered = over_ordered_groups(
-        materialise(usable), member_day, ["id_visita"], before=Previous("art_id")
+        write_out(usable), member_day, ["id_visita"], before=Previous("art_id")
     )
     # A visit that is no move keeps a null source, so that its product is still ranked.
-    arrivals = materialise(
+    arrivals = write_out(
         ordered.groupBy(
             F.nullif("before", "art_id").alias("source"), F.col("art_id").alias("target")
         ).agg(F.count("*").alias("weight"))

@@ -115,6 +115,7 @@ def visit_funnel(visits: DataFrame, sales: DataFrame, products: DataFrame) -> Da
 
     day, step = F.col("day"), F.col("step")
     so_far = Window.partitionBy(*journey).orderBy(day, step)
+    bought_on = F.min(F.when(F.col("in_cart") & (step == 2), day))
     journeys = (
         steps.withColumn("viewed_on", F.min(F.when(step == 0, day)).over(so_far))
         .where(F.isnotnull("viewed_on"))
@@ -122,7 +123,7 @@ def visit_funnel(visits: DataFrame, sales: DataFrame, products: DataFrame) -> Da
         .groupBy(*journey)
         .agg(
             F.max("in_cart").alias("carted"),
-            F.datediff(F.min(F.when(F.col("in_cart") & (step == 2), day)), F.min(day)).alias("days"),
+            F.datediff(bought_on, F.min(day)).alias("days"),
         )
     )
     return (

@@ -139,9 +139,10 @@ def heavy_hitters(visits: DataFrame, min_share: float = 0.01) -> DataFrame:
         )
         for key in TRAFFIC_KEYS
     ]
+    leaders = F.inline("leaders").alias("key_value", "estimated_rows")
     return (
         visits.agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
-        .select("key_column", F.inline("leaders").alias("key_value", "estimated_rows"), "total_rows")
+        .select("key_column", leaders, "total_rows")
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= F.col("total_rows") * cut))
     )

@@ -83,4 +83,6 @@ class StoredInputs(DeliveredInputs):
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The inputs in a lakehouse root, or else in a folder of delivered tables."""
     lake = Lakehouse(spark, data_dir)
-    return StoredInputs(lake) if lake.has_layer(BRONZE, SILVER) else DeliveredInputs(spark, data_dir)
+    if lake.has_layer(BRONZE, SILVER):
+        return StoredInputs(lake)
+    return DeliveredInputs(spark, data_dir)

@@ -134,6 +134,5 @@ def gold_build(
             control_total.cast("decimal(38,2)").alias("control_total"),
         )
 
-    return stack(
-        report for wave in gold_waves(as_of) for report in in_parallel(spark, publish, wave).values()
-    )
+    reports = [in_parallel(spark, publish, wave) for wave in gold_waves(as_of)]
+    return stack(report for wave in reports for report in wave.values())

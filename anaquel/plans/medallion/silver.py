@@ -1,5 +1,8 @@
 """Silver: the source tables without repeated rows or null text."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,5 +68,5 @@ def _cells_filled(raw: DataFrame) -> int:
     texts = text_columns(raw.schema)
     if not texts:
         return 0
-    incomplete = cleaning.drop_repeated_rows(raw.where(F.concat(*texts).isNull()))
+    incomplete = cleaning.drop_repeated_rows(raw.where(reduce(or_, map(F.isnull, texts))))
     return incomplete.agg(null_cells(texts)).first()[0]

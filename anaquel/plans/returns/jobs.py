@@ -17,7 +17,7 @@ def returns_fact(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def return_patterns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish ``kpi_devoluciones_patrones``: return rates by reason, category, supplier, channel."""
+    """Publish ``kpi_devoluciones_patrones``: returns by reason, category, supplier and channel."""
     inputs = open_inputs(spark, data_dir)
     sales, (products, makers) = inputs.sales(), inputs.sourcing()
     valued = returns.returns_fact(inputs.clean(RETURNS), sales, products, makers)

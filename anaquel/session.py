@@ -84,8 +84,9 @@ def materialise(df: DataFrame) -> DataFrame:
 def write_out(df: DataFrame) -> DataFrame:
     """Like ``materialise``, but as a table, whose true size the planner can see.
 
-    Loops of joins need this. A checkpoint keeps the estimated size of its plan, and that estimate
-    is multiplied in every pass until planning itself stalls.
+    It suits large results, which then read back column by column. Loops of joins need it: a
+    checkpoint keeps the estimated size of its plan, which every pass multiplies until planning
+    itself stalls.
     """
     path = work_folder(df.sparkSession)
     df.write.parquet(path)

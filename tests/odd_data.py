@@ -77,7 +77,8 @@ _NEVER_NULL = {
     schemas.MEMBER_CHANGES: ("ts_cambio", "operacion", "id_miembro"),
 }
 # Deliberately damaged CSV fields and lines.
-_BAD_FIELDS = ["s/n", " 7", "+7", "1e3", "1.234", "7.", "٣", "9" * 19, "2023-02-29", "2024-1-1", "true"]
+_BAD_FIELDS = ["s/n", " 7", "+7", "1e3", "1.234", "7.", "٣", "9" * 19]
+_BAD_FIELDS += ["2023-02-29", "2024-1-1", "true"]
 _BAD_LINES = ["", "1,2", '"unclosed,1', 'stray"quote' + "," * 10, '"a"b' + "," * 11, "," * 10]
 
 

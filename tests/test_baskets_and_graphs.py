@@ -80,7 +80,9 @@ def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):
     moves = Counter({(0, leaf): leaf for leaf in range(1, 25)}) + Counter([(3, 0), (4, 5), (5, 4)])
     scores = page_rank(
         literal_table(spark, zip(nodes), "node long"),
-        literal_table(spark, [(*e, n) for e, n in moves.items()], "source long, target long, weight long"),
+        literal_table(
+            spark, [(*e, n) for e, n in moves.items()], "source long, target long, weight long"
+        ),
         iterations=4,
         damping=0.85,
         edges_per_shard=5,
@@ -89,7 +91,9 @@ def test_page_rank_with_a_sharded_hub_and_dead_ends(spark):
 
 
 def test_browse_rank(spark, odd_dir, tiny_tasks):
-    visits = query(odd_dir, "SELECT id_miembro, fec_visita, id_visita, art_id FROM mkt_visitas_canal")
+    visits = query(
+        odd_dir, "SELECT id_miembro, fec_visita, id_visita, art_id FROM mkt_visitas_canal"
+    )
     visits = sorted({visit for visit in visits if None not in visit})
     moves = Counter((a[3], b[3]) for a, b in pairwise(visits) if a[:2] == b[:2] and a[3] != b[3])
     sources, targets = map(Counter, zip(*moves.elements()))
@@ -126,7 +130,7 @@ def test_removal_effects_match_a_walk_of_the_chain(spark, odd_dir, tiny_tasks):
                 chances[state] = onwards / steps[state].total()
         return chances[start]
 
-    effects = {channel: 1 - conversion(channel) / conversion() for channel in steps.keys() - {start}}
+    effects = {name: 1 - conversion(name) / conversion() for name in steps.keys() - {start}}
     assert_same_rows(
         markov_channel_attribution(spark, odd_dir).collect(),
         [(c, steps[c].total(), e, e / sum(effects.values())) for c, e in effects.items()],

@@ -74,7 +74,8 @@ def test_net_value_is_floored_at_zero_and_null_if_a_part_is(spark):
 def test_foreign_store_is_in_the_daily_kpis_but_not_on_the_dashboard(spark, products):
     stores = frame(spark, STORES, {"id_pais": "BR", "tipo_tienda": "Kiosco", "nom_tienda": "Rio"})
     described = dimensions.store_dimension(stores)
-    assert tuples(described, "pais", "zona_distribucion", "tipo_tienda") == [(None, "SUR", "Kiosco")]
+    labels = tuples(described, "pais", "zona_distribucion", "tipo_tienda")
+    assert labels == [(None, "SUR", "Kiosco")]
     assert sales.daily_sales(sold(spark, {}), products, stores).count() == 1
     assert sales.executive_dashboard(sold(spark, {}), products, stores).count() == 0
 
@@ -125,7 +126,9 @@ def test_return_without_a_sale_has_no_value_and_no_rate(spark, products):
 
 def test_equal_members_are_told_apart_by_id(spark):
     scores = rfm.rfm_scores(sold(spark, *[{"id_miembro": member} for member in range(1, 6)]))
-    first, *_, last = tuples(scores, "id_miembro", "segmento_rfm", "puntaje_rfm", "segmento_cliente")
+    first, *_, last = tuples(
+        scores, "id_miembro", "segmento_rfm", "puntaje_rfm", "segmento_cliente"
+    )
     assert first == (1, "R5-F1-M1", 7, "Bajo valor")
     assert last == (5, "R1-F5-M5", 11, "Champions")
 

@@ -1,5 +1,7 @@
 """From made-up source tables to a passed quality gate, the way a user would run it."""
 
+from pathlib import Path
+
 import pytest
 
 from anaquel.cli import main
@@ -19,6 +21,8 @@ def test_generated_tables_pass_every_quality_check(spark, tmp_path, root, capsys
     assert capsys.readouterr().out.count("PASSED") == 29
     assert main(["job", "product_abc_classes", root, "--output", f"{tmp_path}/classes"]) == 0
     assert spark.read.parquet(f"{tmp_path}/classes").count() == 50
+    assert main(["sql", root, "SELECT count(*) AS sales FROM fact_ventas"]) == 0
+    assert "|10000|" in capsys.readouterr().out
 
 
 def test_generated_tables_have_the_declared_shape_and_valid_keys(spark):
@@ -46,6 +50,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert JOBS.keys() <= purposes.keys()
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert not [name for name in purposes if f"`{name}`" not in documented]
 
 
 def test_database_commands_ask_for_a_login(monkeypatch, root):

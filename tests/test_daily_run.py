@@ -155,6 +155,7 @@ def test_silver_reports_what_it_dropped_and_filled(spark, request, data):
         schema, rows = SCHEMAS[table], query(data_dir, f"SELECT DISTINCT * FROM {table}")
         nulls = [name for row in rows for name, cell in zip(schema.names, row) if cell is None]
         filled = sum(name in text_columns(schema) for name in nulls)
-        delivered, width = len(query(data_dir, f"FROM {table}")), len(schema) + 2 * (table == MEMBERS)
+        delivered = len(query(data_dir, f"FROM {table}"))
+        width = len(schema) + 2 * (table == MEMBERS)
         expected.append((table, delivered, len(rows), filled, len(nulls) - filled, width))
     assert tuples(silver_build(spark, data_dir)) == expected

@@ -35,7 +35,8 @@ def test_unique_visitors(spark, data_dir):
         """,
     )
     rows = JOBS["approx_unique_visitors"](spark, data_dir).collect()
-    assert {row[:4]: row[4] for row in rows} == pytest.approx({t[:4]: t[4] for t in truth}, rel=0.03)
+    exact = {row[:4]: row[4] for row in truth}
+    assert {row[:4]: row[4] for row in rows} == pytest.approx(exact, rel=0.03)
 
 
 def test_small_channel_conversions_are_exact(spark, data_dir):
@@ -95,7 +96,9 @@ def test_rfm_scores_follow_the_quintiles_and_treat_equals_alike(spark, data_dir)
 def test_heavy_hitters(spark, data_dir):
     rows = JOBS["approx_heavy_hitters"](spark, data_dir).collect()
     for key in estimates.TRAFFIC_KEYS:
-        counts = dict(query(data_dir, f"SELECT {key}, count({key}) FROM mkt_visitas_canal GROUP BY 1"))
+        counts = dict(
+            query(data_dir, f"SELECT {key}, count({key}) FROM mkt_visitas_canal GROUP BY 1")
+        )
         size = sum(counts.values())
         reported = {row.key_value: row for row in rows if row.key_column == key}
         assert {value for value, count in counts.items() if count >= 0.01 * size} <= set(reported)
@@ -115,7 +118,8 @@ def test_column_profile(spark, odd_dir):
     rows = JOBS["source_column_profile"](spark, odd_dir).collect()
     assert len(rows) == 71
     for row in rows:
-        cells = [cell for (cell,) in query(odd_dir, f"SELECT {row.column_name} FROM {row.table_name}")]
+        column = query(odd_dir, f"SELECT {row.column_name} FROM {row.table_name}")
+        cells = [cell for (cell,) in column]
         values = [cell for cell in cells if cell is not None]
         kind = SCHEMAS[row.table_name][row.column_name].dataType
         is_number = kind.typeName() in ("long", "double", "decimal")

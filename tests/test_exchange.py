@@ -54,7 +54,8 @@ def test_csv_copies_read_back_exactly(spark, odd_dir, tmp_path):
 def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
     parts = ["", '"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "﻿"]
     texts = [None, *{a + b + c for a in parts for b in parts for c in parts}]
-    table = literal_table(spark, zip(range(len(texts)), texts, texts), "id long, a string, b string")
+    rows = zip(range(len(texts)), texts, texts)
+    table = literal_table(spark, rows, "id long, a string, b string")
     write_csv(table, f"{tmp_path}/copy")
     assert tuples(read_csv(spark, f"{tmp_path}/copy", table.schema)) == tuples(table)
 
@@ -157,7 +158,12 @@ def test_rejected_sales_lines_keep_their_origin(spark, odd_dir, odd_rows, root):
 def test_an_older_price_list_never_undoes_a_newer_one(spark, tmp_path, root):
     def load(file: str, price: int) -> list[tuple]:
         lines = [
-            {"tabla": PRODUCTS, "archivo": file, "num_linea": n, "linea": f"{n},007,,,,,,{price},,,,"}
+            {
+                "tabla": PRODUCTS,
+                "archivo": file,
+                "num_linea": n,
+                "linea": f"{n},007,,,,,,{price},,,,",
+            }
             for n in (2, 3)
         ]
         data_dir = write_tables(tmp_path / file, {PRODUCTS: [{}, {}], CSV_LINES: lines})

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,8 @@ import pandas as pd
 import pytest
 
 from anaquel.definitions import self_contained
-from anaquel.learning import jobs
+from anaquel.functions.relational import require
+from anaquel.learning import jobs, recommendations
 from anaquel.learning.clusters import MemberClusters
 from anaquel.schemas import DATE_COLUMNS, RETURNS, SALES, VISITS
 from anaquel.session import in_parallel
@@ -129,7 +131,32 @@ def test_recommendations_beat_the_best_sellers(spark, samples, root):
     listed = set(tuples(lists, "id_miembro", "art_id"))
     hits, baseline_hits = len(listed & later), len(baseline & later)
     assert len(listed) == len(baseline) and hits > 1.5 * baseline_hits
-    assert saved_quality(root, "recommendations") == {"hits": hits, "best_seller_hits": baseline_hits}
+    reported = saved_quality(root, "recommendations")
+    assert reported == {"hits": hits, "best_seller_hits": baseline_hits}
+
+
+def test_rules_match_a_count_by_hand_when_histories_are_split(spark, samples, monkeypatch):
+    monkeypatch.setattr(recommendations, "TURNS_PER_TASK", 3)
+    data_dir = str(samples / "sf0.001")
+    firsts = query(
+        data_dir,
+        """
+        SELECT id_miembro, art_id FROM trans_ventas
+        WHERE id_miembro IS NOT NULL AND art_id IS NOT NULL AND fec_trans IS NOT NULL
+        GROUP BY id_miembro, art_id ORDER BY id_miembro, min(fec_trans), art_id
+        """,
+    )
+    buyers, together = Counter(product for _, product in firsts), Counter()
+    for _, history in groupby(firsts, lambda first: first[0]):
+        products = [product for _, product in history]
+        for turn, product in enumerate(products, start=1):
+            for later in products[turn : turn + recommendations.CONTEXT_SIZE]:
+                together.update([(product, later), (later, product)])
+
+    sales = spark.read.parquet(f"{data_dir}/{SALES}.parquet")
+    model = recommendations.Recommender(require(sales, "id_miembro", "art_id", "fec_trans"))
+    rules = [(a, b, n / buyers[a]) for (a, b), n in together.items() if n >= 2]
+    assert_same_rows(model.rules().collect(), [rule for rule in rules if rule[2] >= 0.05])
 
 
 def test_short_lists_hold_every_product_the_member_lacks(spark, odd_dir, tiny_tasks):
@@ -170,3 +197,16 @@ def test_rows_after_the_cutoff_have_no_influence(
     with_future, without_future, from_nothing = in_parallel(spark, predict, folders).values()
     assert with_future and with_future == pytest.approx(without_future, abs=1e-6)
     assert not from_nothing
+
+
+def test_a_later_row_under_an_old_sale_id_does_not_sway_the_return_model(spark, tmp_path):
+    old = [{"id_trans": n, "fec_trans": "2024-03-01", "qty_vendida": n} for n in range(1, 5)]
+    recent = [{"fec_trans": "2024-11-01"}, {"fec_trans": "2024-12-31"}]
+    returns = [{"id_trans_origen": n, "fec_devolucion": "2024-03-02"} for n in (1, 3)]
+
+    def predict(name: str, *later: dict) -> list[tuple]:
+        tables = {SALES: [*old, *recent, *later], RETURNS: returns}
+        return tuples(jobs.return_prediction(spark, write_tables(tmp_path / name, tables)))
+
+    reused_id = {"id_trans": 1, "fec_trans": "2024-11-02"}
+    assert_same_rows(predict("reused", reused_id), predict("plain"))

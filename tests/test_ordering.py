@@ -78,7 +78,8 @@ def test_quintiles_are_right_for_every_group_size(spark, either_path):
             expected.append((period, member, value, bucket))
     chance.shuffle(rows)
     df = literal_table(spark, rows, "period date, member long, value long")
-    assert tuples(with_quantile_buckets(df, "period", "member", {"q": "value"}, 5)) == sorted(expected)
+    bucketed = with_quantile_buckets(df, "period", "member", {"q": "value"}, 5)
+    assert tuples(bucketed) == sorted(expected)
 
 
 def test_a_hot_group_is_spread_over_the_tasks(spark, tiny_tasks):

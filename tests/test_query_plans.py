@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import lookup
+from anaquel.functions import relational
+from anaquel.functions.relational import lookup, lookup_all
 from anaquel.operators import rfm
 from anaquel.plans.catalogue import JOBS
 from anaquel.plans.inputs import open_inputs
@@ -51,6 +52,18 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, plan_of):
         assert "skew=true" in plan_of(result)
 
 
+def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(relational, "materialise", lambda df: df)
+    table = spark.range(50_000, numPartitions=8).select(
+        F.greatest(F.col("id") - 45_000, F.lit(0)).alias("key"), F.xxhash64("id").alias("value")
+    )
+    with session_settings(spark, NOTHING_FITS_A_BROADCAST):
+        joined = lookup_all(spark.range(-3, 10).toDF("key"), table, "key")
+        result = joined.agg(F.count("*"), F.count("value"), F.max("value"))
+        assert result.collect()[0][:2] == (45_013, 45_010)
+        assert "skew=true" in plan_of(result)
+
+
 def test_a_trailing_window_reaches_the_file_scan(spark, odd_dir, plan_of):
     measures = rfm.rfm_measures(open_inputs(spark, odd_dir).sales())
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fec_trans", plan_of(measures))
@@ -62,7 +75,8 @@ def test_cleaning_reads_only_the_needed_columns(spark, odd_dir, plan_of):
 
 
 @pytest.mark.parametrize(
-    ("name", "shuffles"), [("stockout_episodes", 2), ("stock_shrinkage", 3), ("hourly_sales_profile", 3)]
+    ("name", "shuffles"),
+    [("stockout_episodes", 2), ("stock_shrinkage", 3), ("hourly_sales_profile", 3)],
 )
 def test_windows_and_aggregates_share_their_shuffles(spark, odd_dir, plan_of, name, shuffles):
     assert plan_of(JOBS[name](spark, odd_dir)).count("hashpartitioning(") == shuffles

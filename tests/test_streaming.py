@@ -31,7 +31,8 @@ def deliver(spark, odd_dir, tmp_path, root):
         for table in DATE_COLUMNS:
             Path(inbox.folder, table).mkdir(parents=True, exist_ok=True)
         for table, rows in tables.items():
-            pq.write_table(arrow_table(table, rows), f"{inbox.folder}/{table}/{uuid.uuid4()}.parquet")
+            file = f"{inbox.folder}/{table}/{uuid.uuid4()}.parquet"
+            pq.write_table(arrow_table(table, rows), file)
         live = kind(Lakehouse(spark, root), open_inputs(spark, odd_dir))
         if isinstance(live, DerivedTable):
             live.ledger.compact_after = 1
@@ -42,7 +43,7 @@ def deliver(spark, odd_dir, tmp_path, root):
 
 
 def disorderly_lots(odd_rows) -> list[dict[str, list[dict]]]:
-    """Three lots: the first ends in mid-December, and the last repeats rows and brings late ones."""
+    """Three lots: the first ends in mid-December; the last repeats rows and brings late ones."""
     chance, lots = random.Random(2), [{}, {}, {}]
     for table, date in DATE_COLUMNS.items():
         for row in odd_rows[table]:
@@ -60,7 +61,8 @@ def test_late_and_repeated_rows_across_restarts(deliver, odd_rows, odd_dir, name
 
 
 @pytest.mark.parametrize(
-    ("kind", "step"), [(VisitSessions, "apply_batch"), (MemberRfmMeasures, "latest_before_and_after")]
+    ("kind", "step"),
+    [(VisitSessions, "apply_batch"), (MemberRfmMeasures, "latest_before_and_after")],
 )
 def test_crash_after_a_write_but_before_its_commit(deliver, odd_rows, odd_dir, kind, step):
     def then_crash(self, *args):
@@ -88,13 +90,27 @@ def test_alert_is_cleared_by_a_newer_reading(deliver):
     low = reading | {"id_snapshot": 1, "fec_snapshot": "2024-03-02", "stock_fisico": 1}
     refilled = reading | {"id_snapshot": 2, "fec_snapshot": "2024-03-03", "stock_fisico": 500}
     sale = shelf | {"fec_trans": "2024-03-01", "qty_vendida": 14}
-    assert tuples(deliver(StockoutAlerts, {STOCK: [low], SALES: [sale]}), "cobertura_dias") == [(1,)]
+    alerts = deliver(StockoutAlerts, {STOCK: [low], SALES: [sale]})
+    assert tuples(alerts, "cobertura_dias") == [(1,)]
     assert deliver(StockoutAlerts, {STOCK: [refilled]}).isEmpty()
 
 
 def test_members_leave_when_the_window_moves_past_their_sales(deliver):
     assert deliver(MemberRfmMeasures, {SALES: [{"id_miembro": 1}]}).isEmpty()
-    sales = [{"id_miembro": 1, "fec_trans": "2024-01-01"}, {"id_miembro": 2, "fec_trans": "2024-01-02"}]
+    sales = [{"id_miembro": n, "fec_trans": f"2024-01-0{n}"} for n in (1, 2)]
     assert deliver(MemberRfmMeasures, {SALES: sales}).count() == 2
     measures = deliver(MemberRfmMeasures, {SALES: [{"fec_trans": "2024-04-01"}]})
     assert tuples(measures, "id_miembro", "recency") == [(2, 90)]
+
+
+@pytest.mark.parametrize("year", [2024, 1968])
+def test_the_watermark_spares_a_late_sale_on_the_first_day_of_the_window(deliver, year):
+    def sale(member: int, date: str) -> dict:
+        return {"id_trans": member, "id_miembro": member, "fec_trans": f"{year}-{date}"}
+
+    # Spark judges lateness by the watermark of the batch before last.
+    for _ in range(2):
+        deliver(MemberRfmMeasures, {SALES: [sale(1, "01-02"), sale(2, "04-01")]})
+    late = [sale(1, "01-02"), sale(3, "01-02"), sale(4, "01-01")]
+    measures = deliver(MemberRfmMeasures, {SALES: late})
+    assert tuples(measures, "id_miembro", "frecuencia") == [(1, 1), (2, 1), (3, 1)]

@@ -79,7 +79,8 @@ def test_late_changes_split_or_erase_stored_versions(spark, tmp_path, root):
 
 def test_refresh_rewrites_touched_dates_only_and_clears_emptied_ones(spark, tmp_path, root):
     sale = {"art_id": 1, "id_tienda": 1, "qty_vendida": 1}
-    moved = sale | {"id_trans": 2, "fec_trans": "2024-05-09", "operacion": "U", "ts_cambio": "2024-06-01"}
+    update = {"operacion": "U", "ts_cambio": "2024-06-01"}
+    moved = sale | update | {"id_trans": 2, "fec_trans": "2024-05-09"}
     sales = [sale | {"fec_trans": date} for date in ("2024-05-01", "2024-05-02")]
     tables = {PRODUCTS: [{}], STORES: [{}], SALES: sales}
     jobs.daily_sales_incremental_refresh(spark, write_tables(tmp_path / "before", tables), root)

@@ -21,6 +21,8 @@ def lookup(
     adaptive execution spreads a hot key over many tasks, but only if both shuffles belong to this
     join alone. Comparing through an expression keeps them so: without it, a neighbouring
     aggregate on the same key would share a shuffle and pin the hot key to one task.
+
+    Skew is judged by compressed size, which hides a mass of exact copies. Drop those beforehand.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [_unshared(key) == _unshared(alias) for key, alias in aliases.items()]

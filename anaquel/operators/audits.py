@@ -48,7 +48,7 @@ def validate_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
 def sales_key_conflicts(raw_sales: DataFrame) -> DataFrame:
     """Sale ids delivered more than once, and the columns in which their rows disagree.
 
-    The repeated ids are found first, so whole rows are compared for those few only.
+    The repeated ids are found first, so columns are compared for those few only.
     """
     repeated = raw_sales.groupBy("id_trans").count().where(F.col("count") > 1)
 
@@ -57,8 +57,7 @@ def sales_key_conflicts(raw_sales: DataFrame) -> DataFrame:
         return partly_null | (F.min(column) != F.max(column))
 
     return (
-        lookup(raw_sales, repeated, "id_trans", "inner")
-        .distinct()
+        lookup(raw_sales.distinct(), repeated, "id_trans", "inner")
         .groupBy("id_trans")
         .agg(
             F.max("count").alias("deliveries"),

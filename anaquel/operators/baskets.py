@@ -43,7 +43,8 @@ def find_baskets(sales: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE) ->
     crowded = write_out(lines.groupBy(*BASKET).count().where(F.col("count") > ordinary_size))
     count, oversized, holdings = crowded.count(), None, []
     if count:
-        items = lookup(lines, crowded, BASKET, "left_semi").distinct()
+        lines = write_out(lines.distinct())
+        items = lookup(lines, crowded, BASKET, "left_semi")
         sized = lookup(items, items.groupBy(*BASKET).agg(F.count("*").alias("size")), BASKET)
         oversized = write_out(sized.select(F.struct("size", *BASKET).alias("basket"), "art_id"))
         holdings.append(oversized.select("art_id", F.lit(1).alias("baskets")))

@@ -34,7 +34,7 @@ class Inputs(ABC):
         return cleaning.standardise(table, self.distinct(table, *needed))
 
     def filled(self, table: str) -> DataFrame:
-        """The table with null text filled but repeats left in, for work that they cannot sway."""
+        """The table with null text filled. Repeats may stay, so it is for work they cannot sway."""
         return cleaning.fill_missing_text(self.raw(table))
 
     def sales(self) -> DataFrame:
@@ -79,6 +79,9 @@ class StoredInputs(DeliveredInputs):
     def clean(self, table: str, *needed: str) -> DataFrame:
         return self.lake.read(SILVER, table)
 
+    def filled(self, table: str) -> DataFrame:
+        return self.clean(table) if table in SOURCE_TABLES else super().filled(table)
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The inputs in a lakehouse root, or else in a folder of delivered tables."""

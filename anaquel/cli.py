@@ -6,6 +6,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -85,7 +86,7 @@ def _export(args: argparse.Namespace) -> None:
 
 def _load_database(args: argparse.Namespace) -> None:
     """Replace the source tables in the database with CSV copies."""
-    database = _database_from_environment()
+    database = replace(_database_from_environment(), finite_only=args.finite_only)
     _show(load_database(build_session(), args.csv_dir, database, "\r\n" if args.crlf else "\n"))
 
 
@@ -158,5 +159,6 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "data", "target")
     option = command("load-database", _load_database, "csv_dir").add_argument
     option("--crlf", action="store_true", help="the files have Windows line endings")
+    option("--finite-only", action="store_true", help="store a column that holds NaN as text")
     command("extract-database", _extract_database, "root")
     return parser

@@ -40,7 +40,9 @@ def predict_returns(
         )
     )
     settled = examples.where(F.col("age") >= HELD_OUT_DAYS + RETURN_PERIOD_DAYS)
-    model = train_classifier(settled, model_dir, list(features), texts)
+    # Sales that look alike train as one weighted row, so the passes of the fit stay short.
+    kinds = settled.groupBy(*features, *texts, "label").agg(F.count("*").alias("weight"))
+    model = train_classifier(write_out(kinds), model_dir, list(features), texts)
     scored = model.transform(
         examples.where((F.col("age") < HELD_OUT_DAYS) & (F.col("age") >= RETURN_PERIOD_DAYS))
     )
@@ -53,16 +55,24 @@ def predict_returns(
 
 
 def _features() -> dict[str, Column]:
-    """Missing and impossible values get a neutral number, and a missing price a flag as well."""
+    """Missing and impossible values get a neutral number, and a missing price a flag as well.
+
+    Prices and ratings go in steps of a quarter, so that there are few kinds of sale.
+    """
+
+    def stepped(value: Column) -> Column:
+        return F.rint(value * 4) / 4
+
     price, rating = F.col("precio_unitario_venta"), F.col("calificacion_calidad")
-    log_price = F.when(price > 0, F.log(price.cast("double") / _MIDDLE_PRICE)).otherwise(0.0)
+    relative_price = F.when(price > 0, price.cast("double") / _MIDDLE_PRICE).otherwise(1.0)
+    log_price = stepped(F.log(relative_price))
     return {
         "log_price": log_price,
         "log_price_squared": log_price * log_price,
         "has_price": holds(price > 0).cast("double"),
         "log_units": F.log1p(F.greatest("qty_vendida", F.lit(0))),
         "is_discounted": F.col("ind_descuento").cast("double"),
-        "supplier_rating": F.when(rating.between(0, 5), rating).otherwise(_MIDDLE_RATING),
+        "supplier_rating": F.when(rating.between(0, 5), stepped(rating)).otherwise(_MIDDLE_RATING),
     }
 
 

@@ -29,6 +29,7 @@ def train_classifier(
     """Fit a logistic regression of the column ``label``, and return the copy that was saved.
 
     The ``texts`` are hashed, so no vocabulary is collected and unseen values need no handling.
+    A column ``weight``, if there is one, tells how many examples each row stands for.
     """
     stages, columns = [], list(numbers)
     if texts:
@@ -72,7 +73,7 @@ def _fit_and_save(
     outcomes = [(0.0, _PRIOR_WEIGHT), (1.0, _PRIOR_WEIGHT)]
     prior = literal_table(examples.sparkSession, outcomes, "label double, weight double")
     evidence = [
-        examples.withColumn("weight", F.lit(1.0)),
+        examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0)),
         prior.coalesce(1).withColumns(dict.fromkeys(numbers, F.lit(0.0))),
     ]
     path = f"{model_dir}/model"

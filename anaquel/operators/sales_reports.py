@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.dates import earliest_date, latest_date, month_start, trailing_window
 from anaquel.functions.ordering import GroupSum, RowNumber, RunningSum, over_ordered_groups
-from anaquel.functions.relational import lookup, named, require
+from anaquel.functions.relational import lookup, named, require, stack
 from anaquel.functions.scalars import money_or_zero, money_total, ratio, total
 from anaquel.operators.dimensions import store_dimension
 from anaquel.operators.sales import reportable_sales
 from anaquel.schemas import MONEY_TOTAL
-from anaquel.session import materialise
+from anaquel.session import materialise, write_out
 
 CUBE_DIMENSIONS = ("sale_month", "id_pais", "canal_venta", "id_categ_n1")
 ALL_VALUES = "ALL"
@@ -26,19 +26,14 @@ def sales_cube(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Data
 
     A dimension that is summed over shows ``ALL`` and sets its bit in ``level_mask``, the month's
     being the highest. ``cube`` with a distinct count would shuffle each sale 16 times. Instead,
-    each member's few cells are gathered once and rolled up in place, after which a member has one
-    row per subtotal and buyers are a plain count.
+    the sums are rolled up from the finest totals. For the buyers, each member's few cells are
+    gathered once and rolled up in place, which leaves a member one row per subtotal to count.
     """
-    mask = F.col("level_mask")
-    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    rolled_up = {
-        name: F.when(F.getbit(mask, F.lit(bit)) == 1, ALL_VALUES).otherwise(F.col(name))
-        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
-    }
+    subtotal = ["level_mask", *CUBE_DIMENSIONS]
     sums = named(
         sale_count=F.sum("sale_count"), units=total("units"), net_sales=money_total("net_sales")
     )
-    return (
+    cells = write_out(
         reportable_sales(sales, products, stores)
         .withColumn("sale_month", month_start("fec_trans"))
         .groupBy("id_miembro", *CUBE_DIMENSIONS)
@@ -47,15 +42,33 @@ def sales_cube(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Data
             F.sum("qty_vendida").alias("units"),
             F.sum("vr_venta_neto").alias("net_sales"),
         )
-        .withColumn("sale_month", F.date_format("sale_month", "yyyy-MM"))
-        .repartition("id_miembro")
-        .withColumn("level_mask", F.explode(levels))
-        .withColumns(rolled_up)
-        .groupBy("id_miembro", mask, *CUBE_DIMENSIONS)
-        .agg(*sums)
-        .groupBy(mask, *CUBE_DIMENSIONS)
-        .agg(*sums, F.count("id_miembro").alias("buyers"))
     )
+    totals = _at_every_level(cells.groupBy(*CUBE_DIMENSIONS).agg(*sums))
+    buyers = (
+        _at_every_level(require(cells, "id_miembro").repartition("id_miembro"))
+        .select("id_miembro", *subtotal)
+        .distinct()
+        .groupBy(*subtotal)
+        .count()
+    )
+    month = F.date_format("sale_month", "yyyy-MM")
+    return (
+        stack([totals, buyers])
+        .groupBy(*subtotal)
+        .agg(*sums, total("count").alias("buyers"))
+        .withColumn("sale_month", month)
+        .fillna(ALL_VALUES, list(CUBE_DIMENSIONS))
+    )
+
+
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    """Each row once per ``level_mask``, with null in the dimensions that the level sums over."""
+    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    kept = {
+        name: F.when(F.getbit("level_mask", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    return cells.withColumn("level_mask", F.explode(levels)).withColumns(kept)
 
 
 def top_products(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anaquel.operators import cleaning
 from anaquel.operators.sales import sales_fact
 from anaquel.schemas import PRODUCTS, SALES, SCHEMAS, SOURCE_TABLES, SUPPLIERS, id_column
+from anaquel.session import write_out
 from anaquel.sources.lakehouse import BRONZE, SILVER, Lakehouse
 from anaquel.sources.parquet import find_tables, read_table
 
@@ -41,6 +42,10 @@ class Inputs(ABC):
         """The sales fact."""
         return sales_fact(self.clean(SALES))
 
+    def reusable_sales(self, *columns: str) -> DataFrame:
+        """Columns of the sales fact for a job that reads them several times; cleaned only once."""
+        return write_out(self.sales().select(*columns))
+
     def sourcing(self) -> tuple[DataFrame, DataFrame]:
         """Products and suppliers, with the columns that say who supplies what, and how fast."""
         return (
@@ -82,6 +87,9 @@ class StoredInputs(DeliveredInputs):
     def filled(self, table: str) -> DataFrame:
         return self.clean(table) if table in SOURCE_TABLES else super().filled(table)
 
+    def reusable_sales(self, *columns: str) -> DataFrame:
+        return self.sales().select(*columns)
+
 
 def open_inputs(spark: SparkSession, data_dir: str) -> Inputs:
     """The inputs in a lakehouse root, or else in a folder of delivered tables."""

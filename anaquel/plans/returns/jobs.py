@@ -19,7 +19,10 @@ def returns_fact(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def return_patterns(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish ``kpi_devoluciones_patrones``: returns by reason, category, supplier and channel."""
     inputs = open_inputs(spark, data_dir)
-    sales, (products, makers) = inputs.sales(), inputs.sourcing()
+    products, makers = inputs.sourcing()
+    sales = inputs.reusable_sales(
+        "id_trans", "art_id", "canal_venta", "qty_vendida", "precio_unitario_venta", "vr_venta_neto"
+    )
     valued = returns.returns_fact(inputs.clean(RETURNS), sales, products, makers)
     rows = returns.return_patterns(valued, sales, products)
     return Lakehouse(spark, root).write(GOLD, "kpi_devoluciones_patrones", rows)

@@ -71,7 +71,8 @@ def discount_and_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose unit price is far from the product's median price."""
-    return pricing.sale_price_outliers(open_inputs(spark, data_dir).sales())
+    columns = ("id_trans", "art_id", "fec_trans", "precio_unitario_venta")
+    return pricing.sale_price_outliers(open_inputs(spark, data_dir).reusable_sales(*columns))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

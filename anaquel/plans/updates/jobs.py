@@ -18,7 +18,7 @@ from anaquel.operators.changes import CHANGE_ORDER
 from anaquel.operators.inventory import SHELF, available_stock
 from anaquel.plans.dimensions.jobs import YEAR_CLOSE
 from anaquel.plans.inputs import open_inputs
-from anaquel.schemas import MEMBER_CHANGES, MEMBERS, PRODUCTS, SALE_CHANGES, STOCK, STORES
+from anaquel.schemas import MEMBER_CHANGES, MEMBERS, PRODUCTS, SALE_CHANGES, SALES, STOCK, STORES
 from anaquel.sources.lakehouse import GOLD, SILVER, Lakehouse
 from anaquel.sources.parquet import replace_dates, write_daily_summary
 from anaquel.sources.upsert_table import DELETED, UpsertTable
@@ -94,7 +94,7 @@ def daily_sales_incremental_refresh(
         write_daily_summary(sales.daily_sales(fact, *masters), lake.path(GOLD, table), "fec_trans")
 
     # The calendar bounds this list, and as literals the dates prune the scan of the sales.
-    dates = [row.fec_trans for row in changes.dates_touched(fact, feed).collect()]
+    dates = [row.fec_trans for row in changes.dates_touched(inputs.filled(SALES), feed).collect()]
     is_touched = F.col("fec_trans").isin(dates)
     fresh = sales.daily_sales(changes.corrected_sales(fact, feed).where(is_touched), *masters)
     stored = replace_dates(fresh, lake.path(GOLD, table), "fec_trans", dates)

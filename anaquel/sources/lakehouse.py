@@ -11,6 +11,7 @@ from anaquel.schemas import DATE_COLUMNS
 from anaquel.session import work_folder
 from anaquel.sources.filesystem import exists, is_complete, list_names, read_text, write_text
 from anaquel.sources.parquet import read_table, write_table
+from anaquel.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,8 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 # Kept beside a table's files. It spares readers a job, and keeps a partition column in its place.
 _SCHEMA_FILE = "_schema.json"
+# Where Spark's streaming file sink lists the files that it has committed.
+_STREAM_COMMITS = "_spark_metadata"
 
 # The large tables that reports read by date, with their date column.
 _DATED_TABLES = {
@@ -72,12 +75,22 @@ class Lakehouse:
         return read_table(self.spark, path, schema)
 
     def create_views(self, layer: str = GOLD) -> list[str]:
-        """Offer each complete table of a layer to Spark SQL under its name; returns the names."""
-        folder = f"{self.root}/{LAYER_FOLDERS[layer]}"
-        tables = [table for table in list_names(self.spark, folder) if self.has(layer, table)]
-        for table in tables:
-            self.read(layer, table).createOrReplaceTempView(table)
-        return tables
+        """Offer a layer's tables to Spark SQL as they are now, and return their names.
+
+        Merged and live tables are among them. A half-written table is not.
+        """
+        views = {}
+        for table in list_names(self.spark, f"{self.root}/{LAYER_FOLDERS[layer]}"):
+            path = self.path(layer, table)
+            if self.has(layer, table):
+                views[table] = self.read(layer, table)
+            elif merged := UpsertTable.find(self.spark, path):
+                views[table] = merged.read()
+            elif list_names(self.spark, f"{path}/{_STREAM_COMMITS}"):
+                views[table] = read_table(self.spark, path)
+        for table, rows in views.items():
+            rows.createOrReplaceTempView(table)
+        return list(views)
 
     def store(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace a table."""

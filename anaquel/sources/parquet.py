@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from anaquel.schemas import SCHEMAS, SOURCE_TABLES
 from anaquel.session import in_parallel, materialise
-from anaquel.sources.filesystem import list_names
+from anaquel.sources.filesystem import SUCCESS_MARKER, is_complete, list_names, write_text
 
 
 def find_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> dict[str, str]:
@@ -98,3 +98,6 @@ def _spread(df: DataFrame, column: str) -> DataFrame:
 def _write_partitions(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
     writer = df.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)
+    # Spark leaves no marker after a dynamic overwrite, and readers ask for one.
+    if not is_complete(df.sparkSession, path):
+        write_text(df.sparkSession, f"{path}/{SUCCESS_MARKER}", "")

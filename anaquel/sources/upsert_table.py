@@ -1,6 +1,8 @@
 """A Parquet table that takes inserts, updates and deletions without being rewritten."""
 
+import json
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +10,10 @@ from pyspark.sql import functions as F
 from anaquel.functions.relational import latest_per_key, lookup, require, stack
 from anaquel.functions.scalars import holds
 from anaquel.sources.batch_log import COMPACT_AFTER, BatchLog
+from anaquel.sources.filesystem import read_text, write_text
 
 DELETED = "is_deleted"
+_KEYS_FILE = "_keys.json"
 
 
 class UpsertTable(BatchLog):
@@ -34,6 +38,13 @@ class UpsertTable(BatchLog):
         self.key = list(key)
         self.version = list(version)
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table stored at ``path``, with the keys that it was written by; None without one."""
+        noted = read_text(spark, f"{path}/{_KEYS_FILE}")
+        table = cls(spark, path, **json.loads(noted)) if noted else None
+        return table if table and table.exists() else None
+
     def read(self, as_of_batch: int | None = None) -> DataFrame:
         return super().read(as_of_batch).where(~F.col(DELETED)).drop(DELETED)
 
@@ -70,5 +81,8 @@ class UpsertTable(BatchLog):
         return rows if self.version else rows.where(~F.col(DELETED))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        if not self.exists():
+            keys = json.dumps({"key": self.key, "version": self.version})
+            write_text(self.spark, f"{self.path}/{_KEYS_FILE}", keys)
         is_deleted = holds(F.col(DELETED)) if DELETED in rows.columns else F.lit(False)
         super()._write(rows.withColumn(DELETED, is_deleted), number, kind)

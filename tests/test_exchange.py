@@ -33,7 +33,8 @@ from tests.support import assert_same_rows, file_states, query, tuples, write_ta
 @pytest.fixture
 def database() -> Database:
     """Spark's bundled Derby, in this process's memory. The login is made up for the test."""
-    return Database(f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true", "clerk", "not-a-secret")
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    return Database(url, "clerk", "not-a-secret", finite_only=True)
 
 
 def raw_tables(spark, data_dir, tables=SOURCE_TABLES):
@@ -52,7 +53,7 @@ def test_csv_copies_read_back_exactly(spark, odd_dir, tmp_path):
 
 
 def test_any_mix_of_special_characters_survives_csv(spark, tmp_path):
-    parts = ["", '"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "﻿"]
+    parts = ["", '"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\0", "\u2028", "﻿"]
     texts = [None, *{a + b + c for a in parts for b in parts for c in parts}]
     rows = zip(range(len(texts)), texts, texts)
     table = literal_table(spark, rows, "id long, a string, b string")
@@ -82,8 +83,7 @@ def test_export_is_skipped_only_when_both_copies_are_complete(spark, odd_dir, tm
 
 
 def test_tables_go_through_the_database_into_bronze_unchanged(spark, odd_dir, tmp_path, database):
-    # Derby has no NaN.
-    tables = {t: df.replace(float("nan"), None) for t, df in raw_tables(spark, odd_dir).items()}
+    tables = raw_tables(spark, odd_dir)
     export_tables(spark, tables, str(tmp_path))
     database.replace_table(SALES, spark.range(5))
     loaded = load_database(spark, f"{tmp_path}/csv", database).collect()
@@ -93,7 +93,7 @@ def test_tables_go_through_the_database_into_bronze_unchanged(spark, odd_dir, tm
         rows = tables[table].collect()
         assert_same_rows(lake.read(BRONZE, table).collect(), rows)
         ids, nulls = [row[0] for row in rows], sum(row.count(None) for row in rows)
-        assert summary == [len(rows), len(set(rows)), nulls, min(ids), max(ids)]
+        assert summary == [len(rows), len(set(map(repr, rows))), nulls, min(ids), max(ids)]
         for column in (column for column in loaded if column.table_name == table):
             cells = [row[column.column_name] for row in rows]
             characters = sum(len(cell) for cell in cells if isinstance(cell, str))

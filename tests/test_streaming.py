@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from anaquel.definitions import sql_definition
 from anaquel.plans.inputs import open_inputs
 from anaquel.schemas import DATE_COLUMNS, SALES, STOCK, VISITS
-from anaquel.sources.lakehouse import Lakehouse
+from anaquel.sources.lakehouse import GOLD, SILVER, Lakehouse
 from anaquel.streaming.catalogue import LIVE_TABLES
 from anaquel.streaming.live_table import DerivedTable, Inbox
 from anaquel.streaming.sales import DailySales, MemberRfmMeasures
@@ -114,3 +114,16 @@ def test_the_watermark_spares_a_late_sale_on_the_first_day_of_the_window(deliver
     late = [sale(1, "01-02"), sale(3, "01-02"), sale(4, "01-01")]
     measures = deliver(MemberRfmMeasures, {SALES: late})
     assert tuples(measures, "id_miembro", "frecuencia") == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_live_tables_can_be_queried_with_sql(spark, deliver, root):
+    visit = {"id_miembro": 1, "fec_visita": "2024-03-02"}
+    deliver(VisitSessions, {VISITS: [visit]})
+    deliver(VisitSessions, {VISITS: [visit | {"id_visita": 2, "fec_visita": "2024-03-01"}]})
+    deliver(CleanVisits, {})
+    lake = Lakehouse(spark, root)
+    Path(lake.path(GOLD, "half_written")).mkdir()
+    assert lake.create_views() + lake.create_views(SILVER) == [VisitSessions.name, CleanVisits.name]
+    sessions = spark.sql(f"SELECT first_day, visits FROM {VisitSessions.name}")
+    assert tuples(sessions) == [(day("2024-03-01"), 2)]
+    assert spark.table(CleanVisits.name).count() == 2

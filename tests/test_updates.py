@@ -3,8 +3,6 @@
 import random
 from pathlib import Path
 
-import pytest
-
 from anaquel.definitions import sql_definition
 from anaquel.functions.relational import literal_table
 from anaquel.plans.customers.jobs import rfm_weekly_history

@@ -41,25 +41,31 @@ def channel_conversion(visits: DataFrame, sales: DataFrame, products: DataFrame)
     """Per channel and category with visits: the share of visitors who also bought there.
 
     Dates play no role. Purchases and the mean ticket cover all sales, from visitors or not.
+
+    Members are marked in bitmaps of 64 neighbouring ids. The counts are exact for any ids, and
+    where ids lie close together, up to 64 times fewer rows are shuffled.
     """
-    per_member = (
+    is_sale, bit = F.col("is_sale"), F.expr("shiftleft(1L, int(id_miembro & 63))")
+    blocks = (
         channel_activity(visits, sales, products)
-        .groupBy(*MARKET, "id_miembro")
+        .groupBy(*MARKET, F.shiftright("id_miembro", 6))
         .agg(
-            F.count_if(~F.col("is_sale")).alias("visits"),
-            F.count_if("is_sale").alias("purchases"),
+            F.count_if(~is_sale).alias("visits"),
+            F.count_if(is_sale).alias("purchases"),
             F.sum("vr_venta_neto").alias("net"),
+            F.bit_or(F.when(~is_sale, bit)).alias("visitors"),
+            F.bit_or(F.when(is_sale, bit)).alias("buyers"),
         )
     )
-    is_visitor = F.isnotnull("id_miembro") & (F.col("visits") > 0)
+    converted = F.col("visitors").bitwiseAND(F.col("buyers"))
     return (
-        per_member.groupBy(*MARKET)
+        blocks.groupBy(*MARKET)
         .agg(
             F.sum("visits").alias("visitas"),
-            F.count_if(is_visitor).alias("clientes_visitantes"),
+            total(F.bit_count("visitors")).alias("clientes_visitantes"),
             F.sum("purchases").alias("compras"),
             money_total("net").alias("ventas_netas"),
-            F.count_if(is_visitor & (F.col("purchases") > 0)).alias("clientes_compradores"),
+            total(F.bit_count(converted)).alias("clientes_compradores"),
         )
         .where(F.col("visitas") > 0)
         .withColumn("tasa_conversion", ratio("clientes_compradores", "clientes_visitantes"))

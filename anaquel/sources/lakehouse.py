@@ -96,8 +96,10 @@ class Lakehouse:
         """Replace a table."""
         path = self.path(layer, table)
         if partition_by is None and self.partition_by_day:
-            partition_by = _DATED_TABLES.get((layer, table))
-        write_table(df, path, partition_by)
+            # The sales fact is a projection of Silver, so its rows already lie together by date.
+            write_table(df, path, _DATED_TABLES.get((layer, table)), in_place=layer == GOLD)
+        else:
+            write_table(df, path, partition_by)
         write_text(self.spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
         log.info("Stored %s table %s", layer, table)
 

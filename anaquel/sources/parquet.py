@@ -48,12 +48,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Replace the table at ``path``. An empty table is still written, with its columns."""
+def write_table(
+    df: DataFrame, path: str, partition_by: str | None = None, in_place: bool = False
+) -> None:
+    """Replace the table at ``path``. An empty table is still written, with its columns.
+
+    Rows are shuffled into their partitions unless they are ``in_place``, which they are if they
+    come straight from a table that is partitioned in the same way.
+    """
     if partition_by is None:
         df.write.parquet(path, mode="overwrite")
         return
-    _write_partitions(_rebalanced(df, partition_by), path, partition_by, "static")
+    rows = df if in_place else _rebalanced(df, partition_by)
+    _write_partitions(rows, path, partition_by, "static")
     if not any("=" in name for name in list_names(df.sparkSession, path)):
         write_table(df.limit(0), path)
 

@@ -1,36 +1,33 @@
 """Exact ranks, running sums, neighbours and quantiles for groups too large for one task.
 
-A plain window sends each group to a single task. Here a small sample shows which groups are
-large, and those are cut into consecutive slices of their order. The window runs per slice, and
-one summary row per slice supplies what lies outside it. The sample only balances the work; it
-never affects a result.
-
-Keys and order columns must be numbers, dates, timestamps or flags, and must identify a row
-together. Order is ascending with nulls first. Inputs are read more than once, so pass stored or
-materialised rows if they are costly to compute.
+A plain window sends each group to a single task. Here the rows are counted first, and groups that
+would overload a task are range-partitioned into consecutive slices of their order. The window runs
+per slice, and one summary row per slice supplies what lies outside it. Slicing only balances the
+work; it never affects a result.
+
+Keys and order columns must identify a row together. Order is ascending with nulls first. Inputs
+are read more than once, so pass stored or materialised rows if they are costly to compute.
 """
 
 from abc import ABC, abstractmethod
-from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from anaquel.functions.relational import stack
 from anaquel.functions.scalars import ColumnOrName, as_column, holds
-from anaquel.session import materialise
+from anaquel.session import in_parallel, write_out
 
 # One task may sort a whole group if that is a core's fair share of the rows, within these bounds.
 MIN_TASK_ROWS = 200_000
 MAX_TASK_ROWS = 5_000_000
-SLICES_PER_PARTITION = 8
+# Slices reach their tasks by hashing, which only evens out if a task takes several of them.
+SLICES_PER_TASK = 8
 MAX_SLICES = 65_536
 
+_MIN_HASH_CELLS = 64
 _SLICE = "_slice"
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -119,26 +116,28 @@ def over_ordered_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` (all rows if empty) along ``order``."""
-    slice_number = _slice_number(df, keys, order)
-    if slice_number is None:
+    is_crowded = _in_crowded_cell(df, keys) if keys else F.lit(True)
+    if is_crowded is None:
         rows = Window.partitionBy(*keys).orderBy(*order)
         return df.withColumns({name: m.finish(F.lit(None), rows) for name, m in measures.items()})
 
-    sliced = df.withColumn(_SLICE, slice_number)
+    sliced = _in_slices(df.where(is_crowded), [*keys, *order])
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
     address = F.struct(*keys, _SLICE)
-    # At most 2 × MAX_SLICES rows: only the slices of large groups have anything to carry.
+    # At most 2 × MAX_SLICES rows: only a slice's first and last group can reach into another.
     carried = (
-        sliced.where(F.isnotnull(_SLICE))
-        .groupBy(*keys, _SLICE)
+        sliced.groupBy(*keys, _SLICE)
         .agg(*[m.summarise(F.struct(*order)).alias(name) for name, m in measures.items()])
         .select(
             address.alias("_address"),
+            F.count("*").over(slices.rowsBetween(_FIRST, _LAST)).alias("_slices"),
             *[m.carry(F.col(name), slices).alias(f"_{name}") for name, m in measures.items()],
         )
+        .where(F.col("_slices") > 1)
     )
+    prepared = sliced.join(F.broadcast(carried), address == F.col("_address"), "left")
     rows = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    return sliced.join(F.broadcast(carried), address == F.col("_address"), "left").select(
+    return stack([prepared, df.where(~is_crowded)]).select(
         *df.columns,
         *[m.finish(F.col(f"_{name}"), rows).alias(name) for name, m in measures.items()],
     )
@@ -177,104 +176,88 @@ def bucket_of_rank(rank: Column, size: Column, buckets: int) -> Column:
 def _buckets_by_selection(
     df: DataFrame, period: str, tiebreak: str, measures: Mapping[str, str], buckets: int
 ) -> DataFrame:
-    """Without sorting the rows: find each bucket's first row, and compare all others with it."""
-    values = df.select(
-        period, tiebreak, F.posexplode(F.array(*measures.values())).alias("_measure", "_value")
-    )
-    ranked = _rows_at_bucket_edges(values, [period, "_measure"], ["_value", tiebreak], buckets)
-
-    def bucket_start(index: int, bucket: int) -> Column:
-        reached = (F.col("_measure") == index) & (F.col("_bucket") >= bucket)
-        return F.min(F.when(reached, F.struct("_value", tiebreak)))
-
-    def bucket_for(name: str, measure: str) -> Column:
-        value = F.col(measure).cast(values.schema["_value"].dataType)
-        position = F.struct(value.alias("_value"), tiebreak)
-        starts = (F.col(f"_{name}")[edge] for edge in range(buckets - 1))
-        return reduce(add, (holds(position >= start).cast("int") for start in starts), F.lit(1))
-
-    edges = ranked.groupBy(period).agg(
-        *[
-            F.array(*[bucket_start(index, b) for b in range(2, buckets + 1)]).alias(f"_{name}")
-            for index, name in enumerate(measures)
-        ]
-    )
-    # One row per period, so the calendar bounds the broadcast.
-    return df.join(F.broadcast(materialise(edges)), period, "left").select(
-        *df.columns, *[bucket_for(name, measure).alias(name) for name, measure in measures.items()]
-    )
+    """Without ranking all rows: find each bucket's first row, and compare the others with it."""
+    rows = write_out(df)
+
+    def starts_for(name: str) -> DataFrame:
+        return _bucket_starts(rows, period, [measures[name], tiebreak], buckets)
+
+    bucketed = rows
+    for name, starts in in_parallel(df.sparkSession, starts_for, measures).items():
+        position = F.struct(measures[name], tiebreak)
+        passed = [holds(position >= F.col("_starts")[edge]) for edge in range(buckets - 1)]
+        # One row per period, so the calendar bounds the broadcast.
+        bucketed = (
+            bucketed.join(F.broadcast(starts), period, "left")
+            .withColumn(name, sum((flag.cast("int") for flag in passed), F.lit(1)))
+            .drop("_starts")
+        )
+    return bucketed.select(*df.columns, *measures)
 
 
-def _rows_at_bucket_edges(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], buckets: int
-) -> DataFrame:
-    """The rows, with their ``_bucket``, of just those slices in which a new bucket starts."""
-    slice_number = F.coalesce(F.lit(_slice_number(df, keys, order)), F.lit(-1))
-    sliced = df.withColumn(_SLICE, slice_number)
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
+def _bucket_starts(df: DataFrame, period: str, order: Sequence[str], buckets: int) -> DataFrame:
+    """Per period, the positions in ``order`` at which each bucket after the first ``_starts``.
+
+    The sizes of the slices tell in which of them a bucket starts, and only those are sorted.
+    """
+    sliced = _in_slices(df.select(period, *order), [period, *order])
+    slices = Window.partitionBy(period).orderBy(_SLICE)
     before, size = F.col("_before"), F.col("_size")
     last_bucket = bucket_of_rank(before + F.col("count"), size, buckets)
-    # Fewer than ``buckets`` rows for each of the few groups.
+    # Fewer than ``buckets`` rows per period.
     wanted = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(period, _SLICE)
         .count()
         .withColumn("_before", F.sum("count").over(slices) - F.col("count"))
         .withColumn("_size", F.sum("count").over(slices.rowsBetween(_FIRST, _LAST)))
         .where(last_bucket > bucket_of_rank(before, size, buckets))
     )
-    rank = before + F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
-    return sliced.join(F.broadcast(wanted), [*keys, _SLICE]).withColumn(
-        "_bucket", bucket_of_rank(rank, size, buckets)
+    rank = before + F.row_number().over(Window.partitionBy(period, _SLICE).orderBy(*order))
+    starts = [
+        F.min(F.when(F.col("_bucket") >= bucket, F.struct(*order)))
+        for bucket in range(2, buckets + 1)
+    ]
+    return (
+        sliced.join(F.broadcast(wanted), [period, _SLICE])
+        .withColumn("_rank", rank)
+        .withColumn("_bucket", bucket_of_rank(F.col("_rank"), size, buckets))
+        .where(F.col("_bucket") > bucket_of_rank(F.col("_rank") - 1, size, buckets))
+        .groupBy(period)
+        .agg(F.array(*starts).alias("_starts"))
     )
 
 
-def _slice_number(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that never falls along a large group's order and is null in other groups.
+def _in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their slice, which never falls along ``order``.
 
-    Returns None if the sample shows no large group. Without keys, the one group is always sliced.
+    Spark samples the bounds of the ranges anew for every action, so the slices are stored.
     """
-    columns = [*keys, *order]
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
-    position, group = F.struct(*columns), F.xxhash64(F.lit(0), *keys)
-
-    # The row with the least hash in each hash cell: a uniform sample of fixed size in one pass.
-    draw = F.xxhash64(*columns)
-    sample = (
-        df.groupBy(F.pmod(draw, F.lit(sample_size)).alias("_cell"))
-        .agg(F.count("*").alias("_rows"), *[F.min_by(name, draw).alias(name) for name in columns])
-        .select(group, F.to_json(position, _EXACT_TIMES), "_rows")
-        .collect()
-    )
-    sizes = Counter()
-    for key, _, rows in sample:
-        sizes[key] += rows
-    # A single hit says little, because every cell yields one however small the groups are.
-    limit = max([_task_rows(df, sizes.total()), *[rows for _, _, rows in sample]]) if keys else 0
-    large = {key for key, size in sizes.items() if size > limit}
-    if not large:
-        return None
-    cuts = [cut for key, cut, _ in sample if key in large]
-    bounds_type = ArrayType(df.select(*columns).schema)
-    bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), bounds_type, _EXACT_TIMES)
-    return F.when(group.isin(large), _bounds_passed(position, F.sort_array(bounds), len(cuts)))
-
+    rows = df.count()
+    tasks = min(rows / max(_task_rows(df, rows), 1), _shuffle_partitions(df))
+    slices = min(int(tasks * SLICES_PER_TASK) + 1, MAX_SLICES)
+    ranged = df.repartitionByRange(slices, *order)
+    return write_out(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
-def _bounds_passed(position: Column, bounds: Column, size: int) -> Column:
-    """How many of the ``size`` sorted bounds lie at or before the position, by bisection."""
-    strides = [1 << power for power in reversed(range(size.bit_length()))]
 
-    def bisect(target: Column) -> Column:
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(bounds, passed + stride - 1) <= target
-            return F.when(reached, passed + stride).otherwise(passed)
+def _in_crowded_cell(df: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row's group may be too large for one task; None if no group can be.
 
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    # Going through a lambda variable builds the position once per row, not once per step.
-    return F.transform(F.array(position), bisect)[0]
+    Rows are counted per hash cell of their key. That bounds the size of every group in a cell, and
+    collects just one number per shuffle partition.
+    """
+    cells = max(_shuffle_partitions(df), _MIN_HASH_CELLS)
+    cell = F.pmod(F.xxhash64(*keys), F.lit(cells))
+    sizes = dict(df.groupBy(cell).count().collect())
+    total_rows = sum(sizes.values())
+    limit = max(_task_rows(df, total_rows), 2 * total_rows / cells)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    return cell.isin(crowded) if crowded else None
 
 
 def _task_rows(df: DataFrame, total_rows: int) -> float:
     fair_share = total_rows / df.sparkSession.sparkContext.defaultParallelism
     return min(max(fair_share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from anaquel.functions import ordering
-from anaquel.session import build_session
+from anaquel.session import build_session, session_settings
 from tests.odd_data import odd_tables
 from tests.support import write_tables
 
@@ -58,6 +58,8 @@ def root(tmp_path) -> str:
 
 
 @pytest.fixture
-def tiny_tasks(monkeypatch) -> None:
-    """Make every group count as too large for one task, as it would at full size."""
+def tiny_tasks(spark, monkeypatch) -> Iterator[None]:
+    """Have small groups cut into many slices, as groups too large for one task are."""
     monkeypatch.setattr(ordering, "MAX_TASK_ROWS", 0)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

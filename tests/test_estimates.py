@@ -35,8 +35,8 @@ def test_unique_visitors(spark, data_dir):
         """,
     )
     rows = JOBS["approx_unique_visitors"](spark, data_dir).collect()
-    exact = {row[:4]: row[4] for row in truth}
-    assert {row[:4]: row[4] for row in rows} == pytest.approx(exact, rel=0.03)
+    expected = {row[:4]: row[4] for row in truth}
+    assert {row[:4]: row[4] for row in rows} == pytest.approx(expected, rel=0.03)
 
 
 def test_small_channel_conversions_are_exact(spark, data_dir):

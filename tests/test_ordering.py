@@ -19,7 +19,6 @@ from anaquel.functions.ordering import (
     with_quantile_buckets,
 )
 from anaquel.functions.relational import literal_table
-from anaquel.session import session_settings
 from tests.support import assert_same_rows, tuples
 
 
@@ -84,7 +83,7 @@ def test_quintiles_are_right_for_every_group_size(spark, either_path):
 
 def test_a_hot_group_is_spread_over_the_tasks(spark, tiny_tasks):
     rows = spark.range(20_000).withColumn("key", F.lit(1) * (F.col("id") >= 0).cast("int"))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ranked = over_ordered_groups(rows, ["key"], ["id"], place=RowNumber())
-        loads = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0)).collect()
+    ranked = over_ordered_groups(rows, ["key"], ["id"], place=RowNumber())
+    loads = ranked.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("place") > 0)).collect()
     assert max(load for _, load in loads) < 20_000 / 3
+    assert ranked.where(F.col("place") != F.col("id") + 1).isEmpty()

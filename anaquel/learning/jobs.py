@@ -64,7 +64,7 @@ def product_recommendations(
     The last ``held_out_days`` are kept from the model, to count its hits against best sellers'.
     """
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
-    sales, products = inputs.raw(SALES), inputs.clean(PRODUCTS, "art_id")
+    sales, products = inputs.filled(SALES), inputs.clean(PRODUCTS, "art_id")
     purchases = lookup(require(sales, "id_miembro"), products, "art_id", "left_semi")
     cutoff = latest_date(sales, "fec_trans") - held_out_days
     recommender = Recommender(purchases.where(F.col("fec_trans") <= cutoff))

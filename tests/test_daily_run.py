@@ -10,13 +10,13 @@ import pytest
 from anaquel.definitions import sql_definition
 from anaquel.operators.inventory import URGENCY_ORDER
 from anaquel.plans.audits.jobs import gold_sales_reconciliation
+from anaquel.plans.catalogue import JOBS
 from anaquel.plans.dimensions.jobs import YEAR_CLOSE
 from anaquel.plans.medallion.bronze import bronze_ingest
 from anaquel.plans.medallion.daily_run import StageError, run_daily
 from anaquel.plans.medallion.journal import RunJournal
 from anaquel.plans.medallion.quality import quality_report
 from anaquel.plans.medallion.silver import silver_build
-from anaquel.plans.sales.jobs import top_products
 from anaquel.schemas import MEMBERS, SALES, SCHEMAS, SOURCE_TABLES, text_columns
 from anaquel.sources.lakehouse import BRONZE, GOLD, IncompleteTableError, Lakehouse
 from tests.support import (
@@ -86,9 +86,19 @@ def test_risks_are_stored_most_urgent_first(restarted):
     assert len(urgencies) > 10 and urgencies == sorted(urgencies)
 
 
-def test_jobs_read_a_lakehouse_as_well_as_delivered_tables(spark, restarted, odd_dir):
-    for job in (top_products, quality_report):
-        assert_matches_sql(job(spark, restarted[0].root), sql_definition(job.__name__), odd_dir)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_products",
+        "quality_report",
+        "return_patterns",
+        "conversion_within_7_days",
+        "last_touch_attribution",
+        "stock_transfers",
+    ],
+)
+def test_jobs_read_a_lakehouse_as_well_as_delivered_tables(spark, restarted, odd_dir, name):
+    assert_matches_sql(JOBS[name](spark, restarted[0].root), sql_definition(name), odd_dir)
 
 
 def test_stale_table_is_reported_and_the_next_run_replaces_it(spark, restarted, odd_dir, caplog):

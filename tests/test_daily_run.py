@@ -15,7 +15,6 @@ from anaquel.plans.dimensions.jobs import YEAR_CLOSE
 from anaquel.plans.medallion.bronze import bronze_ingest
 from anaquel.plans.medallion.daily_run import StageError, run_daily
 from anaquel.plans.medallion.journal import RunJournal
-from anaquel.plans.medallion.quality import quality_report
 from anaquel.plans.medallion.silver import silver_build
 from anaquel.schemas import MEMBERS, SALES, SCHEMAS, SOURCE_TABLES, text_columns
 from anaquel.sources.lakehouse import BRONZE, GOLD, IncompleteTableError, Lakehouse

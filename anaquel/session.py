@@ -10,8 +10,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from anaquel.sources.filesystem import remove, remove_at_exit
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 # Results never depend on these settings; they only save time and space.
 RECOMMENDED_SETTINGS = {
@@ -86,9 +89,28 @@ def write_out(df: DataFrame) -> DataFrame:
 
     It suits large results, which then read back column by column. Loops of joins need it: a
     checkpoint keeps the estimated size of its plan, which every pass multiplies until planning
-    itself stalls.
+    itself stalls. The table is deleted when the application ends.
     """
     path = work_folder(df.sparkSession)
+    stored = _store(df, path)
+    remove_at_exit(df.sparkSession, path)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A ``write_out`` whose tables are deleted as soon as the block ends.
+
+    Whatever is returned from the block must no longer read them.
+    """
+    folder = work_folder(spark)
+    try:
+        yield lambda df: _store(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        remove(spark, folder)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -49,6 +49,18 @@ def footprint(spark: SparkSession, path: str) -> Footprint:
     )
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made itself deleted when the application ends."""
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text as one file."""
     filesystem, location = _locate(spark, path)

@@ -1,10 +1,11 @@
 """Work files go to the shared folder, and borrowed settings are given back."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from anaquel.session import in_parallel, session_settings, shared_folder, write_out
+from anaquel.session import in_parallel, scratch_tables, session_settings, shared_folder, write_out
 
 
 def cluster_session(checkpoint_dir: str | None) -> Mock:
@@ -33,6 +34,13 @@ def test_work_tables_lie_in_the_shared_folder(spark):
     assert files and all(folder in file for file in files)
 
 
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch_tables(spark) as store:
+        files = [Path(file.removeprefix("file://")) for file in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_settings_are_restored_after_an_error(spark):
     borrowed = {"spark.sql.shuffle.partitions": "3", "spark.sql.leafNodeDefaultParallelism": "3"}
     with pytest.raises(ZeroDivisionError), session_settings(spark, borrowed):

@@ -18,8 +18,17 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> Da
     are shuffled once and stream past a hash table of the findings; they are never sorted.
     """
     wrapped = docs.select(F.struct("*").alias("doc"), row_key().alias("doc_key"))
-    same_row = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("doc_key") == F.col("key"))
-    return wrapped.join(findings.hint("shuffle_hash"), same_row, how).drop("doc_key")
+    return wrapped.join(findings.hint("shuffle_hash"), _same_row(), how).drop("doc_key")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` and ``key`` are not in ``unwanted``, which may be broadcast."""
+    wrapped = docs.select(F.struct("*").alias("doc"), row_key().alias("doc_key"))
+    return wrapped.join(unwanted, _same_row(), "left_anti").select("doc.*")
+
+
+def _same_row() -> Column:
+    return F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("doc_key") == F.col("key"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

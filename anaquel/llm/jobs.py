@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.relational import named
 from anaquel.functions.scalars import holds
+from anaquel.llm.decontamination import find_leaks, flag_contaminated
 from anaquel.llm.host_rules import apply_host_rules, base_rules
+from anaquel.llm.html_extraction import extract_main_text, fit_extractor, training_pages
 from anaquel.llm.language_id import fit_dictionaries, identify_languages
+from anaquel.llm.line_dedup import remove_repeated_lines
+from anaquel.llm.near_dedup import Similarity, near_duplicate_groups
 from anaquel.llm.packing import pack
 from anaquel.llm.quality_classifier import score_quality
 from anaquel.llm.secret_scan import BASE_RULES, find_secrets
@@ -83,6 +87,42 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and where, as ``item:start:end`` entries."""
+    docs = read_table(spark, data_dir, "documents")
+    flagged = flag_contaminated(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    entries = F.transform("leaks", lambda x: F.concat_ws(":", x["item_id"], x["start"], x["end"]))
+    return flagged.select(
+        "doc_id",
+        "contaminated",
+        *named(n_passages=F.size("leaks").cast("long"), passages=F.array_join(entries, ",")),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents without their repeated runs of lines."""
+    return deduplicated_lines(read_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(docs: DataFrame) -> DataFrame:
+    """``remove_repeated_lines``, with ``n_chars`` counted anew."""
+    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, by a model that the pages themselves help to train."""
+    pages = read_table(spark, data_dir, "pages")
+    articles = extract_main_text(pages, fit_extractor(training_pages(pages)))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles and a similarity of 80%."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(docs, Similarity(shingle_words=4))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum and place in 16 equal shards, and its shard among 17."""
     content = F.coalesce("text", F.lit("")).cast("binary")

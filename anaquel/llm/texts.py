@@ -13,6 +13,8 @@ from anaquel.llm.arrays import GOLDEN_GAMMA, cut_by_weight, expand, offsets_of,
 # Texts are handled about this many bytes at a time. A longer text is handled whole, by itself,
 # so the memory of a task follows the longest text and not the size of its partition.
 CHUNK_BYTES = 1 << 18
+# Each text counts as this much longer than it is, which bounds the number of texts in a chunk.
+_BYTES_PER_TEXT = 256
 
 TextFunction = Callable[[pa.LargeStringArray], pa.Array]
 
@@ -35,7 +37,8 @@ def map_texts(prepare: Callable[[], TextFunction], result_type: str, text: str =
 def chunks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
     """The texts in order, ``CHUNK_BYTES`` at a time, with the empty string in place of null."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    for first, end in cut_by_weight(utf8_bytes(texts)[1], CHUNK_BYTES):
+    weights = utf8_bytes(texts)[1] + _BYTES_PER_TEXT * np.arange(len(texts) + 1)
+    for first, end in cut_by_weight(weights, CHUNK_BYTES):
         yield texts[first:end]
 
 

@@ -118,7 +118,7 @@ def _with_lcp(ordered: DataFrame, symbols: DataFrame, store: Store) -> DataFrame
 
 
 def with_earlier_matches(suffixes: DataFrame, store: Store) -> DataFrame:
-    """Add to a ``suffix_array`` how many symbols of each suffix also ``match`` at an earlier place.
+    """In place of ``lcp``: how many symbols of each suffix also ``match`` at an earlier place.
 
     That is the depth of the smallest LCP interval that holds the suffix and an earlier one. Each
     task sweeps a range of ranks. Only suffixes earlier than all on one side of them, a logarithmic
@@ -137,7 +137,7 @@ def with_earlier_matches(suffixes: DataFrame, store: Store) -> DataFrame:
 
     first = store(swept(blank.repartitionByRange("rank")))
     second = swept(first.where(~F.col("settled")).repartition("symbol"))
-    return stack([first.where("settled"), second]).drop("settled")
+    return stack([first.where("settled"), second]).drop("settled", "lcp")
 
 
 def _sweep(suffixes: Iterable[dict]) -> Iterator[dict]:

@@ -1,19 +1,19 @@
 """Which visit channels deserve the credit for sales."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.ordering import Previous, over_ordered_groups
-from anaquel.functions.relational import literal_table, require, stack
-from anaquel.functions.scalars import holds, money_total, ratio
-from anaquel.session import materialise, write_out
+from anaquel.functions.matrices import inverse_entries
+from anaquel.functions.ordering import Previous, RowNumber, over_ordered_groups
+from anaquel.functions.relational import lookup, named, require, stack
+from anaquel.functions.scalars import holds, money_total, ratio, total
+from anaquel.session import write_out
 
 # The channel credited with sales that no visit led to.
 DIRECT = "Directo"
 
-# The largest chain that is solved as a dense matrix (32 MB at this size).
-MAX_CHANNELS = 2_000
+# The state of the Markov chain that stands for a sale; channels are numbered from 1.
+_SALE = 0
 
 
 def last_touch_attribution(sales: DataFrame, visits: DataFrame, lookback: int = 14) -> DataFrame:
@@ -78,41 +78,40 @@ def channel_transitions(visits: DataFrame, sales: DataFrame) -> DataFrame:
 def markov_channel_attribution(visits: DataFrame, sales: DataFrame) -> DataFrame:
     """Each channel's removal effect: the share of conversion lost if visiting it ended the path.
 
-    Spark reduces all paths to a table of steps between channels. That table's size depends on the
-    number of channel labels alone, which is checked before it is collected and solved.
+    Removing a channel loses the paths that ever reach it and would have gone on to a sale. The
+    fundamental matrix N of the chain gives both for all channels at once: visits ÷ N[c, c] paths
+    reach channel c, and N[c, sale] of those convert. N is inverted in tiles, for any number of
+    labels; the work grows with the cube of that number.
     """
-    transitions = materialise(channel_transitions(visits, sales))
-    labels = require(transitions, "target").select("target").distinct().take(MAX_CHANNELS + 1)
-    if len(labels) > MAX_CHANNELS:
-        raise ValueError(f"Over {MAX_CHANNELS} channel labels; standardise the labels first.")
-
-    channels = sorted(row.target for row in labels)
-    index = {channel: position for position, channel in enumerate([*channels, None])}
-    steps = np.zeros((len(index), len(index)), dtype=np.int64)
-    for origin, target, count in transitions.collect():
-        steps[index[origin], index[target]] = count
-
-    visit_counts = steps[:, :-1].sum(axis=0)
-    effects = _removal_effects(steps, visit_counts)
-    shares = effects / effects.sum() if effects.any() else effects
-    return literal_table(
-        visits.sparkSession,
-        zip(channels, visit_counts.tolist(), effects.tolist(), shares.tolist()),
-        "canal_visita string, visits bigint, removal_effect double, credit_share double",
+    transitions = write_out(channel_transitions(visits, sales))
+    visited = require(transitions, "target").groupBy("target").agg(F.sum("steps").alias("visits"))
+    channels = write_out(over_ordered_groups(visited, [], ["target"], row=RowNumber()))
+    states = channels.count() + 1
+
+    origins = channels.withColumnRenamed("target", "origin")
+    targets = channels.select("target", F.col("row").alias("column"))
+    moves = lookup(lookup(transitions, origins, "origin", "inner"), targets, "target").select(
+        "row",
+        *named(column=F.coalesce("column", F.lit(_SALE)), value=-F.col("steps") / F.col("visits")),
+    )
+    identity = visits.sparkSession.range(states).select(
+        *named(row=F.col("id"), column=F.col("id"), value=F.lit(1.0))
+    )
+    wanted = channels.select("row", F.explode(F.array("row", F.lit(_SALE))).alias("column"))
+    to_sale = F.col("column") == _SALE
+    sales_per_visit = F.max(F.when(to_sale, F.col("value"))) / F.max(F.when(~to_sale, F.col("value")))
+    solved = (
+        inverse_entries(stack([identity, moves]), states, wanted)
+        .groupBy("row")
+        .agg(sales_per_visit.alias("sales_per_visit"))
     )
 
-
-def _removal_effects(steps: np.ndarray, visit_counts: np.ndarray) -> np.ndarray:
-    """All removal effects from one matrix inverse; the last row is the start, last column the sale.
-
-    Removing a channel loses the paths that ever reach it and would have gone on to a sale. The
-    fundamental matrix of the absorbing chain gives both probabilities.
-    """
-    if not steps[:-1, -1].any():
-        return np.zeros(len(visit_counts))
-    start = steps[-1, :-1] / steps[-1, :-1].sum()
-    moves = steps[:-1] / visit_counts[:, None]
-    expected_visits = np.linalg.inv(np.eye(len(visit_counts)) - moves[:, :-1])
-    converts_from = expected_visits @ moves[:, -1]
-    ever_reached = start @ expected_visits / expected_visits.diagonal()
-    return np.clip(ever_reached * converts_from / (start @ converts_from), 0, 1)
+    (conversions,) = transitions.where(F.isnull("target")).agg(total("steps")).first()
+    effect = ratio(F.col("visits") * F.col("sales_per_visit"), F.lit(conversions))
+    effects = channels.join(solved, "row").select(
+        F.col("target").alias("canal_visita"),
+        "visits",
+        F.least(F.greatest(effect, F.lit(0.0)), F.lit(1.0)).alias("removal_effect"),
+    )
+    (all_effects,) = effects.agg(total("removal_effect")).first()
+    return effects.withColumn("credit_share", ratio("removal_effect", F.lit(all_effects)))

@@ -4,8 +4,10 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise
 
+import numpy as np
 import pytest
 
+from anaquel.functions import matrices
 from anaquel.functions.graphs import connected_components, page_rank
 from anaquel.functions.relational import literal_table
 from anaquel.operators import attribution, baskets
@@ -137,6 +139,28 @@ def test_removal_effects_match_a_walk_of_the_chain(spark, odd_dir, tiny_tasks):
     )
 
 
+def test_credit_is_shared_among_three_thousand_channels(spark):
+    # Each member goes from a channel of their own to the shop; the even ones then buy.
+    members = spark.range(3_000).selectExpr("id AS id_miembro", "date'2024-01-01' AS day")
+    visits = members.selectExpr(
+        "id_miembro",
+        "day AS fec_visita",
+        "posexplode(array(string(id_miembro), 'shop')) AS (id_visita, canal_visita)",
+    )
+    sales = members.where("id_miembro % 2 = 0").withColumnRenamed("day", "fec_trans")
+    expected = [(str(n), 1, 1 / 3_000, 1 / 6_000) for n in range(3_000)] + [("shop", 3_000, 1.0, 0.5)]
+    assert_same_rows(attribution.markov_channel_attribution(visits, sales).collect(), expected)
+
+
+def test_a_matrix_is_inverted_across_uneven_tiles(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "TILE_SIZE", 3)
+    matrix = np.eye(8) - np.random.default_rng(1).random((8, 8)) / 8
+    cells = [(*place, float(value)) for place, value in np.ndenumerate(matrix)]
+    entries = literal_table(spark, cells, "row long, column long, value double")
+    inverse = tuples(matrices.inverse_entries(entries, 8, entries.drop("value")))
+    assert [value for *_, value in inverse] == pytest.approx(np.linalg.inv(matrix).ravel())
+
+
 def test_no_sales_means_no_credit(spark, odd_dir, empty_dir):
     assert markov_channel_attribution(spark, empty_dir).isEmpty()
     visits = spark.read.parquet(f"{odd_dir}/mkt_visitas_canal.parquet").distinct().fillna("?")

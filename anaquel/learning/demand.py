@@ -1,41 +1,52 @@
 """Next week's demand per product and store."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.functions.dates import latest_date
 from anaquel.functions.relational import lookup, named
-from anaquel.functions.scalars import total
 from anaquel.learning.training import report_quality, train_regression
 from anaquel.operators.inventory import HORIZON_DAYS, LOOKBACK_DAYS, SHELF
 from anaquel.operators.replenishment import demand
-from anaquel.session import materialise
+from anaquel.session import scratch_tables, write_out
 
-HISTORY_DAYS = 90
-TRAINING_WEEKS = 4
+# A shelf is forecast if it sold in this many weeks, which span the 90 days before the last date.
+HISTORY_WEEKS = 13
+_SPANS = (1, 4, HISTORY_WEEKS)
+_PACE = f"pace_{HISTORY_WEEKS}w"
 
 
-def forecast_demand(sales: DataFrame, model_dir: str) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame, products: DataFrame, stores: DataFrame, model_dir: str
+) -> DataFrame:
     """The last week's units per recently selling shelf: actual, by the 14-day rule, and forecast.
 
-    The model learns from the weeks before. It predicts ln(1 + units), so that the many slow
+    The model learns from every week before. It predicts ln(1 + units), so that the many slow
     sellers are not drowned out by the few fast ones.
     """
-    own_features = _own_features()
-    weeks = materialise(_shelf_weeks(sales, own_features))
-    features = list(own_features)
-    examples = weeks
-    # One shelf's history is thin, so it borrows the pace of its product and of its store.
-    for key in SHELF:
-        peers = weeks.groupBy(key, "weeks_back").agg(F.avg("pace_90d").alias(f"{key}_pace"))
-        examples = lookup(examples, peers, [key, "weeks_back"])
-        features.append(f"{key}_pace")
-
-    is_training = F.col("weeks_back") > 1
-    model = train_regression(examples.where(is_training), model_dir, features)
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast_units")
-    scored = model.transform(examples.where(~is_training))
-    result = materialise(scored.select(*SHELF, "actual_units", "baseline_units", forecast))
+
+    def log_scale(name: str) -> Column:
+        return F.log1p(F.greatest(F.col(name), F.lit(0)))
+
+    attributes = {
+        "art_id": products.select("art_id", log_scale("precio_lista").alias("price")),
+        "id_tienda": stores.select("id_tienda", log_scale("metros_cuadrados").alias("area")),
+    }
+    features = [f"{kind}_{weeks}w" for kind in ("pace", "rhythm") for weeks in _SPANS]
+    features += [*(f"{key}_pace" for key in SHELF), "price", "area"]
+    with scratch_tables(sales.sparkSession) as store:
+        examples = weeks = store(_shelf_weeks(store(_weekly_totals(sales))))
+        # One shelf's history is thin, so it borrows the pace of its product and of its store.
+        for key in SHELF:
+            peers = weeks.groupBy(key, "weeks_back").agg(F.avg(_PACE).alias(f"{key}_pace"))
+            described = store(lookup(peers, attributes[key], key).fillna(0.0))
+            examples = lookup(examples, described, [key, "weeks_back"])
+
+        is_training = F.col("weeks_back") > 1
+        model = train_regression(examples.where(is_training), model_dir, features)
+        forecast = F.expm1(F.greatest("prediction", F.lit(0.0))).alias("forecast_units")
+        scored = model.transform(examples.where(~is_training))
+        result = write_out(scored.select(*SHELF, "actual_units", "baseline_units", forecast))
 
     errors = named(forecast_error=_error("forecast_units"), baseline_error=_error("baseline_units"))
     report_quality(sales.sparkSession, model_dir, **result.agg(*errors).first().asDict())
@@ -46,41 +57,57 @@ def _error(prediction: str) -> Column:
     return F.avg(F.pow(F.log1p(prediction) - F.log1p("actual_units"), 2))
 
 
-def _units_within(days: int) -> Column:
-    return total(F.when(F.col("age").between(0, days), F.col("units")))
+def _weekly_totals(sales: DataFrame) -> DataFrame:
+    """Each shelf's sales per week; 0 ``weeks_back`` ends on the latest date."""
+    days_ago = F.datediff(latest_date(sales, "fec_trans"), "fec_trans")
+    day_in_week, units = days_ago % HORIZON_DAYS, F.col("qty_vendida")
+    return (
+        demand(sales)
+        .groupBy(*SHELF, F.floor(days_ago / HORIZON_DAYS).alias("weeks_back"))
+        .agg(
+            F.sum(units).alias("units"),
+            F.sum(F.when(day_in_week == 0, units)).alias("last_day_units"),
+            F.bit_count(F.bit_or(F.pow(2, day_in_week).cast("int"))).alias("selling_days"),
+        )
+    )
+
+
+def _shelf_weeks(totals: DataFrame) -> DataFrame:
+    """Each shelf as it looked 1, 2, ... ``weeks_back``, with what it sold in the week after.
 
+    A shelf gets one row for each week in which it had recent sales, and range windows sum those.
+    """
+    week = F.col("weeks_back")
+    newest_first = Window.partitionBy(*SHELF).orderBy(week)
+    (oldest,) = totals.agg(F.max(week)).first()
 
-def _own_features() -> dict[str, Column]:
-    """Weekly units and selling days of a shelf over several spans, on the scale of the target."""
-    features = {}
-    for days in (6, 27, HISTORY_DAYS):
-        per_week = HORIZON_DAYS / (days + 1)
-        selling_days = F.count_if(F.col("age").between(0, days))
-        features[f"pace_{days}d"] = F.log1p(_units_within(days) * per_week)
-        features[f"rhythm_{days}d"] = F.log1p(selling_days * per_week)
-    return features
+    def summed(name: str, first: int, last: int) -> Column:
+        return F.zeroifnull(F.sum(name).over(newest_first.rangeBetween(first, last)))
 
+    def weekly(name: str, weeks: int) -> Column:
+        observed = F.least(F.lit(weeks), F.lit(oldest) - week + 1)
+        return F.log1p(summed(name, 0, weeks - 1) / observed)
 
-def _shelf_weeks(sales: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Each shelf as it looked 1, 2, ... ``weeks_back``, with what it sold in the week after."""
-    latest = latest_date(sales, "fec_trans")
-    oldest = latest - (HISTORY_DAYS + (TRAINING_WEEKS + 1) * HORIZON_DAYS)
-    days_ago = F.datediff(latest, "fec_trans")
+    # The 14-day rule counts both ends of its window, which takes in one day of a third week.
+    lookback_units = summed("units", 0, 1) + summed("last_day_units", 2, 2)
+    quiet_until = F.greatest(F.lag(week).over(newest_first) + 1, week - HISTORY_WEEKS + 1, F.lit(0))
+    measures = [name for name in totals.columns if name not in (*SHELF, "weeks_back")]
     return (
-        demand(sales)
-        .where(F.col("fec_trans") >= oldest)
-        .groupBy(*SHELF, "fec_trans")
-        .agg(F.sum("qty_vendida").alias("units"))
-        .repartition(*SHELF)
-        .withColumn("weeks_back", F.explode(F.sequence(F.lit(1), F.lit(TRAINING_WEEKS + 1))))
-        .withColumn("age", days_ago - F.col("weeks_back") * HORIZON_DAYS)
-        .where(F.col("age").between(-HORIZON_DAYS, HISTORY_DAYS))
-        .groupBy(*SHELF, "weeks_back")
-        .agg(
-            *named(**features),
-            total(F.when(F.col("age") < 0, F.col("units"))).alias("actual_units"),
-            (_units_within(LOOKBACK_DAYS) * HORIZON_DAYS / LOOKBACK_DAYS).alias("baseline_units"),
+        totals.withColumn("quiet_until", quiet_until)
+        .withColumn("filled", F.explode(F.sequence("quiet_until", week)))
+        .select(
+            *SHELF,
+            F.col("filled").alias("weeks_back"),
+            *[F.when(F.col("filled") == week, F.col(name)).alias(name) for name in measures],
+        )
+        .select(
+            *SHELF,
+            week,
+            *[weekly("units", weeks).alias(f"pace_{weeks}w") for weeks in _SPANS],
+            *[weekly("selling_days", weeks).alias(f"rhythm_{weeks}w") for weeks in _SPANS],
+            summed("units", -1, -1).alias("actual_units"),
+            (lookback_units * HORIZON_DAYS / LOOKBACK_DAYS).alias("baseline_units"),
         )
-        .where(F.col("pace_90d") > 0)
+        .where(week > 0)
         .withColumn("label", F.log1p("actual_units"))
     )

@@ -8,13 +8,14 @@ from anaquel.functions.relational import lookup, require
 from anaquel.learning.churn import predict_churn
 from anaquel.learning.clusters import MemberClusters
 from anaquel.learning.demand import forecast_demand
-from anaquel.learning.recommendations import Recommender, count_hits
+from anaquel.learning.recommendations import Recommender, best_confidence, count_hits
 from anaquel.learning.returns import predict_returns
 from anaquel.learning.training import report_quality
+from anaquel.operators.baskets import BASKET
 from anaquel.operators.rfm import rfm_measures
 from anaquel.plans.inputs import open_inputs
-from anaquel.schemas import MEMBERS, PRODUCTS, RETURNS, SALES, SUPPLIERS, VISITS
-from anaquel.session import materialise
+from anaquel.schemas import MEMBERS, PRODUCTS, RETURNS, SALES, STORES, SUPPLIERS, VISITS
+from anaquel.session import materialise, write_out
 from anaquel.sources.lakehouse import GOLD, Lakehouse
 
 
@@ -52,8 +53,13 @@ def return_prediction(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def demand_forecast(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A seven-day demand forecast per product and store, against the alert's 14-day rule."""
-    model_dir = Lakehouse(spark, root).model_path("demand")
-    return forecast_demand(open_inputs(spark, data_dir).sales(), model_dir)
+    inputs = open_inputs(spark, data_dir)
+    return forecast_demand(
+        inputs.sales(),
+        inputs.clean(PRODUCTS, "precio_lista"),
+        inputs.clean(STORES, "metros_cuadrados"),
+        Lakehouse(spark, root).model_path("demand"),
+    )
 
 
 def product_recommendations(
@@ -62,13 +68,17 @@ def product_recommendations(
     """Ten products that each member has not bought yet, stored as Gold's ``recommendations``.
 
     The last ``held_out_days`` are kept from the model, to count its hits against best sellers'.
+    Its one setting is chosen on as many days before those.
     """
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
     sales, products = inputs.filled(SALES), inputs.clean(PRODUCTS, "art_id")
-    purchases = lookup(require(sales, "id_miembro"), products, "art_id", "left_semi")
+    lines = require(sales, "id_miembro", "fec_trans").select(*BASKET, "art_id").distinct()
+    purchases = write_out(lookup(lines, products, "art_id", "inner").select(*lines.columns))
     cutoff = latest_date(sales, "fec_trans") - held_out_days
-    recommender = Recommender(purchases.where(F.col("fec_trans") <= cutoff))
-    lists = lake.write(GOLD, "recommendations", recommender.personal_lists())
+    history = purchases.where(F.col("fec_trans") <= cutoff)
+    min_confidence = best_confidence(history, cutoff - held_out_days)
+    recommender = Recommender(history)
+    lists = lake.write(GOLD, "recommendations", recommender.personal_lists(min_confidence))
 
     later = purchases.where(F.col("fec_trans") > cutoff)
     report_quality(

@@ -1,67 +1,61 @@
 """Products to suggest to each member, from association rules between products.
 
-Two products are related if members tend to take them up at about the same time. Members are never
-paired with the catalogue, nor a member's products with each other, so the work grows in step with
-the purchase history.
+Two products are related if they are bought together, and every line of every basket counts.
+Members are never paired with the catalogue, so the work grows in step with the purchase history.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.graphs import both_directions
 from anaquel.functions.ordering import RowNumber, over_ordered_groups
-from anaquel.functions.relational import lookup, require, stack
-from anaquel.session import write_out
-
-# A member takes two products up together if they are at most this far apart in the order of that
-# member's first purchases.
-CONTEXT_SIZE = 5
-# "Who buys A also buys B" is a rule if this many members, and this share of A's buyers, took both
-# up together. Every rule is used; a product cannot have over 2 × CONTEXT_SIZE ÷ MIN_CONFIDENCE.
-MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.05
+from anaquel.functions.relational import as_rows, lookup, stack
+from anaquel.operators.baskets import basket_pairs, find_baskets
+from anaquel.session import in_parallel, write_out
+
+# "Who buys A also buys B" is a rule if this many baskets, and a share of A's baskets that is one of
+# these, hold both. A product has at most its mean basket size ÷ that share of rules.
+MIN_BASKETS = 2
+CONFIDENCE_CHOICES = (0.2, 0.1, 0.05)
 # Popularity orders the products that no rule suggests to the member.
 POPULARITY_WEIGHT = 1e-3
 
-# A long history is divided into overlapping stretches of this many products.
-TURNS_PER_TASK = 10_000
-
 _OWNERSHIP = ["id_miembro", "art_id"]
+# Sales without a store still form baskets, under this id.
+_NO_STORE = -(2**63)
 
 
 class Recommender:
-    """Learns from ``purchases``, which have a member, a product and a date, and may repeat."""
+    """Learns from ``purchases``, the lines of sales with a member, product, date and filled time."""
 
     def __init__(self, purchases: DataFrame, list_size: int = 10):
         self.list_size = list_size
-        firsts = write_out(purchases.groupBy(*_OWNERSHIP).agg(F.min("fec_trans").alias("since")))
+        owned = write_out(purchases.select(*_OWNERSHIP).distinct())
         self._owned = write_out(
-            over_ordered_groups(firsts, ["id_miembro"], ["since", "art_id"], turn=RowNumber())
+            over_ordered_groups(owned, ["id_miembro"], ["art_id"], turn=RowNumber())
         )
-        buyers = firsts.groupBy("art_id").agg((-F.count("*")).alias("most_first"))
+        buyers = owned.groupBy("art_id").agg((-F.count("*")).alias("most_first"))
         ranked = over_ordered_groups(buyers, [], ["most_first", "art_id"], place=RowNumber())
-        self._best_sellers = write_out(
-            ranked.select("art_id", "place", (-F.col("most_first")).alias("buyers"))
-        )
-
-    def rules(self) -> DataFrame:
+        self._best_sellers = write_out(ranked.select("art_id", "place"))
+
+        stores = F.coalesce("id_tienda", F.lit(_NO_STORE))
+        pairs = basket_pairs(find_baskets(purchases.withColumn("id_tienda", stores)), MIN_BASKETS)
+        both_ways = [
+            {
+                "art_id": F.col(f"art_{given}"),
+                "suggestion": F.col(f"art_{other}"),
+                "score": F.col(f"confidence_{given}_to_{other}"),
+            }
+            for given, other in ("ab", "ba")
+        ]
+        self._rules = write_out(pairs.select(as_rows(both_ways)))
+
+    def rules(self, min_confidence: float) -> DataFrame:
         """Each rule from ``art_id`` to ``suggestion``, with its confidence as ``score``."""
-        together = both_directions(self._taken_up_together(), "art_id", "later")
-        supported = (
-            together.toDF("art_id", "suggestion")
-            .groupBy("art_id", "suggestion")
-            .count()
-            .where(F.col("count") >= MIN_SUPPORT)
-        )
-        return (
-            lookup(supported, self._best_sellers, "art_id", "inner")
-            .select("art_id", "suggestion", (F.col("count") / F.col("buyers")).alias("score"))
-            .where(F.col("score") >= MIN_CONFIDENCE)
-        )
+        return self._rules.where(F.col("score") >= min_confidence)
 
-    def personal_lists(self) -> DataFrame:
+    def personal_lists(self, min_confidence: float) -> DataFrame:
         """Each member's best products among those they have not bought."""
-        suggested = lookup(self._owned, write_out(self.rules()), "art_id", "inner")
+        suggested = lookup(self._owned, self.rules(min_confidence), "art_id", "inner")
         votes = suggested.select("id_miembro", F.col("suggestion").alias("art_id"), "score")
         return self._best_unowned([votes, self._popular_candidates()])
 
@@ -69,23 +63,6 @@ class Recommender:
         """The baseline to beat: the products with most buyers that the member has not bought."""
         return self._best_unowned([self._popular_candidates()])
 
-    def _taken_up_together(self) -> DataFrame:
-        """Each product of a member with each of the ``later`` ones in its context."""
-
-        def stretch_of(turn: Column) -> Column:
-            return F.floor(F.greatest(turn, F.lit(0)) / TURNS_PER_TASK)
-
-        turn, in_order = F.col("turn"), Window.partitionBy("id_miembro", "stretch").orderBy("turn")
-        needed_in = F.sequence(stretch_of(turn - CONTEXT_SIZE), stretch_of(turn))
-        context = [F.lead("art_id", step).over(in_order) for step in range(1, CONTEXT_SIZE + 1)]
-        pairs = (
-            self._owned.withColumn("stretch", F.explode(needed_in))
-            .withColumn("context", F.array(*context))
-            .where(F.col("stretch") == stretch_of(turn))
-            .select("art_id", F.explode("context").alias("later"))
-        )
-        return require(pairs, "later")
-
     def _popular_candidates(self) -> DataFrame:
         """A full list of best sellers per member, and one more for each product they own.
 
@@ -113,6 +90,18 @@ class Recommender:
         )
 
 
+def best_confidence(history: DataFrame, split_date: Column) -> float:
+    """The choice whose rules up to ``split_date`` foretell most of the history's later purchases."""
+    is_early = F.col("fec_trans") <= split_date
+    trial = Recommender(history.where(is_early))
+
+    def hits_with(min_confidence: float) -> int:
+        return count_hits(trial.personal_lists(min_confidence), history.where(~is_early))
+
+    hits = in_parallel(history.sparkSession, hits_with, CONFIDENCE_CHOICES)
+    return max(hits, key=hits.get)
+
+
 def count_hits(lists: DataFrame, later_purchases: DataFrame) -> int:
     """How many of the listed products their members went on to buy."""
     bought = later_purchases.select(*_OWNERSHIP).distinct()

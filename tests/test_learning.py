@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import permutations
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 
 from anaquel.definitions import self_contained
-from anaquel.functions.relational import require
-from anaquel.learning import jobs, recommendations
+from anaquel.learning import jobs
 from anaquel.learning.clusters import MemberClusters
+from anaquel.learning.recommendations import Recommender
 from anaquel.schemas import DATE_COLUMNS, RETURNS, SALES, VISITS
 from anaquel.session import in_parallel
-from tests.support import assert_same_rows, day, query, tuples, write_tables
+from tests.support import assert_same_rows, day, frame, query, tuples, write_tables
 
 
 def saved_quality(root: str, model: str) -> dict:
@@ -104,6 +104,20 @@ def test_forecast_beats_the_fixed_rule_and_predicting_nothing(spark, samples, ro
     assert error < min(quality["baseline_error"], (units.actual_units**2).mean())
 
 
+def test_forecast_learns_from_the_oldest_weeks_too(spark, tmp_path):
+    def forecast(january_units: int) -> float:
+        days = [(1, "01-01", 1), (1, "01-08", january_units), (2, "12-20", 1), (2, "12-31", 1)]
+        sales = [
+            {"art_id": shelf, "id_tienda": shelf, "fec_trans": f"2024-{date}", "qty_vendida": units}
+            for shelf, date, units in days
+        ]
+        data_dir = write_tables(tmp_path / str(january_units), {SALES: sales})
+        return jobs.demand_forecast(spark, data_dir).first().forecast_units
+
+    forecasts = in_parallel(spark, forecast, [1, 500])
+    assert forecasts[1] != pytest.approx(forecasts[500])
+
+
 def purchases(data_dir: str, comparison: str) -> set[tuple]:
     return set(
         query(
@@ -135,28 +149,12 @@ def test_recommendations_beat_the_best_sellers(spark, samples, root):
     assert reported == {"hits": hits, "best_seller_hits": baseline_hits}
 
 
-def test_rules_match_a_count_by_hand_when_histories_are_split(spark, samples, monkeypatch):
-    monkeypatch.setattr(recommendations, "TURNS_PER_TASK", 3)
-    data_dir = str(samples / "sf0.001")
-    firsts = query(
-        data_dir,
-        """
-        SELECT id_miembro, art_id FROM trans_ventas
-        WHERE id_miembro IS NOT NULL AND art_id IS NOT NULL AND fec_trans IS NOT NULL
-        GROUP BY id_miembro, art_id ORDER BY id_miembro, min(fec_trans), art_id
-        """,
-    )
-    buyers, together = Counter(product for _, product in firsts), Counter()
-    for _, history in groupby(firsts, lambda first: first[0]):
-        products = [product for _, product in history]
-        for turn, product in enumerate(products, start=1):
-            for later in products[turn : turn + recommendations.CONTEXT_SIZE]:
-                together.update([(product, later), (later, product)])
-
-    sales = spark.read.parquet(f"{data_dir}/{SALES}.parquet")
-    model = recommendations.Recommender(require(sales, "id_miembro", "art_id", "fec_trans"))
-    rules = [(a, b, n / buyers[a]) for (a, b), n in together.items() if n >= 2]
-    assert_same_rows(model.rules().collect(), [rule for rule in rules if rule[2] >= 0.05])
+def test_rules_use_every_line_of_a_large_basket(spark):
+    till = {"fec_trans": "2024-01-01", "hra_trans": "SIN_DATO"}
+    lines = [till | {"id_miembro": m, "art_id": p} for m in range(5) for p in range(12)]
+    lines += [till | {"id_miembro": m, "art_id": 0} for m in range(5, 10)]
+    rules = Recommender(frame(spark, SALES, *lines)).rules(0.05)
+    assert tuples(rules) == [(a, b, 1 if a else 0.5) for a, b in permutations(range(12), 2)]
 
 
 def test_short_lists_hold_every_product_the_member_lacks(spark, odd_dir, tiny_tasks):

@@ -20,10 +20,7 @@ MARKET = ("canal", "categoria")
 
 
 def channel_activity(visits: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Visits and sales of known products as one table, told apart by ``is_sale``.
-
-    Either input may be a stream.
-    """
+    """Visits and sales of known products as one table, told apart by ``is_sale``."""
     events = stack(
         [
             visits.withColumnsRenamed({"canal_visita": "canal", "fec_visita": "day"}).withColumn(
@@ -78,14 +75,15 @@ def conversion_within_days(
 ) -> DataFrame:
     """Weekly conversion, where a visit converts if a sale follows within ``days`` days.
 
-    The sale must be the same member's, in the same channel and category.
+    The sale must be the same member's, in the same channel and category. Sales may repeat.
     """
+    purchases = sales.select("id_miembro", "art_id", "fec_trans", "canal_venta").distinct()
     shopper = [*MARKET, "id_miembro"]
     backwards = Window.partitionBy(*shopper).orderBy(F.desc("day"))
     next_sale = F.min(F.when(F.col("bought"), F.col("day"))).over(backwards)
     converts = F.datediff("next_sale", "day") <= days
     return (
-        require(channel_activity(visits, sales, products), "id_miembro", "day")
+        require(channel_activity(visits, purchases, products), "id_miembro", "day")
         .groupBy(*shopper, "day")
         .agg(F.count_if(~F.col("is_sale")).alias("visits"), F.max("is_sale").alias("bought"))
         .withColumn("next_sale", next_sale)

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.relational import as_rows, lookup, named, require
 from anaquel.functions.scalars import ratio
-from anaquel.operators.conversion import MARKET, channel_activity
+from anaquel.operators.conversion import MARKET
 from anaquel.operators.dimensions import with_category
 from anaquel.operators.rfm import rfm_measures
-from anaquel.session import materialise
+from anaquel.session import materialise, write_out
 
-# Sketch sizes as powers of two. The standard errors are about 0.8% and 0.4%.
+# The size of a HyperLogLog sketch as a power of two. Its standard error is about 0.8%.
 HLL_BITS = 14
-THETA_BITS = 16
+# About this many visitors stand for a larger group. The standard error is about 0.4%.
+RETAINED_VISITORS = 65_536
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
 # Counters per frequent-items sketch. A count is off by under 0.05% of the rows.
@@ -26,8 +27,10 @@ TRAFFIC_KEYS = ("id_miembro", "art_id", "id_tienda")
 
 def daily_visitor_sketches(visits: DataFrame, products: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the visiting members per day, channel and category."""
+    dated = require(visits, "id_miembro", "fec_visita")
+    sightings = dated.select("id_miembro", "art_id", "fec_visita", "canal_visita").distinct()
     return (
-        with_category(require(visits, "id_miembro", "fec_visita"), products)
+        with_category(sightings, products)
         .groupBy("fec_visita", *named(canal=F.col("canal_visita"), categoria=F.col("id_categ_n1")))
         .agg(F.hll_sketch_agg("id_miembro", HLL_BITS).alias("sketch"))
     )
@@ -45,60 +48,65 @@ def unique_visitors(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def channel_conversion(
-    visits: DataFrame,
-    sales: DataFrame,
-    products: DataFrame,
-    sketch_bits: int = THETA_BITS,
-    max_imbalance: int = 8,
-) -> DataFrame:
-    """Visitors, and those of them who bought, per channel and category, from theta sketches.
+def channel_conversion(visits: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Visitors, and those of them who bought, per channel and category, from a theta sample.
 
-    An intersection is only as fine as the coarser sketch. Where buyers outnumber visitors more
-    than ``max_imbalance`` times it would say little about the visitors, so just those groups are
-    matched exactly, in a second pass.
+    Each group retains the visitors whose hash lies under a threshold set by their number. Every
+    sale is tested against those, so the error depends on the visitors alone, however many buyers
+    there are. A group that is retained whole is exact.
     """
-    member, is_sale = F.col("id_miembro"), F.col("is_sale")
-    activity = require(channel_activity(visits, sales, products), "id_miembro")
-    seen = F.theta_sketch_agg(F.when(~is_sale, member), sketch_bits)
-    sold = F.theta_sketch_agg(F.when(is_sale, member), sketch_bits)
-    estimates = materialise(
-        activity.groupBy(*MARKET)
-        .agg(
-            F.theta_sketch_estimate(seen).alias("visitors"),
-            F.theta_sketch_estimate(sold).alias("buyers"),
-            F.theta_sketch_estimate(F.theta_intersection(seen, sold)).alias("converted"),
+
+    def shoppers(facts: DataFrame, channel: str) -> DataFrame:
+        named_rows = require(facts, "id_miembro")
+        distinct = named_rows.select("id_miembro", "art_id", F.col(channel).alias("canal")).distinct()
+        return with_category(distinct, products).select(
+            "canal", F.col("id_categ_n1").alias("categoria"), "id_miembro"
         )
-        .where(F.col("visitors") > 0)
+
+    visitors = write_out(shoppers(visits, "canal_visita"))
+    roughly = F.hll_sketch_estimate(F.hll_sketch_agg("id_miembro", HLL_BITS))
+    theta = F.least(RETAINED_VISITORS / roughly, F.lit(1.0)).alias("theta")
+    thresholds = write_out(visitors.groupBy(*MARKET).agg(theta))
+
+    def under_threshold(members: DataFrame) -> DataFrame:
+        uniform = F.shiftrightunsigned(F.xxhash64("id_miembro"), 11) / 2.0**53
+        return lookup(members, thresholds, MARKET, "inner").where(uniform < F.col("theta"))
+
+    retained = write_out(under_threshold(visitors).distinct())
+    buyers = under_threshold(shoppers(sales, "canal_venta"))
+    matched = lookup(buyers, retained, [*MARKET, "id_miembro"], "left_semi").distinct()
+
+    def scaled_up(members: DataFrame, name: str) -> DataFrame:
+        estimate = F.round(F.count("*") / F.max("theta")).cast("long")
+        return members.groupBy(*MARKET).agg(estimate.alias(name))
+
+    return (
+        scaled_up(retained, "visitors")
+        .join(scaled_up(matched, "converted"), list(MARKET), "left")
+        .withColumn("converted", F.zeroifnull("converted"))
+        .withColumn("conversion_rate", ratio("converted", "visitors"))
     )
-    exact_up_to = F.greatest(F.col("visitors") * max_imbalance, F.lit(2**sketch_bits // 2))
-    lopsided = estimates.where(F.col("buyers") > exact_up_to).select(*MARKET)
-    if not lopsided.isEmpty():
-        exact = (
-            lookup(activity, lopsided, MARKET, "left_semi")
-            .groupBy(*MARKET, member)
-            .agg((F.min(is_sale) != F.max(is_sale)).alias("did_both"))
-            .groupBy(*MARKET)
-            .agg(F.count_if("did_both").alias("matched"))
-        )
-        estimates = estimates.join(exact, list(MARKET), "left").withColumn(
-            "converted", F.coalesce("matched", "converted")
-        )
-    return estimates.select(
-        *MARKET, "visitors", F.least("converted", "visitors").alias("converted")
-    ).withColumn("conversion_rate", ratio("converted", "visitors"))
 
 
 def ticket_quantiles(sales: DataFrame) -> DataFrame:
-    """The median, 90th and 99th percentile of a sale's net value per store and channel."""
-    levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    quantiles = F.percentile_approx("vr_venta_neto", list(levels.values()), QUANTILE_ACCURACY)
+    """The median, 90th and 99th percentile of a sale's net value per store and channel.
+
+    The sketch works in doubles, which lose the cents of very large amounts. So ``sales`` is read
+    again, to put a net that really occurs in place of each estimate.
+    """
+    levels, group = {"p50": 0.5, "p90": 0.9, "p99": 0.99}, ["id_tienda", "canal_venta"]
+    tickets, net = require(sales, "id_tienda", "vr_venta_neto"), F.col("vr_venta_neto")
+    quantiles = F.percentile_approx(net.cast("double"), list(levels.values()), QUANTILE_ACCURACY)
+
+    def real_net(index: int) -> Column:
+        return F.max(F.when(net.cast("double") <= F.col("estimates")[index], net))
+
     return (
-        require(sales, "id_tienda", "vr_venta_neto")
-        .groupBy("id_tienda", "canal_venta")
+        lookup(tickets, tickets.groupBy(*group).agg(quantiles.alias("estimates")), group, "inner")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("sale_count"),
-            *[quantiles[index].alias(name) for index, name in enumerate(levels)],
+            *[real_net(index).alias(name) for index, name in enumerate(levels)],
         )
     )
 

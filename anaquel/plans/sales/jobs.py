@@ -61,7 +61,8 @@ def hourly_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of sale value per store and channel."""
-    return estimates.ticket_quantiles(open_inputs(spark, data_dir).sales())
+    columns = "id_tienda", "canal_venta", "vr_venta_neto"
+    return estimates.ticket_quantiles(open_inputs(spark, data_dir).reusable_sales(*columns))
 
 
 def discount_and_margin(spark: SparkSession, data_dir: str) -> DataFrame:

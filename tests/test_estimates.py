@@ -2,15 +2,17 @@
 
 import bisect
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from anaquel.definitions import self_contained
+from anaquel.functions.relational import literal_table
 from anaquel.operators import estimates
 from anaquel.plans.catalogue import JOBS
 from anaquel.schemas import DATE, MEMBERS, PRODUCTS, SCHEMAS, TEXT
-from tests.support import frame, query
+from tests.support import frame, query, tuples
 
 
 @pytest.fixture(params=["sf0.01", "odd_dir", "empty_dir"])
@@ -77,6 +79,13 @@ def test_ticket_quantiles(spark, data_dir):
             assert bisect.bisect_right(values, estimate) >= (level - 0.005) * len(values)
 
 
+def test_ticket_quantiles_keep_the_cents_of_huge_amounts(spark):
+    nets = [Decimal("899999996299999.93"), Decimal("9999999999999999.99")]
+    schema = "id_tienda long, canal_venta string, vr_venta_neto decimal(18,2)"
+    sales = literal_table(spark, [(store, "Web", net) for store, net in enumerate(nets)], schema)
+    assert tuples(estimates.ticket_quantiles(sales), "p50", "p99") == [(net, net) for net in nets]
+
+
 def test_rfm_scores_follow_the_quintiles_and_treat_equals_alike(spark, data_dir):
     rows = JOBS["approx_rfm_scores"](spark, data_dir).collect()
     measures = exact(data_dir, "SELECT id_miembro, recency, frecuencia, monto FROM rfm_scores")

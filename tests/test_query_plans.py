@@ -11,7 +11,7 @@ from anaquel.operators import rfm
 from anaquel.plans.catalogue import JOBS
 from anaquel.plans.inputs import open_inputs
 from anaquel.plans.medallion.gold import gold_waves
-from anaquel.schemas import PRODUCTS, SOURCE_TABLES
+from anaquel.schemas import PRODUCTS, SALES, SOURCE_TABLES, VISITS
 from anaquel.session import session_settings
 
 NOTHING_FITS_A_BROADCAST = {
@@ -64,6 +64,37 @@ def test_a_hot_key_is_split_on_the_right_of_a_left_join(spark, plan_of, monkeypa
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "conversion_within_7_days",
+        "approx_unique_visitors",
+        "approx_channel_conversion",
+        "product_recommendations",
+        "daily_sales_incremental_refresh",
+    ],
+)
+def test_delivered_facts_are_reduced_before_any_join(spark, empty_dir, monkeypatch, name):
+    frame_type, sides = type(spark.range(0)), []
+    join = frame_type.join
+
+    def recorded_join(left, right, *how):
+        sides.extend(side._jdf.queryExecution().sparkPlan() for side in (left, right))
+        return join(left, right, *how)
+
+    def scans_raw_facts(plan) -> bool:
+        children = [plan.children().apply(n) for n in range(plan.children().size())]
+        if not children:
+            return bool(re.search(rf"/({SALES}|{VISITS})\.parquet", plan.toString()))
+        return "Aggregate" not in plan.nodeName() and any(map(scans_raw_facts, children))
+
+    monkeypatch.setattr(frame_type, "join", recorded_join)
+    whole_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, NOTHING_FITS_A_BROADCAST | whole_paths):
+        JOBS[name](spark, empty_dir)
+        assert sides and not any(map(scans_raw_facts, sides))
+
+
 def test_a_trailing_window_reaches_the_file_scan(spark, odd_dir, plan_of):
     measures = rfm.rfm_measures(open_inputs(spark, odd_dir).sales())
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fec_trans", plan_of(measures))

@@ -30,7 +30,8 @@ class Baskets:
     count: int
     #: ``(art_id, baskets)``: how many baskets hold each product.
     support: DataFrame
-    #: ``(products, baskets)``: each sorted assortment of an ordinary basket, and how many have it.
+    #: ``(products, baskets, assortment)``: each sorted assortment of an ordinary basket, how many
+    #: have it, and a number for it.
     ordinary: DataFrame
     #: ``(basket, art_id)`` for the oversized baskets, with ``basket.size``; None without any.
     oversized: DataFrame | None
@@ -55,6 +56,7 @@ def find_baskets(sales: DataFrame, ordinary_size: int = ORDINARY_BASKET_SIZE) ->
         .agg(F.sort_array(F.collect_set("art_id")).alias("products"))
         .groupBy("products")
         .agg(F.count("*").alias("baskets"))
+        .withColumn("assortment", F.monotonically_increasing_id())
     )
     count += ordinary.agg(total("baskets")).first()[0]
     holdings.append(ordinary.select(F.explode("products").alias("art_id"), "baskets"))
@@ -109,15 +111,17 @@ def frequent_product_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     """All sets of three or more products that at least ``min_baskets`` baskets contain.
 
     Sets grow by one product per pass, and only frequent ones are grown (the Apriori principle).
+    Candidates are counted as they are generated, and only occurrences of frequent ones are stored.
     """
-    occurrences = write_out(_pair_occurrences(baskets, min_baskets))
+    occurrences = _pair_occurrences(baskets, min_baskets)
     levels = [write_out(_frequent(occurrences, min_baskets))]
     while not levels[-1].isEmpty():
-        growing = lookup(occurrences, levels[-1].select("chosen"), "chosen", "left_semi")
-        grown = [_grow_in_place(growing)]
+        frequent = levels[-1].select("chosen")
+        growing = write_out(lookup(occurrences.drop("products"), frequent, "chosen", "left_semi"))
+        grown = [_grow_in_place(_with_following_products(growing, baskets.ordinary))]
         if baskets.oversized is not None:
             grown.append(_grow_oversized(growing, levels[-1], baskets.oversized))
-        occurrences = write_out(stack(grown))
+        occurrences = stack(grown)
         levels.append(write_out(_frequent(occurrences, min_baskets)))
     return (
         stack(levels)
@@ -132,7 +136,7 @@ def frequent_product_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
 
 
 # An occurrence is a sorted set of ``chosen`` products that stands for ``baskets`` baskets. One from
-# ordinary baskets carries the ``products`` that may follow; an oversized one names its ``basket``.
+# ordinary baskets names its ``assortment``; an oversized one names its ``basket``.
 
 
 def _frequent(occurrences: DataFrame, min_baskets: int) -> DataFrame:
@@ -177,12 +181,20 @@ def _pairs_in_tiles(items: DataFrame, ordinary_size: int) -> DataFrame:
     )
 
 
+def _with_following_products(occurrences: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """The occurrences in ordinary baskets, with the ``products`` after their last chosen one."""
+    following = F.filter("products", lambda product: product > F.element_at("chosen", -1))
+    found = lookup(occurrences, ordinary.drop("baskets"), "assortment", "inner")
+    return found.withColumn("products", following)
+
+
 def _grow_in_place(occurrences: DataFrame) -> DataFrame:
     """Extend each occurrence in ordinary baskets by each product that follows it there."""
     return occurrences.select("*", F.posexplode("products").alias("index", "next")).select(
         F.concat("chosen", F.array("next")).alias("chosen"),
         F.slice("products", F.col("index") + 2, F.size("products")).alias("products"),
         "baskets",
+        "assortment",
     )
 
 

@@ -23,7 +23,7 @@ READING = ("id_snapshot", "stock_fisico", "stock_transito", "stock_reservado")
 
 
 def shelf_events(stock: DataFrame, sales: DataFrame) -> DataFrame:
-    """Readings and ``units`` sold as one table, by shelf and ``day``. Both may be streams."""
+    """Readings and ``units`` sold as one table, by shelf and ``day``."""
     readings = stock.select(*SHELF, F.col("fec_snapshot").alias("day"), *READING)
     sold = sales.select(*SHELF, *named(day=F.col("fec_trans"), units=F.col("qty_vendida")))
     return require(stack([readings, sold]), *SHELF, "day")
@@ -38,12 +38,18 @@ def shelf_days(events: DataFrame) -> DataFrame:
 
 
 def readings_with_demand(stock: DataFrame, sales: DataFrame) -> DataFrame:
-    """One reading per shelf and date, each with the ``units_14d`` sold up to its own date."""
-    days = shelf_days(shelf_events(stock, sales))
-    lookback = (
-        Window.partitionBy(*SHELF).orderBy(F.unix_date("day")).rangeBetween(-LOOKBACK_DAYS, 0)
+    """One reading per shelf and date, with ``units_14d`` and all ``units_so_far`` up to it."""
+    by_date = Window.partitionBy(*SHELF).orderBy(F.unix_date("day"))
+
+    def units_since(first_day: int) -> Column:
+        return F.zeroifnull(F.sum("units").over(by_date.rangeBetween(first_day, 0)))
+
+    with_demand = shelf_days(shelf_events(stock, sales)).withColumns(
+        {
+            "units_14d": units_since(-LOOKBACK_DAYS),
+            "units_so_far": units_since(Window.unboundedPreceding),
+        }
     )
-    with_demand = days.withColumn("units_14d", F.zeroifnull(F.sum("units").over(lookback)))
     return require(with_demand, "id_snapshot").withColumnRenamed("day", "fec_snapshot")
 
 
@@ -100,11 +106,19 @@ def stockout_episodes(stock: DataFrame) -> DataFrame:
 def stockout_lost_sales(stock: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per store and category, an estimate of the units and list value that empty shelves cost.
 
-    A shelf is taken to have gone on selling at the consumption rate it had when it ran out.
+    Demand is taken to have gone on at the consumption rate the shelf had when it ran out. Readings
+    are sparse, so the shelf may have been refilled unseen: whatever it sold after its first empty
+    reading, up to the reading that ends the episode, is not lost.
     """
-    pace = F.greatest(F.min_by("units_14d", "fec_snapshot"), F.lit(0)).alias("units_14d")
-    episodes = _episodes(readings_with_demand(stock, sales), pace)
-    unit_days = F.col("units_14d") * F.col("days_out")
+    so_far, next_reading = F.col("units_so_far"), Window.partitionBy(*SHELF).orderBy("fec_snapshot")
+    readings = require(readings_with_demand(stock, sales), "stock_fisico").withColumn(
+        "sold_until_next", F.lead(so_far).over(next_reading) - so_far
+    )
+    pace = F.greatest(F.min_by("units_14d", "fec_snapshot"), F.lit(0))
+    sold = F.greatest(F.sum("sold_until_next"), F.lit(0))
+    episodes = _episodes(readings, *named(units_14d=pace, sold=sold))
+    unmet = F.col("units_14d") * F.col("days_out") - F.col("sold") * LOOKBACK_DAYS
+    unit_days = F.greatest(unmet, F.lit(0))
     value_days = total(unit_days * F.col("precio_lista")).cast("double")
     return (
         with_list_price(episodes, products)

@@ -1,8 +1,17 @@
 WITH episodes AS (
-    SELECT e.art_id, e.id_tienda, e.days_out, greatest(h.units_14d, 0) * e.days_out AS unit_days
+    SELECT
+        e.art_id,
+        e.id_tienda,
+        e.days_out,
+        greatest(greatest(h.units_14d, 0) * e.days_out - 14 * greatest(sum(s.qty_vendida), 0), 0)
+            ::BIGINT AS unit_days
     FROM stockout_episodes e
     JOIN inventory_cover_history h
         ON h.art_id = e.art_id AND h.id_tienda = e.id_tienda AND h.fec_snapshot = e.first_empty
+    LEFT JOIN silver_sales s
+        ON s.art_id = e.art_id AND s.id_tienda = e.id_tienda AND s.fec_trans > e.first_empty
+        AND s.fec_trans <= coalesce(e.restocked_on, e.last_empty)
+    GROUP BY e.art_id, e.id_tienda, e.first_empty, e.days_out, h.units_14d
 )
 SELECT
     id_tienda,

@@ -6,24 +6,26 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame
 
 from anaquel.plans.catalogue import JOBS
 from anaquel.plans.exchange.copies import export_tables, extract_database, load_database
 from anaquel.plans.inputs import open_inputs
+from anaquel.plans.medallion.curation import Curation
 from anaquel.plans.medallion.daily_run import run_daily
 from anaquel.plans.medallion.quality import EXPECTED_SALES, status
 from anaquel.schemas import SOURCE_TABLES
 from anaquel.session import build_session
 from anaquel.sources.database import Database
 from anaquel.sources.lakehouse import GOLD, LAYER_FOLDERS, Lakehouse
-from anaquel.sources.synthetic import generate_tables, scaled_rows
 from anaquel.streaming.catalogue import LIVE_TABLES
 from anaquel.streaming.live_table import Inbox
 
 QUALITY_FAILED = 3
+# Given in place of a landing folder, this names the database of the environment.
+FROM_DATABASE = "jdbc:"
 _ROWS_SHOWN = 80
 
 
@@ -38,7 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _daily_run(args: argparse.Namespace) -> int:
     """Land, clean, publish and check all tables, or finish a run that stopped."""
     lake = Lakehouse(build_session(), args.root, args.partition_by_day)
-    report = run_daily(args.landing, lake, args.as_of, args.expected_sales)
+    source = _database_from_environment() if args.source == FROM_DATABASE else args.source
+    curation = Curation(**dict.fromkeys(args.curate, True))
+    report = run_daily(source, lake, args.as_of, args.expected_sales, curation)
     _show(report)
     return QUALITY_FAILED if args.strict and report.first().quality != status(True) else 0
 
@@ -67,14 +71,7 @@ def _stream(args: argparse.Namespace) -> None:
     """Keep a live table current from the files that arrive in INBOX/<table>."""
     spark = build_session()
     table = LIVE_TABLES[args.name](Lakehouse(spark, args.root), open_inputs(spark, args.masters))
-    table.start(Inbox(spark, args.inbox), args.every, args.state_partitions).awaitTermination()
-
-
-def _generate(args: argparse.Namespace) -> None:
-    """Write made-up source tables to TARGET/parquet and TARGET/csv."""
-    spark = build_session()
-    tables = generate_tables(spark, scaled_rows(args.scale), args.seed)
-    _show(export_tables(spark, tables, args.target))
+    table.start(Inbox(spark, args.inbox), args.every).awaitTermination()
 
 
 def _export(args: argparse.Namespace) -> None:
@@ -127,7 +124,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    option = command("daily-run", _daily_run, "landing", "root").add_argument
+    option = command("daily-run", _daily_run).add_argument
+    option("source", help=f"a landing folder, or '{FROM_DATABASE}' for the database")
+    option("root")
+    steps = [step.name for step in fields(Curation)]
+    option("--curate", nargs="+", default=[], choices=steps, help="further steps before Silver")
     option("--as-of", type=datetime.date.fromisoformat, help="the day to measure tenure on")
     option("--expected-sales", type=int, default=EXPECTED_SALES, help="warn below this many sales")
     option("--partition-by-day", action="store_true", help="store the large facts by date")
@@ -150,15 +151,10 @@ def _parser() -> argparse.ArgumentParser:
     option("masters", help="the folder or lakehouse with products, stores and suppliers")
     option("root")
     option("--every", help="keep polling at this interval, such as '5 minutes'")
-    option("--state-partitions", type=int, help="fixed by the first start; default: one per core")
-
-    option = command("generate", _generate, "target").add_argument
-    option("--scale", type=float, default=1.0, help="1 gives a million sales")
-    option("--seed", type=int, default=42)
 
     command("export", _export, "data", "target")
     option = command("load-database", _load_database, "csv_dir").add_argument
     option("--crlf", action="store_true", help="the files have Windows line endings")
-    option("--finite-only", action="store_true", help="store a column that holds NaN as text")
+    option("--finite-only", action="store_true", help="store doubles as text, to keep NaN")
     command("extract-database", _extract_database, "root")
     return parser

@@ -56,10 +56,7 @@ def unambiguous_sales(sales: DataFrame) -> DataFrame:
 
 
 def daily_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """Net sales, units, transactions and mean discount per day, country, channel and category.
-
-    ``sales`` may be a stream.
-    """
+    """Net sales, units, transactions and mean discount per day, country, channel and category."""
     mean_discount = ratio(F.sum("descuento_aplicado"), F.count("descuento_aplicado"), None)
     return (
         reportable_sales(sales, products, stores)

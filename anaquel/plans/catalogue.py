@@ -12,18 +12,23 @@ from anaquel.plans.dimensions import jobs as dimensions
 from anaquel.plans.exchange import deliveries
 from anaquel.plans.inventory import jobs as inventory
 from anaquel.plans.marketing import jobs as marketing
-from anaquel.plans.medallion import bronze, daily_run, gold, quality, silver
+from anaquel.plans.medallion import bronze, daily_run, erasure, gold, quality, restatement, silver
 from anaquel.plans.returns import jobs as returns
 from anaquel.plans.sales import jobs as sales
 from anaquel.plans.updates import jobs as updates
 
 _ALL_JOBS = (
     daily_run.medallion_daily_run,
+    daily_run.medallion_daily_run_at_year_close,
+    daily_run.medallion_curated_run,
+    erasure.member_erasure,
+    restatement.gold_restatement_report,
     bronze.bronze_ingest,
     silver.silver_build,
     silver.silver_members,
     silver.channel_label_standardisation,
     gold.gold_build,
+    gold.gold_build_at_year_close,
     quality.quality_report,
     dimensions.product_dimension,
     dimensions.store_dimension,

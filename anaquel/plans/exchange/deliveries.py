@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.relational import lookup, stack
 from anaquel.operators import deliveries
+from anaquel.operators.deliveries import DELIVERY_ORDER
 from anaquel.plans.inputs import open_inputs
 from anaquel.schemas import CSV_LINES, PRODUCTS, SALES, SCHEMAS
 from anaquel.sources.lakehouse import SILVER, Lakehouse
 from anaquel.sources.upsert_table import UpsertTable
 
-_DELIVERY_ORDER = ("archivo", "num_linea")
-
 
 def csv_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of each delivered file, flagged where a table's files disagree."""
@@ -22,9 +21,11 @@ def csv_sales_ingest(spark: SparkSession, data_dir: str, root: str | None = None
     """Type the delivered sales lines, and return each line's status and values.
 
     Silver's ``trans_ventas_csv`` accepts the lines that have an id, with unreadable values as
-    null, and quarantines the others with their file, line number and original text.
+    null, and quarantines the others with their file, line number and original text. Empty lines
+    are skipped.
     """
-    parsed = deliveries.parse_lines(open_inputs(spark, data_dir).raw(CSV_LINES), SALES)
+    lines = open_inputs(spark, data_dir).raw(CSV_LINES).where(F.col("linea") != "")
+    parsed = deliveries.parse_lines(lines, SALES)
     usable = F.col("status").isin(deliveries.OK, deliveries.COERCED)
     rows = parsed.withColumn("linea", F.when(~usable, F.col("linea")))
     accepted, quarantined = Lakehouse(spark, root).write_screened(f"{SALES}_csv", rows, usable)
@@ -36,7 +37,7 @@ def csv_sales_ingest(spark: SparkSession, data_dir: str, root: str | None = None
 def csv_product_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Merge delivered price lists into Silver's ``product_master``, and return the master.
 
-    A line with any unreadable value is quarantined in ``mstr_articulos_csv``. Of a product's other
+    An empty or partly unreadable line is quarantined in ``mstr_articulos_csv``. Of a product's
     lines, the last one of the last file wins, so loading files again changes nothing. ``action``
     tells whether a product was ``kept`` from the starting master, ``updated`` or ``inserted``.
     """
@@ -44,9 +45,9 @@ def csv_product_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     columns = SCHEMAS[PRODUCTS].names
     parsed = deliveries.parse_lines(inputs.raw(CSV_LINES), PRODUCTS)
     accepted, _ = lake.write_screened(f"{PRODUCTS}_csv", parsed, F.col("status") == deliveries.OK)
-    offers = accepted.select(*columns, *_DELIVERY_ORDER)
+    offers = accepted.select(*columns, *DELIVERY_ORDER)
 
-    master = UpsertTable(spark, lake.path(SILVER, "product_master"), ["art_id"], _DELIVERY_ORDER)
+    master = UpsertTable(spark, lake.path(SILVER, "product_master"), ["art_id"], DELIVERY_ORDER)
     if not master.exists():
         starting_rows = stack([inputs.distinct(PRODUCTS), offers.limit(0)])
         master.replace(starting_rows.withColumn("action", F.lit("kept")))

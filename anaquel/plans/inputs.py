@@ -71,7 +71,7 @@ class DeliveredInputs(Inputs):
 class StoredInputs(DeliveredInputs):
     """The Bronze and Silver layers of a lakehouse, so that nothing is cleaned twice.
 
-    Change feeds and CSV lines are no part of those layers, and are looked for in the root itself.
+    Change feeds and CSV lines are looked for in the root itself, and else in Bronze.
     """
 
     def __init__(self, lake: Lakehouse):
@@ -79,7 +79,8 @@ class StoredInputs(DeliveredInputs):
         self.lake = lake
 
     def raw(self, table: str) -> DataFrame:
-        return self.lake.read(BRONZE, table) if table in SOURCE_TABLES else super().raw(table)
+        in_root = table not in SOURCE_TABLES and table in self._paths
+        return super().raw(table) if in_root else self.lake.read(BRONZE, table)
 
     def clean(self, table: str, *needed: str) -> DataFrame:
         return self.lake.read(SILVER, table)

@@ -5,14 +5,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.functions.relational import stack
 from anaquel.functions.scalars import total
 from anaquel.operators import conversion, dimensions, inventory, returns, rfm, sales
-from anaquel.plans.inputs import StoredInputs, open_inputs
-from anaquel.plans.medallion.silver import clean_table
+from anaquel.plans.dimensions.jobs import YEAR_CLOSE
+from anaquel.plans.inputs import Inputs, StoredInputs, open_inputs
+from anaquel.plans.medallion.curation import NO_CURATION, Curation, silver_tables
 from anaquel.schemas import (
     MEMBERS,
     PRODUCTS,
@@ -24,7 +25,7 @@ from anaquel.schemas import (
     SUPPLIERS,
     VISITS,
 )
-from anaquel.session import in_parallel
+from anaquel.session import in_parallel, scratch_tables
 from anaquel.sources.lakehouse import GOLD, SILVER, Lakehouse
 
 
@@ -114,25 +115,53 @@ def publish_table(lake: Lakehouse, table: GoldTable, silver: Lakehouse | None =
     return lake.write(GOLD, table.name, table.operator(*arguments))
 
 
-def gold_build(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime.date | None = None
-) -> DataFrame:
-    """Publish all 13 Gold tables, and report each one's stored rows and control total.
+def gold_tables() -> list[GoldTable]:
+    """The 13 tables, each after those that it is built from."""
+    return [table for wave in gold_waves() for table in wave]
 
-    Delivered tables are cleaned into Silver first, so that all 13 see the same state.
-    """
-    inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
-    silver = inputs.lake if isinstance(inputs, StoredInputs) else lake
-    if silver is lake:
-        in_parallel(spark, lambda name: clean_table(lake, name, inputs.raw(name)), SOURCE_TABLES)
 
-    def publish(table: GoldTable) -> DataFrame:
-        control_total = total(table.control_column) if table.control_column else F.lit(None)
-        return publish_table(lake, table, silver).agg(
+def control_total(layer: str, table: str) -> Column:
+    """The aggregate by which builds of a table are compared; null for a table that has none."""
+    column = {(GOLD, gold.name): gold.control_column for gold in gold_tables()}.get((layer, table))
+    return (total(column) if column else F.lit(None)).cast("decimal(38,2)").alias("control_total")
+
+
+def gold_report(lake: Lakehouse) -> DataFrame:
+    """The rows and the control total of each Gold table, in the version that is published now."""
+    return stack(
+        lake.read(GOLD, table.name).agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
-            control_total.cast("decimal(38,2)").alias("control_total"),
+            control_total(GOLD, table.name),
         )
+        for table in gold_tables()
+    )
 
-    reports = [in_parallel(spark, publish, wave) for wave in gold_waves(as_of)]
-    return stack(report for wave in reports for report in wave.values())
+
+def gold_build(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime.date | None = None
+) -> DataFrame:
+    """Publish all 13 Gold tables, and report each one's stored rows and control total."""
+    lake = Lakehouse(spark, root)
+    publish_gold(open_inputs(spark, data_dir), lake, as_of)
+    return gold_report(lake)
+
+
+def gold_build_at_year_close(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """``gold_build`` as of the year's close, which gives the same tables on any day."""
+    return gold_build(spark, data_dir, root, YEAR_CLOSE)
+
+
+def publish_gold(
+    inputs: Inputs, lake: Lakehouse, as_of: datetime.date | None, curation: Curation = NO_CURATION
+) -> None:
+    """Replace all 13 tables. Silver is stored first unless it already is, so all see one state."""
+    silver = inputs.lake if isinstance(inputs, StoredInputs) and curation == NO_CURATION else lake
+    if silver is lake:
+        with scratch_tables(lake.spark) as store:
+            cleaned = silver_tables(lake, inputs.raw, curation, store)
+            in_parallel(lake.spark, lambda name: lake.store(SILVER, name, cleaned[name]), cleaned)
+    for wave in gold_waves(as_of):
+        in_parallel(lake.spark, lambda table: publish_table(lake, table, silver), wave)

@@ -25,6 +25,8 @@ from anaquel.sources.upsert_table import DELETED, UpsertTable
 
 # How many merges a backlog of changes is divided into. Each is committed on its own.
 BATCHES = 3
+# The sales fact is split into one range of ids per shuffle partition, within these bounds.
+MIN_RANGES, MAX_RANGES = 8, 1_024
 
 
 def sales_fact_upsert(
@@ -32,16 +34,17 @@ def sales_fact_upsert(
 ) -> DataFrame:
     """Merge late sales, corrections and cancellations into Gold's ``fact_ventas_current``.
 
-    Returns the merged fact, in which ``id_cambio`` names the change that gave each row.
+    Returns the merged fact, in which ``id_cambio`` names the change that gave each row. It is
+    stored by ranges of ids, and a range without changes is neither joined nor rewritten.
     """
     inputs, path = open_inputs(spark, data_dir), _gold_path(spark, root, "fact_ventas_current")
     feed = inputs.filled(SALE_CHANGES).withColumn(DELETED, changes.is_deletion())
-    return _apply_feed(
-        UpsertTable(spark, path, ["id_trans"], CHANGE_ORDER),
-        inputs.sales(),
-        sales.sales_fact(feed, *CHANGE_ORDER, DELETED),
-        batches,
-    )
+    table = UpsertTable(spark, path, ["id_trans"], CHANGE_ORDER)
+    if not table.exists():
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        table.split_by_key(inputs.raw(SALES), min(max(partitions, MIN_RANGES), MAX_RANGES))
+    changed = sales.sales_fact(feed, *CHANGE_ORDER, DELETED)
+    return _apply_feed(table, inputs.sales(), changed, batches)
 
 
 def customer_dimension_upsert(
@@ -85,7 +88,8 @@ def daily_sales_incremental_refresh(
 ) -> DataFrame:
     """Recompute only the dates of Gold's ``kpi_ventas_diarias_by_date`` that sale changes touch.
 
-    Returns the whole table, with ``refreshed`` true on the dates that were rewritten.
+    Returns the whole table, with ``refreshed`` true on the dates that were rewritten. Each sale's
+    winning change is kept in Silver's ``winning_sale_changes``, so earlier feeds stay in force.
     """
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
     fact, feed, table = inputs.sales(), inputs.raw(SALE_CHANGES), "kpi_ventas_diarias_by_date"
@@ -93,11 +97,18 @@ def daily_sales_incremental_refresh(
     if not lake.has(GOLD, table):
         write_daily_summary(sales.daily_sales(fact, *masters), lake.path(GOLD, table), "fec_trans")
 
+    winners = UpsertTable(spark, lake.path(SILVER, "winning_sale_changes"), ["id_trans"], CHANGE_ORDER)
+    applied = winners.read() if winners.exists() else feed.limit(0)
+
     # The calendar bounds this list, and as literals the dates prune the scan of the sales.
-    dates = [row.fec_trans for row in changes.dates_touched(inputs.filled(SALES), feed).collect()]
+    touched = changes.dates_touched(inputs.filled(SALES), applied, feed)
+    dates = [row.fec_trans for row in touched.collect()]
     is_touched = F.col("fec_trans").isin(dates)
-    fresh = sales.daily_sales(changes.corrected_sales(fact, feed).where(is_touched), *masters)
+    corrected = changes.corrected_sales(fact, stack([applied, feed])).where(is_touched)
+    fresh = sales.daily_sales(corrected, *masters)
     stored = replace_dates(fresh, lake.path(GOLD, table), "fec_trans", dates)
+    # Last, so that a run that stops before it still finds the dates that the sales had so far.
+    winners.merge(feed)
     return stored.withColumn("refreshed", is_touched)
 
 

@@ -1,23 +1,27 @@
 """A Parquet table that grows by one folder per batch, and takes each batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from anaquel.functions.relational import stack
-from anaquel.sources.filesystem import is_complete, list_names
-from anaquel.sources.parquet import read_table
+from anaquel.sources.filesystem import is_complete, list_names, read_record, write_record
+from anaquel.sources.parquet import note_schema, noted_schema
 
 COMPACT_AFTER = 12
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_PARTITION = "partition_no"
 
 
 class _Part(NamedTuple):
     number: int
-    path: str
+    name: str
+
+
+# The folders of one part by partition, relative to the log. Without partitions there is just 0.
+Folders = dict[int, str]
 
 
 class BatchLog:
@@ -25,22 +29,25 @@ class BatchLog:
 
     A folder counts once Spark has marked it complete, so a write that stops partway leaves the
     table as it was. A ``batch_id`` that is already stored is skipped, so a stream may replay its
-    last batch. After ``compact_after`` batches, ``fold`` reduces all rows to a new snapshot. Older
-    folders are left for the table's owner to expire. There is one writer at a time.
+    last batch. After ``compact_after`` batches they are folded into a new snapshot. Older folders
+    are left for the table's owner to expire. There is one writer at a time.
+
+    ``partition`` is an integer expression, never null, that must stay the same for the life of the
+    log. Readers can then ask for some partitions only, and a new snapshot rewrites only those
+    that the batches touched; it refers to the others where they lie.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        fold: Callable[[DataFrame], DataFrame],
-        compact_after: int = COMPACT_AFTER,
+        partition: Column | None = None,
+        compact_after: int | None = None,
     ):
         self.spark = spark
         self.path = path
-        self.fold = fold
-        self.compact_after = compact_after
-        self._schema: StructType | None = None
+        self.partition = partition
+        self.compact_after = compact_after or COMPACT_AFTER
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -50,14 +57,26 @@ class BatchLog:
         """Whether the streaming batch with this id has been stored."""
         return batch_id < self._next_number()
 
-    def read(self, as_of_batch: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were after a streaming batch."""
-        return self._combine(self._frames(as_of_batch))
+    def partitions(self) -> set[int]:
+        """The partitions that hold rows."""
+        return set().union(*map(self._folders, self._parts()))
+
+    def read(
+        self, as_of_batch: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or those after a streaming batch, of all or some ``partitions``."""
+        if not self.exists():
+            raise LookupError(f"Nothing has been stored at {self.path}")
+        layers = [self._folders(part) for part in self._parts(as_of_batch)] or [{}]
+        if partitions is not None:
+            layers = [{n: layer[n] for n in partitions if n in layer} for layer in layers]
+        untouched, touched = _split_by_change(layers)
+        return stack([self._scan(untouched.values()), self._combine(touched)])
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that a streaming batch added."""
-        path = self._folder(batch_id, _CHANGES if batch_id else _SNAPSHOT)
-        return read_table(self.spark, path, self._schema)
+        part = _Part(batch_id, _name(batch_id, _CHANGES if batch_id else _SNAPSHOT))
+        return self._scan(self._folders(part).values())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` as the next batch."""
@@ -74,18 +93,29 @@ class BatchLog:
         """Fold the batches into a new snapshot, which keeps reading cheap."""
         parts = self._parts()
         if len(parts) > 1:
-            self._write(self.fold(self._combine(self._frames())), parts[-1].number, _SNAPSHOT)
-
-    def _combine(self, frames: list[DataFrame]) -> DataFrame:
-        """The table that the snapshot and its later batches make together."""
-        return stack(frames)
-
-    def _frames(self, up_to: int | None = None) -> list[DataFrame]:
-        parts = self._parts(up_to)
-        if not parts:
-            raise LookupError(f"Nothing has been stored at {self.path}")
-        self._schema = self._schema or read_table(self.spark, parts[0].path).schema
-        return [read_table(self.spark, part.path, self._schema) for part in parts]
+            untouched, touched = _split_by_change([self._folders(part) for part in parts])
+            name = _name(parts[-1].number, _SNAPSHOT)
+            self._write(self._worth_keeping(self._combine(touched)), name, untouched)
+
+    def _combine(self, layers: list[Folders]) -> DataFrame:
+        """The rows that the snapshot and its later batches make together."""
+        return self._scan(folder for layer in layers for folder in layer.values())
+
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(noted_schema(self.spark, self.path))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+
+    def _folders(self, part: _Part) -> Folders:
+        kept = read_record(self.spark, f"{self.path}/_{part.name}.json")
+        if kept is None:
+            return {0: part.name}
+        names = (name.partition("=") for name in list_names(self.spark, f"{self.path}/{part.name}"))
+        own = {int(n): f"{part.name}/{label}={n}" for label, _, n in names if label == _PARTITION}
+        return dict(kept) | own
 
     def _parts(self, up_to: int | None = None) -> list[_Part]:
         """The newest complete snapshot and the complete batches after it, oldest first."""
@@ -95,7 +125,7 @@ class BatchLog:
             if kind not in (_SNAPSHOT, _CHANGES) or (up_to is not None and int(number) > up_to):
                 continue
             if is_complete(self.spark, f"{self.path}/{name}"):
-                parts.insert(0, _Part(int(number), f"{self.path}/{name}"))
+                parts.insert(0, _Part(int(number), name))
                 if kind == _SNAPSHOT:
                     break
         return parts
@@ -104,15 +134,31 @@ class BatchLog:
         parts = self._parts()
         return parts[-1].number + 1 if parts else 0
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:010d}-{kind}"
-
     def _write_next(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
         first_free = self._next_number()
         number = first_free if batch_id is None else batch_id
+        if not first_free:
+            note_schema(self.spark, self.path, rows.schema)
         if number >= first_free:
-            self._write(rows, number, kind)
+            self._write(rows, _name(number, kind), {})
+
+    def _write(self, rows: DataFrame, name: str, kept: Folders) -> None:
+        if self.partition is None:
+            rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
+            return
+        write_record(self.spark, f"{self.path}/_{name}.json", list(kept.items()))
+        gathered = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        writer = gathered.write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/{name}", mode="overwrite", partitionBy=_PARTITION)
+
+
+def _name(number: int, kind: str) -> str:
+    return f"{number:010d}-{kind}"
+
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        rows.write.parquet(self._folder(number, kind), mode="overwrite")
-        self._schema = rows.schema
+def _split_by_change(layers: list[Folders]) -> tuple[Folders, list[Folders]]:
+    """The snapshot's partitions that no batch touched, and all layers without those."""
+    snapshot, *batches = layers
+    changed = set().union(*batches)
+    untouched = {number: folder for number, folder in snapshot.items() if number not in changed}
+    return untouched, [{number: snapshot[number] for number in changed & snapshot.keys()}, *batches]

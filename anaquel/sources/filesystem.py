@@ -1,21 +1,17 @@
 """Listing files and keeping small records through Hadoop, so any URI that Spark reads works."""
 
-from typing import NamedTuple
+import json
+from collections.abc import Iterable
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 _TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
 
 
-class Footprint(NamedTuple):
-    """What changes when a file, or the files of a folder, are delivered anew."""
-
-    size: int
-    modified: int
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -40,13 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
-def footprint(spark: SparkSession, path: str) -> Footprint:
-    """The total bytes under a path, and when the path last changed."""
-    filesystem, location = _locate(spark, path)
-    return Footprint(
-        filesystem.getContentSummary(location).getLength(),
-        filesystem.getFileStatus(location).getModificationTime(),
-    )
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A hash of the names, sizes and times of all files under the paths; no content is read.
+
+    Folders play no part, because object stores report the current time for them.
+    """
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def remove(spark: SparkSession, path: str) -> None:
@@ -85,3 +81,16 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     finally:
         stream.close()
+
+
+def write_record(spark: SparkSession, path: str, record: Any) -> None:
+    """Store a small value as JSON."""
+    write_text(spark, path, json.dumps(record))
+
+
+def read_record(spark: SparkSession, path: str) -> Any:
+    """The value of ``write_record``, or None if it is missing or its write was cut off."""
+    try:
+        return json.loads(read_text(spark, path) or "null")
+    except json.JSONDecodeError:
+        return None

@@ -1,7 +1,7 @@
 """The three storage layers under one root: Bronze (raw), Silver (clean) and Gold (analytics)."""
 
-import json
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,20 +9,25 @@ from pyspark.sql.types import StructType
 
 from anaquel.schemas import DATE_COLUMNS
 from anaquel.session import work_folder
-from anaquel.sources.filesystem import exists, is_complete, list_names, read_text, write_text
-from anaquel.sources.parquet import read_table, write_table
+from anaquel.sources.batch_log import BatchLog
+from anaquel.sources.filesystem import exists, is_complete, list_names, read_record, write_record
+from anaquel.sources.parquet import noted_schema, read_table, write_table
 from anaquel.sources.upsert_table import UpsertTable
 
 log = logging.getLogger(__name__)
 
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
-LAYER_FOLDERS = {BRONZE: "bronze/raw", SILVER: "silver/clean", GOLD: "gold/analytics"}
+BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
+LAYER_FOLDERS = {
+    BRONZE: "bronze/raw",
+    SILVER: "silver/clean",
+    GOLD: "gold/analytics",
+    QUARANTINE: "silver/quarantine",
+}
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
-# Kept beside a table's files. It spares readers a job, and keeps a partition column in its place.
-_SCHEMA_FILE = "_schema.json"
-# Where Spark's streaming file sink lists the files that it has committed.
-_STREAM_COMMITS = "_spark_metadata"
+# A table is written to these folders in turn. One is published by the record that is put in last.
+VERSION_FOLDERS = ("even", "odd")
+_VERSION_FILE = "_version.json"
 
 # The large tables that reports read by date, with their date column.
 _DATED_TABLES = {
@@ -35,9 +40,19 @@ class IncompleteTableError(LookupError):
     """A table is missing, or the write that made it did not finish."""
 
 
+class _Version(NamedTuple):
+    number: int
+    location: str
+    schema: StructType | None
+
+
 class Lakehouse:
     """Parquet tables by layer and name. Without a root they go to a new shared work folder.
 
+    A table is replaced beside its current version, which readers see until the new one is whole.
+    A failed write therefore changes nothing, and a query that is under way may run on until the
+    replacement after next. There is one writer per table at a time.
+
     With ``partition_by_day`` the large facts are stored one folder per date, so the 14-day and
     90-day windows list and read only their own dates. It pays once a day fills whole files.
     """
@@ -62,47 +77,60 @@ class Lakehouse:
         return any(exists(self.spark, f"{self.root}/{LAYER_FOLDERS[layer]}") for layer in layers)
 
     def has(self, layer: str, table: str) -> bool:
-        """Whether the table is stored in full."""
-        return is_complete(self.spark, self.path(layer, table))
+        """Whether a version of the table is stored in full."""
+        return self._current(layer, table) is not None
 
-    def read(self, layer: str, table: str) -> DataFrame:
-        """A stored table. A half-written one is refused."""
-        path = self.path(layer, table)
-        if not self.has(layer, table):
-            raise IncompleteTableError(f"{path} is missing or was not written to its end")
-        noted = read_text(self.spark, f"{path}/{_SCHEMA_FILE}")
-        schema = StructType.fromJson(json.loads(noted)) if noted else None
-        return read_table(self.spark, path, schema)
+    def location(self, layer: str, table: str) -> str:
+        """The folder of plain Parquet files that holds the table now, for other engines to read."""
+        return self._published(layer, table).location
 
-    def create_views(self, layer: str = GOLD) -> list[str]:
-        """Offer a layer's tables to Spark SQL as they are now, and return their names.
+    def read(self, layer: str, table: str) -> DataFrame:
+        """The newest whole version of a table."""
+        _, location, schema = self._published(layer, table)
+        return read_table(self.spark, location, schema)
 
-        Merged and live tables are among them. A half-written table is not.
-        """
-        views = {}
+    def tables(self, layer: str) -> dict[str, DataFrame]:
+        """A layer's tables as they are now, merged and live ones included, half-written ones not."""
+        found = {}
         for table in list_names(self.spark, f"{self.root}/{LAYER_FOLDERS[layer]}"):
             path = self.path(layer, table)
             if self.has(layer, table):
-                views[table] = self.read(layer, table)
-            elif merged := UpsertTable.find(self.spark, path):
-                views[table] = merged.read()
-            elif list_names(self.spark, f"{path}/{_STREAM_COMMITS}"):
-                views[table] = read_table(self.spark, path)
+                found[table] = self.read(layer, table)
+            elif (batches := UpsertTable.find(self.spark, path) or BatchLog(self.spark, path)).exists():
+                found[table] = batches.read()
+        return found
+
+    def create_views(self, layer: str = GOLD) -> list[str]:
+        """Offer a layer's ``tables`` to Spark SQL, and return their names."""
+        views = self.tables(layer)
         for table, rows in views.items():
             rows.createOrReplaceTempView(table)
         return list(views)
 
-    def store(self, layer: str, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a table."""
-        path = self.path(layer, table)
+    def store(
+        self,
+        layer: str,
+        table: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        in_place: bool = False,
+    ) -> None:
+        """Replace a table. For ``partition_by`` and ``in_place``, see ``write_table``."""
         if partition_by is None and self.partition_by_day:
             # The sales fact is a projection of Silver, so its rows already lie together by date.
-            write_table(df, path, _DATED_TABLES.get((layer, table)), in_place=layer == GOLD)
-        else:
-            write_table(df, path, partition_by)
-        write_text(self.spark, f"{path}/{_SCHEMA_FILE}", df.schema.json())
+            partition_by, in_place = _DATED_TABLES.get((layer, table)), layer == GOLD
+        number, location = self.next_version(layer, table)
+        write_table(df, location, partition_by, in_place)
+        record = {"number": number, "schema": df.schema.jsonValue()}
+        write_record(self.spark, f"{location}/{_VERSION_FILE}", record)
         log.info("Stored %s table %s", layer, table)
 
+    def next_version(self, layer: str, table: str) -> tuple[int, str]:
+        """The number and the folder that the table's next version will have."""
+        current = self._current(layer, table)
+        number = current.number + 1 if current else 0
+        return number, f"{self.path(layer, table)}/{VERSION_FOLDERS[number % len(VERSION_FOLDERS)]}"
+
     def write(
         self, layer: str, table: str, df: DataFrame, partition_by: str | None = None
     ) -> DataFrame:
@@ -117,10 +145,25 @@ class Lakehouse:
 
         Returns the stored rows of the two folders, in that order.
         """
-        path = self.path(SILVER, table)
         judged = df.withColumn("verdict", F.when(is_accepted, ACCEPTED).otherwise(QUARANTINED))
-        writer = judged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy="verdict")
-        stored = read_table(self.spark, path, judged.schema)
+        self.store(SILVER, table, judged, "verdict", in_place=True)
+        stored = self.read(SILVER, table)
         accepted = F.col("verdict") == ACCEPTED
         return stored.where(accepted).drop("verdict"), stored.where(~accepted).drop("verdict")
+
+    def _published(self, layer: str, table: str) -> _Version:
+        if current := self._current(layer, table):
+            return current
+        path = self.path(layer, table)
+        raise IncompleteTableError(f"{path} is missing or was not written to its end")
+
+    def _current(self, layer: str, table: str) -> _Version | None:
+        path, versions = self.path(layer, table), []
+        for location in (f"{path}/{folder}" for folder in VERSION_FOLDERS):
+            if record := read_record(self.spark, f"{location}/{_VERSION_FILE}"):
+                schema = StructType.fromJson(record["schema"])
+                versions.append(_Version(record["number"], location, schema))
+        if not versions and is_complete(self.spark, path):
+            # A table that is replaced date by date has no versions, and lies in its own folder.
+            return _Version(-1, path, noted_schema(self.spark, path))
+        return max(versions, default=None)

@@ -3,13 +3,26 @@
 import datetime
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructField, StructType
 
 from anaquel.schemas import SCHEMAS, SOURCE_TABLES
 from anaquel.session import in_parallel, materialise
-from anaquel.sources.filesystem import SUCCESS_MARKER, is_complete, list_names, write_text
+from anaquel.sources.filesystem import (
+    SUCCESS_MARKER,
+    is_complete,
+    list_names,
+    read_record,
+    write_record,
+    write_text,
+)
+
+# Kept beside a table's files. It spares readers a job, keeps a partition column in its place, and
+# makes a table readable that has no partition yet.
+_SCHEMA_FILE = "_schema.json"
+# Amounts that come as floating point may be off by this share without having lost anything.
+_ROUNDING_NOISE = 1e-7
 
 
 def find_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> dict[str, str]:
@@ -23,13 +36,16 @@ def find_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> d
 
 
 def find_source_tables(
-    spark: SparkSession, folder: str, suffix: str = ".parquet"
+    spark: SparkSession,
+    folder: str,
+    suffix: str = ".parquet",
+    tables: Collection[str] = SOURCE_TABLES,
 ) -> dict[str, str]:
-    """The paths of the eight source tables. Other files are ignored; a missing one is an error."""
+    """The paths of the ``tables``. Other files are ignored; a missing one is an error."""
     found = find_tables(spark, folder, suffix)
-    if missing := [table + suffix for table in SOURCE_TABLES if table not in found]:
+    if missing := [table + suffix for table in tables if table not in found]:
         raise FileNotFoundError(f"{folder} has no {', '.join(missing)}")
-    return {table: found[table] for table in SOURCE_TABLES}
+    return {table: found[table] for table in tables}
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -39,13 +55,40 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def note_schema(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Keep a table's schema in its folder."""
+    write_record(spark, f"{path}/{_SCHEMA_FILE}", schema.jsonValue())
+
+
+def noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema kept in a table's folder, if there is one."""
+    noted = read_record(spark, f"{path}/{_SCHEMA_FILE}")
+    return StructType.fromJson(noted) if noted else None
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Give a delivered table its declared columns and types.
+    """Give a delivered table its declared types, without losing anything.
 
-    Senders differ: money may come as floating point, dates and numbers as text. A value that
-    cannot be read as its declared type becomes null. A missing column is an error.
+    Senders differ: money may come as floating point, dates and numbers as text. It is an error if
+    a column is missing or undeclared, or if a value would become null or be rounded.
     """
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema])
+    delivered = {field.name.lower(): field.dataType for field in df.schema}
+    if undeclared := sorted(delivered.keys() - set(schema.names)):
+        raise ValueError(f"Undeclared columns would be lost: {', '.join(undeclared)}")
+
+    def typed(field: StructField) -> Column:
+        value = F.col(field.name)
+        if delivered.get(field.name) == field.dataType:
+            return value
+        converted = value.try_cast(field.dataType)
+        lost = converted.isNull() & (value.cast("string") != "")
+        if isinstance(field.dataType, NumericType):
+            number = value.try_cast("double")
+            lost |= (converted != number) & (F.abs(converted - number) > _ROUNDING_NOISE * F.abs(number))
+        message = f"A value of {field.name} cannot be stored as {field.dataType.simpleString()}"
+        return F.when(lost, F.raise_error(message)).otherwise(converted)
+
+    return df.select(*[typed(field).alias(field.name) for field in schema])
 
 
 def write_table(
@@ -105,6 +148,7 @@ def _spread(df: DataFrame, column: str) -> DataFrame:
 def _write_partitions(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
     writer = df.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=column)
+    note_schema(df.sparkSession, path, df.schema)
     # Spark leaves no marker after a dynamic overwrite, and readers ask for one.
     if not is_complete(df.sparkSession, path):
         write_text(df.sparkSession, f"{path}/{SUCCESS_MARKER}", "")

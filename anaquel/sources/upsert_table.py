@@ -1,16 +1,16 @@
 """A Parquet table that takes inserts, updates and deletions without being rewritten."""
 
-import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anaquel.functions.relational import latest_per_key, lookup, require, stack
 from anaquel.functions.scalars import holds
-from anaquel.sources.batch_log import COMPACT_AFTER, BatchLog
-from anaquel.sources.filesystem import read_text, write_text
+from anaquel.session import materialise
+from anaquel.sources.batch_log import BatchLog, Folders
+from anaquel.sources.filesystem import read_record, write_record
 
 DELETED = "is_deleted"
 _KEYS_FILE = "_keys.json"
@@ -23,7 +23,8 @@ class UpsertTable(BatchLog):
     or deletion, so batches may come in any order, or twice. Rows whose version is null yield to
     any change. Without them the later merge wins, and it may give a key several rows.
 
-    Keys must not be null.
+    Keys must not be null. A large table needs a ``partition`` that its key decides, or else
+    ``split_by_key``.
     """
 
     def __init__(
@@ -32,21 +33,34 @@ class UpsertTable(BatchLog):
         path: str,
         key: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER,
+        compact_after: int | None = None,
+        partition: Column | None = None,
     ):
-        super().__init__(spark, path, self._worth_keeping, compact_after)
+        super().__init__(spark, path, partition, compact_after)
         self.key = list(key)
         self.version = list(version)
+        self._use_bounds((read_record(spark, f"{path}/{_KEYS_FILE}") or {}).get("bounds", []))
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:
         """The table stored at ``path``, with the keys that it was written by; None without one."""
-        noted = read_text(spark, f"{path}/{_KEYS_FILE}")
-        table = cls(spark, path, **json.loads(noted)) if noted else None
+        noted = read_record(spark, f"{path}/{_KEYS_FILE}")
+        table = cls(spark, path, noted["key"], noted["version"]) if noted else None
         return table if table and table.exists() else None
 
-    def read(self, as_of_batch: int | None = None) -> DataFrame:
-        return super().read(as_of_batch).where(~F.col(DELETED)).drop(DELETED)
+    def split_by_key(self, typical_rows: DataFrame, ranges: int) -> None:
+        """Before the first write, divide the first key column, an integer, into even ranges.
+
+        Merges, compactions and reads then join and rewrite only the ranges that have changes.
+        """
+        levels = F.lit([number / ranges for number in range(1, ranges)])
+        quantiles = F.percentile_approx(self.key[0], levels, 10 * ranges)
+        self._use_bounds(sorted(set(typical_rows.agg(quantiles).first()[0] or [])))
+
+    def read(
+        self, as_of_batch: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        return super().read(as_of_batch, partitions).where(~F.col(DELETED)).drop(DELETED)
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Put ``changes`` in place of their keys' rows; a true ``is_deleted`` removes the key."""
@@ -56,9 +70,19 @@ class UpsertTable(BatchLog):
                 changes = self._newer_than_stored(changes)
         self.append(changes, batch_id)
 
+    def _use_bounds(self, bounds: list[int]) -> None:
+        self._bounds = bounds
+        if bounds:
+            self.partition = _bounds_below(F.col(self.key[0]), bounds)
+
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
-        version = F.struct(*self.version)
-        versioned = require(stack(self._frames()), *self.version)
+        touched = {0}
+        if self.partition is not None:
+            changes = materialise(changes)
+            touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
+        layers = map(self._folders, self._parts())
+        nearby = self._scan(layer[number] for layer in layers for number in touched & layer.keys())
+        version, versioned = F.struct(*self.version), require(nearby, *self.version)
         stored = (
             lookup(versioned, changes.select(*self.key), self.key, "left_semi")
             .groupBy(*self.key)
@@ -67,8 +91,9 @@ class UpsertTable(BatchLog):
         is_newer = F.isnull("_stored") | (version > F.col("_stored"))
         return changes.join(stored, self.key, "left").where(is_newer).select(*changes.columns)
 
-    def _combine(self, frames: list[DataFrame]) -> DataFrame:
+    def _combine(self, layers: list[Folders]) -> DataFrame:
         """Each key's newest rows, deletions included. Only the changed keys are aggregated."""
+        frames = [self._scan(layer.values()) for layer in layers]
         if len(frames) == 1:
             return frames[0]
         parts = [frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)]
@@ -80,9 +105,20 @@ class UpsertTable(BatchLog):
         """A versioned deletion stays, so that it can still outrank a late, older change."""
         return rows if self.version else rows.where(~F.col(DELETED))
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write_next(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
         if not self.exists():
-            keys = json.dumps({"key": self.key, "version": self.version})
-            write_text(self.spark, f"{self.path}/{_KEYS_FILE}", keys)
+            keys = {"key": self.key, "version": self.version, "bounds": self._bounds}
+            write_record(self.spark, f"{self.path}/{_KEYS_FILE}", keys)
         is_deleted = holds(F.col(DELETED)) if DELETED in rows.columns else F.lit(False)
-        super()._write(rows.withColumn(DELETED, is_deleted), number, kind)
+        super()._write_next(rows.withColumn(DELETED, is_deleted), batch_id, kind)
+
+
+def _bounds_below(value: Column, bounds: list[int], skipped: int = 0) -> Column:
+    """How many of the sorted ``bounds`` are less than ``value``, by binary search."""
+    if not bounds:
+        return F.lit(skipped)
+    middle = len(bounds) // 2
+    upper_half = _bounds_below(value, bounds[middle + 1 :], skipped + middle + 1)
+    return F.when(value > bounds[middle], upper_half).otherwise(
+        _bounds_below(value, bounds[:middle], skipped)
+    )

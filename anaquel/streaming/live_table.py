@@ -1,38 +1,34 @@
-"""What all live tables share: arriving files, checkpoints, and applying each batch exactly once."""
+"""What all live tables share: arriving files, checkpoints, and remembering what has arrived.
+
+No row may be dropped as late, so Spark's own state could never expire, and it would take every
+copy of a hot row to one task. Each batch is therefore handled as a table: it is reduced before any
+shuffle and compared with stored ledgers, of which it reads only the weeks that it concerns.
+"""
 
-import datetime
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from anaquel.functions.relational import stack
 from anaquel.plans.inputs import Inputs
 from anaquel.schemas import SCHEMAS
-from anaquel.session import session_settings
 from anaquel.sources.batch_log import BatchLog
+from anaquel.sources.filesystem import read_record, write_record
 from anaquel.sources.lakehouse import GOLD, Lakehouse
-from anaquel.sources.parquet import read_table
 from anaquel.sources.upsert_table import UpsertTable
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One RocksDB instance per join partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-    # No output waits for a watermark, so old state may as well go with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_WEEK = 7
+# The week of rows without a date, far before any real one.
+_UNDATED = -(2**31)
 
 
 @dataclass(frozen=True)
-class Inbox(Inputs):
+class Inbox:
     """Source tables as streams of the Parquet files that arrive in ``folder/<table>``.
 
     ``bytes_per_batch`` bounds a batch, so that a backlog is worked off in steps.
@@ -42,130 +38,140 @@ class Inbox(Inputs):
     folder: str
     bytes_per_batch: int = 64 * 2**30
 
-    def raw(self, table: str) -> DataFrame:
+    def stream(self, table: str) -> DataFrame:
+        """The table's rows as they are delivered."""
         reader = self.spark.readStream.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}")
 
 
-class LiveTable(ABC):
-    """A stored table fed by a stream. Started again on the same root, it goes on where it was.
+def week_of(date: Column | str) -> Column:
+    """The number of a date's week, by which ledgers are stored; never null."""
+    return F.coalesce(F.floor(F.unix_date(date) / _WEEK), F.lit(_UNDATED))
 
-    ``masters`` gives the products, stores and suppliers, which are read anew for every batch.
+
+def append_unseen(
+    log: BatchLog, rows: DataFrame, partitions: Iterable[int], batch_id: int
+) -> DataFrame:
+    """Store the distinct ``rows`` that those partitions of the log lack, and return them.
+
+    A replayed batch returns what it stored the first time.
     """
+    if not log.has_batch(batch_id):
+        unseen = rows.distinct()
+        if log.exists():
+            # The stored rows stream past the batch, so a small batch does not shuffle them.
+            stored = log.read(partitions=set(partitions))
+            is_same = [stored[name].eqNullSafe(unseen[name]) for name in rows.columns]
+            repeats = stored.join(unseen, is_same, "left_semi").withColumn("_seen", F.lit(True))
+            once = stack([unseen, repeats]).groupBy(*rows.columns).agg(F.max("_seen").alias("_seen"))
+            unseen = once.where(F.isnull("_seen")).drop("_seen")
+        log.append(unseen, batch_id)
+    return log.read_batch(batch_id)
 
-    name: str
-    layer = GOLD
 
-    def __init__(self, lake: Lakehouse, masters: Inputs):
-        self.spark = lake.spark
-        self.masters = masters
-        self.path = lake.path(self.layer, self.name)
-        self.state_path = f"{lake.root}/_streams/{self.name}"
+class Arrival(NamedTuple):
+    """What a batch brought. Days count from 1970, and None stands for no date."""
 
-    def start(
-        self, inbox: Inbox, every: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Work off the inbox and stop or, with an interval like ``5 minutes``, keep polling it.
+    new_rows: DataFrame
+    days: list[int | None]
+    latest_before: int | None
+    latest: int | None
 
-        ``state_partitions`` is fixed by the first start, and is one per core unless given.
-        """
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.rows(inbox)
-            .writeStream.trigger(**trigger)
-            .option("checkpointLocation", f"{self.state_path}/checkpoint")
-        )
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-        with session_settings(self.spark, settings):
-            return self._into_sink(writer).start()
+    def days_around(self, before: int, after: int) -> set[int]:
+        """The batch's dates, each widened by so many days."""
+        dated = [day for day in self.days if day is not None]
+        return {near for day in dated for near in range(day - before, day + after + 1)}
 
-    @abstractmethod
-    def rows(self, inbox: Inbox) -> DataFrame:
-        """The stream that feeds the table."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
+class Ledger:
+    """The distinct rows that a stream has delivered, stored by the week of their ``date``."""
 
-    @abstractmethod
-    def _into_sink(self, writer: DataStreamWriter) -> DataStreamWriter: ...
+    def __init__(self, spark: SparkSession, path: str, date: str):
+        self.log, self._date = BatchLog(spark, path, week_of(date)), date
 
+    def add(self, rows: DataFrame, batch_id: int) -> Arrival:
+        """Take in a batch. Doing so again after a crash gives the same answer."""
+        # The calendar bounds this list.
+        days = [row[0] for row in rows.select(F.unix_date(self._date)).distinct().collect()]
+        before = read_record(self.log.spark, self._latest_day_path(batch_id - 1))
+        latest = max({before, *days} - {None}, default=None)
+        write_record(self.log.spark, self._latest_day_path(batch_id), latest)
+        return Arrival(append_unseen(self.log, rows, _weeks(days), batch_id), days, before, latest)
 
-class AppendedTable(LiveTable):
-    """Rows that never change. Spark's file sink commits each of them once."""
+    def on_days(self, days: Iterable[int], as_of_batch: int | None = None) -> DataFrame:
+        """The rows of these days. The files of other weeks are not opened."""
+        days = sorted(days)
+        is_wanted = f"unix_date({self._date}) IN ({', '.join(map(str, days)) or 'NULL'})"
+        return self.log.read(as_of_batch, _weeks(days)).where(is_wanted)
 
-    def read(self) -> DataFrame:
-        return read_table(self.spark, self.path)
+    def stored_days(self) -> set[int]:
+        """The days of all weeks that hold rows."""
+        weeks = self.log.partitions() - {_UNDATED}
+        return {week * _WEEK + day for week in weeks for day in range(_WEEK)}
 
-    def _into_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.format("parquet").option("path", self.path)
+    def _latest_day_path(self, batch_id: int) -> str:
+        return f"{self.log.path}/_latest_day/{batch_id}.json"
 
 
-class UpdatedTable(LiveTable):
-    """Rows that change. Each batch's new values replace the stored rows of their ``key``."""
+def _weeks(days: Iterable[int | None]) -> set[int]:
+    return {_UNDATED if day is None else day // _WEEK for day in days}
 
-    key: Sequence[str]
+
+class LiveTable(ABC):
+    """A stored table fed by streams. Started again on the same root, it goes on where it was.
+
+    ``masters`` gives the products, stores and suppliers, which are read anew for every batch.
+    """
+
+    name: str
+    layer = GOLD
+    #: The source tables whose streams feed it.
+    sources: Sequence[str]
 
     def __init__(self, lake: Lakehouse, masters: Inputs):
-        super().__init__(lake, masters)
-        self.table = UpsertTable(self.spark, self.path, self.key)
+        self.spark = lake.spark
+        self.masters = masters
+        self.state_path = f"{lake.root}/_streams/{self.name}"
+        self.table = self.open_table(lake.path(self.layer, self.name))
+
+    def start(self, inbox: Inbox, every: str | None = None) -> StreamingQuery:
+        """Work off the inbox and stop or, with an interval like ``5 minutes``, keep polling it."""
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            tables = [batch.where(F.isnotnull(name)).select(f"{name}.*") for name in self.sources]
+            self.apply_batch(batch_id, *tables)
+
+        # One query reads all sources, so that one checkpoint keeps their positions in step.
+        rows = stack(inbox.stream(name).select(F.struct("*").alias(name)) for name in self.sources)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = rows.writeStream.trigger(**trigger).foreachBatch(apply)
+        return writer.option("checkpointLocation", f"{self.state_path}/checkpoint").start()
 
     def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
         return self.table.read()
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch. After a crash, Spark calls this again for the batch that was open."""
-        _append_once(self.table, batch, batch_id)
-
-    def _into_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.outputMode("update").foreachBatch(self.apply_batch)
+    def open_table(self, path: str) -> BatchLog:
+        """Where the rows go; by default they are only ever appended."""
+        return BatchLog(self.spark, path)
 
+    def ledger(self, name: str, date: str) -> Ledger:
+        """One of this table's ledgers."""
+        return Ledger(self.spark, f"{self.state_path}/{name}", date)
 
-class DerivedTable(UpdatedTable):
-    """Rows that depend on several days at once.
+    @abstractmethod
+    def apply_batch(self, batch_id: int, *tables: DataFrame) -> None:
+        """Store one batch of each source. After a crash, Spark calls this again for the open one."""
 
-    Each batch is summed per key and day, which reduces a hot key before any shuffle, and added to
-    a stored ledger. The rows that those totals affect are then worked out again from the ledger.
-    """
 
-    def __init__(self, lake: Lakehouse, masters: Inputs):
-        super().__init__(lake, masters)
-        self.ledger = BatchLog(
-            self.spark,
-            f"{self.state_path}/ledger",
-            fold=lambda entries: self.still_needed(self.per_day(entries)),
-        )
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _append_once(self.ledger, self.per_day(batch), batch_id)
-        if not self.table.has_batch(batch_id):
-            self.refresh(self.ledger.read_batch(batch_id), batch_id)
+class UpdatedTable(LiveTable):
+    """Rows that change. Each batch's new values replace the stored rows of their ``key``."""
 
-    @abstractmethod
-    def per_day(self, entries: DataFrame) -> DataFrame:
-        """Sum the stream's rows, or earlier sums of them, per key and day."""
+    key: Sequence[str]
+    #: A date among the key columns, by whose weeks the table is stored and compacted.
+    key_date: str | None = None
+    table: UpsertTable
 
-    @abstractmethod
-    def refresh(self, added: DataFrame, batch_id: int) -> None:
-        """Bring the table in line with the ledger, of which the ``added`` rows are new."""
-
-    def still_needed(self, ledger: DataFrame) -> DataFrame:
-        """The ledger rows that can affect the table again; the others go at compaction."""
-        return ledger
-
-    def latest_before_and_after(self, date: Column, batch_id: int) -> list[datetime.date | None]:
-        """The ledger's greatest ``date`` without the batch and with it."""
-        entries = [self.ledger.read_batch(batch_id).withColumn("is_earlier", F.lit(False))]
-        if batch_id > 0:
-            entries.append(self.ledger.read(batch_id - 1).withColumn("is_earlier", F.lit(True)))
-        before = F.max(F.when(F.col("is_earlier"), date))
-        return list(stack(entries).agg(before, F.max(date)).first())
-
-
-def _append_once(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
-    if log.has_batch(batch_id):
-        # The rows are stored already, but the stream's state advances only if they are computed.
-        batch.write.format("noop").mode("append").save()
-    else:
-        log.append(batch, batch_id)
+    def open_table(self, path: str) -> UpsertTable:
+        partition = week_of(self.key_date) if self.key_date else None
+        return UpsertTable(self.spark, path, self.key, partition=partition)

@@ -1,105 +1,105 @@
 """Live tables fed by the sales stream: daily KPIs, members' RFM measures and valued returns."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import event_time, trailing_window
-from anaquel.functions.relational import named, require
+from anaquel.functions.relational import lookup, require, stack
 from anaquel.functions.scalars import money_total
 from anaquel.operators import rfm, sales
-from anaquel.operators.cleaning import drop_repeated_rows
+from anaquel.operators.cleaning import fill_missing_text
 from anaquel.operators.returns import RETURN_PERIOD_DAYS, returned_value
 from anaquel.schemas import PRODUCTS, RETURNS, SALES, STORES
-from anaquel.streaming.live_table import AppendedTable, DerivedTable, Inbox, UpdatedTable
+from anaquel.sources.batch_log import BatchLog
+from anaquel.streaming.live_table import LiveTable, UpdatedTable, week_of
 
 
 class DailySales(UpdatedTable):
     """The daily sales KPIs. A late sale corrects the day that it belongs to."""
 
     name = "live_daily_sales"
+    sources = (SALES,)
     key = sales.DAILY_SALES_KEY
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        products = self.masters.clean(PRODUCTS, "id_categ_n1")
-        return sales.daily_sales(inbox.sales(), products, self.masters.clean(STORES, "id_pais"))
-
+    def apply_batch(self, batch_id: int, delivered: DataFrame) -> None:
+        ledger = self.ledger(SALES, "fec_trans")
+        arrival = ledger.add(require(delivered, "fec_trans"), batch_id)
+        kpis = sales.daily_sales(
+            sales.sales_fact(fill_missing_text(ledger.on_days(arrival.days))),
+            self.masters.clean(PRODUCTS, "id_categ_n1"),
+            self.masters.clean(STORES, "id_pais"),
+        )
+        self.table.merge(kpis, batch_id)
 
-class MemberRfmMeasures(DerivedTable):
-    """Each member's recency, frequency and spend over the 90 days up to the latest sale seen.
 
-    A sale from before the window can never count again. So a watermark just behind the window
-    bounds the state without changing any result.
-    """
+class MemberRfmMeasures(UpdatedTable):
+    """Each member's recency, frequency and spend over the 90 days up to the latest sale seen."""
 
     name = "live_rfm_measures"
+    sources = (SALES,)
     key = ("id_miembro",)
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        # Anonymous sales stay in, because they move the window too.
-        recent = (
-            require(inbox.raw(SALES), "fec_trans")
-            .withColumn("sold_at", event_time("fec_trans"))
-            .withWatermark("sold_at", f"{rfm.WINDOW_DAYS + 1} days")
-        )
-        totals = named(frecuencia=F.lit(1), monto=sales.net_value())
-        return drop_repeated_rows(recent).select("id_miembro", "fec_trans", *totals)
-
-    def per_day(self, entries: DataFrame) -> DataFrame:
-        totals = named(frecuencia=F.sum("frecuencia"), monto=money_total("monto"))
-        return entries.groupBy("id_miembro", "fec_trans").agg(*totals)
-
-    def still_needed(self, ledger: DataFrame) -> DataFrame:
-        return trailing_window(ledger, "fec_trans", rfm.WINDOW_DAYS)
-
-    def refresh(self, added: DataFrame, batch_id: int) -> None:
+    def apply_batch(self, batch_id: int, delivered: DataFrame) -> None:
         """A new latest date ages every member; otherwise only the batch's buyers change."""
-        before, now = self.latest_before_and_after(F.col("fec_trans"), batch_id)
-        anchor = F.lit(now).cast("date")
-        days = self.ledger.read().where(F.col("fec_trans") >= anchor - rfm.WINDOW_DAYS)
-        if now == before:
-            days = days.join(added, "id_miembro", "left_semi")
-        measures = (
-            require(days, "id_miembro")
-            .withColumnRenamed("fec_trans", "ultima_transaccion")
-            .groupBy("id_miembro")
-            .agg(*rfm.combined_purchase_totals())
-            .withColumn("recency", F.datediff(anchor, "ultima_transaccion"))
-            .select("id_miembro", "ultima_transaccion", "recency", "frecuencia", "monto")
+        ledger = self.ledger(SALES, "fec_trans")
+        # Anonymous sales stay in, because they move the window too.
+        arrival = ledger.add(require(delivered, "fec_trans"), batch_id)
+        anchor = arrival.latest or 0
+        recent = require(ledger.on_days(range(anchor - rfm.WINDOW_DAYS, anchor + 1)), "id_miembro")
+        window_moved = arrival.latest != arrival.latest_before
+        if not window_moved:
+            buyers = arrival.new_rows.select("id_miembro").distinct()
+            recent = lookup(recent, buyers, "id_miembro", "left_semi")
+        measures = recent.groupBy("id_miembro").agg(
+            F.max("fec_trans").alias("ultima_transaccion"),
+            (anchor - F.unix_date(F.max("fec_trans"))).alias("recency"),
+            F.count("*").alias("frecuencia"),
+            money_total(sales.net_value()).alias("monto"),
         )
-        store = self.table.merge if now == before else self.table.replace
+        store = self.table.replace if window_moved else self.table.merge
         store(measures, batch_id)
 
 
-class ReturnsWithSales(AppendedTable):
-    """Returns made within 30 days of their sale, valued at its price. Either may arrive first.
-
-    The week of the sale is part of the join key, and a return waits in each week that its sale
-    could be in. An id that is used over and over is thereby spread across the state partitions.
-    """
+class ReturnsWithSales(LiveTable):
+    """Returns made within 30 days of their sale, valued at its price. Either may arrive first."""
 
     name = "live_returns_with_sales"
+    sources = (RETURNS, SALES)
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        def week(date: Column) -> Column:
-            return F.floor(F.unix_date(date) / 7)
+    def open_table(self, path: str) -> BatchLog:
+        return BatchLog(self.spark, path, week_of("fec_devolucion"))
 
-        returned_on, sold_on = F.col("fec_devolucion"), F.col("fec_trans")
-        possible_weeks = F.sequence(week(returned_on - RETURN_PERIOD_DAYS), week(returned_on))
-        returns = (
-            inbox.clean(RETURNS, "id_trans_origen", "fec_devolucion", "qty_devuelta")
-            .withColumnRenamed("id_trans_origen", "id_trans")
-            .withColumn("week", F.explode(possible_weeks))
-        )
-        sold = inbox.sales().withColumn("week", week(sold_on))
-        matched = returns.join(sold, ["id_trans", "week"])
-        delay = F.datediff(returned_on, sold_on)
-        return matched.where(delay.between(0, RETURN_PERIOD_DAYS)).select(
+    def apply_batch(self, batch_id: int, returned: DataFrame, sold: DataFrame) -> None:
+        """A match is new if its return is, or else if its sale is."""
+        returns, sales_seen = self.ledger(RETURNS, "fec_devolucion"), self.ledger(SALES, "fec_trans")
+        returned = require(returned, "id_trans_origen", "fec_devolucion").select(
             "id_devolucion",
-            "id_trans",
+            F.col("id_trans_origen").alias("id_trans"),
             "fec_devolucion",
-            delay.alias("days_to_return"),
             "qty_devuelta",
-            "precio_unitario_venta",
-            "canal_venta",
-            returned_value().alias("vr_devolucion_estimado"),
         )
+        new_returns = returns.add(returned, batch_id)
+        new_sales = sales_seen.add(require(sold, "fec_trans"), batch_id)
+        their_sales = sales_seen.on_days(new_returns.days_around(RETURN_PERIOD_DAYS, 0))
+        waiting = returns.on_days(new_sales.days_around(0, RETURN_PERIOD_DAYS), batch_id - 1)
+        matches = [_matches(new_returns.new_rows, their_sales), _matches(waiting, new_sales.new_rows)]
+        self.table.append(stack(matches), batch_id)
+
+
+def _matches(returns: DataFrame, sold: DataFrame) -> DataFrame:
+    """The week of the sale is part of the key, so an id that is used all year is spread out."""
+    returned_on, sold_on = F.col("fec_devolucion"), F.col("fec_trans")
+    possible_weeks = F.sequence(week_of(returned_on - RETURN_PERIOD_DAYS), week_of(returned_on))
+    matched = returns.withColumn("week", F.explode(possible_weeks)).join(
+        fill_missing_text(sold).withColumn("week", week_of(sold_on)), ["id_trans", "week"]
+    )
+    delay = F.datediff(returned_on, sold_on)
+    return matched.where(delay.between(0, RETURN_PERIOD_DAYS)).select(
+        "id_devolucion",
+        "id_trans",
+        "fec_devolucion",
+        delay.alias("days_to_return"),
+        "qty_devuelta",
+        "precio_unitario_venta",
+        "canal_venta",
+        returned_value().alias("vr_devolucion_estimado"),
+    )

@@ -1,53 +1,64 @@
 """The live list of stock-out alerts."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import lookup
-from anaquel.functions.scalars import holds, total
+from anaquel.functions.relational import lookup, require, stack
+from anaquel.functions.scalars import total
 from anaquel.operators.dimensions import product_sourcing
 from anaquel.operators.inventory import LOOKBACK_DAYS, SHELF, with_cover
-from anaquel.operators.stock_history import READING, shelf_days, shelf_events
-from anaquel.schemas import STOCK
-from anaquel.sources.upsert_table import DELETED
-from anaquel.streaming.live_table import DerivedTable, Inbox
+from anaquel.operators.stock_history import READING
+from anaquel.schemas import SALES, STOCK
+from anaquel.session import scratch_tables
+from anaquel.sources.upsert_table import DELETED, UpsertTable
+from anaquel.streaming.live_table import UpdatedTable
 
 
-class StockoutAlerts(DerivedTable):
+class StockoutAlerts(UpdatedTable):
     """The shelves whose own latest reading does not cover demand until they can be restocked.
 
     A new reading or a late sale can raise or clear a shelf's alert.
     """
 
     name = "live_stockout_alerts"
+    sources = (STOCK, SALES)
     key = SHELF
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        return shelf_events(inbox.raw(STOCK), inbox.sales())
+    def apply_batch(self, batch_id: int, stock: DataFrame, sold: DataFrame) -> None:
+        """Judge again the shelves that got a row within the 14 days up to their latest reading."""
+        readings = require(stock, *SHELF, "fec_snapshot").select(*SHELF, "fec_snapshot", *READING)
+        order = ["fec_snapshot", "id_snapshot"]
+        latest = UpsertTable(self.spark, f"{self.state_path}/latest_readings", SHELF, order)
+        latest.merge(readings, batch_id)
+        ledger = self.ledger(SALES, "fec_trans")
+        new_sales = ledger.add(require(sold, *SHELF, "fec_trans"), batch_id).new_rows
 
-    def per_day(self, entries: DataFrame) -> DataFrame:
-        return shelf_days(entries)
-
-    def still_needed(self, ledger: DataFrame) -> DataFrame:
-        outdated = holds(F.datediff(_last_read_on(), "day") > LOOKBACK_DAYS)
-        return ledger.withColumn("outdated", outdated).where("NOT outdated").drop("outdated")
-
-    def refresh(self, added: DataFrame, batch_id: int) -> None:
-        """Judge the batch's shelves again, each by its latest reading and the sales up to it."""
-        last_recount = F.when(F.col("day") == F.col("fec_snapshot"), F.col("id_snapshot"))
-        latest = (
-            self.ledger.read()
-            .join(added, list(SHELF), "left_semi")
-            .withColumn("fec_snapshot", _last_read_on())
-            .where(F.datediff("fec_snapshot", "day").between(0, LOOKBACK_DAYS))
-            .groupBy(*SHELF, "fec_snapshot")
-            .agg(
-                total("units").alias("units_14d"),
-                *[F.max_by(name, last_recount).alias(name) for name in READING],
+        news = stack([readings.withColumnRenamed("fec_snapshot", "fec_trans"), new_sales])
+        in_window = F.datediff("fec_snapshot", "fec_trans").between(0, LOOKBACK_DAYS)
+        current = latest.read()
+        with scratch_tables(self.spark) as store:
+            affected = store(
+                current.join(news.select(*SHELF, "fec_trans").distinct(), list(SHELF))
+                .where(in_window)
+                .drop("fec_trans")
+                .distinct()
             )
-        )
-        judged = with_cover(lookup(latest, product_sourcing(*self.masters.sourcing()), "art_id"))
-        alerts = judged.select(
+            # The calendar bounds this list.
+            read_on = affected.select(F.unix_date("fec_snapshot")).distinct().collect()
+            days = {day - back for (day,) in read_on for back in range(LOOKBACK_DAYS + 1)}
+            daily = ledger.on_days(days).groupBy(*SHELF, "fec_trans").agg(
+                F.sum("qty_vendida").alias("units")
+            )
+            demand = (
+                affected.join(daily, list(SHELF), "left")
+                .groupBy(*affected.columns)
+                .agg(total(F.when(in_window, F.col("units"))).alias("units_14d"))
+            )
+            self.table.merge(self._alerts(demand), batch_id)
+
+    def _alerts(self, demand: DataFrame) -> DataFrame:
+        judged = with_cover(lookup(demand, product_sourcing(*self.masters.sourcing()), "art_id"))
+        return judged.select(
             *SHELF,
             "id_snapshot",
             "fec_snapshot",
@@ -57,8 +68,3 @@ class StockoutAlerts(DerivedTable):
             "dias_umbral_riesgo",
             (~F.col("alerta_quiebre")).alias(DELETED),
         )
-        self.table.merge(alerts, batch_id)
-
-
-def _last_read_on() -> Column:
-    return F.max(F.when(F.isnotnull("id_snapshot"), F.col("day"))).over(Window.partitionBy(*SHELF))

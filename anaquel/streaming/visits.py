@@ -1,34 +1,39 @@
 """Live tables fed by the visit stream: clean visits, conversion, sessions and abandoned carts."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anaquel.functions.dates import earliest_date
 from anaquel.functions.relational import lookup, named, require, stack
-from anaquel.functions.scalars import holds, ratio
-from anaquel.operators.cleaning import standardise
+from anaquel.functions.scalars import holds, ratio, total
+from anaquel.operators.cleaning import fill_missing_text, standardise
 from anaquel.operators.conversion import CART, MARKET, channel_activity
 from anaquel.schemas import PRODUCTS, SALES, VISITS
-from anaquel.session import materialise
+from anaquel.session import scratch_tables
+from anaquel.sources.batch_log import BatchLog
 from anaquel.sources.lakehouse import SILVER
 from anaquel.sources.upsert_table import DELETED
-from anaquel.streaming.live_table import AppendedTable, DerivedTable, Inbox, UpdatedTable
+from anaquel.streaming.live_table import Ledger, LiveTable, UpdatedTable, append_unseen
 
 # How long a product may lie in a cart before it counts as abandoned.
 CART_DAYS = 7
 
 _JOURNEY = ["id_miembro", "art_id"]
+# Members who have been counted are stored in this many hash buckets.
+_MEMBER_BUCKETS = 32
 
 
-class CleanVisits(AppendedTable):
+class CleanVisits(LiveTable):
     """The Silver visits, each written once however often it is delivered."""
 
     name = f"live_{VISITS}"
     layer = SILVER
+    sources = (VISITS,)
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        # Rows with the same id are copies, so the id is all the state has to remember.
-        return standardise(VISITS, inbox.raw(VISITS).dropDuplicates(["id_visita"]))
+    def apply_batch(self, batch_id: int, visits: DataFrame) -> None:
+        """The table is its own ledger. Rows of one id are copies, so filling them first is safe."""
+        Ledger(self.spark, self.table.path, "fec_visita").add(standardise(VISITS, visits), batch_id)
 
 
 class ChannelConversion(UpdatedTable):
@@ -39,26 +44,49 @@ class ChannelConversion(UpdatedTable):
     """
 
     name = "live_channel_conversion"
+    sources = (VISITS, SALES)
     key = MARKET
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        products = self.masters.clean(PRODUCTS, "id_categ_n1")
-        activity = channel_activity(inbox.filled(VISITS), inbox.filled(SALES), products)
-        roles = F.array(F.when(F.col("is_sale"), "buyer").otherwise("visitor"), F.lit("either"))
+    def apply_batch(self, batch_id: int, visits: DataFrame, sales: DataFrame) -> None:
+        bucket = F.pmod(F.xxhash64("id_miembro"), _MEMBER_BUCKETS)
+        counted = BatchLog(self.spark, f"{self.state_path}/members", bucket)
+        with scratch_tables(self.spark) as store:
+            roles = store(self._roles(visits, sales))
+            buckets = [row[0] for row in roles.select(bucket).distinct().collect()]
+            tallies = [append_unseen(counted, roles, buckets, batch_id).withColumn("n", F.lit(1))]
+
+        totals = BatchLog(self.spark, f"{self.state_path}/totals")
+        if totals.exists():
+            tallies.append(totals.read(batch_id - 1))
+        totals.replace(stack(tallies).groupBy(*MARKET, "role").agg(F.sum("n").alias("n")), batch_id)
 
         def members(role: str) -> Column:
-            return F.count_if(F.col("role") == role)
+            return total(F.when(F.col("role") == role, F.col("n")))
 
         both = members("visitor") + members("buyer") - members("either")
-        return (
-            require(activity, "id_miembro")
-            .select(*MARKET, "id_miembro", F.explode(roles).alias("role"))
-            .dropDuplicates()
+        rates = (
+            totals.read()
             .groupBy(*MARKET)
             .agg(*named(clientes_visitantes=members("visitor"), clientes_compradores=both))
             .where(F.col("clientes_visitantes") > 0)
             .withColumn("tasa_conversion", ratio("clientes_compradores", "clientes_visitantes"))
         )
+        self.table.replace(rates, batch_id)
+
+    def _roles(self, visits: DataFrame, sales: DataFrame) -> DataFrame:
+        """Who did what in which market. A shared card is reduced to its products before the join."""
+
+        def reduced(facts: DataFrame, channel: str) -> DataFrame:
+            named_rows = require(facts, "id_miembro").select(*_JOURNEY, channel)
+            return fill_missing_text(named_rows).distinct()
+
+        activity = channel_activity(
+            reduced(visits, "canal_visita"),
+            reduced(sales, "canal_venta"),
+            self.masters.clean(PRODUCTS, "id_categ_n1"),
+        )
+        roles = F.array(F.when(F.col("is_sale"), "buyer").otherwise("visitor"), F.lit("either"))
+        return activity.select(*MARKET, "id_miembro", F.explode(roles).alias("role")).distinct()
 
 
 class VisitSessions(UpdatedTable):
@@ -69,35 +97,32 @@ class VisitSessions(UpdatedTable):
     """
 
     name = "live_visit_sessions"
+    sources = (VISITS,)
     key = ("id_miembro", "first_day")
-
-    def rows(self, inbox: Inbox) -> DataFrame:
-        visits = require(inbox.filled(VISITS), "id_miembro", "fec_visita")
-        return visits.drop("id_tienda", "art_id").dropDuplicates(["id_visita"])
+    key_date = "first_day"
 
     def read(self) -> DataFrame:
         sessions = self.table.read()
         return sessions.withColumn("entry_channel", F.col("entry.canal_visita")).drop("entry")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new_days = materialise(
-            batch.groupBy("id_miembro", F.col("fec_visita").alias("first_day")).agg(
-                F.max("fec_visita").alias("last_day"),
-                F.count("*").alias("visits"),
-                F.count_if(F.col("tipo_interaccion") == CART).alias("cart_visits"),
-                F.min(F.struct("fec_visita", "id_visita", "canal_visita")).alias("entry"),
-            )
+    def apply_batch(self, batch_id: int, delivered: DataFrame) -> None:
+        visits = require(delivered, "id_miembro", "fec_visita").drop("id_tienda", "art_id")
+        arrival = self.ledger(VISITS, "fec_visita").add(fill_missing_text(visits), batch_id)
+        new_days = arrival.new_rows.groupBy("id_miembro", F.col("fec_visita").alias("first_day")).agg(
+            F.max("fec_visita").alias("last_day"),
+            F.count("*").alias("visits"),
+            F.count_if(F.col("tipo_interaccion") == CART).alias("cart_visits"),
+            F.min(F.struct("fec_visita", "id_visita", "canal_visita")).alias("entry"),
         )
         pieces = [new_days.withColumn("is_new", F.lit(True))]
-        if self.table.exists():
-            pieces.insert(0, self._stored_near(new_days).withColumn("is_new", F.lit(False)))
+        if self.table.exists() and arrival.days:
+            eve = F.date_from_unix_date(F.lit(min(arrival.days) - 1))
+            recent = self.table.read().where(F.col("last_day") >= eve)
+            visitors = arrival.new_rows.select("id_miembro").distinct()
+            near = lookup(recent, visitors, "id_miembro", "left_semi")
+            pieces.insert(0, near.withColumn("is_new", F.lit(False)))
         self.table.merge(_merge_sessions(stack(pieces)), batch_id)
 
-    def _stored_near(self, new_days: DataFrame) -> DataFrame:
-        eve = earliest_date(new_days, "first_day") - 1
-        recent = self.table.read().where(F.col("last_day") >= eve)
-        return lookup(recent, new_days.select("id_miembro").distinct(), "id_miembro", "left_semi")
-
 
 def _merge_sessions(pieces: DataFrame) -> DataFrame:
     """The sessions that gained a new piece, and a deletion for each stored one they absorbed."""
@@ -125,51 +150,61 @@ def _merge_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
-class AbandonedCarts(DerivedTable):
+class AbandonedCarts(UpdatedTable):
     """Products put in a cart and not bought by that member within seven days.
 
     Time is told by the latest sale seen. A cart is withdrawn if a late sale shows it was bought.
     """
 
     name = "live_abandoned_carts"
+    sources = (VISITS, SALES)
     key = (*_JOURNEY, "cart_date")
+    key_date = "cart_date"
 
-    def rows(self, inbox: Inbox) -> DataFrame:
-        carts = (
-            require(inbox.filled(VISITS), *_JOURNEY)
+    def apply_batch(self, batch_id: int, visits: DataFrame, sales: DataFrame) -> None:
+        """Judge the carts that the batch added or may have bought, and those whose week ran out."""
+        carts, purchases = self.ledger("carts", "day"), self.ledger("purchases", "day")
+        put_in_cart = (
+            require(visits, *_JOURNEY, "fec_visita")
             .where(F.col("tipo_interaccion") == CART)
             .select(*_JOURNEY, F.col("fec_visita").alias("day"), "id_visita", "canal_visita")
-            .dropDuplicates(["id_visita"])
-            .withColumn("cart_visits", F.lit(1))
         )
         # Sales without member or product stay in, because they tell the time too.
-        sales = inbox.raw(SALES).select(*_JOURNEY, F.col("fec_trans").alias("day"))
-        return require(stack([carts, sales]), "day")
-
-    def per_day(self, entries: DataFrame) -> DataFrame:
-        totals = named(cart_visits=F.sum("cart_visits"), id_visita=F.max("id_visita"))
-        return entries.groupBy(*_JOURNEY, "day", "canal_visita").agg(*totals)
-
-    def refresh(self, added: DataFrame, batch_id: int) -> None:
-        """Judge the carts that the batch added or may have bought, and those still undecided."""
-        day, is_cart = F.col("day"), F.isnotnull("id_visita")
-        sale_day = F.when(~is_cart, day)
-        before, now = self.latest_before_and_after(sale_day, batch_id)
-        days = require(self.ledger.read(), *_JOURNEY)
-        if before is not None:
-            undecided = days.where(is_cart & (day >= F.lit(before) - CART_DAYS))
-            since = F.least(earliest_date(added, "day"), F.lit(before)) - CART_DAYS
-            days = days.where(day >= since).join(added.union(undecided), _JOURNEY, "left_semi")
-
-        next_sale = F.min(sale_day).over(Window.partitionBy(*_JOURNEY).orderBy(day.desc()))
-        carts = (
-            days.withColumn("waited", F.datediff(F.coalesce(next_sale, F.lit(now)), day))
-            .where(is_cart)
-            .groupBy(*_JOURNEY, day.alias("cart_date"))
-            .agg(
-                F.sum("cart_visits").alias("cart_visits"),
-                F.max_by("canal_visita", "id_visita").alias("canal_visita"),
-                (~holds(F.max("waited") > CART_DAYS)).alias(DELETED),
-            )
+        bought = require(sales, "fec_trans").select(*_JOURNEY, F.col("fec_trans").alias("day"))
+        added, sold = carts.add(fill_missing_text(put_in_cart), batch_id), purchases.add(bought, batch_id)
+
+        cart_days = added.days_around(0, 0) | sold.days_around(CART_DAYS, 0)
+        due = set()
+        if sold.latest != sold.latest_before:
+            since = -math.inf if sold.latest_before is None else sold.latest_before - CART_DAYS
+            due = {day for day in carts.stored_days() if since <= day < sold.latest - CART_DAYS}
+        journeys = stack([added.new_rows, sold.new_rows]).select(*_JOURNEY).distinct()
+        touched = lookup(carts.on_days(cart_days - due), journeys, _JOURNEY, "left_semi")
+        judged = stack([touched, carts.on_days(due)])
+
+        sale_days = {day + wait for day in cart_days | due for wait in range(CART_DAYS + 1)}
+        their_journeys = judged.select(*_JOURNEY).distinct()
+        their_sales = lookup(purchases.on_days(sale_days), their_journeys, _JOURNEY, "left_semi")
+        self.table.merge(_judge_carts(judged, their_sales, sold.latest), batch_id)
+
+
+def _judge_carts(carts: DataFrame, sales: DataFrame, today: int | None) -> DataFrame:
+    """One row per cart, marked as deleted unless it has waited over seven days for a sale."""
+    day, is_cart = F.col("day"), F.isnotnull("cart_visits")
+    per_day = carts.groupBy(*_JOURNEY, day).agg(
+        *named(cart_visits=F.count("*"), canal_visita=F.max_by("canal_visita", "id_visita"))
+    )
+    backwards = Window.partitionBy(*_JOURNEY).orderBy(day.desc())
+    next_sale = F.min(F.when(~is_cart, F.unix_date(day))).over(backwards)
+    return (
+        stack([per_day, sales])
+        .withColumn("waited", F.coalesce(next_sale, F.lit(today)) - F.unix_date(day))
+        .where(is_cart)
+        .select(
+            *_JOURNEY,
+            day.alias("cart_date"),
+            "cart_visits",
+            "canal_visita",
+            (~holds(F.col("waited") > CART_DAYS)).alias(DELETED),
         )
-        self.table.merge(carts, batch_id)
+    )

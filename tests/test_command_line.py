@@ -7,16 +7,17 @@ import pytest
 from anaquel.cli import main
 from anaquel.operators.audits import foreign_key_audit
 from anaquel.plans.catalogue import JOBS
+from anaquel.plans.exchange.copies import export_tables
 from anaquel.schemas import MEMBERS, SALES, SCHEMAS
 from anaquel.session import session_settings
-from anaquel.sources.synthetic import generate_tables, scaled_rows
 from tests.support import day, tuples
+from tests.synthetic import generate_tables, scaled_rows
 
 ROWS = scaled_rows(0.01)
 
 
 def test_generated_tables_pass_every_quality_check(spark, tmp_path, root, capsys):
-    assert main(["generate", f"{tmp_path}/source", "--scale", "0.01"]) == 0
+    export_tables(spark, generate_tables(spark, ROWS), f"{tmp_path}/source")
     assert main(["daily-run", f"{tmp_path}/source/parquet", root, "--strict"]) == 0
     assert capsys.readouterr().out.count("PASSED") == 29
     assert main(["job", "product_abc_classes", root, "--output", f"{tmp_path}/classes"]) == 0
@@ -54,7 +55,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert not [name for name in purposes if f"`{name}`" not in documented]
 
 
-def test_database_commands_ask_for_a_login(monkeypatch, root):
+@pytest.mark.parametrize("command", [["extract-database"], ["daily-run", "jdbc:"]])
+def test_database_commands_ask_for_a_login(spark, monkeypatch, root, command):
     monkeypatch.delenv("ANAQUEL_JDBC_URL", raising=False)
     with pytest.raises(SystemExit, match="ANAQUEL_JDBC_URL"):
-        main(["extract-database", root])
+        main([*command, root])

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
 from anaquel.definitions import sql_definition
 from anaquel.operators.inventory import URGENCY_ORDER
@@ -18,6 +19,7 @@ from anaquel.plans.medallion.journal import RunJournal
 from anaquel.plans.medallion.silver import silver_build
 from anaquel.schemas import MEMBERS, SALES, SCHEMAS, SOURCE_TABLES, text_columns
 from anaquel.sources.lakehouse import BRONZE, GOLD, IncompleteTableError, Lakehouse
+from anaquel.sources.parquet import conform
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -30,13 +32,12 @@ from tests.support import (
 
 
 class FailsInInventory(Lakehouse):
-    """Leaves some rows of the inventory fact on disk, unmarked, and then fails."""
+    """Leaves some rows of the inventory fact on disk, unpublished, and then fails."""
 
-    def store(self, layer, table, df, partition_by=None):
+    def store(self, layer, table, df, *layout):
         if table != "fact_inventario":
-            return super().store(layer, table, df, partition_by)
-        writer = df.limit(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(self.path(layer, table))
+            return super().store(layer, table, df, *layout)
+        df.limit(3).write.parquet(self.next_version(layer, table)[1])
         raise OSError("disk full")
 
 
@@ -79,7 +80,8 @@ def test_restart_ends_with_the_tables_of_an_unbroken_run(restarted, odd_dir):
 
 
 def test_risks_are_stored_most_urgent_first(restarted):
-    files = sorted(Path(restarted[0].path(GOLD, "referencias_riesgo_quiebre_7d")).glob("*.parquet"))
+    folder = Path(restarted[0].location(GOLD, "referencias_riesgo_quiebre_7d"))
+    files = sorted(folder.glob("*.parquet"))
     rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     urgencies = [[row[name] for name in URGENCY_ORDER] for row in rows]
     assert len(urgencies) > 10 and urgencies == sorted(urgencies)
@@ -147,7 +149,7 @@ def test_bronze_keeps_every_row_and_lists_every_column(spark, odd_dir, root):
 def test_bronze_accepts_upper_case_names_and_looser_types(spark, tmp_path, root):
     landing = Path(write_tables(tmp_path / "landing", {}))
     loose = {name: ["7"] for name in SCHEMAS[SALES].names}
-    loose |= {"fec_trans": ["2024-02-29"], "precio_unitario_venta": [19.99], "qty_vendida": ["dos"]}
+    loose |= {"fec_trans": ["2024-02-29"], "precio_unitario_venta": [19.99], "qty_vendida": [""]}
     delivery = (landing / f"{SALES}.parquet").rename(landing / f"{SALES.upper()}.parquet")
     pq.write_table(pa.table(loose), delivery)
     (landing / "notes.txt").write_text("not a table")
@@ -157,6 +159,19 @@ def test_bronze_accepts_upper_case_names_and_looser_types(spark, tmp_path, root)
     assert str(sale.precio_unitario_venta) == "19.99"
 
 
+@pytest.mark.parametrize(
+    ("delivered", "complaint"),
+    [
+        (["'dos' AS units"], "units cannot be stored"),
+        (["2.5D AS units"], "units cannot be stored"),
+        (["2 AS units", "'a' AS remark"], "would be lost: remark"),
+    ],
+)
+def test_bronze_refuses_to_lose_a_value_or_a_column(spark, delivered, complaint):
+    with pytest.raises(Exception, match=complaint):
+        conform(spark.range(1).selectExpr(*delivered), StructType.fromDDL("units long")).collect()
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_silver_reports_what_it_dropped_and_filled(spark, request, data):
     data_dir, expected = request.getfixturevalue(data), []

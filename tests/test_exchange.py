@@ -147,7 +147,7 @@ def test_fields_are_typed_strictly(spark, kind, accepted, rejected):
 def test_rejected_sales_lines_keep_their_origin(spark, odd_dir, odd_rows, root):
     statuses = dict(csv_sales_ingest(spark, odd_dir, root).select("id_linea", "status").collect())
     assert set(statuses.values()) == {"ok", "coerced", "no_key", "malformed"}
-    folder = Lakehouse(spark, root).path(SILVER, f"{SALES}_csv/verdict=quarantined")
+    folder = Lakehouse(spark, root).location(SILVER, f"{SALES}_csv") + "/verdict=quarantined"
     assert tuples(spark.read.parquet(folder), "archivo", "num_linea", "linea") == sorted(
         (line["archivo"], line["num_linea"], line["linea"])
         for number, line in enumerate(odd_rows[CSV_LINES], start=1)
@@ -155,6 +155,13 @@ def test_rejected_sales_lines_keep_their_origin(spark, odd_dir, odd_rows, root):
     )
 
 
+def test_empty_product_lines_are_quarantined_too(spark, samples, root):
+    csv_product_upsert(spark, str(samples / "sf0.01"), root)
+    screened = Lakehouse(spark, root).read(SILVER, f"{PRODUCTS}_csv")
+    rejected = [line for (line,) in tuples(screened.where("verdict = 'quarantined'"), "linea")]
+    assert len(rejected) == 18 and rejected.count("") == 2
+
+
 def test_an_older_price_list_never_undoes_a_newer_one(spark, tmp_path, root):
     def load(file: str, price: int) -> list[tuple]:
         lines = [

@@ -3,6 +3,7 @@
 import random
 import uuid
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,21 +12,23 @@ from pyspark.errors import StreamingQueryException
 from anaquel.definitions import sql_definition
 from anaquel.plans.inputs import open_inputs
 from anaquel.schemas import DATE_COLUMNS, SALES, STOCK, VISITS
+from anaquel.sources import batch_log
 from anaquel.sources.lakehouse import GOLD, SILVER, Lakehouse
 from anaquel.streaming.catalogue import LIVE_TABLES
-from anaquel.streaming.live_table import DerivedTable, Inbox
-from anaquel.streaming.sales import DailySales, MemberRfmMeasures
+from anaquel.streaming.live_table import Inbox, Ledger
+from anaquel.streaming.sales import DailySales, MemberRfmMeasures, ReturnsWithSales
 from anaquel.streaming.stock import StockoutAlerts
 from anaquel.streaming.visits import AbandonedCarts, CleanVisits, VisitSessions
-from tests.support import arrow_table, assert_matches_sql, day, tuples
+from tests.support import arrow_table, assert_matches_sql, day, frame, tuples
 
 BATCH_TWINS = {CleanVisits.name: "silver_visits", DailySales.name: "daily_sales"}
 
 
 @pytest.fixture
-def deliver(spark, odd_dir, tmp_path, root):
+def deliver(spark, odd_dir, tmp_path, root, monkeypatch):
     """Drop rows into the inbox, run a fresh instance of a live table, and return its rows."""
     inbox = Inbox(spark, str(tmp_path / "inbox"))
+    monkeypatch.setattr(batch_log, "COMPACT_AFTER", 2)
 
     def run(kind, tables):
         for table in DATE_COLUMNS:
@@ -34,9 +37,7 @@ def deliver(spark, odd_dir, tmp_path, root):
             file = f"{inbox.folder}/{table}/{uuid.uuid4()}.parquet"
             pq.write_table(arrow_table(table, rows), file)
         live = kind(Lakehouse(spark, root), open_inputs(spark, odd_dir))
-        if isinstance(live, DerivedTable):
-            live.ledger.compact_after = 1
-        live.start(inbox, state_partitions=2).awaitTermination()
+        live.start(inbox).awaitTermination()
         return live.read()
 
     return run
@@ -61,21 +62,41 @@ def test_late_and_repeated_rows_across_restarts(deliver, odd_rows, odd_dir, name
 
 
 @pytest.mark.parametrize(
-    ("kind", "step"),
-    [(VisitSessions, "apply_batch"), (MemberRfmMeasures, "latest_before_and_after")],
+    ("kind", "owner", "step"),
+    [
+        (VisitSessions, VisitSessions, "apply_batch"),
+        (MemberRfmMeasures, Ledger, "add"),
+        (ReturnsWithSales, Ledger, "add"),
+    ],
 )
-def test_crash_after_a_write_but_before_its_commit(deliver, odd_rows, odd_dir, kind, step):
-    def then_crash(self, *args):
-        getattr(kind, step)(self, *args)
+def test_crash_after_a_write_but_before_its_commit(deliver, odd_rows, odd_dir, kind, owner, step):
+    unharmed = getattr(owner, step)
+
+    def then_crash(*args):
+        unharmed(*args)
         raise OSError("power cut")
 
     first, second, third = disorderly_lots(odd_rows)
     deliver(kind, first)
-    with pytest.raises(StreamingQueryException, match="power cut"):
-        deliver(type("Crashing", (kind,), {step: then_crash}), second)
+    with patch.object(owner, step, then_crash), pytest.raises(StreamingQueryException, match="cut"):
+        deliver(kind, second)
     assert_matches_sql(deliver(kind, third), sql_definition(kind.name), odd_dir)
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_weeks(spark, root):
+    ledger = Ledger(spark, root, "fec_visita")
+    january, june = {"id_visita": 1, "fec_visita": "2024-01-01"}, {"fec_visita": "2024-06-01"}
+    ledger.add(frame(spark, VISITS, january, june), 0)
+    (old_file,) = ledger.on_days([(day("2024-01-01") - day("1970-01-01")).days]).inputFiles()
+    # Deliberately corrupted for the test, so that reading it would fail.
+    Path(old_file.removeprefix("file://")).write_text("not Parquet")
+
+    arrival = ledger.add(frame(spark, VISITS, *[june | {"id_visita": n} for n in (2, 3, 3)]), 1)
+    ledger.log.compact()
+    assert tuples(arrival.new_rows, "id_visita") == [(3,)]
+    assert tuples(ledger.on_days(arrival.days), "id_visita") == [(2,), (3,)]
+
+
 def test_cart_is_abandoned_after_seven_days_and_withdrawn_by_a_late_sale(deliver):
     journey = {"id_miembro": 1, "art_id": 1}
     cart = journey | {"fec_visita": "2024-03-01", "tipo_interaccion": "Carrito"}
@@ -104,11 +125,10 @@ def test_members_leave_when_the_window_moves_past_their_sales(deliver):
 
 
 @pytest.mark.parametrize("year", [2024, 1968])
-def test_the_watermark_spares_a_late_sale_on_the_first_day_of_the_window(deliver, year):
+def test_a_late_sale_on_the_first_day_of_the_window_counts(deliver, year):
     def sale(member: int, date: str) -> dict:
         return {"id_trans": member, "id_miembro": member, "fec_trans": f"{year}-{date}"}
 
-    # Spark judges lateness by the watermark of the batch before last.
     for _ in range(2):
         deliver(MemberRfmMeasures, {SALES: [sale(1, "01-02"), sale(2, "04-01")]})
     late = [sale(1, "01-02"), sale(3, "01-02"), sale(4, "01-01")]

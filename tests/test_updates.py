@@ -53,6 +53,23 @@ def test_a_streaming_batch_applies_once_and_earlier_states_stay_readable(spark,
     assert table.has_batch(1) and not table.has_batch(2)
 
 
+def test_small_merges_leave_other_key_ranges_unshuffled_and_unwritten(spark, root):
+    start = changes(spark, *[(key, None, False) for key in range(400)])
+    table = UpsertTable(spark, root, ["key"], ["version"])
+    table.split_by_key(start, 4)
+    table.replace(start)
+    first_files, states = set(table.read().inputFiles()), file_states(root)
+    for version in range(13):
+        UpsertTable.find(spark, root).merge(changes(spark, (399 - version % 2, version, False)))
+
+    merged = table.read()
+    assert len(first_files & set(merged.inputFiles())) == 3
+    assert states.items() <= file_states(root).items()
+    assert tuples(merged) == [(key, None) for key in range(398)] + [(398, 11), (399, 12)]
+    unchanged_ranges = merged._jdf.queryExecution().sparkPlan().children().head().toString()
+    assert "3 paths" in unchanged_ranges and "Join" not in unchanged_ranges
+
+
 def test_sale_changes_may_arrive_newest_first(spark, odd_rows, odd_dir, tmp_path, root):
     feed = sorted(odd_rows[SALE_CHANGES], key=lambda change: change["ts_cambio"], reverse=True)
     for name, part in [("newer", feed[:50]), ("older", feed[40:])]:
@@ -95,6 +112,26 @@ def test_refresh_rewrites_touched_dates_only_and_clears_emptied_ones(spark, tmp_
     assert files and file_states(untouched) == files
 
 
+def test_refresh_keeps_the_corrections_of_earlier_feeds(spark, tmp_path, root):
+    sale = {"art_id": 1, "id_tienda": 1, "qty_vendida": 1, "descuento_aplicado": 0}
+    sales = [sale | {"fec_trans": "2024-05-01", "precio_unitario_venta": 10}] * 3
+
+    def refresh(*feed: tuple) -> list[tuple]:
+        names = "id_cambio", "ts_cambio", "operacion", "id_trans", "fec_trans", "precio_unitario_venta"
+        rows = [sale | dict(zip(names, change)) for change in feed]
+        tables = {PRODUCTS: [{}], STORES: [{}], SALES: sales, SALE_CHANGES: rows}
+        data_dir = write_tables(tmp_path / str(feed[0][0]), tables)
+        kpis = jobs.daily_sales_incremental_refresh(spark, data_dir, root)
+        return [(d.day, *rest) for d, *rest in tuples(kpis, "fec_trans", "transacciones", "ventas_netas")]
+
+    deleted, moved = (1, "2024-06-01", "D", 1), (2, "2024-06-01", "U", 3, "2024-05-02", 10)
+    assert refresh(deleted, moved) == [(1, 1, 10), (2, 1, 10)]
+    raised = (3, "2024-06-02", "U", 2, "2024-05-01", 50)
+    moved_again = (4, "2024-06-02", "U", 3, "2024-05-03", 10)
+    assert refresh(raised, moved_again) == [(1, 1, 50), (3, 1, 10)]
+    assert refresh((5, "2024-05-15", "U", 1, "2024-05-09", 99)) == [(1, 1, 50), (3, 1, 10)]
+
+
 def test_refresh_can_fill_a_table_that_started_empty(spark, odd_rows, tmp_path):
     data_dir = write_tables(tmp_path, odd_rows | {SALES: []})
     refreshed = jobs.daily_sales_incremental_refresh(spark, data_dir)

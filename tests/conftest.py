@@ -1,11 +1,13 @@
+import inspect
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from anaquel.functions import ordering
+from anaquel.plans.catalogue import JOBS
 from anaquel.session import build_session, session_settings
 from tests.odd_data import odd_tables
 from tests.support import write_tables
@@ -57,6 +59,17 @@ def root(tmp_path) -> str:
     return str(tmp_path / "lake")
 
 
+@pytest.fixture
+def run(spark, tmp_path, root) -> Callable[[str, dict], DataFrame]:
+    """Run a job by name on the given rows; what it stores goes under ``root``."""
+
+    def run_job(name: str, tables: dict[str, list[dict]]) -> DataFrame:
+        storage = {"root": root} if "root" in inspect.signature(JOBS[name]).parameters else {}
+        return JOBS[name](spark, write_tables(tmp_path / "landing", tables), **storage)
+
+    return run_job
+
+
 @pytest.fixture
 def tiny_tasks(spark, monkeypatch) -> Iterator[None]:
     """Have small groups cut into many slices, as groups too large for one task are."""

@@ -19,12 +19,13 @@ def prior_strength(groups: DataFrame, events: Column, size: Column, expected: Co
     """The weight α + β of a beta prior around each group's ``expected`` rate, by moments.
 
     Under a beta-binomial model, a group's squared deviation from its expected count is the
-    binomial variance times 1 + (size − 1) ÷ (α + β + 1). Each group's excess is weighted by its
-    inverse size, so that one huge group cannot set the prior for all.
+    binomial variance times 1 + (size − 1) ÷ (α + β + 1). Large groups weigh alike, so that a huge
+    one cannot set the prior for all, and a group of one, which shows no spread, weighs nothing.
     """
     variance = expected * (1 - expected)
     excess = (events / size - expected) ** 2 - variance / size
-    between, scale = groups.agg(total(excess), total(variance * (1 - 1 / size))).first()
+    weight = 1 - 1 / size
+    between, scale = groups.agg(total(weight * excess), total(variance * weight**2)).first()
     if between <= 0:
         return MAX_STRENGTH
     return min(max(scale / between - 1, MIN_STRENGTH), MAX_STRENGTH)

@@ -39,7 +39,7 @@ class Node:
     tag: str
     # The root is its own parent.
     parent: int
-    # The words of class, id and role. A text has those of inline elements around all of it.
+    # The words of class, id and role, with those of the inline elements around the whole node.
     tokens: frozenset[str]
     # The node's subtree is the nodes from itself up to this one.
     end: int = 0
@@ -101,7 +101,7 @@ class _TreeBuilder(HTMLParser):
         node, inline_tokens = outer.node, tokens or outer.inline_tokens
         if tag in _BLOCKS and not outer.hidden:
             node, inline_tokens = len(self._nodes), frozenset()
-            self._nodes.append(Node(tag, outer.node, tokens))
+            self._nodes.append(Node(tag, outer.node, tokens | outer.inline_tokens))
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, node, hidden, outer.in_link or tag == "a", inline_tokens))
 

@@ -23,10 +23,12 @@ class _Layout:
     def __init__(self, random: Random):
         self.random = random
         self.style = random.choice(_STYLES)
+        self.clutter = random.choice([0, 0.3, 0.6, 1, 1, 1])
         self.article_blocks: list[str] = []
 
     def page(self) -> str:
-        middle = self.some(self.menu, self.advert, chance=0.2) + self.article()
+        middle = self.some(self.menu, self.advert, chance=0.2)
+        middle += self.article() if self.maybe(0.94) else ""
         middle += self.some(self.link_box, self.advert, self.form, self.comments, chance=0.35)
         if self.maybe(0.5):
             middle = self.part("main", CONTENT_WORDS, middle)
@@ -41,6 +43,8 @@ class _Layout:
         return f"<html><body>{self.wrapped(body)}</body></html>"
 
     def article(self) -> str:
+        if self.maybe(0.02):
+            return self.block("span", 5, 400)
         heading = self.random.choice(["h1", "h1", "h1", "h1", "h2", None])
         title = self.block(heading, 2, 12) if heading else ""
         paragraph_tag = self.random.choice(["p", "p", "p", "p", "div"])
@@ -147,7 +151,7 @@ class _Layout:
         return "<div>" * depth + content + "</div>" * depth
 
     def some(self, *builders, chance: float = 0.6) -> str:
-        return "".join(build() for build in builders if self.maybe(chance))
+        return "".join(build() for build in builders if self.maybe(chance * self.clutter))
 
     def words(self, fewest: int, most: int) -> str:
         count = round(fewest * (most / fewest) ** self.random.random())

@@ -18,8 +18,9 @@ MIN_MARGIN = 0.01
 # Texts are compressed in pieces of this many bytes. In a longer stretch, matches within the text
 # would crowd out matches with the dictionary, and all languages would look alike.
 PIECE_BYTES = 4_096
-# What zstandard adds to every piece, whatever the dictionary: a frame header and a block header.
-_FRAME_BYTES = 9
+# zstandard seeks no matches in the last bytes of its input, and stores a short input as it is.
+# This tail, which shrinks to nearly nothing, lets the dictionaries show even on a few words.
+_PADDING = bytes(32)
 
 
 def fit_dictionaries(
@@ -121,7 +122,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         hash_log=17,
         chain_log=16,
         search_log=1,
-        min_match=4,
+        min_match=5,
         write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
@@ -131,4 +132,4 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
     pieces = (text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES))
-    return sum(len(compressor.compress(piece)) - _FRAME_BYTES for piece in pieces)
+    return sum(len(compressor.compress(b" " + piece + _PADDING)) for piece in pieces)

@@ -13,7 +13,9 @@ from anaquel.llm.boosted_trees import BoostedTrees, fit_trees
 from anaquel.llm.dom import parse_page
 from anaquel.llm.node_features import FURNITURE_TAGS, FURNITURE_WORDS, LANDMARK_TAGS, Forest
 from anaquel.llm.page_layouts import layout_page
+from anaquel.llm.sampling import lowest_draws
 from anaquel.llm.texts import chunks, map_texts
+from anaquel.session import scratch_tables
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -45,12 +47,9 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 150_000) -> BoostedTrees
     A node is a positive example if it is, or holds, a block of the main text.
     """
     examples = require(labelled, "html", "text").select("html", "text")
-    sample = (
-        examples.mapInArrow(_node_examples, "features binary, label boolean")
-        .orderBy(F.xxhash64("features", "label"))
-        .limit(max_nodes)
-        .toArrow()
-    )
+    with scratch_tables(labelled.sparkSession) as store:
+        nodes = store(examples.mapInArrow(_node_examples, "features binary, label boolean"))
+        sample = lowest_draws(nodes, F.xxhash64("features", "label"), max_nodes).toArrow()
     rows = np.array([np.frombuffer(row, np.float32) for row in sample["features"].to_pylist()])
     return fit_trees(rows, sample["label"].to_numpy())
 
@@ -58,10 +57,10 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = 150_000) -> BoostedTrees
 def training_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 1_000) -> DataFrame:
     """Pages for ``fit_extractor`` where nobody has labelled any.
 
-    Of the ``max_pages`` pages that hash lowest, those that mark their article label themselves.
-    They are joined by made-up ``layouts``, which show what pages without such marks look like.
+    Of ``max_pages`` pages, drawn by a hash of ``page_id`` and ``html``, those that mark their
+    article label themselves. Made-up ``layouts`` show what pages without such marks look like.
     """
-    sample = require(pages, "html").select("html").orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = lowest_draws(pages, F.xxhash64("page_id", "html"), max_pages).select("html")
 
     def label(htmls: pa.LargeStringArray) -> pa.Array:
         return pa.array(map(marked_article, htmls.to_pylist()), pa.string())

@@ -1,4 +1,4 @@
-"""Language identification by compression: a text shrinks most with its own language's dictionary."""
+"""Language identification: a text compresses best with the dictionary of its own language."""
 
 from collections.abc import Mapping
 from itertools import pairwise
@@ -6,11 +6,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions.relational import require
+from anaquel.llm.documents import row_key
 from anaquel.llm.folding import Folding
+from anaquel.llm.sampling import lowest_draws_per
 from anaquel.llm.texts import TextFunction, as_struct, map_texts
 
 UNDETERMINED = "und"
@@ -24,32 +26,29 @@ _PADDING = bytes(32)
 
 
 def fit_dictionaries(
-    docs: DataFrame, samples_per_language: int = 400, sample_chars: int = 400
+    docs: DataFrame,
+    samples_per_language: int = 400,
+    sample_chars: int = 400,
+    max_samples: int = 100_000,
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang``, made of excerpts of its texts.
 
-    Each language gives its ``samples_per_language`` distinct texts that hash lowest, and each of
-    those its middle ``sample_chars`` characters, where headers and footers are rarest. That bounds
-    the model, and makes it independent of ids and of the order of the rows. Rows without a
-    language or without a letter teach nothing.
+    Each language gives ``samples_per_language`` documents, drawn by hash, and each of those its
+    middle ``sample_chars`` characters, where headers and footers are rarest. Very many languages
+    share ``max_samples`` evenly. Rows without a language or without a letter teach nothing.
     """
     middle = F.greatest(((F.length("text") - sample_chars) / 2).cast("int"), F.lit(0))
-    excerpts = require(docs, "lang", "text").select(
-        "lang", F.substring("text", middle + 1, sample_chars).alias("excerpt")
-    )
-    # Spark applies the limit on a rank in every task before it shuffles, so a large language sends
-    # only that many rows from each.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("excerpt")))
+    labelled = require(docs, "lang").select("doc_id", "lang", "text")
     sample = (
-        excerpts.where(F.col("excerpt").rlike(r"\p{L}"))
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= samples_per_language)
-        .collect()
+        lowest_draws_per(labelled, "lang", row_key(), samples_per_language)
+        .select("place", "lang", F.substring("text", middle + 1, sample_chars).alias("excerpt"))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
+        .orderBy("place", "lang")
+        .limit(max_samples)
     )
     by_language: dict[str, list[str]] = {}
-    for row in sorted(sample, key=lambda row: (row.lang, row.place)):
-        by_language.setdefault(row.lang, []).append(row.excerpt)
+    for language, excerpt in dict.fromkeys(row[1:] for row in sample.collect()):
+        by_language.setdefault(language, []).append(excerpt)
     contents = _letters_only(Folding(digits=False), [" ".join(own) for own in by_language.values()])
     return dict(zip(by_language, contents))
 

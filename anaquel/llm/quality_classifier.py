@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from anaquel.functions.relational import lookup, named, require
 from anaquel.functions.scalars import ColumnOrName, as_column, ratio
 from anaquel.llm.measures import text_measures
+from anaquel.llm.sampling import lowest_draws
 from anaquel.llm.shrinkage import overall_rate, prior_strength, shrunk_rate
 from anaquel.session import write_out
 
@@ -92,15 +93,11 @@ def score_quality(
 
 
 def fit_classifier(measured: DataFrame, labels: DataFrame, max_rows: int) -> TextClassifier:
-    """Fit to the ``max_rows`` labelled documents whose ids hash lowest, by Newton's method."""
+    """Fit to at most ``max_rows`` labelled documents, drawn by hash, by Newton's method."""
     targets = require(labels, "quality").groupBy("doc_id").agg(F.avg("quality").alias("target"))
-    sample = (
-        lookup(measured.where(F.col("n_words") > 0), targets, "doc_id", "inner")
-        .select(F.xxhash64("doc_id").alias("draw"), "target", *named(**features()))
-        .orderBy("draw", *features())
-        .limit(max_rows)
-        .toArrow()
-    )
+    labelled = lookup(measured.where(F.col("n_words") > 0), targets, "doc_id", "inner")
+    examples = write_out(labelled.select("doc_id", "target", *named(**features())))
+    sample = lowest_draws(examples, F.xxhash64(*examples.columns), max_rows).toArrow()
     target = sample["target"].to_numpy()
     design = np.column_stack([np.ones(len(target)), *(sample[name] for name in features())])
     weights = np.zeros(design.shape[1])

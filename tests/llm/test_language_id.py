@@ -32,9 +32,9 @@ def test_the_whole_text_counts_and_an_unknown_script_is_rejected(spark, dictiona
     assert found == [(1, "gr", False), (2, min(dictionaries), True)]
 
 
-def test_the_sample_is_bounded_and_ignores_ids_order_and_copies(spark):
-    renumbered = [(None, text, lang) for _, text, lang in TRAINING[::-1] * 2]
-    first, second = (fit_dictionaries(documents(spark, r), 5, 100) for r in (TRAINING, renumbered))
+def test_languages_give_equal_samples_whatever_their_size_and_the_order_of_rows(spark):
+    rows = TRAINING + [(n, prose(n, 40), "ka") for n in range(100, 2_000)]
+    first, second = (fit_dictionaries(documents(spark, own), 5, 100) for own in (rows, rows[::-1]))
     assert first == second
     assert all(400 < len(content.decode()) <= 505 for content in first.values())
 

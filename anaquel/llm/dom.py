@@ -3,15 +3,15 @@
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The HTML elements that begin a new block, that have no content, and that show no prose.
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form header hgroup hr legend li main menu nav ol p pre search section"
-    " summary table td th tr ul".split()
+    " figcaption figure footer form header hgroup hr legend li main menu nav ol p pre search"
+    " section summary table td th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD = frozenset(
@@ -31,6 +31,24 @@ _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# A comment, a tag or a declaration. Once begun, each matches even if it is never closed, so that
+# reading takes linear time. The standard library's parser is quadratic on unclosed tags.
+_MARKUP = re.compile(
+    r"""< (?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
+            | (?P<slash> /? ) (?P<tag> [a-zA-Z] [^\s/>]*+ )
+              (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+            | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Inside these elements, nothing but their own end tag is markup.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to read a number with thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+
 
 @dataclass(slots=True)
 class Node:
@@ -52,10 +70,19 @@ def parse_page(html: str) -> list[Node]:
 
     In a text, character references are decoded and each run of white space is one space.
     """
-    builder = _TreeBuilder()
-    # Marked sections belong to SGML: browsers skip them like comments, but the parser may raise.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
+    builder, position = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            builder.end_element(tag)
+        elif tag:
+            builder.begin_element(tag, _ATTRIBUTE.findall(markup["attributes"]))
+            if tag in _UNREAD and markup["attributes"].endswith("/"):
+                builder.end_element(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.add_text(html[position:])
     return builder.finish()
 
 
@@ -69,9 +96,8 @@ class _Open(NamedTuple):
     inline_tokens: frozenset[str]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self._nodes = [Node("body", 0, frozenset())]
         self._open = [_Open("body", 0, False, False, frozenset())]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -83,20 +109,20 @@ class _TreeBuilder(HTMLParser):
         self._nodes[0].end = len(self._nodes)
         return self._nodes
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def begin_element(self, tag: str, attributes: list[tuple[str, str]]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _BLOCKS:
             self._begin_block(tag)
         if tag in _VOID:
-            self.handle_data(" " if tag == "br" else "")
+            self.add_text(" " if tag == "br" else "")
             return
         outer = self._open[-1]
         hidden, tokens = outer.hidden or tag in _UNREAD, frozenset()
-        for name, value in attrs:
-            if name in _NAMING_ATTRIBUTES:
-                tokens |= {part.lower() for part in _NAME_PART.findall(value or "")}
-            elif name == "hidden" or name == "style" and _INVISIBLE.search(value or ""):
+        for name, value in attributes:
+            if name.lower() in _NAMING_ATTRIBUTES:
+                tokens |= {part.lower() for part in _NAME_PART.findall(value)}
+            elif name.lower() == "hidden" or name.lower() == "style" and _INVISIBLE.search(value):
                 hidden = True
         node, inline_tokens = outer.node, tokens or outer.inline_tokens
         if tag in _BLOCKS and not outer.hidden:
@@ -105,7 +131,7 @@ class _TreeBuilder(HTMLParser):
         self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, node, hidden, outer.in_link or tag == "a", inline_tokens))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if self._depths[tag]:
             depth = self._depths[tag][-1]
             # The end of an inline element cannot end a block that began inside it.
@@ -114,9 +140,10 @@ class _TreeBuilder(HTMLParser):
         elif tag == "p" and not self._open[-1].hidden:
             self._end_text()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].hidden:
-            self._pieces.append((data, self._open[-1]))
+    def add_text(self, data: str) -> None:
+        if data and not self._open[-1].hidden:
+            decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", data))
+            self._pieces.append((decoded, self._open[-1]))
 
     def _begin_block(self, tag: str) -> None:
         if self._open[-1].hidden and any(self._depths[unread] for unread in _UNREAD):
@@ -143,4 +170,5 @@ class _TreeBuilder(HTMLParser):
         inked = [(data, element) for data, element in pieces if data.strip()]
         tokens = frozenset.intersection(*[element.inline_tokens for _, element in inked])
         linked = min(sum([len(data) for data, element in inked if element.in_link]), len(text))
-        self._nodes.append(Node("", self._open[-1].node, tokens, len(self._nodes) + 1, text, linked))
+        parent, end = self._open[-1].node, len(self._nodes) + 1
+        self._nodes.append(Node("", parent, tokens, end, text, linked))

@@ -20,8 +20,9 @@ LAYOUTS = [
     f"<section id=comments><h2>Comments</h2><article><p>{OTHER * 9}</p></article></section></main>"
     f"<aside><p>{OTHER}</p></aside><footer><p>{OTHER}</p></footer>",
     f"<div class=cookieBanner><p>{OTHER}</p><button>OK</button></div><div id=top-menu>{MENU}</div>"
-    f"<div class='page with-sidebar'><div class=entry-content>{ARTICLE}<div class=share>{MENU}</div>"
-    f"</div><div class=sidebar><p>{OTHER}</p></div></div><div class=site-footer>{OTHER}</div>",
+    f"<div class='page with-sidebar'><div class=entry-content>{ARTICLE}"
+    f"<div class=share>{MENU}</div></div><div class=sidebar><p>{OTHER}</p></div></div>"
+    f"<div class=site-footer>{OTHER}</div>",
     f"<article><h1>{TITLE}</h1><p>{FIRST}<div class=ad-slot>{OTHER}</div><p>{SECOND}"
     f"<form><p>{OTHER}</p><input></form><div class=comment-list><p>{OTHER}</p></div></article>",
     f"<table><tr><td>{MENU}<td>{ARTICLE}</table><div>{MENU}</div>",
@@ -54,12 +55,22 @@ def model(spark):
         ("<div>a<p>b</p>c</div><ul><li>d<li>e</ul>", ["a", "b", "c", "d", "e"]),
         ("<p hidden>a<p>b<button><div>c</div></button>d<i style='display: none'>e", ["bd"]),
         ("<![if x]><p>a < b<![odd[c]]><svg><title>d</title></svg>", ["a < b"]),
+        ("<P title='1>0' alt=it's>a<script/>b<!-->c<!-- never closed <p>d", ["abc"]),
     ],
 )
 def test_blocks_of_untidy_markup(html, blocks):
     assert blocks_of(html) == blocks
 
 
+def test_a_long_broken_page_is_read_in_linear_time():
+    # Deliberately corrupted for the test.
+    endings = [
+        "<a " * 200_000, "<!--" * 200_000, "<b>" * 20_000 + "</i>" * 20_000, "<a b='" * 99_999
+    ]
+    assert [blocks_of("<p>a" + ending) for ending in endings] == [["a"]] * len(endings)
+    assert blocks_of("&#" + "9" * 6_000) == ["\N{REPLACEMENT CHARACTER}"]
+
+
 def test_decoding_keeps_nothing_inside_a_dropped_node():
     forest = Forest([parse_page("<div><p>a</p><p>b</p></div><div><p>c</p></div>")])
     kept = forest.decode(np.array([0, -1, 1, 1, -1, -1, -5, 1, 1], float))

@@ -22,7 +22,8 @@ TextFunction = Callable[[pa.LargeStringArray], pa.Array]
 def map_texts(prepare: Callable[[], TextFunction], result_type: str, text: str = "text") -> Column:
     """One value per text, from the function that ``prepare`` builds once in each task.
 
-    The function is given chunks of texts in which null has become the empty string.
+    The function is given chunks of texts in which null has become the empty string, and broken
+    UTF-8 the replacement character.
     """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -31,7 +32,7 @@ def map_texts(prepare: Callable[[], TextFunction], result_type: str, text: str =
             yield from map(function, chunks(batch))
 
     # Without the mark, a filter on the result would be given its own second run of the function.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(text)
+    return F.arrow_udf(apply, result_type).asNondeterministic()(F.make_valid_utf8(text))
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.LargeStringArray]:

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,9 @@ BYTE_LEVEL_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+# tiktoken takes quadratic time on a word, and gives up on white space, much longer than this.
+_LONG_RUN = 1_000
+
 Encoder = Callable[[str], np.ndarray]
 
 
@@ -71,7 +75,7 @@ def encoder_factory(definition: str) -> Callable[[], Encoder]:
         for token, rank in settings["model"]["vocab"].items()
         if token not in special
     }
-    return lambda: _byte_level_encoder(ranks, special)
+    return lambda: _byte_level_encoder(ranks, special, definition)
 
 
 def _general_encoder(definition: str) -> Encoder:
@@ -81,11 +85,21 @@ def _general_encoder(definition: str) -> Encoder:
     return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
 
 
-def _byte_level_encoder(ranks: dict[bytes, int], special: dict[str, int]) -> Encoder:
+def _byte_level_encoder(
+    ranks: dict[bytes, int], special: dict[str, int], definition: str
+) -> Encoder:
     encoding = tiktoken.Encoding(
         "byte_level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+    general_encoder = cache(lambda: _general_encoder(definition))
+
+    def encode(text: str) -> np.ndarray:
+        stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+        if any(" " not in stretch or stretch.isspace() for stretch in stretches):
+            return general_encoder()(text)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def _is_plain_byte_level_bpe(settings: dict) -> bool:

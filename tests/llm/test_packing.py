@@ -28,10 +28,12 @@ def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
 def test_ids_are_those_of_the_tokenizers_library(name):
     definition, chance = Path(tokenizer_file(name)).read_text("utf-8"), Random(1)
     encode, library = encoder_factory(definition)(), Tokenizer.from_str(definition)
-    fragments = [" ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "the", "12", "<|endoftext|>"]
+    fragments = [
+        " ", "  ", "\n", "\t", "\xa0", "\x1c", "\x85", "'s", "'", "the", "12", "<|endoftext|>"
+    ]
     characters = [chr(code) for code in range(0, sys.maxunicode // 5, 97) if code >> 11 != 0x1B]
     texts = ["".join(chance.choices([*fragments, own, own], k=9)) for own in characters]
-    for text in [*texts, "", "ab" * 20_000, " " * 20_000 + "a"]:
+    for text in [*texts, "", "ab" * 20_000, " " * 1_100_000 + "a"]:
         assert encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 

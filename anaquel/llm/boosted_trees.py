@@ -85,7 +85,8 @@ def _fit_tree(
     for level in range(depth):
         shape = (2**level, feature_count, _BINS)
         index = (cells + node * feature_count * _BINS).ravel()
-        sums = np.array([np.bincount(index, own, np.prod(shape)).reshape(shape) for own in repeated])
+        sums = np.array([np.bincount(index, own, np.prod(shape)) for own in repeated])
+        sums = sums.reshape(2, *shape)
         left = sums.cumsum(axis=3)[..., :-1]
         right = sums.sum(axis=3, keepdims=True) - left
         gain = left[0] ** 2 / (left[1] + _RIDGE) + right[0] ** 2 / (right[1] + _RIDGE)

@@ -52,10 +52,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> Da
     """
     text, runs = F.col("doc.text"), F.col("runs")
     shortened = let(F.split(text, "\n"), lambda lines: F.array_join(_outside(lines, runs), "\n"))
-    rewritten = with_findings(docs, find_repeated_runs(docs, min_chars)).select(
-        F.col("doc").withField("text", F.when(runs.isNull(), text).otherwise(shortened)).alias("doc"),
-        "runs",
-    )
+    doc = F.col("doc").withField("text", F.when(runs.isNull(), text).otherwise(shortened))
+    rewritten = with_findings(docs, find_repeated_runs(docs, min_chars)).withColumn("doc", doc)
     return rewritten.where(runs.isNull() | text.rlike(r"\S")).select("doc.*")
 
 

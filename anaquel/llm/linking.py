@@ -118,11 +118,12 @@ def _link_tiles(placed: DataFrame, comparison: Comparison, tasks: int) -> DataFr
                     for start, end in pairwise(bounds)
                 ]
             )
-            links = rows.select(["group", "node"]).append_column("linked", rows["node"].take(firsts))
+            linked = rows["node"].take(firsts)
+            links = rows.select(["group", "node"]).append_column("linked", linked)
             yield links.filter(firsts != np.arange(len(firsts)))
 
-    ordered = placed.repartition(tasks, *_TILE).sortWithinPartitions(*_TILE, F.desc("leads"), "node")
-    return ordered.mapInArrow(link, _LINKS)
+    dealt = placed.repartition(tasks, *_TILE)
+    return dealt.sortWithinPartitions(*_TILE, F.desc("leads"), "node").mapInArrow(link, _LINKS)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

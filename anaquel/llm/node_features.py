@@ -11,29 +11,31 @@ FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".spl
 CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert aside banner bottom breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright crumbs"
-    " dialog disclaimer discussion disqus feedback foot footer gdpr head header legal links login"
-    " masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup"
-    " promo promotion rail recommended related replies reply respond responses search share sharing"
-    " side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget"
-    "".split()
-)
-_TAG_KINDS = (
-    {""},
-    {"p"},
-    {"h1"},
-    HEADINGS,
-    {"ul", "ol", "dl", "li", "dt", "dd"},
-    {"table", "tr", "td", "th", "caption"},
-    {"blockquote", "pre", "figure", "figcaption"},
-    LANDMARK_TAGS,
-    FURNITURE_TAGS,
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " crumbs dialog disclaimer discussion disqus feedback foot footer gdpr head header legal links"
+    " login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination"
+    " popup promo promotion rail recommended related replies reply respond responses search share"
+    " sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending"
+    " widget".split()
 )
+_TAG_KINDS = {
+    "text": {""},
+    "paragraph": {"p"},
+    "title": {"h1"},
+    "heading": HEADINGS,
+    "list": {"ul", "ol", "dl", "li", "dt", "dd"},
+    "table": {"table", "tr", "td", "th", "caption"},
+    "inset": {"blockquote", "pre", "figure", "figcaption"},
+    "landmark": LANDMARK_TAGS,
+    "furniture_tag": FURNITURE_TAGS,
+}
 _KIND_BITS = {
-    tag: sum(1 << bit for bit, kind in enumerate(_TAG_KINDS) if tag in kind)
-    for tag in frozenset().union(*_TAG_KINDS)
+    tag: sum(1 << bit for bit, kind in enumerate(_TAG_KINDS.values()) if tag in kind)
+    for tag in frozenset().union(*_TAG_KINDS.values())
 }
 
+Features = dict[str, np.ndarray]
+
 
 class Forest:
     """The nodes of several pages in one numbering.
@@ -46,6 +48,7 @@ class Forest:
         self.nodes = [node for page in pages for node in page]
         sizes = [len(page) for page in pages]
         self.page_offsets = offsets_of(np.array(sizes))
+        self.number = np.arange(len(self.nodes))
         self.root = np.repeat(self.page_offsets[:-1], sizes)
         self.parent = self.root + np.array([node.parent for node in self.nodes])
         self.end = self.root + np.array([node.end for node in self.nodes])
@@ -62,46 +65,83 @@ class Forest:
 
     def features(self) -> np.ndarray:
         """One row per node. No feature depends on the language of the text."""
-        parent, root, number = self.parent, self.root, np.arange(len(self.nodes))
+        known = self._markup_features()
+        for describe in (self._subtree_features, self._ancestor_features, self._sibling_features):
+            known |= describe(known)
+        return np.array(list(known.values()), np.float32).T
+
+    def _markup_features(self) -> Features:
         bits = np.array([_KIND_BITS.get(node.tag, 0) for node in self.nodes])
-        kinds = [bits & (1 << bit) > 0 for bit in range(len(_TAG_KINDS))]
-        is_text, is_paragraph, is_title, *_, is_landmark, is_furniture_tag = kinds
-        named_content = np.array([not CONTENT_WORDS.isdisjoint(n.tokens) for n in self.nodes])
-        named_furniture = np.array([not FURNITURE_WORDS.isdisjoint(n.tokens) for n in self.nodes])
-        furniture = is_furniture_tag | named_furniture
-
-        own_chars = np.array([len(node.text) for node in self.nodes])
-        chars = self.below(own_chars)
-        prose = chars - self.below(np.array([node.link_chars for node in self.nodes]))
-        link_density, page_share = 1 - _share(prose, chars), _share(prose, prose[root])
-        titles, landmarks = self.below(is_title), self.below(is_landmark)
-        subtree = [chars, link_density, page_share, chars / (self.end - number), titles, landmarks]
-        subtree += [self.below(is_text), self.below(is_paragraph)]
-
-        # A wrapper of the whole page may be named after the sidebar that it also holds.
-        wraps_page = ((titles > 0) | (_share(chars, chars[root]) > 0.98)) & (subtree[-1] > 1)
-        in_furniture = self.above(furniture & ~wraps_page)
-        open_title = is_title & (in_furniture == 0)
-        holds_title = self.below(open_title) > 0
-        titles_so_far = np.cumsum(open_title)
-        open_landmarks = self.below(is_landmark & (in_furniture == 0))
-        context = [self.above(number != root), self.above(furniture), in_furniture]
-        context += [self.above(is_landmark), self.above(named_content), self.above(~holds_title)]
-        context += [self.below(named_content), self.below(own_chars * (in_furniture == 0))]
-        context += [open_landmarks[root] - open_landmarks, holds_title, holds_title[root]]
-        context += [titles_so_far - titles_so_far[root], _share(number - root, self.end[root] - root)]
+        kinds = {kind: bits & (1 << bit) > 0 for bit, kind in enumerate(_TAG_KINDS)}
+
+        def named_by(words: frozenset[str]) -> np.ndarray:
+            return np.array([not words.isdisjoint(node.tokens) for node in self.nodes])
 
+        return {
+            **kinds,
+            **{f"parent_{kind}": flags[self.parent] for kind, flags in kinds.items()},
+            "content_name": named_by(CONTENT_WORDS),
+            "furniture_name": named_by(FURNITURE_WORDS),
+        }
+
+    def _subtree_features(self, known: Features) -> Features:
+        chars = self.below(np.array([len(node.text) for node in self.nodes]))
+        prose = chars - self.below(np.array([node.link_chars for node in self.nodes]))
+        counted = ("text", "paragraph", "title", "landmark", "content_name")
+        return {
+            "chars": chars,
+            "prose": prose,
+            "link_density": 1 - _share(prose, chars),
+            "text_density": chars / (self.end - self.number),
+            "page_share": _share(prose, prose[self.root]),
+            **{f"{kind}s_below": self.below(known[kind]) for kind in counted},
+        }
+
+    def _ancestor_features(self, known: Features) -> Features:
+        root, chars = self.root, known["chars"]
+        furniture = known["furniture_tag"] | known["furniture_name"]
+        # A wrapper of the whole page may be a form, or be named after the sidebar that it holds.
+        is_central = (known["titles_below"] > 0) | (_share(chars, chars[root]) > 0.98)
+        side_furniture = self.above(furniture & ~(is_central & (known["texts_below"] > 1)))
+        in_the_open = side_furniture == 0
+        headline = known["title"] & in_the_open
+        holds_headline, headlines_so_far = self.below(headline) > 0, np.cumsum(headline)
+        landmarks = self.below(known["landmark"] & in_the_open)
+        return {
+            "depth": self.above(self.number != root),
+            "furniture_above": self.above(furniture),
+            "side_furniture_above": side_furniture,
+            "landmarks_above": self.above(known["landmark"]),
+            "content_names_above": self.above(known["content_name"]),
+            "chars_in_the_open": self.below(chars * (known["text"] & in_the_open)),
+            "landmarks_elsewhere": landmarks[root] - landmarks,
+            "holds_headline": holds_headline,
+            "page_has_headline": holds_headline[root],
+            "steps_from_headline": self.above(~holds_headline),
+            "headlines_before": headlines_so_far - headlines_so_far[root],
+            "place_in_page": _share(self.number - root, self.end[root] - root),
+        }
+
+    def _sibling_features(self, known: Features) -> Features:
+        parent, prose = self.parent, known["prose"]
         largest_child = np.zeros_like(prose)
-        np.maximum.at(largest_child, parent, prose * (number != root))
-        children = np.bincount(parent, minlength=len(number))
-        paragraphs = np.bincount(parent, is_paragraph, len(number))
-        siblings = [children[parent], paragraphs[parent], _share(prose, largest_child[parent])]
-        siblings += [_share(prose, prose[parent]), number == parent + 1, self.end == self.end[parent]]
-        siblings += [children, paragraphs, link_density[parent], page_share[parent]]
-        siblings += [page_share[parent[parent]], paragraphs[parent[parent]]]
-
-        tags = [*kinds, *(kind[parent] for kind in kinds[1:]), named_content, named_furniture]
-        return np.array([*tags, *subtree, *context, *siblings], np.float32).T
+        np.maximum.at(largest_child, parent, prose * (self.number != self.root))
+        children = np.bincount(parent, minlength=len(parent))
+        paragraphs = np.bincount(parent, known["paragraph"], len(parent))
+        return {
+            "children": children,
+            "child_paragraphs": paragraphs,
+            "siblings": children[parent],
+            "sibling_paragraphs": paragraphs[parent],
+            "paragraphs_beside_parent": paragraphs[parent[parent]],
+            "is_first": self.number == parent + 1,
+            "is_last": self.end == self.end[parent],
+            "share_of_largest_sibling": _share(prose, largest_child[parent]),
+            "share_of_parent": _share(prose, prose[parent]),
+            "parent_link_density": known["link_density"][parent],
+            "parent_page_share": known["page_share"][parent],
+            "grandparent_page_share": known["page_share"][parent[parent]],
+        }
 
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
         """The most likely set of kept nodes in which every kept node's parent is kept.

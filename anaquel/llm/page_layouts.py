@@ -50,14 +50,15 @@ class _Layout:
         paragraph_tag = self.random.choice(["p", "p", "p", "p", "div"])
         count = self.random.choice([1, 1, 2, 3, 4, 6, 9, 14])
         parts = [self.article_part(paragraph_tag) for _ in range(count)]
-        body = "".join(f"<section>{p}</section>" for p in parts) if self.maybe(0.1) else "".join(parts)
+        body = "".join(map(("<section>{}</section>" if self.maybe(0.1) else "{}").format, parts))
         if self.maybe(0.3):
             body = self.part("div", CONTENT_WORDS, body)
         if self.style != "anonymous":
             body += self.some(self.footer, self.comments, self.link_box, chance=0.12)
         if self.maybe(0.1):
             return title + self.part("article", CONTENT_WORDS, body)
-        return title + body if self.maybe(0.1) else self.part("article", CONTENT_WORDS, title + body)
+        whole = title + body
+        return whole if self.maybe(0.1) else self.part("article", CONTENT_WORDS, whole)
 
     def article_part(self, paragraph_tag: str) -> str:
         paragraph, draw = self.block(paragraph_tag, 1, 400), self.random.random()
@@ -103,7 +104,8 @@ class _Layout:
 
     def advert(self) -> str:
         content = f"<a>{self.words(3, 15)}</a>" if self.maybe(0.3) else self.blurb()
-        return self.part(self.random.choice(["div", "div", "aside", "span"]), FURNITURE_WORDS, content)
+        tag = self.random.choice(["div", "div", "aside", "span"])
+        return self.part(tag, FURNITURE_WORDS, content)
 
     def form(self) -> str:
         return f"<form>{self.blurb()}<label>{self.words(1, 3)}</label><input></form>"

@@ -71,8 +71,8 @@ class QGramIndex:
         window_counts = usable * (-(-last_start // rule.stride) + 1)
         self._item_windows = offsets_of(window_counts)
         item, step = expand(window_counts)
-        self._window_items = item
-        self._window_starts = folded.offsets[item] + np.minimum(step * rule.stride, last_start[item])
+        start_in_item = np.minimum(step * rule.stride, last_start[item])
+        self._window_items, self._window_starts = item, folded.offsets[item] + start_in_item
 
         item, place = expand(usable * (lengths - rule.q + 1))
         positions = folded.offsets[item] + place

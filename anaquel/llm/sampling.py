@@ -28,5 +28,5 @@ def lowest_draws_per(rows: DataFrame, group: str, draw: Column, size: int) -> Da
 
 
 def _is_low(draw: Column, size: int, population: Column) -> Column:
-    """Lets through well over twice ``size`` rows on average, so that too few is all but impossible."""
+    """Lets through over twice ``size`` rows on average, so too few are all but impossible."""
     return (draw / 2.0**64 + 0.5) * population <= 2 * size + 50

@@ -1,7 +1,6 @@
 """Empirical Bayes for rates: let the groups themselves say how far a small group is trusted."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from anaquel.functions.scalars import total
 

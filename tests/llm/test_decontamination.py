@@ -47,7 +47,11 @@ def leaks_by_hand(text: str, items: list[str], rule: MatchRule) -> dict[int, int
 
 @pytest.mark.parametrize(
     ("rule", "alphabet"),
-    [(MatchRule(), "abcdeÉ ,"), (MatchRule(20, 7, 0.2, 3, 6), "ab "), (MatchRule(12, 1, 0, 4, 4), "ab")],
+    [
+        (MatchRule(), "abcdeÉ ,"),
+        (MatchRule(window=20, stride=7, error_rate=0.2, q=3, min_length=6), "ab "),
+        (MatchRule(window=12, stride=1, error_rate=0, q=4, min_length=4), "ab"),
+    ],
 )
 def test_search_equals_full_alignment(monkeypatch, rule, alphabet):
     monkeypatch.setattr(qgram_index, "_HITS_AT_ONCE", 500)

@@ -36,13 +36,17 @@ def measured_by_hand(text: str | None) -> tuple:
     )
 
 
-FRAGMENTS = ["a ", "a ", "b ", "a b a b a ", "\n", "\r", "É", "😀#", "\x00", "\xa0", "\x1c", "X9" * 9]
+FRAGMENTS = [
+    "a ", "a ", "b ", "a b a b a ", "\n", "\r", "É", "😀#", "\x00", "\xa0", "\x1c", "X9" * 9
+]
 
 
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)))
 def test_measures_equal_a_count_by_hand(texts):
-    rows = [row for chunk in chunks(pa.array(texts, pa.string())) for row in measure(chunk).tolist()]
+    rows = [
+        row for chunk in chunks(pa.array(texts, pa.string())) for row in measure(chunk).tolist()
+    ]
     assert [tuple(row.values()) for row in rows] == list(map(measured_by_hand, texts))
 
 
@@ -69,17 +73,23 @@ def test_the_prior_recovers_the_spread_of_the_hosts(spark):
     sizes = chance.integers(1, 200, 3_000)
 
     def strength(events) -> float:
-        groups = literal_table(spark, zip(events.tolist(), sizes.tolist()), "events long, size long")
+        groups = literal_table(
+            spark, zip(events.tolist(), sizes.tolist()), "events long, size long"
+        )
         return prior_strength(groups, F.col("events"), F.col("size"), F.lit(0.25))
 
-    assert strength(chance.binomial(sizes, chance.beta(5, 15, 3_000))) == pytest.approx(20, rel=0.15)
+    assert strength(
+        chance.binomial(sizes, chance.beta(5, 15, 3_000))
+    ) == pytest.approx(20, rel=0.15)
     assert strength(sizes // 4) == MAX_STRENGTH
 
 
 def test_odd_rows_each_get_their_measures(spark):
     rows = odd_rows(1)
     judged = apply_host_rules(with_clashing_columns(documents(spark, rows)))
-    expected = [(number, *measured_by_hand(text), bool(words_of(text))) for number, text, *_ in rows]
+    expected = [
+        (number, *measured_by_hand(text), bool(words_of(text))) for number, text, *_ in rows
+    ]
     assert_same_rows(judged.select("doc_id", *MEASURES, "kept").collect(), expected)
 
 

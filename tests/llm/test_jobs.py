@@ -31,12 +31,16 @@ def corpus(samples) -> str:
 
 
 def rows_of(corpus: str, table: str = "documents") -> list[tuple]:
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{corpus}/{table}.parquet").to_pylist())
+    return sorted(
+        tuple(row.values()) for row in pq.read_table(f"{corpus}/{table}.parquet").to_pylist()
+    )
 
 
 def test_host_quality_rules(spark, corpus):
     judged = tuples(jobs.host_quality_rules(spark, corpus))
-    assert [row[:6] for row in judged] == [(n, *measured_by_hand(t)[:5]) for n, t, *_ in rows_of(corpus)]
+    assert [row[:6] for row in judged] == [
+        (n, *measured_by_hand(t)[:5]) for n, t, *_ in rows_of(corpus)
+    ]
     good = {number for number, quality, _ in rows_of(corpus, "labels") if quality}
     for number, words, _, _, _, repeated, base_failed, kept, *_ in judged:
         assert base_failed == (words < 10 or 100 * repeated > 20 * words)
@@ -77,7 +81,9 @@ def test_benchmark_decontamination(spark, corpus):
     items = [plain(text) for _, text in rows_of(corpus, "benchmark")]
     texts = [(number, plain(text)) for number, text, *_ in rows_of(corpus)]
     expected = [(number, any(item in text for item in items)) for number, text in texts]
-    assert tuples(jobs.benchmark_decontamination(spark, corpus), "doc_id", "contaminated") == expected
+    assert tuples(
+        jobs.benchmark_decontamination(spark, corpus), "doc_id", "contaminated"
+    ) == expected
 
 
 def test_line_dedup(spark, corpus):
@@ -98,7 +104,9 @@ def test_html_extraction(spark, corpus):
 def test_shard_manifest(spark, corpus):
     manifest = tuples(jobs.shard_manifest(spark, corpus))
     contents = [(number, text.encode()) for number, text, *_ in rows_of(corpus)]
-    assert [row[:4] for row in manifest] == [(n, len(c) + 1, zlib.crc32(c), "key") for n, c in contents]
+    assert [row[:4] for row in manifest] == [
+        (n, len(c) + 1, zlib.crc32(c), "key") for n, c in contents
+    ]
     assert all(grown in (shard, 16) for *_, shard, _, grown in manifest)
     assert_gapless([row[4:6] for row in manifest])
 
@@ -121,7 +129,9 @@ def test_near_dedup(spark, corpus):
 def write_corpus(spark, folder, rows: list[tuple], items: list[tuple]) -> str:
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "-1L AS n_chars")
     docs.write.parquet(f"{folder}/documents.parquet")
-    literal_table(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    literal_table(spark, items, "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

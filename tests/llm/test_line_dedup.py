@@ -60,7 +60,9 @@ def test_runs_are_deleted_as_by_hand(spark):
     chance = Random(8)
     lines = ["}", "ok", "ñandú", "a longer line", "", " "]
     rows = [
-        (n, "\n".join(chance.choices([*lines, f"own {n}"], k=chance.randrange(9)))) for n in range(80)
+        (
+            n, "\n".join(chance.choices([*lines, f"own {n}"], k=chance.randrange(9)))
+        ) for n in range(80)
     ]
     expected = deduplicated_by_hand(rows, 8)
     assert 10 < len(set(expected) - set(rows)) and len(expected) < len(rows)

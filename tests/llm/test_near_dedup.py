@@ -51,7 +51,9 @@ def test_estimates_are_unbiased_and_registers_agree_like_minhash(only_a, common,
     union = only_a + common + only_b
     unions = np.random.default_rng(2).integers(0, 2**64, (200, union), np.uint64)
     a, b = sketch([*unions[:, : only_a + common]], 160), sketch([*unions[:, only_a:]], 160)
-    estimates = estimate_similarity(a, b, np.full(200, only_a + common), np.full(200, common + only_b))
+    estimates = estimate_similarity(
+        a, b, np.full(200, only_a + common), np.full(200, common + only_b)
+    )
     similarity = common / union
     assert estimates.mean() == pytest.approx(similarity, abs=0.015)
     assert estimates.std() < 1.2 * (similarity * (1 - similarity) / 160) ** 0.5

@@ -65,7 +65,9 @@ def test_odd_rows_and_odd_labels(spark):
 
 def test_without_labels_every_text_ties_and_is_kept(spark):
     docs = documents(spark, [(1, prose(1, 20), "ka", "a")])
-    assert tuples(score_quality(docs, labels(spark, []), "source", "lang")) == [(1, 0.5, 0.5, 0.5, True)]
+    assert tuples(score_quality(docs, labels(spark, []), "source", "lang")) == [
+        (1, 0.5, 0.5, 0.5, True)
+    ]
 
 
 def test_no_rows_give_no_rows(spark):

@@ -13,12 +13,16 @@ from tests.support import tuples
 
 def assert_gapless(places: list[tuple]) -> None:
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == [
+        (shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])
+    ]
 
 
 def test_shares_follow_the_weights_and_changes_move_the_least(spark):
     layouts = [[1, 2, 5], [1, 2, 5, 2], [1, 0, 5]]
-    rows = spark.range(20_000).select(*[rendezvous_shard(F.col("id"), w) for w in layouts]).collect()
+    rows = spark.range(20_000).select(
+        *[rendezvous_shard(F.col("id"), w) for w in layouts]
+    ).collect()
     sizes = Counter(row[0] for row in rows)
     assert sizes == pytest.approx({0: 2_500, 1: 5_000, 2: 12_500}, rel=0.05)
     arrivals = Counter(grown for before, grown, _ in rows if before != grown)

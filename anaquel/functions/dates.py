@@ -52,15 +52,6 @@ def iso_week(date: ColumnOrName) -> Column:
     return F.format_string("%04d-W%02d", F.extract(F.lit("YEAROFWEEK"), date), F.weekofyear(date))
 
 
-def event_time(date: ColumnOrName) -> Column:
-    """A timestamp for watermarks that advances by exactly 24 hours per date, in any time zone.
-
-    It counts from the year 1, because a new stream takes anything up to 1970 for late.
-    """
-    days = F.datediff(date, F.lit("0001-01-01")).cast("long") + 1
-    return F.timestamp_seconds(days * 24 * 60 * 60)
-
-
 def fill_gaps(df: DataFrame, keys: Sequence[str], step: str, through: Column) -> DataFrame:
     """Give each series a row for every step from its first one to ``through``.
 

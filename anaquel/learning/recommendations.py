@@ -25,7 +25,7 @@ _NO_STORE = -(2**63)
 
 
 class Recommender:
-    """Learns from ``purchases``, the lines of sales with a member, product, date and filled time."""
+    """Learns from ``purchases``: sales lines with a member, product, date and filled time."""
 
     def __init__(self, purchases: DataFrame, list_size: int = 10):
         self.list_size = list_size
@@ -91,7 +91,7 @@ class Recommender:
 
 
 def best_confidence(history: DataFrame, split_date: Column) -> float:
-    """The choice whose rules up to ``split_date`` foretell most of the history's later purchases."""
+    """The choice whose rules up to ``split_date`` foretell most of the purchases after it."""
     is_early = F.col("fec_trans") <= split_date
     trial = Recommender(history.where(is_early))
 

@@ -98,8 +98,8 @@ def markov_channel_attribution(visits: DataFrame, sales: DataFrame) -> DataFrame
         *named(row=F.col("id"), column=F.col("id"), value=F.lit(1.0))
     )
     wanted = channels.select("row", F.explode(F.array("row", F.lit(_SALE))).alias("column"))
-    to_sale = F.col("column") == _SALE
-    sales_per_visit = F.max(F.when(to_sale, F.col("value"))) / F.max(F.when(~to_sale, F.col("value")))
+    to_sale, value = F.col("column") == _SALE, F.col("value")
+    sales_per_visit = F.max(F.when(to_sale, value)) / F.max(F.when(~to_sale, value))
     solved = (
         inverse_entries(stack([identity, moves]), states, wanted)
         .groupBy("row")

@@ -57,9 +57,8 @@ def channel_conversion(visits: DataFrame, sales: DataFrame, products: DataFrame)
     """
 
     def shoppers(facts: DataFrame, channel: str) -> DataFrame:
-        named_rows = require(facts, "id_miembro")
-        distinct = named_rows.select("id_miembro", "art_id", F.col(channel).alias("canal")).distinct()
-        return with_category(distinct, products).select(
+        rows = facts.select("id_miembro", "art_id", F.col(channel).alias("canal"))
+        return with_category(require(rows, "id_miembro").distinct(), products).select(
             "canal", F.col("id_categ_n1").alias("categoria"), "id_miembro"
         )
 

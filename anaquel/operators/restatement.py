@@ -35,6 +35,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
         for name in doubles
         for extreme in (F.min, F.max)
     ]
+    alike = reduce(and_, agreements, counts["rows_old"] == counts["rows_new"])
     outcome = (
         F.when(F.col("rows_old") == 0, ADDED)
         .when(F.col("rows_new") == 0, REMOVED)
@@ -44,7 +45,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     return (
         _both_versions(old, new, key)
         .groupBy("key", *[name for name in old.columns if name not in (*key, *doubles)])
-        .agg(*named(**counts, alike=reduce(and_, agreements, counts["rows_old"] == counts["rows_new"])))
+        .agg(*named(**counts, alike=alike))
         .groupBy("key")
         .agg(*[F.sum(name).alias(name) for name in counts], F.bool_and("alike").alias("alike"))
         .select("key", *counts, outcome.alias("outcome"))

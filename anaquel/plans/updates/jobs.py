@@ -97,7 +97,8 @@ def daily_sales_incremental_refresh(
     if not lake.has(GOLD, table):
         write_daily_summary(sales.daily_sales(fact, *masters), lake.path(GOLD, table), "fec_trans")
 
-    winners = UpsertTable(spark, lake.path(SILVER, "winning_sale_changes"), ["id_trans"], CHANGE_ORDER)
+    winners_path = lake.path(SILVER, "winning_sale_changes")
+    winners = UpsertTable(spark, winners_path, ["id_trans"], CHANGE_ORDER)
     applied = winners.read() if winners.exists() else feed.limit(0)
 
     # The calendar bounds this list, and as literals the dates prune the scan of the sales.

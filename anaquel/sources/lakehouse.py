@@ -90,13 +90,14 @@ class Lakehouse:
         return read_table(self.spark, location, schema)
 
     def tables(self, layer: str) -> dict[str, DataFrame]:
-        """A layer's tables as they are now, merged and live ones included, half-written ones not."""
+        """A layer's whole tables as they are now, merged and live ones included."""
         found = {}
         for table in list_names(self.spark, f"{self.root}/{LAYER_FOLDERS[layer]}"):
             path = self.path(layer, table)
+            batches = UpsertTable.find(self.spark, path) or BatchLog(self.spark, path)
             if self.has(layer, table):
                 found[table] = self.read(layer, table)
-            elif (batches := UpsertTable.find(self.spark, path) or BatchLog(self.spark, path)).exists():
+            elif batches.exists():
                 found[table] = batches.read()
         return found
 

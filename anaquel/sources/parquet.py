@@ -84,7 +84,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
         lost = converted.isNull() & (value.cast("string") != "")
         if isinstance(field.dataType, NumericType):
             number = value.try_cast("double")
-            lost |= (converted != number) & (F.abs(converted - number) > _ROUNDING_NOISE * F.abs(number))
+            is_rounded = F.abs(converted - number) > _ROUNDING_NOISE * F.abs(number)
+            lost |= (converted != number) & is_rounded
         message = f"A value of {field.name} cannot be stored as {field.dataType.simpleString()}"
         return F.when(lost, F.raise_error(message)).otherwise(converted)
 

@@ -63,8 +63,8 @@ def append_unseen(
             stored = log.read(partitions=set(partitions))
             is_same = [stored[name].eqNullSafe(unseen[name]) for name in rows.columns]
             repeats = stored.join(unseen, is_same, "left_semi").withColumn("_seen", F.lit(True))
-            once = stack([unseen, repeats]).groupBy(*rows.columns).agg(F.max("_seen").alias("_seen"))
-            unseen = once.where(F.isnull("_seen")).drop("_seen")
+            marked = stack([unseen, repeats]).groupBy(*rows.columns)
+            unseen = marked.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
         log.append(unseen, batch_id)
     return log.read_batch(batch_id)
 
@@ -161,7 +161,7 @@ class LiveTable(ABC):
 
     @abstractmethod
     def apply_batch(self, batch_id: int, *tables: DataFrame) -> None:
-        """Store one batch of each source. After a crash, Spark calls this again for the open one."""
+        """Store one batch of each source. After a crash, Spark repeats the open one."""
 
 
 class UpdatedTable(LiveTable):

@@ -70,7 +70,8 @@ class ReturnsWithSales(LiveTable):
 
     def apply_batch(self, batch_id: int, returned: DataFrame, sold: DataFrame) -> None:
         """A match is new if its return is, or else if its sale is."""
-        returns, sales_seen = self.ledger(RETURNS, "fec_devolucion"), self.ledger(SALES, "fec_trans")
+        returns = self.ledger(RETURNS, "fec_devolucion")
+        sales_seen = self.ledger(SALES, "fec_trans")
         returned = require(returned, "id_trans_origen", "fec_devolucion").select(
             "id_devolucion",
             F.col("id_trans_origen").alias("id_trans"),
@@ -81,8 +82,8 @@ class ReturnsWithSales(LiveTable):
         new_sales = sales_seen.add(require(sold, "fec_trans"), batch_id)
         their_sales = sales_seen.on_days(new_returns.days_around(RETURN_PERIOD_DAYS, 0))
         waiting = returns.on_days(new_sales.days_around(0, RETURN_PERIOD_DAYS), batch_id - 1)
-        matches = [_matches(new_returns.new_rows, their_sales), _matches(waiting, new_sales.new_rows)]
-        self.table.append(stack(matches), batch_id)
+        pairings = [(new_returns.new_rows, their_sales), (waiting, new_sales.new_rows)]
+        self.table.append(stack(_matches(*sides) for sides in pairings), batch_id)
 
 
 def _matches(returns: DataFrame, sold: DataFrame) -> DataFrame:

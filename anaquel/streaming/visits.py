@@ -74,7 +74,7 @@ class ChannelConversion(UpdatedTable):
         self.table.replace(rates, batch_id)
 
     def _roles(self, visits: DataFrame, sales: DataFrame) -> DataFrame:
-        """Who did what in which market. A shared card is reduced to its products before the join."""
+        """Who did what in which market. A shared card is reduced before the join."""
 
         def reduced(facts: DataFrame, channel: str) -> DataFrame:
             named_rows = require(facts, "id_miembro").select(*_JOURNEY, channel)
@@ -108,7 +108,8 @@ class VisitSessions(UpdatedTable):
     def apply_batch(self, batch_id: int, delivered: DataFrame) -> None:
         visits = require(delivered, "id_miembro", "fec_visita").drop("id_tienda", "art_id")
         arrival = self.ledger(VISITS, "fec_visita").add(fill_missing_text(visits), batch_id)
-        new_days = arrival.new_rows.groupBy("id_miembro", F.col("fec_visita").alias("first_day")).agg(
+        per_day = arrival.new_rows.groupBy("id_miembro", F.col("fec_visita").alias("first_day"))
+        new_days = per_day.agg(
             F.max("fec_visita").alias("last_day"),
             F.count("*").alias("visits"),
             F.count_if(F.col("tipo_interaccion") == CART).alias("cart_visits"),
@@ -171,7 +172,8 @@ class AbandonedCarts(UpdatedTable):
         )
         # Sales without member or product stay in, because they tell the time too.
         bought = require(sales, "fec_trans").select(*_JOURNEY, F.col("fec_trans").alias("day"))
-        added, sold = carts.add(fill_missing_text(put_in_cart), batch_id), purchases.add(bought, batch_id)
+        added = carts.add(fill_missing_text(put_in_cart), batch_id)
+        sold = purchases.add(bought, batch_id)
 
         cart_days = added.days_around(0, 0) | sold.days_around(CART_DAYS, 0)
         due = set()

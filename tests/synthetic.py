@@ -1,4 +1,4 @@
-"""Made-up source tables of any size, for demonstrations and load tests.
+"""Source tables of any size, made up for the tests.
 
 Every value is a hash of the seed, its column and its row number. Rows therefore come out the same
 on any cluster and after any task retry, and a foreign key needs no look at its parent table.

@@ -148,7 +148,9 @@ def test_credit_is_shared_among_three_thousand_channels(spark):
         "posexplode(array(string(id_miembro), 'shop')) AS (id_visita, canal_visita)",
     )
     sales = members.where("id_miembro % 2 = 0").withColumnRenamed("day", "fec_trans")
-    expected = [(str(n), 1, 1 / 3_000, 1 / 6_000) for n in range(3_000)] + [("shop", 3_000, 1.0, 0.5)]
+    expected = [(str(n), 1, 1 / 3_000, 1 / 6_000) for n in range(3_000)] + [
+        ("shop", 3_000, 1.0, 0.5)
+    ]
     assert_same_rows(attribution.markov_channel_attribution(visits, sales).collect(), expected)
 
 

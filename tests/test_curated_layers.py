@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from anaquel.definitions import sql_definition
+from anaquel.definitions import self_contained, sql_definition
 from anaquel.functions.relational import literal_table
 from anaquel.operators.restatement import compare_versions
 from anaquel.plans.medallion.daily_run import medallion_curated_run
@@ -115,7 +115,7 @@ def test_restatement_accounts_for_every_corrected_sale(spark, odd_rows, odd_dir,
         (name, rows, new_rows, None if total is None else new_total - total)
         for (name, rows, total), (_, new_rows, new_total) in zip(old, new)
     ]
-    per_sale = f"SELECT id_trans, list(f ORDER BY f) FROM ({sql_definition('sales_fact')}) f GROUP BY 1"
+    per_sale = self_contained("SELECT id_trans, list(f ORDER BY f) FROM sales_fact f GROUP BY 1")
     before, after = (dict(query(folder, per_sale)) for folder in folders)
     same = {key for key in before if before[key] == after.get(key)}
     keys = [after.keys() - before, before.keys() - after, (before.keys() & after) - same, same]
@@ -128,5 +128,8 @@ def test_versions_are_compared_as_multisets_with_a_tolerance(spark):
     schema = "id long, label string, share double"
     old = [(1, None, math.nan), (2, "a", 1.0), (3, "a", 1.0), (4, "a", None), (5, "a", 0.0)]
     new = [(1, None, math.nan), (2, "a", 1 + 1e-12), (3, "a", 1.1), (4, "a", 0.0), *[old[4]] * 2]
-    outcomes = compare_versions(literal_table(spark, old, schema), literal_table(spark, new, schema), ["id"])
-    assert [kind for _, kind in tuples(outcomes, "key.id", "outcome")] == ["same"] * 2 + ["changed"] * 3
+    outcomes = compare_versions(
+        literal_table(spark, old, schema), literal_table(spark, new, schema), ["id"]
+    )
+    kinds = [kind for _, kind in tuples(outcomes, "key.id", "outcome")]
+    assert kinds == ["same", "same", "changed", "changed", "changed"]

@@ -15,7 +15,9 @@ from tests.support import file_states, tuples
 def test_a_failed_rewrite_leaves_the_previous_table_readable(spark, root):
     lake = Lakehouse(spark, root)
     opened_earlier = lake.write(GOLD, "table", spark.range(2))
-    failing = spark.range(9).select(F.when(F.col("id") < 8, 7).otherwise(F.raise_error("disk full")))
+    failing = spark.range(9).select(
+        F.when(F.col("id") < 8, 7).otherwise(F.raise_error("disk full"))
+    )
     with pytest.raises(Exception, match="disk full"):
         lake.store(GOLD, "table", failing.toDF("id"))
     leftover = Path(lake.next_version(GOLD, "table")[1], "part-unfinished.parquet")

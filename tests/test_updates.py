@@ -7,7 +7,7 @@ from anaquel.definitions import sql_definition
 from anaquel.functions.relational import literal_table
 from anaquel.plans.customers.jobs import rfm_weekly_history
 from anaquel.plans.updates import jobs
-from anaquel.schemas import MEMBER_CHANGES, MEMBERS, PRODUCTS, SALE_CHANGES, SALES, STORES
+from anaquel.schemas import MEMBER_CHANGES, MEMBERS, PRODUCTS, SALE_CHANGES, SALES, SCHEMAS, STORES
 from anaquel.sources.lakehouse import GOLD, Lakehouse
 from anaquel.sources.upsert_table import UpsertTable
 from tests.support import assert_matches_sql, day, file_states, tuples, write_tables
@@ -117,12 +117,13 @@ def test_refresh_keeps_the_corrections_of_earlier_feeds(spark, tmp_path, root):
     sales = [sale | {"fec_trans": "2024-05-01", "precio_unitario_venta": 10}] * 3
 
     def refresh(*feed: tuple) -> list[tuple]:
-        names = "id_cambio", "ts_cambio", "operacion", "id_trans", "fec_trans", "precio_unitario_venta"
+        names = [*SCHEMAS[SALE_CHANGES].names[:4], "fec_trans", "precio_unitario_venta"]
         rows = [sale | dict(zip(names, change)) for change in feed]
         tables = {PRODUCTS: [{}], STORES: [{}], SALES: sales, SALE_CHANGES: rows}
         data_dir = write_tables(tmp_path / str(feed[0][0]), tables)
         kpis = jobs.daily_sales_incremental_refresh(spark, data_dir, root)
-        return [(d.day, *rest) for d, *rest in tuples(kpis, "fec_trans", "transacciones", "ventas_netas")]
+        days = tuples(kpis, "fec_trans", "transacciones", "ventas_netas")
+        return [(date.day, *measures) for date, *measures in days]
 
     deleted, moved = (1, "2024-06-01", "D", 1), (2, "2024-06-01", "U", 3, "2024-05-02", 10)
     assert refresh(deleted, moved) == [(1, 1, 10), (2, 1, 10)]

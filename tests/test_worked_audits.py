@@ -72,7 +72,9 @@ def test_daily_volume_alerts(run):
 
 
 def test_excess_refunds(run):
-    returns = [returned(1, vr_reembolso=6), returned(1, vr_reembolso=7), returned(2, vr_reembolso=10)]
+    returns = [
+        returned(1, vr_reembolso=6), returned(1, vr_reembolso=7), returned(2, vr_reembolso=10)
+    ]
     returns.append(returned(2, vr_reembolso=50, estado_devolucion="Rechazada"))
     found = run("excess_refunds", {SALES: [sale(), sale()], RETURNS: returns})
     assert tuples(found, "id_trans", "return_count", "refunds", "excess") == [(1, 2, 13, 3)]
@@ -84,7 +86,9 @@ def test_member_last_purchase_audit(run):
         MEMBERS: [{"fec_ultima_compra": date} for date in believed],
         SALES: [sale("06-10", id_miembro=member) for member in range(1, 5)],
     }
-    assert tuples(run("member_last_purchase_audit", tables), "id_miembro", "days_behind", "finding") == [
+    assert tuples(
+        run("member_last_purchase_audit", tables), "id_miembro", "days_behind", "finding"
+    ) == [
         (2, 9, "behind"),
         (3, -1, "ahead"),
         (4, None, "not_recorded"),
@@ -94,7 +98,9 @@ def test_member_last_purchase_audit(run):
 
 def test_member_reidentification_risk(run):
     members = [{"id_ciudad": 7, "genero": gender} for gender in [*"FFFFFMM", None]]
-    assert tuples(run("member_reidentification_risk", {MEMBERS: members})) == [(7, 8, 1, 1, 3, 3 / 8)]
+    assert tuples(run("member_reidentification_risk", {MEMBERS: members})) == [
+        (7, 8, 1, 1, 3, 3 / 8)
+    ]
 
 
 def test_csv_schema_discovery(run):
@@ -137,8 +143,8 @@ def test_channel_label_standardisation(spark, run, root):
 def test_product_dimension(run):
     products = [{"id_proveedor": 1, "precio_lista": 10.01, "activo": False}, {"id_proveedor": 9}]
     dimension = run("product_dimension", {PRODUCTS: products, SUPPLIERS: [{"activo": True}]})
-    columns = "art_id", "activo_x", "activo_y", "razon_social", "categoria_nivel_1", "margen_estimado"
-    assert tuples(dimension, *columns) == [
+    columns = "activo_x", "activo_y", "razon_social", "categoria_nivel_1", "margen_estimado"
+    assert tuples(dimension, "art_id", *columns) == [
         (1, False, True, "SIN_DATO", "SIN_DATO", Decimal("3.003")),
         (2, None, None, None, "SIN_DATO", None),
     ]
@@ -190,4 +196,6 @@ def test_current_stock_upsert(run):
     stock = [reading("12-31", 5), reading("12-31", None), reading("12-01", 9)]
     stock += [reading("12-21", 1, art_id=2, stock_reservado=4), reading("12-31", 1, art_id=None)]
     current = run("current_stock_upsert", {STOCK: stock})
-    assert tuples(current, "id_snapshot", "stock_disponible", "age_days") == [(2, None, 0), (4, 0, 10)]
+    assert tuples(current, "id_snapshot", "stock_disponible", "age_days") == [
+        (2, None, 0), (4, 0, 10)
+    ]

@@ -47,7 +47,9 @@ def test_cohort_retention(run):
 def test_lapsed_members(run):
     last_sales = {1: "10-01", 2: "10-02", 3: "07-04", 4: "07-03", None: "12-31"}
     sales = [sale(date, id_miembro=member) for member, date in last_sales.items()]
-    tables = {SALES: [*sales, sale("07-04"), sale("07-03")], VISITS: [visit("10-01"), visit("11-01")]}
+    tables = {
+        SALES: [*sales, sale("07-04"), sale("07-03")], VISITS: [visit("10-01"), visit("11-01")]
+    }
     assert tuples(run("lapsed_members", tables)) == [
         (1, on("10-01"), 91, 2, 20, 1, on("11-01")),
         (3, on("07-04"), 180, 1, 10, 0, None),

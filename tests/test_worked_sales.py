@@ -11,7 +11,9 @@ LISTED = {"id_categ_n1": "Hogar", "precio_lista": 10, "id_proveedor": 1}
 
 def test_sales_cube(run):
     sales = [sale("01-05"), sale("02-05", units=2), sale("02-06", id_miembro=None), sale(None)]
-    cube = tuples(run("sales_cube", {SALES: sales, PRODUCTS: [LISTED], STORES: [{"id_pais": "CO"}]}))
+    cube = tuples(
+        run("sales_cube", {SALES: sales, PRODUCTS: [LISTED], STORES: [{"id_pais": "CO"}]})
+    )
     assert len(cube) == 8 * 2 + 8
     assert cube[1] == (0, "2024-02", "CO", "Web", "Hogar", 2, 3, 30, 1)
     assert (6, "2024-01", "ALL", "ALL", "Hogar", 1, 1, 10, 1) in cube
@@ -22,14 +24,18 @@ def test_top_products(run):
     sales = [sale(art_id=product) for product in range(1, 12)] + [sale(art_id=12, units=9)]
     top = run("top_products", {SALES: sales, PRODUCTS: [LISTED] * 12, STORES: [{}]})
     runners_up = [(rank, rank - 1, 10, 0.05) for rank in range(2, 11)]
-    assert tuples(top, "sales_rank", "art_id", "net_sales", "share") == [(1, 12, 90, 0.45), *runners_up]
+    assert tuples(top, "sales_rank", "art_id", "net_sales", "share") == [
+        (1, 12, 90, 0.45), *runners_up
+    ]
 
 
 def test_store_sales_trend(run):
     sales = [sale("01-26"), sale("02-01", 5), sale("02-02", 20), sale("02-02", id_tienda=9)]
     trend = tuples(run("store_sales_trend", {SALES: sales, STORES: [{}, {}]}))
     assert len(trend) == 2 * 8
-    assert trend[6:8] == [(1, on("02-01"), 5, 15, 15, 5, None), (1, on("02-02"), 20, 25, 35, 25, 1.5)]
+    assert trend[6:8] == [
+        (1, on("02-01"), 5, 15, 15, 5, None), (1, on("02-02"), 20, 25, 35, 25, 1.5)
+    ]
     assert trend[-1] == (2, on("02-02"), 0, 0, 0, 0, None)
 
 
@@ -44,7 +50,9 @@ def test_store_productivity(run):
 
 
 def test_product_abc_classes(run):
-    sales = [sale(None, net, art_id=product) for product, net in {1: 15, 2: 80, 3: 5, 9: 70}.items()]
+    sales = [
+        sale(None, net, art_id=product) for product, net in {1: 15, 2: 80, 3: 5, 9: 70}.items()
+    ]
     assert tuples(run("product_abc_classes", {SALES: sales, PRODUCTS: [{}] * 4})) == [
         (1, 15, 2, 0.95, "B"),
         (2, 80, 1, 0.8, "A"),
@@ -62,7 +70,9 @@ def test_discount_and_margin(run):
 
 def test_hourly_sales_profile(run):
     times = ["23:59:59", "09:00:00", "9:05", None]
-    profile = run("hourly_sales_profile", {SALES: [sale("12-29", hra_trans=time) for time in times]})
+    profile = run(
+        "hourly_sales_profile", {SALES: [sale("12-29", hra_trans=time) for time in times]}
+    )
     assert tuples(profile) == [
         (1, 7, -1, 2, 20, 0.5, False),
         (1, 7, 9, 1, 10, 0.25, True),
@@ -81,7 +91,9 @@ def test_sale_price_outliers(run):
 
 
 def test_price_elasticity(run):
-    sales = [sale(price=price, units=units) for price, units in [(5, 16), (10, 4), (20, 1), (21, 9)]]
+    sales = [
+        sale(price=price, units=units) for price, units in [(5, 16), (10, 4), (20, 1), (21, 9)]
+    ]
     tables = {SALES: [*sales, sale(art_id=2)], PRODUCTS: [LISTED, {"precio_lista": 10}]}
     assert_same_rows(
         run("price_elasticity", tables).collect(),

@@ -84,7 +84,9 @@ def test_replenishment_orders(spark, run, root):
 
 def test_stock_transfers(run):
     levels = {1: 15, 2: 13, 3: 4, 4: 6, 5: 99}
-    stock = [reading("12-31", n, id_tienda=store, stock_minimo_config=10) for store, n in levels.items()]
+    stock = [
+        reading("12-31", n, id_tienda=store, stock_minimo_config=10) for store, n in levels.items()
+    ]
     stores = [{"id_pais": "CO"}] * 4 + [{"id_pais": "MX"}]
     assert tuples(run("stock_transfers", {STOCK: stock, STORES: stores})) == [
         (1, 1, 3, "CO", 5),
@@ -106,7 +108,9 @@ def test_daily_stock_value(run):
 
 def test_dead_stock(run):
     stock = [reading("06-30", 2, art_id=product) for product in (1, 2, 3)]
-    sales = [sale("03-31"), sale("07-01"), sale("04-01", art_id=2), sale("06-01", units=0, art_id=3)]
+    sales = [
+        sale("03-31"), sale("07-01"), sale("04-01", art_id=2), sale("06-01", units=0, art_id=3)
+    ]
     assert tuples(run("dead_stock", {STOCK: stock, SALES: sales, PRODUCTS: [LISTED]})) == [
         (1, 1, 2, on("03-31"), 91, 20),
         (3, 1, 2, None, None, None),

@@ -49,7 +49,7 @@ def fit_dictionaries(
     by_language: dict[str, list[str]] = {}
     for language, excerpt in dict.fromkeys(row[1:] for row in sample.collect()):
         by_language.setdefault(language, []).append(excerpt)
-    contents = _letters_only(Folding(digits=False), [" ".join(own) for own in by_language.values()])
+    contents = _vocabularies(Folding(digits=False), [" ".join(own) for own in by_language.values()])
     return dict(zip(by_language, contents))
 
 
@@ -58,7 +58,7 @@ def identify_languages(
 ) -> DataFrame:
     """Per row: ``doc_id``, the best language ``lang_pred``, its ``score`` and ``rejected``.
 
-    The whole text, reduced to lower-case letters and spaces, is compressed with each dictionary.
+    The whole text, reduced to its distinct lower-case words, is compressed with each dictionary.
     The score is the share of bytes that the best one saves over the runner-up, which is no
     dictionary at all if only one language is known. A score under ``min_margin`` is rejected.
 
@@ -89,7 +89,7 @@ def _language_verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> C
         folding, compressors = Folding(digits=False), [_compressor(own) for own in contents]
 
         def judge(text: bytes) -> tuple[str, float]:
-            if not (languages and text.strip()):
+            if not (languages and text):
                 return UNDETERMINED, 0.0
             sizes = [_compressed_size(compressor, text) for compressor in compressors]
             best = min(range(len(languages)), key=sizes.__getitem__)
@@ -97,7 +97,7 @@ def _language_verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> C
             return languages[best], max(1 - smallest / min(sizes), 0.0)
 
         def judge_all(texts: pa.LargeStringArray) -> pa.StructArray:
-            names, scores = zip(*map(judge, _letters_only(folding, texts.to_pylist())))
+            names, scores = zip(*map(judge, _vocabularies(folding, texts.to_pylist())))
             names, scores = np.array(names), np.array(scores)
             rejected = (scores < min_margin) | (names == UNDETERMINED)
             return as_struct(lang_pred=names, score=scores, rejected=rejected)
@@ -107,20 +107,22 @@ def _language_verdict(dictionaries: Mapping[str, bytes], min_margin: float) -> C
     return map_texts(prepare, "lang_pred string, score double, rejected boolean")
 
 
-def _letters_only(folding: Folding, texts: list[str]) -> list[bytes]:
+def _vocabularies(folding: Folding, texts: list[str]) -> list[bytes]:
+    """Each text's distinct words in their first order. Repeats would shrink in any language."""
     folded = folding.apply(texts)
     joined = folded.codes.tobytes().decode("utf-32-le")
-    return [joined[start:end].encode() for start, end in pairwise(folded.offsets.tolist())]
+    words = (joined[start:end].encode().split() for start, end in pairwise(folded.offsets.tolist()))
+    return [b" ".join([*dict.fromkeys(own), b""]) for own in words]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # Greedy parsing with a short search separates languages as well as slower settings do.
+    # This strategy and target length leave unmatched bytes uncoded, so only matches save space.
+    # With entropy coding, a small alphabet can beat the short matches of the right dictionary.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
+        strategy=zstandard.STRATEGY_FAST,
+        target_length=1,
         window_log=(len(content) + PIECE_BYTES).bit_length(),
         hash_log=17,
-        chain_log=16,
-        search_log=1,
         min_match=5,
         write_content_size=False,
     )

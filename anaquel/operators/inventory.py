@@ -76,7 +76,7 @@ def inventory_fact(
         .groupBy(*SHELF)
         .agg(F.sum("qty_vendida").alias("units_14d"))
     )
-    readings = lookup(on_latest_date(stock, "fec_snapshot"), recent_units, SHELF)
+    readings = on_latest_date(stock, "fec_snapshot").join(recent_units, list(SHELF), "left")
     sourced = lookup(readings, product_sourcing(products, suppliers), "art_id")
 
     consumption, available = F.col("promedio_consumo_14dias"), F.col("stock_disponible")

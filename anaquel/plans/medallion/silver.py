@@ -1,12 +1,9 @@
 """Silver: the source tables without repeated rows or null text."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import literal_table
+from anaquel.functions.relational import literal_table, named
 from anaquel.operators import cleaning, labels
 from anaquel.operators.profiling import null_cells
 from anaquel.plans.inputs import open_inputs
@@ -25,10 +22,14 @@ def silver_build(spark: SparkSession, data_dir: str, root: str | None = None) ->
     inputs, lake = open_inputs(spark, data_dir), Lakehouse(spark, root)
 
     def build(table: str) -> tuple:
-        raw = inputs.raw(table)
-        stored = clean_table(lake, table, raw)
-        rows_out, nulls_left = stored.agg(F.count("*"), null_cells(stored.columns)).first()
-        return table, raw.count(), rows_out, _cells_filled(raw), nulls_left, len(stored.columns)
+        raw, seen = inputs.raw(table), Observation()
+        texts = text_columns(raw.schema)
+        others = [name for name in raw.columns if name not in texts]
+        counts = named(rows=F.count("*"), filled=null_cells(texts), left=null_cells(others))
+        distinct = cleaning.drop_repeated_rows(raw).observe(seen, *counts)
+        stored = lake.write(SILVER, table, cleaning.standardise(table, distinct))
+        figures = [seen.get[name] for name in ("rows", "filled", "left")]
+        return table, raw.count(), *figures, len(stored.columns)
 
     return literal_table(
         spark,
@@ -61,12 +62,3 @@ def channel_label_standardisation(
 
     in_parallel(spark, relabel, CHANNEL_COLUMNS)
     return mapping
-
-
-def _cells_filled(raw: DataFrame) -> int:
-    """The null text cells of the distinct rows. Only rows that have one need to be compared."""
-    texts = text_columns(raw.schema)
-    if not texts:
-        return 0
-    incomplete = cleaning.drop_repeated_rows(raw.where(reduce(or_, map(F.isnull, texts))))
-    return incomplete.agg(null_cells(texts)).first()[0]

@@ -159,5 +159,11 @@ def _sweep(suffixes: Iterable[dict]) -> Iterator[dict]:
             yield later
         if waiting:
             suffix["match"] = max(suffix["match"], suffix["lcp"])
-        waiting.append((place, suffix))
+        if waiting and suffix["lcp"] == suffix["remaining"]:
+            # A whole copy has nothing to gain, and nothing to offer that its original does not.
+            # On the stack, the copies of one hot line would all end up in the second sweep.
+            suffix["settled"] = True
+            yield suffix
+        else:
+            waiting.append((place, suffix))
     yield from (suffix for _, suffix in waiting)

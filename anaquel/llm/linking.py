@@ -15,24 +15,31 @@ from anaquel.session import Store
 # Given two lists of row numbers: which rows of the second are similar to some row of the first.
 Reaches = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Comparison = Callable[[pa.RecordBatch], Reaches]
+# Given all members of some groups: their links.
+Linker = Callable[[DataFrame], DataFrame]
 
 # A block weighs a task's fair share of all members, within these bounds.
 MIN_BLOCK_WEIGHT, MAX_BLOCK_WEIGHT = 64, 1_024
+# A group with more blocks than this outside its core is loose.
+MAX_OUTER_BLOCKS = 8
 _ANCHORS = 8
 _TILE = ("group", "low_block", "high_block")
 _LINKS = "group long, node long, linked long"
 
 
-def link_within_groups(members: DataFrame, comparison: Comparison, store: Store) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, comparison: Comparison, store: Store, link_loose: Linker | None = None
+) -> DataFrame:
     """Links (``node``, ``linked``) that connect just what comparing all pairs of a group would.
 
-    ``members`` is a stored table of ``group``, ``node``, a ``weight`` of at least 1 and whatever
-    the comparison reads. A task never holds more than two blocks of a group.
+    ``members`` is a stored table of ``group``, ``node``, ``n_shingles``, a ``weight`` of at least 1
+    and whatever the comparison reads. A task never holds more than two blocks of a group.
 
     Most groups are one block. A larger one is dealt into blocks that all get the same few anchor
     members, and everything that connects to the most popular anchor becomes the group's core. A
     mass of near copies is thus joined in linear time. Only members outside the core are then
-    compared with the whole group, block against block.
+    compared with the whole group, block against block. For a loose group that would take
+    quadratic time, so it goes to ``link_loose`` instead, if there is one.
     """
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fair_share = members.agg(total("weight")).first()[0] / tasks
@@ -43,25 +50,33 @@ def link_within_groups(members: DataFrame, comparison: Comparison, store: Store)
         return F.least(by_weight, F.count_if(included))
 
     anchors = [F.min_by("node", F.xxhash64("node", F.lit(draw))) for draw in range(_ANCHORS)]
+    # Texts that each add something to one original may be similar to that original alone.
+    anchors.append(F.min_by("node", F.struct("n_shingles", "node")))
     crowded = store(
         members.groupBy("group")
         .agg(*named(blocks=blocks_for(F.lit(True)), anchors=F.array(*anchors)))
         .where(F.col("blocks") > 1)
     )
     links = store(_link_tiles(_anchored_blocks(members, crowded), comparison, tasks))
-    if not crowded.isEmpty():
-        in_crowd = crowded.select("group")
-        marked = store(
-            _with_core_flag(
-                lookup(members, in_crowd, "group", "left_semi"),
-                lookup(links, in_crowd, "group", "left_semi"),
-            )
-        )
-        layout = marked.groupBy("group").agg(
+    if crowded.isEmpty():
+        return links.select("node", "linked")
+
+    marked = store(_with_core_flag(_of_groups(members, crowded), _of_groups(links, crowded)))
+    layout = store(
+        marked.groupBy("group").agg(
             *named(outer=blocks_for(~F.col("joined")), inner=blocks_for(F.col("joined")))
         )
-        links = stack([links, store(_link_tiles(_block_pairs(marked, layout), comparison, tasks))])
-    return links.select("node", "linked")
+    )
+    found, is_loose = [links], F.col("outer") > MAX_OUTER_BLOCKS
+    if link_loose and not layout.where(is_loose).isEmpty():
+        found.append(link_loose(_of_groups(members, layout.where(is_loose))))
+        layout = layout.where(~is_loose)
+    found.append(store(_link_tiles(_block_pairs(marked, layout), comparison, tasks)))
+    return stack(found).select("node", "linked")
+
+
+def _of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    return lookup(rows, groups.select("group"), "group", "left_semi")
 
 
 def _anchored_blocks(members: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -122,8 +137,11 @@ def _link_tiles(placed: DataFrame, comparison: Comparison, tasks: int) -> DataFr
             links = rows.select(["group", "node"]).append_column("linked", linked)
             yield links.filter(firsts != np.arange(len(firsts)))
 
-    dealt = placed.repartition(tasks, *_TILE)
-    return dealt.sortWithinPartitions(*_TILE, F.desc("leads"), "node").mapInArrow(link, _LINKS)
+    return (
+        placed.repartition(tasks, *_TILE)
+        .sortWithinPartitions(*_TILE, F.desc("leads"), "n_shingles", "node")
+        .mapInArrow(link, _LINKS)
+    )
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[int]]]:

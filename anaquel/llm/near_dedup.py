@@ -14,6 +14,7 @@ from anaquel.functions.relational import lookup, named, require, stack
 from anaquel.llm.arrays import GOLDEN_GAMMA, offsets_of
 from anaquel.llm.documents import row_key, with_findings
 from anaquel.llm.linking import Comparison, Reaches, link_within_groups
+from anaquel.llm.prefix_filter import groups_by_rare_elements
 from anaquel.llm.set_sketch import REGISTER_TYPE, estimate_similarity, shingle_sets, sketch
 from anaquel.llm.texts import as_struct, chunks, map_texts
 from anaquel.session import Store, scratch_tables, write_out
@@ -61,7 +62,8 @@ def near_duplicate_groups(
     1. Documents with equal sets are reduced to one, however many they are.
     2. Those whose SetSketches agree on a whole band of registers become candidates.
     3. Candidates whose likelihood estimate is high enough are gathered into families.
-    4. Each text travels to its family, where links are decided on the full sets.
+    4. Each text travels to its family, where links are decided on the full sets. A large family
+       that little but a template holds together is first split by its rare shingles.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are one
     document of ``n_rows`` rows; if their texts differ, the one with the greatest ``key`` counts.
@@ -73,9 +75,10 @@ def near_duplicate_groups(
         rows = store(sketched.select("doc_id", "key", "sketch.*"))
         documents = store(_with_first_copy(rows))
         nodes = documents.where((F.col("node") == F.col("doc_id")) & (F.col("n_shingles") > 0))
-        nodes = nodes.select("doc_id", "key", "node")
+        nodes = nodes.select("doc_id", "key", "node", "n_shingles")
         sketches = store(
-            rows.join(nodes, ["doc_id", "key"])
+            rows.drop("n_shingles")
+            .join(nodes, ["doc_id", "key"])
             .dropDuplicates(["doc_id", "key"])
             .select("node", "n_shingles", "registers")
         )
@@ -119,6 +122,14 @@ def _sketch_of_text(similarity: Similarity) -> Column:
     return map_texts(lambda: sketch_all, "n_shingles long, digest binary, registers binary")
 
 
+def _shingles_of_text(similarity: Similarity) -> Column:
+    def shingle_all(texts: pa.LargeStringArray) -> pa.ListArray:
+        sets = shingle_sets(texts, similarity.shingle_words)
+        return pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+
+    return map_texts(lambda: shingle_all, "array<long>")
+
+
 def _with_first_copy(rows: DataFrame) -> DataFrame:
     """One row per id, with the smallest id of the same set as its ``node``."""
     chosen = F.max(F.struct("key", "n_shingles", "digest"))
@@ -143,8 +154,14 @@ def _families(sketches: DataFrame, similarity: Similarity, store: Store) -> Data
     """The ``group`` of each ``node`` that is estimated to be similar to another.
 
     Near copies meet in many bands. Buckets with the same smallest node are merged, so that they are
-    compared there once.
+    compared there once. A large bucket that the estimates do not join around one core stays
+    whole, since estimating all its pairs would cost more than verifying it.
     """
+
+    def keep_whole(loose: DataFrame) -> DataFrame:
+        others = loose.where(F.col("node") != F.col("group"))
+        return others.select("node", F.col("group").alias("linked"))
+
     band_bytes = similarity.band_registers * REGISTER_TYPE.itemsize
     values = F.substring("registers", F.col("band") * band_bytes + 1, band_bytes)
     banded = sketches.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
@@ -157,20 +174,27 @@ def _families(sketches: DataFrame, similarity: Similarity, store: Store) -> Data
     )
     candidates = lookup(banded, shared, "bucket", "inner").select("group", "node").distinct()
     members = store(candidates.join(sketches, "node").withColumn("weight", F.lit(1)))
-    links = link_within_groups(members, _by_estimate(similarity), store)
+    links = link_within_groups(members, _by_estimate(similarity), store, keep_whole)
     return connected_components(links, "node", "linked").withColumnRenamed("component", "group")
 
 
 def _verified_components(
     docs: DataFrame, families: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
+    comparison = _by_full_sets(similarity)
+
+    def split_and_link(loose: DataFrame) -> DataFrame:
+        sets = store(loose.select("node", _shingles_of_text(similarity).alias("elements")))
+        parts = groups_by_rare_elements(sets, similarity.percent, store)
+        return link_within_groups(store(loose.drop("group").join(parts, "node")), comparison, store)
+
     weight = F.ceil(F.octet_length("doc.text") / _TEXT_BYTES_PER_WEIGHT)
     members = store(
         with_findings(docs.select("doc_id", "text"), families, "inner")
-        .select("group", "node", "doc.text", weight.alias("weight"))
+        .select("group", "node", "n_shingles", "doc.text", weight.alias("weight"))
         .dropDuplicates(["node"])
     )
-    links = link_within_groups(members, _by_full_sets(similarity), store)
+    links = link_within_groups(members, comparison, store, split_and_link)
     return connected_components(links, "node", "linked")
 
 

@@ -1,14 +1,18 @@
 """Groups equal those of comparing all pairs, and sketches estimate what they should."""
 
 from collections import Counter, defaultdict
+from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from anaquel.functions.relational import literal_table
 from anaquel.llm import linking
 from anaquel.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
+from anaquel.llm.prefix_filter import groups_by_rare_elements
 from anaquel.llm.set_sketch import estimate_similarity, merge, sketch
+from anaquel.session import write_out
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -76,6 +80,46 @@ def test_groups_equal_all_pairs_when_families_span_many_blocks(spark, monkeypatc
     assert tuples(groups.drop("key", "n_rows")) == groups_by_hand(rows, 4)
 
 
+def test_rare_elements_separate_no_similar_sets(spark):
+    chance = Random(4)
+    sets = [set(chance.sample(range(n, n + 12), chance.randint(7, 12))) for n in range(150)]
+    sets += [set(range(1_000, 1_008)), set(range(1_000, 1_010)), {*range(2_000, 2_008), -1}]
+    sets += [{*range(2_000, 2_008), -2}, {*range(2_000, 2_008), -3, -4}, set()]
+    table = literal_table(spark, enumerate(map(list, sets)), "node long, elements array<long>")
+    group = dict(tuples(groups_by_rare_elements(table, 80, write_out), "node", "group"))
+    similar = [
+        (m, n)
+        for (m, a), (n, b) in combinations(enumerate(sets), 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    assert len(similar) > 5 and {(150, 151), (152, 153)} <= set(similar)
+    assert all(group[m] == group[n] for m, n in similar)
+    assert 154 not in group and 155 not in group
+
+
+def test_pages_of_one_template_are_not_compared_block_against_block(spark, monkeypatch):
+    def page(template: str, number: int, own_words: int) -> str:
+        own = (f"{template}{number}x{n}" for n in range(own_words))
+        return " ".join([*(f"{template}{n}" for n in range(100)), *own])
+
+    def counted_pairs(marked, layout):
+        placed = block_pairs(marked, layout)
+        copies.append(placed.count() if "text" in placed.columns else 0)
+        return placed
+
+    block_pairs, copies = linking._block_pairs, []
+    monkeypatch.setattr(linking, "_block_pairs", counted_pairs)
+    monkeypatch.setattr(linking, "MAX_BLOCK_WEIGHT", 10)
+    monkeypatch.setattr(linking, "MAX_OUTER_BLOCKS", 1)
+    texts = [page("a", number, 6 + number % 20) for number in range(200)]
+    texts += [page("b", number, 50) for number in range(200)]
+    texts += [f"{text} again" for text in texts[::7]]
+    rows = list(enumerate(texts))
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert tuples(groups.drop("key", "n_rows")) == groups_by_hand(rows, 5)
+    assert sum(copies) < len(rows)
+
+
 def test_one_row_of_each_group_stays_among_odd_rows(spark):
     odd = odd_rows(10)
     rows = [*odd, (20, edited(odd[3][1], 50, Random(1))), (21, odd[4][1]), (22, "a"), (22, "b")]

@@ -39,7 +39,7 @@ class UpsertTable(BatchLog):
         super().__init__(spark, path, partition, compact_after)
         self.key = list(key)
         self.version = list(version)
-        self._use_bounds((read_record(spark, f"{path}/{_KEYS_FILE}") or {}).get("bounds", []))
+        self._load_ranges()
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> Self | None:
@@ -52,10 +52,13 @@ class UpsertTable(BatchLog):
         """Before the first write, divide the first key column, an integer, into even ranges.
 
         Merges, compactions and reads then join and rewrite only the ranges that have changes.
+        Rising keys fill the last range; a compaction that finds it full opens another above it.
         """
         levels = F.lit([number / ranges for number in range(1, ranges)])
         quantiles = F.percentile_approx(self.key[0], levels, 10 * ranges)
-        self._use_bounds(sorted(set(typical_rows.agg(quantiles).first()[0] or [])))
+        bounds, rows = typical_rows.agg(quantiles, F.count("*")).first()
+        self._range_rows = rows // ranges
+        self._use_bounds(sorted(set(bounds or [])))
 
     def read(
         self, as_of_batch: int | None = None, partitions: Collection[int] | None = None
@@ -70,18 +73,47 @@ class UpsertTable(BatchLog):
                 changes = self._newer_than_stored(changes)
         self.append(changes, batch_id)
 
+    def compact(self) -> None:
+        self._load_ranges()
+        super().compact()
+        if self._bounds:
+            self._close_full_range()
+
+    def _close_full_range(self) -> None:
+        """End the last range at its highest key, deleted or not, so that no stored row moves."""
+        last = len(self._bounds)
+        rows, highest = self._stored_in({last}).agg(F.count("*"), F.max(self.key[0])).first()
+        if rows > self._range_rows:
+            write_record(self.spark, self._bound_file(last), highest)
+
+    def _bound_file(self, number: int) -> str:
+        """Each later bound has its own file, so a write that is cut off loses no earlier one."""
+        return f"{self.path}/_bound_{number}.json"
+
+    def _load_ranges(self) -> None:
+        noted = read_record(self.spark, f"{self.path}/{_KEYS_FILE}") or {}
+        bounds, self._range_rows = noted.get("bounds", []), noted.get("range_rows", 0)
+        while (later := read_record(self.spark, self._bound_file(len(bounds)))) is not None:
+            bounds.append(later)
+        self._use_bounds(bounds)
+
+    def _stored_in(self, partitions: set[int]) -> DataFrame:
+        """All versions and deletions that these partitions hold."""
+        layers = map(self._folders, self._parts())
+        return self._scan(layer[number] for layer in layers for number in partitions & layer.keys())
+
     def _use_bounds(self, bounds: list[int]) -> None:
         self._bounds = bounds
         if bounds:
             self.partition = _bounds_below(F.col(self.key[0]), bounds)
 
     def _newer_than_stored(self, changes: DataFrame) -> DataFrame:
+        self._load_ranges()
         touched = {0}
         if self.partition is not None:
             changes = materialise(changes)
             touched = {row[0] for row in changes.select(self.partition).distinct().collect()}
-        layers = map(self._folders, self._parts())
-        nearby = self._scan(layer[number] for layer in layers for number in touched & layer.keys())
+        nearby = self._stored_in(touched)
         version, versioned = F.struct(*self.version), require(nearby, *self.version)
         stored = (
             lookup(versioned, changes.select(*self.key), self.key, "left_semi")
@@ -106,9 +138,12 @@ class UpsertTable(BatchLog):
         return rows if self.version else rows.where(~F.col(DELETED))
 
     def _write_next(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
-        if not self.exists():
-            keys = {"key": self.key, "version": self.version, "bounds": self._bounds}
-            write_record(self.spark, f"{self.path}/{_KEYS_FILE}", keys)
+        if self.exists():
+            self._load_ranges()
+        else:
+            keys = {"key": self.key, "version": self.version}
+            ranges = {"bounds": self._bounds, "range_rows": self._range_rows}
+            write_record(self.spark, f"{self.path}/{_KEYS_FILE}", keys | ranges)
         is_deleted = holds(F.col(DELETED)) if DELETED in rows.columns else F.lit(False)
         super()._write_next(rows.withColumn(DELETED, is_deleted), batch_id, kind)
 

@@ -70,6 +70,22 @@ def test_small_merges_leave_other_key_ranges_unshuffled_and_unwritten(spark, roo
     assert "3 paths" in unchanged_ranges and "Join" not in unchanged_ranges
 
 
+def test_rising_keys_open_new_ranges_and_leave_the_full_ones_alone(spark, root):
+    start = changes(spark, *[(key, None, False) for key in range(20)])
+    table = UpsertTable(spark, root, ["key"], ["version"], compact_after=1)
+    table.split_by_key(start, 2)
+    table.replace(start)
+    opened_earlier = UpsertTable.find(spark, root)
+    table.merge(changes(spark, *[(key, 5, key == 29) for key in range(20, 30)]))
+    full_ranges = set(table.read().inputFiles())
+
+    opened_earlier.merge(changes(spark, (29, 4, False), (30, 1, False), (31, 1, False)))
+    table.merge(changes(spark, (30, 2, False)))
+    assert table.partitions() == {0, 1, 2}
+    assert full_ranges < set(table.read().inputFiles())
+    assert tuples(table.read().where("key >= 28")) == [(28, 5), (30, 2), (31, 1)]
+
+
 def test_sale_changes_may_arrive_newest_first(spark, odd_rows, odd_dir, tmp_path, root):
     feed = sorted(odd_rows[SALE_CHANGES], key=lambda change: change["ts_cambio"], reverse=True)
     for name, part in [("newer", feed[:50]), ("older", feed[40:])]:

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -29,6 +30,8 @@ _IMPLIED_ENDS = {
 } | dict.fromkeys(HEADINGS, HEADINGS)
 _NAMING_ATTRIBUTES = frozenset({"class", "id", "role", "itemprop"})
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
+# What follows these in a name, as in "has-ads", describes the surroundings and not the element.
+_QUALIFIERS = frozenset({"has", "no", "with", "without"})
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # A comment, a tag or a declaration. Once begun, each matches even if it is never closed, so that
@@ -86,6 +89,15 @@ def parse_page(html: str) -> list[Node]:
     return builder.finish()
 
 
+def _name_tokens(names: str) -> set[str]:
+    split_names = (map(str.lower, _NAME_PART.findall(name)) for name in names.split())
+    return {part for parts in split_names for part in takewhile(_is_no_qualifier, parts)}
+
+
+def _is_no_qualifier(part: str) -> bool:
+    return part not in _QUALIFIERS
+
+
 class _Open(NamedTuple):
     """An element that has not ended, with what it passes on to its content."""
 
@@ -119,9 +131,11 @@ class _TreeBuilder:
             return
         outer = self._open[-1]
         hidden, tokens = outer.hidden or tag in _UNREAD, frozenset()
+        # The id of a heading is usually made from its own words, so it names no part of the page.
+        naming = _NAMING_ATTRIBUTES - {"id"} if tag in HEADINGS else _NAMING_ATTRIBUTES
         for name, value in attributes:
-            if name.lower() in _NAMING_ATTRIBUTES:
-                tokens |= {part.lower() for part in _NAME_PART.findall(value)}
+            if name.lower() in naming:
+                tokens |= _name_tokens(value)
             elif name.lower() == "hidden" or name.lower() == "style" and _INVISIBLE.search(value):
                 hidden = True
         node, inline_tokens = outer.node, tokens or outer.inline_tokens

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from anaquel.functions.relational import require, stack
 from anaquel.llm.boosted_trees import BoostedTrees, fit_trees
 from anaquel.llm.dom import parse_page
-from anaquel.llm.node_features import FURNITURE_TAGS, FURNITURE_WORDS, LANDMARK_TAGS, Forest
+from anaquel.llm.node_features import (
+    FURNITURE_TAGS,
+    FURNITURE_WORDS,
+    LANDMARK_TAGS,
+    Forest,
+    is_header,
+)
 from anaquel.llm.page_layouts import layout_page
 from anaquel.llm.sampling import lowest_draws
 from anaquel.llm.texts import chunks, map_texts
@@ -75,14 +81,20 @@ def training_pages(pages: DataFrame, max_pages: int = 300, layouts: int = 1_000)
 
 
 def marked_article(html: str) -> str | None:
-    """The text inside ``<article>`` or ``<main>`` but outside named furniture; None without any."""
-    nodes = parse_page(html)
-    inside, furniture = [False] * len(nodes), [False] * len(nodes)
+    """The text inside ``<article>`` or ``<main>`` but outside named furniture; None without any.
+
+    Of a header in there, only the headline counts.
+    """
+    nodes, blocks = parse_page(html), []
+    inside, furniture, header = ([False] * len(nodes) for _ in range(3))
     for number, node in enumerate(nodes):
         is_furniture = node.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(node.tokens)
+        is_own_header = inside[node.parent] and is_header(node)
         inside[number] = inside[node.parent] or node.tag in LANDMARK_TAGS
-        furniture[number] = furniture[node.parent] or is_furniture
-    blocks = [n.text for n, a, b in zip(nodes, inside, furniture) if n.text and a and not b]
+        furniture[number] = furniture[node.parent] or (is_furniture and not is_own_header)
+        header[number] = (header[node.parent] or is_own_header) and node.tag != "h1"
+        if node.text and inside[number] and not (furniture[number] or header[number]):
+            blocks.append(node.text)
     return BLOCK_SEPARATOR.join(blocks) or None
 
 

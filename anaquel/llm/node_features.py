@@ -8,7 +8,9 @@ from anaquel.llm.dom import HEADINGS, Node
 LANDMARK_TAGS = frozenset({"article", "main"})
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
 # Words by which class names, ids and roles commonly announce the article, and everything else.
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
+STORY_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = STORY_WORDS | frozenset("body content main prose text".split())
+HEADER_WORDS = frozenset({"head", "header"})
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert aside banner bottom breadcrumb"
     " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
@@ -37,6 +39,12 @@ _KIND_BITS = {
 Features = dict[str, np.ndarray]
 
 
+def is_header(node: Node) -> bool:
+    """Whether the node is announced as a header, and as no other kind of furniture."""
+    names = FURNITURE_WORDS & node.tokens
+    return names <= HEADER_WORDS if names else node.tag == "header"
+
+
 class Forest:
     """The nodes of several pages in one numbering.
 
@@ -81,7 +89,9 @@ class Forest:
             **kinds,
             **{f"parent_{kind}": flags[self.parent] for kind, flags in kinds.items()},
             "content_name": named_by(CONTENT_WORDS),
+            "story_name": named_by(STORY_WORDS),
             "furniture_name": named_by(FURNITURE_WORDS),
+            "header": np.array([is_header(node) for node in self.nodes]),
         }
 
     def _subtree_features(self, known: Features) -> Features:
@@ -101,8 +111,14 @@ class Forest:
         root, chars = self.root, known["chars"]
         furniture = known["furniture_tag"] | known["furniture_name"]
         # A wrapper of the whole page may be a form, or be named after the sidebar that it holds.
-        is_central = (known["titles_below"] > 0) | (_share(chars, chars[root]) > 0.98)
-        side_furniture = self.above(furniture & ~(is_central & (known["texts_below"] > 1)))
+        share, marks = _share(chars, chars[root]), known["landmarks_below"]
+        holds_most = (share > 0.5) | (_share(marks, marks[root]) == 1)
+        is_central = ((known["titles_below"] > 0) & holds_most) | (share > 0.98)
+        aside = furniture & ~(is_central & (known["texts_below"] > 1))
+        # An article's own header is furniture, but the headline in it is not.
+        in_story = self.above(known["landmark"] | known["story_name"]) > 0
+        own_headers = self.above(aside & known["header"] & in_story)
+        side_furniture = self.above(aside) - own_headers * (self.above(known["title"]) > 0)
         in_the_open = side_furniture == 0
         headline = known["title"] & in_the_open
         holds_headline, headlines_so_far = self.below(headline) > 0, np.cumsum(headline)

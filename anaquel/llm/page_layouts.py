@@ -7,7 +7,7 @@ class name, or not at all. The words are filler, as no feature reads them.
 
 from random import Random
 
-from anaquel.llm.node_features import CONTENT_WORDS, FURNITURE_WORDS
+from anaquel.llm.node_features import CONTENT_WORDS, FURNITURE_WORDS, STORY_WORDS
 
 _NEUTRAL_NAMES = ("box", "col", "container", "inner", "row", "wrap", "x7", "")
 _STYLES = ("tags", "tags", "names", "names", "anonymous")
@@ -39,7 +39,7 @@ class _Layout:
         body += self.wrapped("".join(columns))
         body += self.some(self.footer, chance=0.9) + self.some(self.notice, chance=0.2)
         if self.maybe(0.1):
-            body = self.random.choice(['<div class="has-sidebar">', "<form>"]) + body
+            body = self.random.choice(['<div class="sidebar-left">', "<form>"]) + body
         return f"<html><body>{self.wrapped(body)}</body></html>"
 
     def article(self) -> str:
@@ -55,11 +55,20 @@ class _Layout:
             body = self.part("div", CONTENT_WORDS, body)
         if self.style != "anonymous":
             body += self.some(self.footer, self.comments, self.link_box, chance=0.12)
+            if heading == "h1" and self.maybe(0.25):
+                return self.with_own_header(title, body)
         if self.maybe(0.1):
             return title + self.part("article", CONTENT_WORDS, body)
         whole = title + body
         return whole if self.maybe(0.1) else self.part("article", CONTENT_WORDS, whole)
 
+    def with_own_header(self, title: str, body: str) -> str:
+        opening = title + self.some(self.blurb, self.menu, chance=0.4)
+        if self.style == "tags":
+            return f"<article><header>{opening}</header>{body}</article>"
+        name = self.random.choice(sorted(STORY_WORDS))
+        return f'<div class="{name}"><div class="{name}-header">{opening}</div>{body}</div>'
+
     def article_part(self, paragraph_tag: str) -> str:
         paragraph, draw = self.block(paragraph_tag, 1, 400), self.random.random()
         if draw < 0.1:
@@ -100,7 +109,8 @@ class _Layout:
         return self.part("footer", FURNITURE_WORDS, self.some(self.menu) + self.blurb())
 
     def notice(self) -> str:
-        return self.part("div", FURNITURE_WORDS, self.blurb() + "<a>x</a>" * self.maybe(0.5))
+        content = self.teaser() if self.maybe(0.08) else self.blurb()
+        return self.part("div", FURNITURE_WORDS, content + "<a>x</a>" * self.maybe(0.5))
 
     def advert(self) -> str:
         content = f"<a>{self.words(3, 15)}</a>" if self.maybe(0.3) else self.blurb()
@@ -116,8 +126,14 @@ class _Layout:
 
     def sidebar(self) -> str:
         boxes = self.link_box() * self.maybe(0.8) + self.some(self.blurb, self.blurb, self.advert)
+        if self.maybe(0.15):
+            boxes += self.part("article", CONTENT_WORDS, self.teaser())
         return self.part("aside", FURNITURE_WORDS, boxes)
 
+    def teaser(self) -> str:
+        tag = self.random.choice(["h1", "h2"])
+        return f"<{tag}>{self.words(1, 8)}</{tag}><p>{self.words(5, 70)}</p>"
+
     def comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article" if self.style == "tags" else "div"])
         signed = self.random.choice(["<b>{}</b>", "<div><a>{}</a></div>", "<div>{}</div>", ""])

@@ -6,16 +6,34 @@ import pytest
 from anaquel.functions.relational import literal_table
 from anaquel.llm.boosted_trees import fit_trees
 from anaquel.llm.dom import parse_page
-from anaquel.llm.html_extraction import extract_main_text, fit_extractor, training_pages
+from anaquel.llm.html_extraction import (
+    extract_main_text,
+    fit_extractor,
+    marked_article,
+    training_pages,
+)
 from anaquel.llm.node_features import Forest
 from anaquel.llm.page_layouts import layout_page
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
 TITLE, FIRST, SECOND, OTHER = prose(1, 5), prose(2, 60), prose(3, 35), prose(4, 45)
-ARTICLE = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p>"
+HEADLINE, BODY = f"<h1>{TITLE}</h1>", f"<p>{FIRST}</p><p>{SECOND}</p>"
+ARTICLE = HEADLINE + BODY
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/us>About us</a></ul>"
+# Markup that makes part of the article look like furniture, or furniture like an article.
+MISLEADING = [
+    f"<article><header>{HEADLINE}</header>{BODY}</article>",
+    f"<article><header class=entry-header>{HEADLINE}<div>{MENU}</div></header>{BODY}</article>",
+    f"<main><div class=post-header>{HEADLINE}</div><div class=post-body>{BODY}</div></main>",
+    f"<article>{HEADLINE}<div class='article-body has-ads'>{BODY}</div></article>",
+    f"<main>{HEADLINE}<div class='no-sidebar content'>{BODY}</div></main>",
+    f"<article><h1 id=how-to-search>{TITLE}</h1>{BODY}</article>",
+    f"<aside><article><h1>Also</h1><p>{OTHER}</p></article></aside><article>{ARTICLE}</article>",
+    f"<div class=modal><h1>Sign up</h1><p>{OTHER}</p></div><article>{ARTICLE}</article>",
+]
 LAYOUTS = [
+    *(f"<nav>{MENU}</nav>{middle}<footer>{OTHER}</footer>" for middle in MISLEADING),
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>{ARTICLE}</article>"
     f"<section id=comments><h2>Comments</h2><article><p>{OTHER * 9}</p></article></section></main>"
     f"<aside><p>{OTHER}</p></aside><footer><p>{OTHER}</p></footer>",
@@ -29,6 +47,8 @@ LAYOUTS = [
     f"<div class=a1>{MENU}</div><div class=b2><div class=c3>{ARTICLE}</div><div class=d4>"
     f"<h3>More</h3>{MENU}</div></div><div class=e5>All rights reserved.</div>",
     f"<form id=whole><div role=navigation>{MENU}</div><div role=main>{ARTICLE}</div></form>",
+    f"<header><h1>Site</h1></header><div class=sidebar-left><article>{ARTICLE}</article>"
+    f"<aside>{MENU}</aside></div><footer>{OTHER * 5}</footer>",
     ARTICLE,
 ]
 
@@ -71,6 +91,11 @@ def test_a_long_broken_page_is_read_in_linear_time():
     assert blocks_of("&#" + "9" * 6_000) == ["\N{REPLACEMENT CHARACTER}"]
 
 
+@pytest.mark.parametrize("html", MISLEADING, ids=range(len(MISLEADING)))
+def test_misleading_markup_gives_right_training_labels(html):
+    assert marked_article(html) == f"{TITLE}\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_decoding_keeps_nothing_inside_a_dropped_node():
     forest = Forest([parse_page("<div><p>a</p><p>b</p></div><div><p>c</p></div>")])
     kept = forest.decode(np.array([0, -1, 1, 1, -1, -1, -5, 1, 1], float))

@@ -24,9 +24,13 @@ def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataF
 
     A run (``first_line``, ``last_line``, counted from 0, and its ``chars``) is a longest sequence
     of consecutive lines that also begins at an earlier place: in a document with a smaller id, or
-    higher up in the same one. It must have ``min_chars`` characters, so a closing brace or a
-    greeting counts only as part of a longer repeat. Lines are compared exactly. Blank ones are
-    skipped and do not interrupt a run.
+    higher up in the same one. Lines are compared exactly. Blank ones are skipped and do not
+    interrupt a run.
+
+    A repeat of under ``min_chars`` characters may be chance, unless many documents share it. So a
+    later copy of a short line is a run of its own if the line, counted once for every other
+    document that holds it, adds up to ``min_chars``. By default that takes four documents for a
+    footer of 20 characters, and 14 for a greeting of four.
 
     Null and empty texts have no lines. A repeated row is one document. Rows without an id come
     last, and different texts with one id are ordered by their hashes. No rows give no rows. Other
@@ -35,13 +39,14 @@ def find_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataF
     with scratch_tables(docs.sparkSession) as store:
         symbols = store(_repeated_lines(docs, store))
         matched = with_earlier_matches(suffix_array(symbols, store), store)
-        lines = F.sort_array(F.collect_list(F.struct("line", "match", "chars", "chars_so_far")))
+        line = F.struct("line", "match", "chars", "chars_so_far", "widespread")
+        lines = F.sort_array(F.collect_list(line))
         runs = (
-            matched.where(F.col("match") > 0)
+            lookup(matched.where(F.col("match") > 0), _widespread(symbols, min_chars), "symbol")
             .groupBy("doc_id", "key")
-            .agg(let(lines, lambda own: _maximal_runs(own, min_chars)).alias("runs"))
+            .agg(let(lines, lambda own: _runs(own, min_chars)).alias("runs"))
         )
-        return write_out(runs.where(F.size("runs") > 0))
+        return write_out(_outermost(runs))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
@@ -90,19 +95,46 @@ def _repeated_lines(docs: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _maximal_runs(lines: Column, min_chars: int) -> Column:
-    """The long enough runs among a document's matched lines, without the tails of other runs."""
+def _widespread(symbols: DataFrame, min_chars: int) -> DataFrame:
+    """The symbols of the short lines that too many documents share for it to be chance."""
+    return (
+        symbols.where(F.col("chars") < min_chars)
+        .groupBy("symbol", "chars")
+        .agg(F.count_distinct(*DOCUMENT).alias("documents"))
+        .where(F.col("chars") * (F.col("documents") - 1) >= min_chars)
+        .select("symbol", F.lit(True).alias("widespread"))
+    )
+
+
+def _runs(lines: Column, min_chars: int) -> Column:
+    """A document's long enough runs, without the tails of others, and its widespread lines."""
 
     def run_from(first: Column, index: Column) -> Column:
         last = lines[index + first["match"] - 1]
         chars = last["chars_so_far"] - first["chars_so_far"] + first["chars"]
         is_tail = F.get(lines, index - 1)["match"].eqNullSafe(first["match"] + 1)
         run = F.struct(*named(first_line=first["line"], last_line=last["line"], chars=chars))
-        return F.when(~is_tail & (chars >= min_chars), run)
+        alone = F.struct(
+            *named(first_line=first["line"], last_line=first["line"], chars=first["chars"])
+        )
+        return F.when(~is_tail & (chars >= min_chars), run).when(first["widespread"], alone)
 
     return F.array_compact(F.transform(lines, run_from))
 
 
+def _outermost(runs: DataFrame) -> DataFrame:
+    """The documents that have runs, without those runs that lie inside another."""
+    in_order = Window.partitionBy("doc_id", "key").orderBy("run.first_line")
+    reached = F.max("run.last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.select("doc_id", "key", F.explode("runs").alias("run"))
+        .withColumn("reached", F.coalesce(reached, F.lit(-1)))
+        .where(F.col("run.last_line") > F.col("reached"))
+        .groupBy("doc_id", "key")
+        .agg(F.sort_array(F.collect_list("run")).alias("runs"))
+    )
+
+
 def _outside(lines: Column, runs: Column) -> Column:
     """The lines before, between and after the runs, which are in order but may overlap."""
     starts = F.array_prepend(F.transform(runs, lambda run: run["last_line"] + 1), 0)

@@ -1,5 +1,6 @@
 """The suffix array, its LCPs and the deleted runs equal those of sorting and comparing by hand."""
 
+from collections import Counter
 from random import Random
 
 from anaquel.functions.relational import literal_table
@@ -17,6 +18,7 @@ def common_length(first: list, second: list) -> int:
 def deduplicated_by_hand(rows: list[tuple], min_chars: int) -> list[tuple]:
     """For rows of unique ids in ascending order."""
     earlier, result = {}, []
+    holders = Counter(line for _, text, *_ in rows for line in set((text or "").split("\n")))
     for number, text, *_ in rows:
         lines = (text or "").split("\n")
         places = [place for place, line in enumerate(lines) if words_of(line)]
@@ -26,6 +28,8 @@ def deduplicated_by_hand(rows: list[tuple], min_chars: int) -> list[tuple]:
             length = max((common_length(suffix, other) for other in rivals), default=0)
             if length and sum(map(len, suffix[:length])) >= min_chars:
                 deleted.update(range(places[start], places[start + length - 1] + 1))
+            if length and len(line) * (holders[line] - 1) >= min_chars:
+                deleted.add(places[start])
             rivals.append(suffix)
         left = "\n".join(line for place, line in enumerate(lines) if place not in deleted)
         if words_of(left) or not deleted:
@@ -86,5 +90,37 @@ def test_first_copies_short_lines_and_odd_rows_stay(spark):
     assert_same_rows([row[:2] for row in cleaned.collect()], [row[:2] for row in expected])
 
 
+def test_short_lines_go_if_many_documents_share_them(spark):
+    # The footer and the notice are made up for the test.
+    footer, notice = "All rights reserved.", "A notice that two of the documents hold."
+    song = (5, "\n".join(f"Verse {n}.\nA refrain." for n in range(30)))
+    rows = [
+        (0, f"Top.\n{footer}\n{notice}\nZero.\n{footer}\nBye."),
+        (1, f"One.\nTop.\n{footer}\n{notice}"),
+        (2, f"Two.\n{footer}\nBye."),
+        (3, footer),
+        (None, f"No id.\n{footer}\nThe end."),
+        *[song] * 9,
+    ]
+    expected = [
+        (0, f"Top.\n{footer}\n{notice}\nZero.\nBye."),
+        (1, "One."),
+        (2, "Two.\nBye."),
+        (None, "No id.\nThe end."),
+        *[song] * 9,
+    ]
+    cleaned = remove_repeated_lines(documents(spark, rows))
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), expected)
+
+
+def test_rare_and_widespread_lines_mixed_are_deleted_as_by_hand(spark):
+    chance = Random(3)
+    lines, weights = ["", *map(str, range(10, 70))], [1 / n for n in range(1, 62)]
+    passages = ["\n".join(chance.choices(lines, weights, k=n % 14 + 1)) for n in range(50)]
+    rows = [(n, f"\nown {n}\n".join(chance.sample(passages, 2))) for n in range(40)]
+    cleaned = remove_repeated_lines(documents(spark, rows), min_chars=16)
+    assert_same_rows(cleaned.select("doc_id", "text").collect(), deduplicated_by_hand(rows, 16))
+
+
 def test_no_rows_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

@@ -29,10 +29,12 @@ class MatchRule:
     a shorter item is its own window. Up to ``error_rate`` of a window's characters may be edited,
     but never so many that no q-gram need survive. An item under ``min_length`` characters cannot
     be told from ordinary prose and matches nothing. Case, punctuation and spacing do not count.
+
+    By default a window begins at every character, so a quote is found wherever in the item it lies.
     """
 
     window: int = 64
-    stride: int = 16
+    stride: int = 1
     error_rate: float = 0.1
     q: int = 8
     min_length: int = 24
@@ -69,7 +71,6 @@ class QGramIndex:
 
         last_start = lengths - self._widths
         window_counts = usable * (-(-last_start // rule.stride) + 1)
-        self._item_windows = offsets_of(window_counts)
         item, step = expand(window_counts)
         start_in_item = np.minimum(step * rule.stride, last_start[item])
         self._window_items, self._window_starts = item, folded.offsets[item] + start_in_item
@@ -90,7 +91,8 @@ class QGramIndex:
         matches = set()
         for regions in self._regions(folded):
             for first in range(0, regions.shape[1], _REGIONS_AT_ONCE):
-                matches.update(self._align(folded, *regions[:, first : first + _REGIONS_AT_ONCE]))
+                likely = self._with_aligned_core(folded, regions[:, first:][:, :_REGIONS_AT_ONCE])
+                matches.update(self._align(folded, *likely))
         passages: list[list[Passage]] = [[] for _ in texts]
         for text, item, start, end, edits in sorted(matches):
             own = passages[text]
@@ -131,21 +133,30 @@ class QGramIndex:
         items, places, cells = items[promising], places[promising], cells[promising]
         texts = np.searchsorted(folded.offsets, positions[promising], side="right") - 1
 
-        rule = self._rule
-        latest = self._item_windows[items] + (places - self._item_starts[items]) // rule.stride + 1
-        latest = np.minimum(latest, self._item_windows[items + 1] - 1)
-        overlapping = (rule.window - rule.q) // rule.stride + 2
-        hit, back = expand(np.minimum(latest - self._item_windows[items] + 1, overlapping))
-        windows = latest[hit] - back
-        depth = places[hit] - self._window_starts[windows]
-        inside = (depth >= 0) & (depth + rule.q <= self._widths[items[hit]])
-        hit, windows = hit[inside], windows[inside]
-
-        shape = len(folded.offsets), len(self._window_starts), cells.max(initial=0) + 2
-        in_lower_band = np.ravel_multi_index((texts[hit], windows, cells[hit]), shape)
-        keys, shared = np.unique(np.append(in_lower_band, in_lower_band + 1), return_counts=True)
-        regions = np.array(np.unravel_index(keys, shape))
-        return regions[:, shared >= self._thresholds[self._window_items[regions[1]]]]
+        hit, upper = expand(np.full(len(texts), 2))
+        hits = np.array([texts[hit], items[hit], cells[hit] + upper, places[hit]])
+        return self._dense_windows(hits[:, np.lexsort(hits[::-1])])
+
+    def _dense_windows(self, hits: np.ndarray) -> np.ndarray:
+        """The regions among hits that are sorted by their rows: text, item, band and place.
+
+        A window is listed under its first hit: it begins after the hit before that one, and late
+        enough to reach the last hit that the bound needs. Other windows are never visited.
+        """
+        texts, items, bands, places = hits
+        new_band = np.diff(hits[:3], prepend=-1).any(axis=0)
+        band_numbers, needed = np.cumsum(new_band), np.arange(len(items)) + self._thresholds[items]
+        first = np.flatnonzero(needed <= len(items))
+        first = first[band_numbers[needed[first] - 1] == band_numbers[first]]
+
+        earliest = np.maximum(
+            places[needed[first] - 1] + self._rule.q - self._widths[items[first]],
+            np.where(new_band[first], self._item_starts[items[first]], places[first - 1] + 1),
+        )
+        begin = np.searchsorted(self._window_starts, earliest)
+        end = np.searchsorted(self._window_starts, places[first], side="right")
+        hit, step = expand(np.maximum(end - begin, 0))
+        return np.array([texts[first[hit]], begin[hit] + step, bands[first[hit]]])
 
     def _in_dense_band(self, items: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """The hits of bands that meet the bound with all windows of the item counted together."""
@@ -158,16 +169,49 @@ class QGramIndex:
         likely = np.flatnonzero(np.isin(cells, dense & 0xFFFFFFFF, kind="table"))
         return likely[np.isin(keys[likely], dense)]
 
+    def _with_aligned_core(self, folded: FoldedTexts, regions: np.ndarray) -> np.ndarray:
+        """Discard neighbouring windows together if the core that all of them hold does not align.
+
+        No part of a window takes more edits than the whole, so this loses no match.
+        """
+        texts, windows, bands = regions
+        items, starts = self._window_items[windows], self._window_starts[windows]
+        neighbourhoods = starts // max(self._rule.window // 2, 1)
+        new_group = np.diff([texts, items, bands, neighbourhoods], prepend=-1).any(axis=0)
+        first = np.flatnonzero(new_group)
+        begin = np.maximum.reduceat(starts, first)
+        end = np.minimum.reduceat(starts, first) + self._widths[items[first]]
+        edits, _ = self._fewest_edits(folded, texts[first], begin, end - begin, bands[first])
+        return regions[:, edits[np.cumsum(new_group) - 1] <= self._budgets[items]]
+
     def _align(
         self, folded: FoldedTexts, texts: np.ndarray, windows: np.ndarray, bands: np.ndarray
     ) -> Iterator[tuple[int, int, int, int, int]]:
-        """The text, item, start, end and edits of each region whose window aligns in its band.
+        """The text, item, start, end and edits of each region whose window aligns in its band."""
+        items, starts = self._window_items[windows], self._window_starts[windows]
+        widths, begin, end = self._widths[items], folded.offsets[texts], folded.offsets[texts + 1]
+        edits, stop = self._fewest_edits(folded, texts, starts, widths, bands)
+        first, last = (
+            folded.origins[np.clip(position, begin, end - 2)] - folded.text_origins[texts]
+            for position in (stop - widths, stop - 1)
+        )
+        found = np.array([texts, items, first, last + 1, edits])[:, edits <= self._budgets[items]]
+        return map(tuple, found.T.tolist())
 
-        All regions advance together, one character of their windows at a time. ``costs[d]`` is the
-        fewest edits with which the window so far can end on the band's diagonal d.
+    def _fewest_edits(
+        self,
+        folded: FoldedTexts,
+        texts: np.ndarray,
+        starts: np.ndarray,
+        widths: np.ndarray,
+        bands: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The edits that each stretch of an item takes in its band, and where it then stops.
+
+        All stretches advance together, one character at a time. ``costs[d]`` is the fewest edits
+        with which the stretch so far can end on the band's diagonal d.
         """
-        items, starts = self._window_items[windows], self._window_starts[windows]
-        widths, diagonals = self._widths[items], 2 * self._cell
+        diagonals = 2 * self._cell
         lowest = starts + (bands - 1) * self._cell - len(self._codes)
         reach = lowest + np.arange(self._rule.window + diagonals)[:, None]
         begin, end = folded.offsets[texts], folded.offsets[texts + 1]
@@ -176,17 +220,11 @@ class QGramIndex:
         steps = np.arange(diagonals, dtype=np.int32)[:, None]
         costs = np.zeros((diagonals, len(texts)), np.int32)
         final = costs.copy()
-        for row in range(widths.max()):
+        for row in range(widths.max(initial=0)):
             wanted = self._codes.take(starts + row, mode="clip")
             advanced = costs + (seen[row : row + diagonals] != wanted)
             np.minimum(advanced[:-1], costs[1:] + 1, out=advanced[:-1])
             costs = np.minimum.accumulate(advanced - steps) + steps
             np.copyto(final, costs, where=widths == row + 1)
 
-        edits, stop = final.min(axis=0), lowest + widths + final.argmin(axis=0)
-        first, last = (
-            folded.origins[np.clip(position, begin, end - 2)] - folded.text_origins[texts]
-            for position in (stop - widths, stop - 1)
-        )
-        found = np.array([texts, items, first, last + 1, edits])[:, edits <= self._budgets[items]]
-        return map(tuple, found.T.tolist())
+        return final.min(axis=0), lowest + widths + final.argmin(axis=0)

@@ -49,6 +49,7 @@ def leaks_by_hand(text: str, items: list[str], rule: MatchRule) -> dict[int, int
     ("rule", "alphabet"),
     [
         (MatchRule(), "abcdeÉ ,"),
+        (MatchRule(stride=16), "abcdeÉ ,"),
         (MatchRule(window=20, stride=7, error_rate=0.2, q=3, min_length=6), "ab "),
         (MatchRule(window=12, stride=1, error_rate=0, q=4, min_length=4), "ab"),
     ],
@@ -76,6 +77,20 @@ def test_search_equals_full_alignment(monkeypatch, rule, alphabet):
     assert found == expected and 10 < sum(map(bool, found)) < 60
 
 
+def test_a_partial_quote_is_found_at_every_offset_of_the_item():
+    # The item and the damage to its quotes are made up for the test.
+    item = "".join(Random(6).choices("abcdefghijklmnop", k=160))
+    index = QGramIndex([OTHER_ITEM, item, ITEM], MatchRule())
+
+    def quotes(length: int) -> list[str]:
+        return [item[start : start + length] for start in range(len(item) - length + 1)]
+
+    edited = [re.sub("(.{9}).", r"\1x", quote) for quote in quotes(64)]
+    for passages in index.search(quotes(58) + edited):
+        assert [(passage.item, passage.edits) for passage in passages] == [(1, 6)]
+    assert not any(index.search(quotes(57)))
+
+
 def test_a_match_does_not_reach_across_two_texts():
     assert QGramIndex([ITEM[:64]], MatchRule()).search([ITEM[:32], ITEM[32:64]]) == [[], []]
 

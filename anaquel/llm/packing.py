@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from anaquel.functions.relational import named
-from anaquel.llm.bin_search import best_fit_decreasing, improve_by_exchanges
+from anaquel.functions.relational import named, stack
+from anaquel.llm.bin_search import Bin, best_fit_decreasing, improve_by_exchanges
 from anaquel.session import write_out
 
 _PIECE = ("doc_id", "key", "piece")
@@ -21,7 +21,10 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 4_096) -> DataFrame:
 
     Pieces are dealt by hash into pools of about ``pool_size``, so each pool has the corpus's mix
     of lengths and fits one task. A pool is packed best-fit decreasing and then improved by local
-    search. No piece is cut again, and the result does not depend on how the input is partitioned.
+    search. Sequences that stay underfull are dealt whole into new pools and searched again, until
+    they have all met in one pool, their free room is less than a sequence, or a pass saves neither
+    a sequence nor a pool. No piece is cut again, and the result does not depend on how the input
+    is partitioned.
 
     Only ``doc_id``, ``key``, ``piece`` and ``length`` are read, and other columns are carried
     along; ``sequence_id`` and ``offset`` are replaced. The pieces of a repeated row are packed
@@ -30,25 +33,61 @@ def pack(pieces: DataFrame, capacity: int, pool_size: int = 4_096) -> DataFrame:
     """
     stored = write_out(pieces.drop("sequence_id", "offset").dropDuplicates(list(_PIECE)))
     pools = max(math.ceil(stored.count() / pool_size), 1)
-    pooled = stored.select(*named(pool=F.pmod(F.xxhash64(*_PIECE), pools), row=F.struct("*")))
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
+    placed = _pack_pools(stored, capacity, range(pools))
+    finished, first_pool, earlier_room = [], 0, None
+    while pools > 1:
+        placed = write_out(placed)
+        underfull = (
+            placed.groupBy("sequence_id")
+            .agg(*named(room=capacity - F.sum("length"), pieces=F.count("*")))
+            .where(F.col("room") > 0)
+        )
+        room, loose = (total or 0 for total in underfull.groupBy().sum("room", "pieces").first())
+        needed = math.ceil(loose / pool_size)
+        if room < capacity or (room, needed) == (earlier_room, pools):
+            break
+        first_pool, pools, earlier_room = first_pool + pools, needed, room
+        finished.append(placed.join(underfull, "sequence_id", "left_anti"))
+        reopened = placed.join(underfull, "sequence_id", "left_semi")
+        placed = _pack_pools(reopened, capacity, range(first_pool, first_pool + pools))
+    return stack([placed, *finished])
+
+
+def _pack_pools(pieces: DataFrame, capacity: int, pools: range) -> DataFrame:
+    """One pass over the pools of these numbers. Pieces that have a sequence enter it together."""
+    is_placed = "sequence_id" in pieces.columns
+    hashed = F.xxhash64("sequence_id") if is_placed else F.xxhash64(*_PIECE)
+    pooled = pieces.select(*named(pool=F.pmod(hashed, len(pools)), row=F.struct("*")))
+    carried = pieces.drop("sequence_id", "offset").schema
+    schema = StructType(list(carried)).add("sequence_id", "long").add("offset", "long")
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(pool["row"]).sort_by([(c, "ascending") for c in _PIECE])
-        sequences, offsets = place_pieces(rows["length"].to_pylist(), capacity)
-        sequences += pool["pool"][0].as_py() * _SEQUENCES_PER_POOL
+        earlier = rows["sequence_id"].to_pylist() if is_placed else None
+        sequences, offsets = place_pieces(rows["length"].to_pylist(), capacity, earlier)
+        sequences += pools[pool["pool"][0].as_py()] * _SEQUENCES_PER_POOL
+        rows = rows.select(carried.names)
         return rows.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
 
     # The rows are narrow but costly to place, so their tasks must not be merged by size.
-    tasks = min(pools, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(len(pools), int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return pooled.repartition(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
 
 
-def place_pieces(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each length of one pool, the number of its sequence and its offset there."""
+def place_pieces(
+    lengths: list[int], capacity: int, earlier: list[int] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each length of one pool, the number of its sequence and its offset there.
+
+    Given each piece's ``earlier`` sequence, the search starts from those and never needs more.
+    """
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
-    bins = improve_by_exchanges(best_fit_decreasing(lengths, capacity), lengths, capacity)
+    given: dict[int, Bin] = {}
+    for item, sequence in enumerate(earlier or []):
+        given.setdefault(sequence, []).append(item)
+    start = list(given.values()) or best_fit_decreasing(lengths, capacity)
+    bins = improve_by_exchanges(start, lengths, capacity)
     sequences, offsets = np.zeros((2, len(lengths)), np.int64)
     for number, items in enumerate(bins):
         filled = 0

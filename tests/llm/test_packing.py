@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from anaquel.functions.relational import literal_table
 from anaquel.llm.bin_search import best_fit_decreasing, improve_by_exchanges
 from anaquel.llm.jobs import TOKENIZER_FILE
 from anaquel.llm.packing import assemble_sequences, pack, place_pieces
@@ -89,6 +90,20 @@ def test_sequences_give_back_every_document(spark):
     assert len(sequences) < tokens / 128 + 8
 
 
+@pytest.mark.parametrize(("lengths", "fewest"), [([10, 20, 30, 40] * 30, 30), ([60] * 40, 40)])
+def test_underfull_sequences_of_different_pools_are_joined(spark, lengths, fewest):
+    rows = [(n, n, 0, length, f"own {n}") for n, length in enumerate(lengths)]
+    schema = "doc_id long, key long, piece int, length long, room string"
+    pieces = literal_table(spark, rows, schema)
+    packed = pack(pieces, 100, pool_size=12)
+    placed, filled = packed.collect(), defaultdict(int)
+    for row in sorted(placed, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id] <= 100 - row.length
+        filled[row.sequence_id] += row.length
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(row[:5] for row in placed) == rows and len(filled) == fewest
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_an_error(length):
     with pytest.raises(ValueError, match="1 to 10"):

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import lookup, named, stack
+from anaquel.functions.relational import lookup, named, sift, stack
 from anaquel.functions.scalars import holds
 
 ADDED, REMOVED, CHANGED, SAME = "added", "removed", "changed", "same"
@@ -44,11 +44,11 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
     )
     return (
         _both_versions(old, new, key)
-        .groupBy("key", *[name for name in old.columns if name not in (*key, *doubles)])
+        .groupBy(*key, *[name for name in old.columns if name not in (*key, *doubles)])
         .agg(*named(**counts, alike=alike))
-        .groupBy("key")
+        .groupBy(*key)
         .agg(*[F.sum(name).alias(name) for name in counts], F.bool_and("alike").alias("alike"))
-        .select("key", *counts, outcome.alias("outcome"))
+        .select(F.struct(*key).alias("key"), *counts, outcome.alias("outcome"))
     )
 
 
@@ -57,7 +57,8 @@ def restated_rows(
 ) -> DataFrame:
     """The rows of every key that is not the same, with their ``version`` and its ``outcome``."""
     restated = outcomes.where(F.col("outcome") != SAME).select("key", "outcome")
-    return lookup(_both_versions(old, new, key), restated, "key", "inner").drop("key")
+    candidates, _ = sift(_both_versions(old, new, key), restated, "key")
+    return lookup(candidates, restated, "key", "inner").drop("key")
 
 
 def _both_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

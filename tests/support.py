@@ -2,7 +2,7 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
 from pathlib import Path
 
@@ -92,6 +92,32 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(df.collect(), relation.fetchall())
 
 
+def executed_steps(df: DataFrame, name: str) -> list:
+    """Run ``df``, and return the steps of its final plan that have this name."""
+
+    def steps(plan) -> Iterator:
+        yield plan
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            yield from steps(plan.executedPlan())
+        elif plan.nodeName().endswith("QueryStage"):
+            yield from steps(plan.plan())
+        for number in range(plan.children().size()):
+            yield from steps(plan.children().apply(number))
+
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return [step for step in steps(plan) if step.nodeName() == name]
+
+
+def rows_shuffled_with(df: DataFrame, column: str) -> int:
+    """How many rows that carry ``column`` are shuffled to compute ``df``."""
+    return sum(
+        step.metrics().apply("shuffleRecordsWritten").value()
+        for step in executed_steps(df, "Exchange")
+        if column in step.schema().fieldNames()
+    )
+
+
 def file_states(folder: str | Path) -> dict[Path, int]:
     """Each file under a folder with its modification time, to show that nothing was rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from anaquel.functions import relational
 from anaquel.functions.relational import literal_table
+from anaquel.operators.changes import apply_changes
 from anaquel.operators.restatement import compare_versions, restated_rows
 from anaquel.plans.medallion.curation import NO_CURATION, silver_tables
-from anaquel.schemas import SALES
+from anaquel.schemas import SALE_CHANGES, SALES
 from anaquel.session import session_settings, write_out
 from anaquel.sources.lakehouse import Lakehouse
 from tests.support import frame, rows_shuffled_with, tuples
@@ -55,3 +56,11 @@ def test_only_restated_rows_are_shuffled_to_be_listed(sales):
     restated = restated_rows(sales, new, ["id_trans"], outcomes)
     assert rows_shuffled_with(restated, "qty_vendida") == 2
     assert tuples(restated, "id_trans", "qty_vendida", "version") == [(9, 1, "old"), (9, 2, "new")]
+
+
+def test_corrections_shuffle_only_the_sales_that_they_name(spark, sales):
+    update = SALE | {"ts_cambio": "2024-06-01", "operacion": "U", "id_trans": 1, "id_miembro": 7}
+    feed = frame(spark, SALE_CHANGES, update, update | {"operacion": "D", "id_trans": 2})
+    corrected = apply_changes(sales, feed)
+    assert rows_shuffled_with(corrected, "qty_vendida") == 2
+    assert tuples(corrected, "id_trans", "id_miembro") == [(1, 7), *[(n, n) for n in range(3, 501)]]

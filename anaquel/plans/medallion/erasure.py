@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anaquel.functions.relational import latest_per_key, literal_table, lookup
+from anaquel.functions.relational import latest_per_key, literal_table, lookup, sift
 from anaquel.operators.changes import CHANGE_ORDER, is_deletion
 from anaquel.plans.dimensions.jobs import YEAR_CLOSE
 from anaquel.plans.inputs import open_inputs
@@ -119,12 +119,15 @@ class _ForgetfulLakehouse(Lakehouse):
 
 
 def _rows_of(rows: DataFrame, members: DataFrame) -> DataFrame:
-    return lookup(rows, members, MEMBER_ID, "left_semi")
+    candidates, _ = sift(rows, members, MEMBER_ID)
+    return lookup(candidates, members, MEMBER_ID, "left_semi")
 
 
 def _without_members(table: str, rows: DataFrame, members: DataFrame) -> DataFrame:
     """Rows about a member go; rows about a sale or a visit lose the member's id."""
     if table in (MEMBERS, MEMBER_CHANGES):
         return lookup(rows, members, MEMBER_ID, "left_anti")
-    marked = lookup(rows, members.withColumn("erased", F.lit(True)), MEMBER_ID)
-    return marked.withColumn(MEMBER_ID, F.when(F.isnull("erased"), F.col(MEMBER_ID))).drop("erased")
+    candidates, others = sift(rows, members, MEMBER_ID)
+    marked = lookup(candidates, members.withColumn("erased", F.lit(True)), MEMBER_ID)
+    remaining_id = F.when(F.isnull("erased"), F.col(MEMBER_ID))
+    return others.union(marked.withColumn(MEMBER_ID, remaining_id).drop("erased"))

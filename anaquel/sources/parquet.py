@@ -23,6 +23,8 @@ from anaquel.sources.filesystem import (
 _SCHEMA_FILE = "_schema.json"
 # Amounts that come as floating point may be off by this share without having lost anything.
 _ROUNDING_NOISE = 1e-7
+# Every fact is kept in several layers and versions, so small files matter more than fast writes.
+_COMPRESSION = "zstd"
 
 
 def find_tables(spark: SparkSession, folder: str, suffix: str = ".parquet") -> dict[str, str]:
@@ -101,7 +103,7 @@ def write_table(
     come straight from a table that is partitioned in the same way.
     """
     if partition_by is None:
-        df.write.parquet(path, mode="overwrite")
+        df.write.parquet(path, mode="overwrite", compression=_COMPRESSION)
         return
     rows = df if in_place else _rebalanced(df, partition_by)
     _write_partitions(rows, path, partition_by, "static")
@@ -148,7 +150,7 @@ def _spread(df: DataFrame, column: str) -> DataFrame:
 
 def _write_partitions(df: DataFrame, path: str, column: str, overwrite_mode: str) -> None:
     writer = df.write.option("partitionOverwriteMode", overwrite_mode)
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer.parquet(path, mode="overwrite", partitionBy=column, compression=_COMPRESSION)
     note_schema(df.sparkSession, path, df.schema)
     # Spark leaves no marker after a dynamic overwrite, and readers ask for one.
     if not is_complete(df.sparkSession, path):

@@ -11,6 +11,7 @@ from anaquel.functions.relational import literal_table
 from anaquel.operators.changes import apply_changes
 from anaquel.operators.restatement import compare_versions, restated_rows
 from anaquel.plans.medallion.curation import NO_CURATION, silver_tables
+from anaquel.plans.medallion.erasure import _rows_of, _without_members
 from anaquel.schemas import SALE_CHANGES, SALES
 from anaquel.session import session_settings, write_out
 from anaquel.sources.lakehouse import Lakehouse
@@ -64,3 +65,12 @@ def test_corrections_shuffle_only_the_sales_that_they_name(spark, sales):
     corrected = apply_changes(sales, feed)
     assert rows_shuffled_with(corrected, "qty_vendida") == 2
     assert tuples(corrected, "id_trans", "id_miembro") == [(1, 7), *[(n, n) for n in range(3, 501)]]
+
+
+def test_erasure_shuffles_only_the_sales_of_erased_members(spark, sales):
+    members = literal_table(spark, [(3,), (4,)], "id_miembro long")
+    anonymised = _without_members(SALES, sales, members)
+    for rows in (anonymised, _rows_of(sales, members)):
+        assert rows_shuffled_with(rows, "qty_vendida") == 2
+    expected = [(n, None if n in (3, 4) else n) for n in range(1, 501)]
+    assert tuples(anonymised, "id_trans", "id_miembro") == expected

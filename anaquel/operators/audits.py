@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.dates import fill_gaps
 from anaquel.functions.ordering import RunningSum, over_ordered_groups
-from anaquel.functions.relational import as_rows, literal_table, lookup, named, require, stack
+from anaquel.functions.relational import as_rows, literal_table, lookup, named, require, sift, stack
 from anaquel.functions.scalars import money_or_zero, names_that_apply, ratio, total
 from anaquel.operators.dimensions import COUNTRY_NAMES
 from anaquel.operators.returns import APPROVED
@@ -28,7 +28,9 @@ OUTCOMES = ("no_date", "no_product", "no_store", "unknown_country", "complete")
 def validate_sales(sales: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Distinct raw sales with the ``reasons`` to reject each one; '' if it is valid."""
     conflicts = sales.groupBy("id_trans").count().where(F.col("count") > 1)
-    marked = _mark_present(sales, conflicts, "id_trans", "in_conflict")
+    suspects, others = sift(sales, conflicts, "id_trans")
+    marked = _mark_present(suspects, conflicts, "id_trans", "in_conflict")
+    marked = marked.unionByName(others.withColumn("in_conflict", F.lit(False)))
     marked = _mark_present(marked, products, "art_id", "has_product")
     marked = _mark_present(marked, stores, "id_tienda", "has_store")
     rules = {

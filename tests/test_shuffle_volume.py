@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from anaquel.functions import relational
 from anaquel.functions.relational import literal_table
+from anaquel.operators.audits import validate_sales
 from anaquel.operators.changes import apply_changes
 from anaquel.operators.restatement import compare_versions, restated_rows
 from anaquel.plans.medallion.curation import NO_CURATION, silver_tables
@@ -74,3 +75,11 @@ def test_erasure_shuffles_only_the_sales_of_erased_members(spark, sales):
         assert rows_shuffled_with(rows, "qty_vendida") == 2
     expected = [(n, None if n in (3, 4) else n) for n in range(1, 501)]
     assert tuples(anonymised, "id_trans", "id_miembro") == expected
+
+
+def test_validation_shuffles_only_conflicting_sales_by_their_id(spark, sales):
+    masters = [F.broadcast(spark.range(1, 2).toDF(key)) for key in ("art_id", "id_tienda")]
+    judged = validate_sales(sales.union(frame(spark, SALES, SALE)), *masters)
+    assert rows_shuffled_with(judged, "qty_vendida") == 2
+    expected = [(1, "key_conflict")] * 2 + [(n, "") for n in range(2, 501)]
+    assert tuples(judged, "id_trans", "reasons") == expected

@@ -41,6 +41,8 @@ def forecast_demand(
             peers = weeks.groupBy(key, "weeks_back").agg(F.avg(_PACE).alias(f"{key}_pace"))
             described = store(lookup(peers, attributes[key], key).fillna(0.0))
             examples = lookup(examples, described, [key, "weeks_back"])
+        # Fitting and scoring read the examples several times, and would repeat the joins each time.
+        examples = store(examples)
 
         is_training = F.col("weeks_back") > 1
         model = train_regression(examples.where(is_training), model_dir, features)

@@ -15,13 +15,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from anaquel.functions.partitioning import TASK_ROWS, in_bounded_tasks
 from anaquel.functions.relational import stack
 from anaquel.functions.scalars import ColumnOrName, as_column, holds
 from anaquel.session import in_parallel, write_out
 
 # One task may sort a whole group if that is a core's fair share of the rows, within these bounds.
 MIN_TASK_ROWS = 200_000
-MAX_TASK_ROWS = 5_000_000
+MAX_TASK_ROWS = TASK_ROWS
 # Slices reach their tasks by hashing, which only evens out if a task takes several of them.
 SLICES_PER_TASK = 8
 MAX_SLICES = 65_536
@@ -116,10 +117,11 @@ def over_ordered_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, computed within ``keys`` (all rows if empty) along ``order``."""
-    is_crowded = _in_crowded_cell(df, keys) if keys else F.lit(True)
+    total_rows, is_crowded = _crowding(df, keys) if keys else (None, F.lit(True))
     if is_crowded is None:
         rows = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumns({name: m.finish(F.lit(None), rows) for name, m in measures.items()})
+        results = {name: m.finish(F.lit(None), rows) for name, m in measures.items()}
+        return in_bounded_tasks(df, total_rows, *keys).withColumns(results)
 
     sliced = _in_slices(df.where(is_crowded), [*keys, *order])
     slices = Window.partitionBy(*keys).orderBy(_SLICE)
@@ -137,7 +139,8 @@ def over_ordered_groups(
     )
     prepared = sliced.join(F.broadcast(carried), address == F.col("_address"), "left")
     rows = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    return stack([prepared, df.where(~is_crowded)]).select(
+    whole = stack([prepared, df.where(~is_crowded)])
+    return in_bounded_tasks(whole, total_rows or sliced.count(), *keys, _SLICE).select(
         *df.columns,
         *[m.finish(F.col(f"_{name}"), rows).alias(name) for name, m in measures.items()],
     )
@@ -239,8 +242,8 @@ def _in_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     return write_out(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def _in_crowded_cell(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Whether a row's group may be too large for one task; None if no group can be.
+def _crowding(df: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
+    """The number of rows, and whether a row's group may be too large for a task; None if none can.
 
     Rows are counted per hash cell of their key. That bounds the size of every group in a cell, and
     collects just one number per shuffle partition.
@@ -251,7 +254,7 @@ def _in_crowded_cell(df: DataFrame, keys: Sequence[str]) -> Column | None:
     total_rows = sum(sizes.values())
     limit = max(_task_rows(df, total_rows), 2 * total_rows / cells)
     crowded = [number for number, size in sizes.items() if size > limit]
-    return cell.isin(crowded) if crowded else None
+    return total_rows, cell.isin(crowded) if crowded else None
 
 
 def _task_rows(df: DataFrame, total_rows: int) -> float:

@@ -28,7 +28,7 @@ SLICES_PER_TASK = 8
 MAX_SLICES = 65_536
 
 _MIN_HASH_CELLS = 64
-_SLICE = "_slice"
+_SLICE, _TASK = "_slice", "_task"
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -154,16 +154,26 @@ def with_quantile_buckets(
     Rows are ranked by measure, then ``tiebreak``, and the ranks 1 to n are cut at evenly spaced
     edges (see ``bucket_of_rank``). ``period`` is a date column, so there are few periods.
     """
-    sizes = [size for _, size in df.groupBy(period).count().collect()]
-    if max(sizes, default=0) > _task_rows(df, sum(sizes)):
+    sizes = dict(df.groupBy(F.unix_date(period)).count().collect())
+    total_rows = sum(sizes.values())
+    if max(sizes.values(), default=0) > _task_rows(df, total_rows):
         return _buckets_by_selection(df, period, tiebreak, measures, buckets)
 
+    rows, group = df, [period]
+    if total_rows > MAX_TASK_ROWS:
+        # Hashing would put several periods in one task, which sorts them all once per measure.
+        days = F.lit(sorted(sizes.keys() - {None}))
+        task = F.zeroifnull(F.array_position(days, F.unix_date(period))).cast("int")
+        rows = df.withColumn(_TASK, task).repartitionById(len(sizes) + 1, F.col(_TASK))
+        group = [_TASK, period]
+
     def bucket_for(measure: str) -> Column:
-        peers = Window.partitionBy(period).orderBy(measure, tiebreak)
+        peers = Window.partitionBy(*group).orderBy(measure, tiebreak)
         size = F.count("*").over(peers.rowsBetween(_FIRST, _LAST))
         return bucket_of_rank(F.row_number().over(peers), size, buckets)
 
-    return df.withColumns({name: bucket_for(measure) for name, measure in measures.items()})
+    bucketed = rows.withColumns({name: bucket_for(measure) for name, measure in measures.items()})
+    return bucketed.drop(_TASK)
 
 
 def bucket_of_rank(rank: Column, size: Column, buckets: int) -> Column:

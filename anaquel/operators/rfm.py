@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.dates import iso_week, latest_date, week_start
 from anaquel.functions.ordering import with_quantile_buckets
+from anaquel.functions.partitioning import in_bounded_tasks
 from anaquel.functions.relational import require
 from anaquel.functions.scalars import money_total
-from anaquel.session import materialise
+from anaquel.session import materialise, write_out
 
 # The days of sales that are scored, and the days after a purchase for which a member is active.
 WINDOW_DAYS = 90
@@ -174,10 +175,11 @@ def _measures_per_anchor(periods: DataFrame, anchors: list[Column]) -> DataFrame
     """Count each member's period totals towards every non-null anchor, and measure per anchor.
 
     A member has few periods. Gathering them before they are repeated lets the sums finish in
-    place, so the repeated rows are never shuffled.
+    place, so the repeated rows are never shuffled. The tasks are sized for the repeated rows.
     """
+    stored = write_out(periods)
     return (
-        periods.repartition("id_miembro")
+        in_bounded_tasks(stored, stored.count() * len(anchors), "id_miembro")
         .withColumn(ANCHOR, F.explode(F.array(*anchors)))
         .where(F.isnotnull(ANCHOR))
         .groupBy("id_miembro", ANCHOR)

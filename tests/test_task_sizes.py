@@ -1,5 +1,7 @@
 """More rows make more tasks, not larger ones."""
 
+import datetime
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,3 +27,12 @@ def test_window_tasks_do_not_grow_with_the_table(spark, size, hot_rows):
     rows = spark.range(size).withColumn("key", F.greatest("id", F.lit(hot_rows)))
     ranked = ordering.over_ordered_groups(rows, ["key"], ["id"], place=ordering.RowNumber())
     assert largest_task(ranked, "place") < 2 * TASK_ROWS
+
+
+def test_a_long_history_is_ranked_one_period_per_task(spark):
+    week = F.nullif((F.col("id") % 20).cast("int"), F.lit(0))
+    rows = spark.range(2_000).withColumn("period", F.lit(datetime.date(2024, 1, 7)) + week * 7)
+    ranked = ordering.with_quantile_buckets(rows, "period", "id", {"fifth": "id"}, 5)
+    assert largest_task(ranked, "fifth") == 100
+    assert ranked.columns == ["id", "period", "fifth"]
+    assert ranked.where("fifth = id DIV 400 + 1").count() == 2_000

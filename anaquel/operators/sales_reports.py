@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from anaquel.functions.dates import earliest_date, latest_date, month_start, trailing_window
 from anaquel.functions.ordering import GroupSum, RowNumber, RunningSum, over_ordered_groups
+from anaquel.functions.partitioning import in_bounded_tasks
 from anaquel.functions.relational import lookup, named, require, stack
 from anaquel.functions.scalars import money_or_zero, money_total, ratio, total
 from anaquel.operators.dimensions import store_dimension
@@ -16,6 +17,7 @@ from anaquel.session import materialise, write_out
 
 CUBE_DIMENSIONS = ("sale_month", "id_pais", "canal_venta", "id_categ_n1")
 ALL_VALUES = "ALL"
+_CUBE_LEVELS = 2 ** len(CUBE_DIMENSIONS)
 
 UNKNOWN_HOUR = -1
 _TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
@@ -44,8 +46,9 @@ def sales_cube(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Data
         )
     )
     totals = _at_every_level(cells.groupBy(*CUBE_DIMENSIONS).agg(*sums))
+    of_members = require(cells, "id_miembro")
     buyers = (
-        _at_every_level(require(cells, "id_miembro").repartition("id_miembro"))
+        _at_every_level(in_bounded_tasks(of_members, cells.count() * _CUBE_LEVELS, "id_miembro"))
         .select("id_miembro", *subtotal)
         .distinct()
         .groupBy(*subtotal)
@@ -63,7 +66,7 @@ def sales_cube(sales: DataFrame, products: DataFrame, stores: DataFrame) -> Data
 
 def _at_every_level(cells: DataFrame) -> DataFrame:
     """Each row once per ``level_mask``, with null in the dimensions that the level sums over."""
-    levels = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
+    levels = F.sequence(F.lit(0), F.lit(_CUBE_LEVELS - 1))
     kept = {
         name: F.when(F.getbit("level_mask", F.lit(bit)) == 0, F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))

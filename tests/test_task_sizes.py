@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions import ordering, partitioning
+from anaquel.operators.sales import sales_fact
+from anaquel.operators.sales_reports import sales_cube
+from anaquel.schemas import PRODUCTS, SALES, STORES
+from tests.support import executed_steps, frame, tuples
 
 TASK_ROWS = 200
 
@@ -36,3 +40,12 @@ def test_a_long_history_is_ranked_one_period_per_task(spark):
     assert largest_task(ranked, "fifth") == 100
     assert ranked.columns == ["id", "period", "fifth"]
     assert ranked.where("fifth = id DIV 400 + 1").count() == 2_000
+
+
+def test_the_cube_sizes_its_tasks_for_all_subtotals(spark):
+    sale = {"art_id": 1, "id_tienda": 1, "fec_trans": "2024-05-01"}
+    sales = sales_fact(frame(spark, SALES, *[sale | {"id_miembro": n} for n in range(400)]))
+    cube = sales_cube(sales, frame(spark, PRODUCTS, {}), frame(spark, STORES, {}))
+    tasks = max(step.numPartitions() for step in executed_steps(cube, "Exchange"))
+    assert tasks >= 400 * 16 / TASK_ROWS
+    assert tuples(cube, "level_mask", "buyers") == [(level, 400) for level in range(16)]

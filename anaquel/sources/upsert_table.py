@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anaquel.functions.partitioning import bounded_join_side
 from anaquel.functions.relational import latest_per_key, lookup, require, stack
 from anaquel.functions.scalars import holds
 from anaquel.session import materialise
@@ -129,7 +130,9 @@ class UpsertTable(BatchLog):
         if len(frames) == 1:
             return frames[0]
         parts = [frame.withColumn("_part", F.lit(number)) for number, frame in enumerate(frames)]
-        changed = stack(parts[1:]).groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+        changes = stack(parts[1:])
+        newest = changes.groupBy(*self.key).agg(F.max("_part").alias("_newest"))
+        changed = bounded_join_side(newest, changes.count())
         is_newest = F.isnull("_newest") | (F.col("_part") == F.col("_newest"))
         return lookup(stack(parts), changed, self.key).where(is_newest).drop("_part", "_newest")
 

@@ -63,7 +63,9 @@ def append_unseen(
             stored = log.read(partitions=set(partitions))
             is_same = [stored[name].eqNullSafe(unseen[name]) for name in rows.columns]
             repeats = stored.join(unseen, is_same, "left_semi").withColumn("_seen", F.lit(True))
-            marked = stack([unseen, repeats]).groupBy(*rows.columns)
+            # This grouping drops the batch's own repeats too. Starting from its distinct rows would
+            # hold them in two hash tables, in the few tasks that Spark leaves beside the join's.
+            marked = stack([rows, repeats]).groupBy(*rows.columns)
             unseen = marked.agg(F.count("_seen").alias("_seen")).where("_seen = 0").drop("_seen")
         log.append(unseen, batch_id)
     return log.read_batch(batch_id)

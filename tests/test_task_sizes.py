@@ -10,6 +10,9 @@ from anaquel.functions import ordering, partitioning
 from anaquel.operators.sales import sales_fact
 from anaquel.operators.sales_reports import sales_cube
 from anaquel.schemas import PRODUCTS, SALES, STORES
+from anaquel.sources.batch_log import BatchLog
+from anaquel.sources.upsert_table import UpsertTable
+from anaquel.streaming.live_table import append_unseen
 from tests.support import executed_steps, frame, tuples
 
 TASK_ROWS = 200
@@ -49,3 +52,23 @@ def test_the_cube_sizes_its_tasks_for_all_subtotals(spark):
     tasks = max(step.numPartitions() for step in executed_steps(cube, "Exchange"))
     assert tasks >= 400 * 16 / TASK_ROWS
     assert tuples(cube, "level_mask", "buyers") == [(level, 400) for level in range(16)]
+
+
+@pytest.mark.parametrize(("changes", "is_broadcast"), [(TASK_ROWS, True), (TASK_ROWS + 1, False)])
+def test_changed_keys_are_broadcast_only_while_they_are_few(spark, root, changes, is_broadcast):
+    table = UpsertTable(spark, root, ["id"])
+    table.merge(spark.range(300).withColumn("is_changed", F.lit(False)))
+    table.merge(spark.range(changes).withColumn("is_changed", F.lit(True)))
+    assert bool(executed_steps(table.read(), "BroadcastExchange")) == is_broadcast
+    assert tuples(table.read()) == [(n, n < changes) for n in range(300)]
+
+
+def test_a_batch_is_grouped_only_once_on_its_way_into_a_ledger(spark, root, monkeypatch):
+    log, appended = BatchLog(spark, root), []
+    log.append(spark.range(2), 0)
+    monkeypatch.setattr(log, "append", lambda rows, _: appended.append(rows))
+    monkeypatch.setattr(log, "read_batch", lambda _: appended[0])
+    unseen = append_unseen(log, spark.range(8).selectExpr("id % 4 AS id"), [0], 1)
+    (union,) = executed_steps(unseen, "Union")
+    assert "Aggregate" not in union.children().head().toString()
+    assert tuples(unseen) == [(2,), (3,)]

@@ -1,6 +1,6 @@
 """Returns: their value, their patterns, and what they take back from each month's sales."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from anaquel.functions.dates import month_start
@@ -89,36 +89,32 @@ def return_rate_by_sale_month(
     sales: DataFrame, returns: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Approved returns charged to the month and category of the sale that they undo."""
+    by_date = Window.partitionBy("id_trans").orderBy("fec_devolucion")
     returned_per_day = (
         returns.where(F.col("estado_devolucion") == APPROVED)
         .groupBy(F.col("id_trans_origen").alias("id_trans"), "fec_devolucion")
         .agg(F.sum("qty_devuelta").alias("units"), money_total("vr_reembolso").alias("refund"))
+        .withColumn("day_no", F.row_number().over(by_date))
     )
     sold = unambiguous_sales(
         sales.select("id_trans", "art_id", "fec_trans", "qty_vendida", "vr_venta_neto")
     )
     delay = F.datediff("fec_devolucion", "fec_trans")
-    # One row per sale meets at most one row per date, and all three steps share one shuffle.
-    per_sale = (
-        require(sold, "fec_trans")
-        .join(returned_per_day, "id_trans", "left")
-        .groupBy(*sold.columns)
-        .agg(
-            F.sum("units").alias("returned"),
-            F.sum(F.when(delay.between(0, 7), F.col("units"))).alias("returned_7d"),
-            F.sum(F.when(delay.between(0, 30), F.col("units"))).alias("returned_30d"),
-            F.sum("refund").alias("refund"),
-        )
+    # The sales stream past their returns, and are neither sorted nor grouped by id again. A sale
+    # meets one row per date of return, so its own figures count with the first of them only.
+    matched = require(sold, "fec_trans").join(
+        returned_per_day.hint("shuffle_hash"), "id_trans", "left"
     )
+    is_first = F.coalesce("day_no", F.lit(1)) == 1
     return (
-        with_category(per_sale, products)
+        with_category(matched, products)
         .groupBy(month_start("fec_trans").alias("month_start"), "id_categ_n1")
         .agg(
-            total("qty_vendida").alias("units_sold"),
-            money_total("vr_venta_neto").alias("net_sales"),
-            total("returned").alias("units_returned"),
-            total("returned_7d").alias("units_returned_7d"),
-            total("returned_30d").alias("units_returned_30d"),
+            total(F.when(is_first, F.col("qty_vendida"))).alias("units_sold"),
+            money_total(F.when(is_first, F.col("vr_venta_neto"))).alias("net_sales"),
+            total("units").alias("units_returned"),
+            total(F.when(delay.between(0, 7), F.col("units"))).alias("units_returned_7d"),
+            total(F.when(delay.between(0, 30), F.col("units"))).alias("units_returned_30d"),
             money_total("refund").alias("refunds"),
         )
         .withColumn("net_after_refunds", (F.col("net_sales") - F.col("refunds")).cast(MONEY_TOTAL))

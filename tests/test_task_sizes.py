@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anaquel.functions import ordering, partitioning
+from anaquel.operators.returns import return_rate_by_sale_month
 from anaquel.operators.sales import sales_fact
 from anaquel.operators.sales_reports import sales_cube
-from anaquel.schemas import PRODUCTS, SALES, STORES
+from anaquel.schemas import PRODUCTS, RETURNS, SALES, STORES
 from anaquel.sources.batch_log import BatchLog
 from anaquel.sources.upsert_table import UpsertTable
 from anaquel.streaming.live_table import append_unseen
@@ -72,3 +73,20 @@ def test_a_batch_is_grouped_only_once_on_its_way_into_a_ledger(spark, root, monk
     (union,) = executed_steps(unseen, "Union")
     assert "Aggregate" not in union.children().head().toString()
     assert tuples(unseen) == [(2,), (3,)]
+
+
+def test_sales_meet_their_returns_unsorted_and_count_once(spark):
+    sale = {"art_id": 1, "fec_trans": "2024-05-01", "qty_vendida": 5}
+    sale |= {"precio_unitario_venta": 10, "descuento_aplicado": 0}
+    back = {"id_trans_origen": 1, "qty_devuelta": 1, "vr_reembolso": 10}
+    back |= {"estado_devolucion": "Aprobada"}
+    days = [None, "2024-05-02", "2024-05-20", "2024-07-01"]
+    rates = return_rate_by_sale_month(
+        sales_fact(frame(spark, SALES, sale, sale)),
+        frame(spark, RETURNS, *[back | {"fec_devolucion": day} for day in days]),
+        frame(spark, PRODUCTS, {}),
+    )
+    groupings = [step.groupingExpressions() for step in executed_steps(rates, "HashAggregate")]
+    assert not any("qty_vendida" in keys.toString() for keys in groupings)
+    assert not any("qty_vendida" in s.schema().fieldNames() for s in executed_steps(rates, "Sort"))
+    assert [row[2:] for row in rates.collect()] == [(10, 100, 4, 1, 2, 40, 60, 0.4)]
